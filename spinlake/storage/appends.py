@@ -1,0 +1,69 @@
+"""Appends that take effect exactly once, however often they are tried.
+
+Spark's own append mode doubles rows when a job stops during or after its commit and is run
+again. Here each append has a name. It is written beside the table, sealed with a marker, and
+only then moved in, so a later attempt can tell whether to redo it, finish it or skip it.
+"""
+
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame
+
+from spinlake.storage.lake import Lake, Table
+from spinlake.storage.rewrites import finish_rewrite
+
+_SEAL = "_SEALED"
+
+
+class Appends:
+    """The named appends of one table."""
+
+    def __init__(self, lake: Lake, table: Table):
+        self._lake = lake
+        self._table = table
+        self._pending = f"{lake.root}/_loads/{table.name}/pending"
+        self._done = f"{lake.root}/_loads/{table.name}/done"
+
+    def is_done(self, load: str) -> bool:
+        """Whether the load is in the table, once any half-finished move has been completed."""
+        self.recover()
+        return self._lake.files.exists(f"{self._done}/{_folder_name(load)}")
+
+    def stage(self, load: str, rows: DataFrame) -> str:
+        """Write the load where the table's readers cannot see it, and return that folder."""
+        folder = f"{self._pending}/{_folder_name(load)}"
+        self._lake.write_to(self._table, folder, rows)
+        return folder
+
+    def commit(self, load: str) -> None:
+        """Seal a staged load and move its files into the table."""
+        self._lake.files.touch(f"{self._pending}/{_folder_name(load)}/{_SEAL}")
+        self._publish(_folder_name(load))
+
+    def recover(self) -> None:
+        """Finish what a stopped job left half done: a rewrite, or the move of a sealed load."""
+        finish_rewrite(self._lake, self._table)
+        for name in self._lake.files.names(self._pending):
+            if self._lake.files.exists(f"{self._pending}/{name}/{_SEAL}"):
+                self._publish(name)
+
+    def _publish(self, name: str) -> None:
+        files, target = self._lake.files, self._lake.path(self._table)
+        staged = f"{self._pending}/{name}"
+        for file in files.data_files(staged):
+            files.move(f"{staged}/{file}", f"{target}/{file}")
+        self._lake.mark_finished(self._table)
+        # The emptied folder stays as the load's receipt.
+        files.move(staged, f"{self._done}/{name}")
+
+
+def append_once(lake: Lake, table: Table, load: str, rows: DataFrame) -> None:
+    """Add rows to a table, unless a load of this name is in it already."""
+    appends = Appends(lake, table)
+    if not appends.is_done(load):
+        appends.stage(load, rows)
+        appends.commit(load)
+
+
+def _folder_name(load: str) -> str:
+    return f"load-{quote(load, safe='')}"

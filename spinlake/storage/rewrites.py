@@ -1,0 +1,44 @@
+"""Replacing a table by rows that are computed from that same table."""
+
+import logging
+import uuid
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+
+from spinlake.storage.lake import Lake, Table
+
+_log = logging.getLogger(__name__)
+
+_PENDING = "_PENDING"
+_APPLIED = "_APPLIED"
+
+
+def rewrite(lake: Lake, table: Table, rows: DataFrame) -> None:
+    """Copy the rows aside, then replace the table by the copy.
+
+    If the job stops in between, the copy stays, and `finish_rewrite` completes the work.
+    """
+    copy = _copy_table(table, uuid.uuid4().hex)
+    with lake.files.folder_kept_on_failure(lake.path(copy)) as folder:
+        lake.replace(copy, rows)
+        lake.files.touch(f"{folder}/{_PENDING}")
+        _apply(lake, table, copy)
+
+
+def finish_rewrite(lake: Lake, table: Table) -> None:
+    """Complete the table's rewrite if one was interrupted."""
+    for name in lake.files.names(f"{lake.root}/_rewrites/{table.name}"):
+        copy = _copy_table(table, name)
+        if lake.files.exists(f"{lake.path(copy)}/{_PENDING}"):
+            _apply(lake, table, copy)
+            _log.warning("restored %s from %s, which can be removed", table.name, lake.path(copy))
+
+
+def _copy_table(table: Table, name: str) -> Table:
+    return replace(table, name=f"_rewrites/{table.name}/{name}", folders=())
+
+
+def _apply(lake: Lake, table: Table, copy: Table) -> None:
+    lake.replace(table, lake.read(copy))
+    lake.files.move(f"{lake.path(copy)}/{_PENDING}", f"{lake.path(copy)}/{_APPLIED}")
