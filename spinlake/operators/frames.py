@@ -22,6 +22,12 @@ def literal_rows(
     return single.select(F.inline(values.cast(f"array<struct<{row_type}>>")))
 
 
+def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Each row twice, once with the two columns swapped, from a single pass over the pairs."""
+    swapped = F.stack(F.lit(2), first, second, second, first).alias(first, second)
+    return pairs.select(swapped, *(name for name in pairs.columns if name not in (first, second)))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions. Their lineage stays, so lost blocks are computed again."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,13 +39,12 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shift = F.sum("size").over(earlier) - F.col("size") - F.col("first_id") + 1
     # One row per shuffle partition.
-    shifts = (
-        numbered.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
-        .select("_range", shift.alias("_shift"))
-    )
-    position = (F.col("_id") + F.col("_shift")).alias(name)
-    return numbered.join(F.broadcast(shifts), "_range").select(*rows.columns, position)
+    ranges = numbered.groupBy("_range").agg(F.count("*"), F.min("_id")).collect()
+    shifts, before = {}, 0
+    for number, size, first_id in sorted(ranges):
+        shifts[number] = before + 1 - first_id
+        before += size
+    by_range = np.array([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
+    position = F.col("_id") + F.get(F.lit(by_range), F.col("_range"))
+    return numbered.select(*rows.columns, position.alias(name))

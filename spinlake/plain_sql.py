@@ -8,9 +8,13 @@ from importlib.resources import files
 
 
 def plain_sql(package: str, name: str) -> str:
-    """A package's statement, together with the relations that all statements share."""
-    shared = _read("sources", "shared_relations")
-    return f"{shared}SELECT * FROM (\n{_read(package, name)})"
+    """A package's statement, ready to run."""
+    return with_shared_relations(_read(package, name))
+
+
+def with_shared_relations(statement: str) -> str:
+    """Put the relations that all statements share, such as `plays` and `songs`, before one."""
+    return f"{_read('sources', 'shared_relations')}SELECT * FROM (\n{statement})"
 
 
 def _read(package: str, name: str) -> str:

@@ -15,7 +15,7 @@ from spinlake.operators.frames import cached
 from spinlake.plans.audit import audit
 from spinlake.session import run_together
 from spinlake.sources.datasets import LOG_FILES, SONG_FILES
-from spinlake.sources.events import plays, to_events
+from spinlake.sources.events import to_events
 from spinlake.sources.json_files import read_records
 from spinlake.star import dimensions, facts
 from spinlake.star.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
@@ -47,9 +47,7 @@ def load_activity(
 ) -> None:
     """Store `users`, `time` and `songplays` from the log's JSON files and the lake's songs."""
     events = to_events(read_records(lake.spark, input_root, LOG_FILES, recursive))
-    needed = dict.fromkeys(["page", "song", *USERS.columns, *facts.PLAY_COLUMNS])
-    played = plays(events).select(*needed)
-    _rebuild(lake, played, _activity_builders(lake), run_id, parse_once=True)
+    _rebuild(lake, facts.star_plays(events), _activity_builders(lake), run_id, parse_once=True)
 
 
 def refresh_from_tables(

@@ -1,7 +1,9 @@
 """The Spark session: building one, reading its settings and sharing it between threads."""
 
-from collections.abc import Callable
+import os
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,17 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-_LOCAL_SETTINGS = {
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default, INT96, this lets filters on a time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+_LOCAL_SETTINGS = _SETTINGS | {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def application_session() -> SparkSession:
+    """The session that `spark-submit` has set up; without `spark-submit`, a local one."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session(os.cpu_count() or 1)
+    return SparkSession.builder.appName("spinlake").config(map=_SETTINGS).getOrCreate()
+
+
 def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSession:
-    """A session on this machine. On a cluster, take the one that `spark-submit` sets up."""
+    """A session on this machine, sized to its cores."""
     sizes = {
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": cores,
@@ -34,6 +48,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,26 +4,47 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlake.operators.frames import ddl
+from spinlake.session import run_together
 from spinlake.sources.archive import restore_files
 from spinlake.sources.datasets import LOG_FIELDS, LOG_FILES, SONG_FIELDS, SONG_FILES, Dataset
 from spinlake.sources.events import to_events
+from spinlake.sources.json_files import read_records, with_file_date
+from spinlake.storage.lake import Lake, Table
 from spinlake.storage.scratch import scratch_folder
 
 # The parsed log has lower-case names, wider session numbers and the day of its delivery.
-PARSED_LOG_COLUMNS = {name.lower(): kind for name, kind in LOG_FIELDS.items()} | {
-    "sessionid": "bigint",
-    "file_date": "date",
-}
-UPDATE_COLUMNS = SONG_FIELDS | {"delivered_at": "timestamp"}
+PARSED_LOG = Table(
+    "log_data.parquet",
+    {name.lower(): kind for name, kind in LOG_FIELDS.items()}
+    | {"sessionid": "bigint", "file_date": "date"},
+)
+PARSED_CATALOG = Table("song_data.parquet", SONG_FIELDS)
+CATALOG_UPDATES = Table("song_updates.parquet", SONG_FIELDS | {"delivered_at": "timestamp"})
+
 LINE_COLUMNS = {"file_path": "string", "line_no": "bigint", "raw_line": "string"}
+_ARCHIVES = {
+    SONG_FILES.name: Table("song_lines.parquet", LINE_COLUMNS),
+    LOG_FILES.name: Table("log_lines.parquet", LINE_COLUMNS),
+}
+
 
-_ARCHIVES = {SONG_FILES.name: "song_lines", LOG_FILES.name: "log_lines"}
+def parse_inputs(
+    spark: SparkSession, input_root: str, folder: str, recursive: bool = False
+) -> None:
+    """Parse both JSON inputs into a folder of input tables, which reports read far faster."""
+    tables = Lake(spark, folder)
+    log = with_file_date(read_records(spark, input_root, LOG_FILES, recursive))
+    catalog = read_records(spark, input_root, SONG_FILES, recursive)
+    run_together(
+        spark,
+        lambda: tables.replace(PARSED_LOG, log.toDF(*PARSED_LOG.columns)),
+        lambda: tables.replace(PARSED_CATALOG, catalog.hint("rebalance")),
+    )
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The activity log as it was delivered."""
-    return _read(spark, folder, "log_data", PARSED_LOG_COLUMNS)
+    return Lake(spark, folder).read(PARSED_LOG)
 
 
 def read_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,21 +54,22 @@ def read_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the song catalogue."""
-    return _read(spark, folder, "song_data", SONG_FIELDS)
+    return Lake(spark, folder).read(PARSED_CATALOG)
 
 
 def read_catalog_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The records of later catalogue deliveries."""
-    return _read(spark, folder, "song_updates", UPDATE_COLUMNS)
+    return Lake(spark, folder).read(CATALOG_UPDATES)
+
+
+def read_archive(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
+    """The lines of a dataset's JSON files."""
+    return Lake(spark, folder).read(_ARCHIVES[dataset.name])
 
 
 def restore_json(spark: SparkSession, folder: str, *datasets: Dataset) -> str:
     """Restore the archived JSON files of some datasets, and return their input root."""
-    archives = [_read(spark, folder, _ARCHIVES[data.name], LINE_COLUMNS) for data in datasets]
+    archives = [read_archive(spark, folder, dataset) for dataset in datasets]
     root = scratch_folder(spark, "input")
     restore_files(reduce(DataFrame.union, archives), root)
     return root
-
-
-def _read(spark: SparkSession, folder: str, name: str, columns: dict[str, str]) -> DataFrame:
-    return spark.read.schema(ddl(columns)).parquet(f"{folder}/{name}.parquet")

@@ -14,7 +14,7 @@ from spinlake.operators.sequences import repeat_rows
 from spinlake.sources.events import plays
 from spinlake.star import dimensions
 from spinlake.star.artists import artist_names
-from spinlake.star.tables import SONGPLAYS
+from spinlake.star.tables import SONGPLAYS, USERS
 from spinlake.storage.lake import Table
 
 PLAY_COLUMNS = ("start_time", "user_id", "level", "session_id", "location", "user_agent")
@@ -40,6 +40,11 @@ WIDE_SONGPLAYS = Table(
 )
 
 
+def star_plays(events: DataFrame) -> DataFrame:
+    """The plays, with only the columns that songplays, users and time are built from."""
+    return plays(events).select(*dict.fromkeys(["page", "song", *USERS.columns, *PLAY_COLUMNS]))
+
+
 def titled_plays(events: DataFrame) -> DataFrame:
     """The plays that name a song, with that name as `title`, ready to meet the catalogue."""
     return plays(events).where(F.col("song").isNotNull()).withColumnRenamed("song", "title")

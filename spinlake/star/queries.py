@@ -1,6 +1,7 @@
 """Ready-made runs of the star schema's tables, and of their steps, over a folder of inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinlake.sources.events import plays
 from spinlake.sources.inputs import read_catalog, read_events, read_log
@@ -136,3 +137,12 @@ def artists_canonical(spark: SparkSession, folder: str) -> DataFrame:
 def user_level_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's subscription level as periods of validity."""
     return level_history(read_events(spark, folder))
+
+
+def songplay_id_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the facts' ids are unique and positive."""
+    return fact_songplays(spark, folder).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("songplay_id").alias("distinct_ids"),
+        (F.count_if(F.col("songplay_id") <= 0) == 0).alias("all_positive"),
+    )

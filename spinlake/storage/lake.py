@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +41,6 @@ class Lake:
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files = FileSystem(spark, root)
         self._layouts = dict(layouts or {})
 
     @classmethod
@@ -48,6 +48,11 @@ class Lake:
         """An empty lake in the shared working space."""
         return cls(spark, scratch_folder(spark, "lake"))
 
+    @cached_property
+    def files(self) -> FileSystem:
+        """The file system that holds the lake."""
+        return FileSystem(self.spark, self.root)
+
     def path(self, table: Table) -> str:
         """The table's folder."""
         return f"{self.root}/{table.name}"
@@ -75,11 +80,11 @@ class Lake:
         """The stored table, or no rows if it was never written."""
         return self.read(table) if self.has(table) else self.empty(table)
 
-    def read_dates(self, table: Table, dates: Iterable[date | None]) -> DataFrame:
-        """Some dates of a table in folders by date. The other folders are not even listed."""
+    def read_days(self, table: Table, days: Iterable[date | int | None]) -> DataFrame:
+        """Some days of a table in folders by date or day number. No other folder is listed."""
         (column,) = table.folders
         path = self.path(table)
-        wanted = {f"{path}/{column}={day or _NULL_FOLDER}" for day in dates}
+        wanted = {f"{path}/{column}={_NULL_FOLDER if day is None else day}" for day in days}
         folders = sorted(filter(self.files.exists, wanted))
         if not folders:
             return self.empty(table)
