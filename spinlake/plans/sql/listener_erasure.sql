@@ -1,6 +1,7 @@
 WITH closed AS (SELECT DISTINCT listener FROM log_events WHERE page = 'Close Account')
-SELECT table_name, count(*) AS rows_before, count(listener) AS rows_removed,
-       count(*) - count(listener) AS rows_after
-FROM (SELECT 'users' AS table_name, user_id FROM users UNION ALL SELECT 'songplays', user_id FROM facts)
-LEFT JOIN closed ON user_id = listener
-GROUP BY ALL
+SELECT *, rows_before - rows_removed AS rows_after FROM (
+    SELECT 'users' AS table_name, count(*) AS rows_before, count(listener) AS rows_removed
+    FROM users LEFT JOIN closed ON user_id = listener
+    UNION ALL
+    SELECT 'songplays', count(*), count(listener) FROM facts LEFT JOIN closed ON user_id = listener
+)

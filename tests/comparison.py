@@ -1,12 +1,16 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from spinlake.plain_sql import with_shared_relations
+
 INPUT_TABLES = ("log_data", "song_data", "song_updates", "log_lines", "song_lines")
 
 
@@ -18,6 +22,11 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the shared relations, such as `plays`."""
+    return as_tuples(run_sql(folder, with_shared_relations(statement)))
+
+
 def as_tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps as naive UTC."""
     table = _plain(rows.toArrow() if isinstance(rows, DataFrame) else rows)
@@ -47,6 +56,25 @@ def assert_matches_sql(
     assert_rows(actual, expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
+def edit_distance(left: str, right: str) -> int:
+    """The textbook dynamic programme, over code points."""
+    above = list(range(len(right) + 1))
+    for row, letter in enumerate(left, 1):
+        current = [row]
+        for column, other in enumerate(right):
+            substituted = above[column] + (letter != other)
+            current.append(min(substituted, above[column + 1] + 1, current[-1] + 1))
+        above = current
+    return above[-1]
+
+
 def _plain(table: pa.Table) -> pa.Table:
     def plain_type(kind: pa.DataType) -> pa.DataType:
         if pa.types.is_timestamp(kind):
