@@ -43,7 +43,9 @@ def _listener_seconds(events: DataFrame) -> DataFrame:
 def _link(seconds: DataFrame) -> DataFrame:
     """A range join, made an equi-join on the two half hours that a look back can touch."""
     half_hour = time_slot("start_time", LOOK_BACK)
-    upgrades = seconds.where("upgraded").select(
+    # Several batches may have delivered the same upgrade.
+    submitted = seconds.where("upgraded").select("user_id", "start_time").distinct()
+    upgrades = submitted.select(
         "user_id",
         F.col("start_time").alias("upgraded_at"),
         F.explode(F.array(half_hour - 1, half_hour)).alias("half_hour"),
