@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from spinlake.functions.values import is_filled
 from spinlake.operators.joins import skew_join
+from spinlake.sources.events import listener
 from spinlake.star import dimensions
 from spinlake.star.artists import valid_point
-from spinlake.star.totals import plays_per_title_and_listener, with_songplay_counts
+from spinlake.star.facts import titled_plays
+from spinlake.star.totals import with_songplay_counts
 
 
 def release_decade_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -15,12 +17,9 @@ def release_decade_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     decade = F.when(F.col("year") > 0, _multiple_below(F.col("year"), 10)).alias("decade")
     titles = dimensions.songs(catalog).groupBy("title", decade).agg(F.count("*").alias("songs"))
     listening = (
-        skew_join(plays_per_title_and_listener(events), titles, ["title"])
+        skew_join(titled_plays(events).select("title", listener()), titles, ["title"])
         .groupBy(F.col("decade").alias("played_decade"))
-        .agg(
-            F.sum(F.col("plays") * F.col("songs")).alias("songplays"),
-            F.count_distinct("listener").alias("listeners"),
-        )
+        .agg(F.sum("songs").alias("songplays"), F.count_distinct("listener").alias("listeners"))
     )
 
     def share(count: str) -> Column:

@@ -12,23 +12,31 @@ from spinlake.star import dimensions
 from spinlake.star.artists import artist_names
 from spinlake.star.facts import titled_plays
 from spinlake.star.totals import plays_per_title, songs_per_title_and_artist
+from spinlake.storage.scratch import materialize
 
 
 def top_songs(events: DataFrame, catalog: DataFrame, size: int = 100) -> DataFrame:
-    """The songs with most songplays. Songs that share a title each get all of its plays."""
+    """The songs with most songplays. Songs that share a title each get all of its plays.
+
+    Distinct listeners are costly, so they are counted only once the chart is known.
+    """
     song = ["song_id", "title", "artist_id"]
     listed = dimensions.songs(catalog).where(F.col("song_id").isNotNull()).groupBy(*song).count()
+    scored = skew_join(plays_per_title(events), listed, ["title"]).select(
+        *song, (F.col("plays") * F.col("count")).alias("songplays")
+    )
+    order = [F.desc("songplays"), *map(F.asc_nulls_last, song)]
+    chart = materialize(top_overall(scored, order, size))
+    played = titled_plays(events).select("title", listener())
     audiences = (
-        titled_plays(events)
+        skew_join(played, chart.select("title"), ["title"], "left_semi")
         .groupBy("title")
-        .agg(F.count("*").alias("plays"), F.count_distinct(listener()).alias("listeners"))
+        .agg(F.count_distinct("listener").alias("listeners"))
     )
-    scored = skew_join(listed, audiences, ["title"]).withColumn(
-        "songplays", F.col("plays") * F.col("count")
-    )
-    chart = top_overall(scored, [F.desc("songplays"), *map(F.asc_nulls_last, song)], size)
-    return chart.join(artist_names(catalog), "artist_id", "left").select(
-        "rank", *song, "artist_name", "songplays", "listeners"
+    return (
+        chart.join(audiences, "title")
+        .join(artist_names(catalog), "artist_id", "left")
+        .select("rank", *song, "artist_name", "songplays", "listeners")
     )
 
 
@@ -39,7 +47,7 @@ def top_artists_monthly(events: DataFrame, catalog: DataFrame, size: int = 10) -
         .groupBy("title", month_start("start_time").alias("month_start"))
         .agg(F.count("*").alias("plays"))
     )
-    totals = (
+    totals = materialize(
         skew_join(played, songs_per_title_and_artist(catalog), ["title"])
         .groupBy("month_start", "artist_id")
         .agg(F.sum(F.col("plays") * F.col("song_rows")).alias("songplays"))

@@ -19,6 +19,7 @@ from spinlake.sources.events import (
     of_listeners,
     timed,
 )
+from spinlake.storage.scratch import materialize
 
 # Earlier times come from devices whose clock is wrong.
 FIRST_PLAUSIBLE_DATE = date(2000, 1, 1)
@@ -149,7 +150,7 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 def upgrade_funnel(events: DataFrame) -> DataFrame:
     """How many listeners play for free, then view the offer, then submit, then play as paid."""
     time, page = F.col("start_time"), F.col("page")
-    entrants = (
+    entrants = materialize(
         listener_plays(events)
         .groupBy("user_id")
         .agg(

@@ -21,7 +21,6 @@ from spinlake.sources.events import to_events
 from spinlake.sources.inputs import parse_inputs
 from spinlake.sources.json_files import read_records, stream_records, with_file_date
 from spinlake.sources.quarantine import QUARANTINE, validate_inputs
-from spinlake.star.facts import star_plays
 from spinlake.star.tables import ARTISTS, SONGS, STAR_TABLES
 from spinlake.storage.lake import Lake
 from spinlake.streaming import hourly, ingest, listening_sessions, star_load, trending, upgrades
@@ -102,8 +101,8 @@ def _load_activity(spark: SparkSession, options: argparse.Namespace) -> DataFram
 
 def _append(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add one named delivery of JSON logs to songplays, users and time, exactly once."""
-    lake, played = _lake(spark, options), star_plays(_events(spark, options))
-    star_load.load_batch(lake, options.delivery, played, lake.read(SONGS))
+    lake, events = _lake(spark, options), _events(spark, options)
+    star_load.load_batch(lake, options.delivery, events, refresh.stored_song_keys(lake))
     return audit(lake)
 
 
@@ -138,7 +137,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the JSON log files as they arrive."""
     lake, job = _lake(spark, options), _STREAM_JOBS[options.job]
     if options.job == "star":
-        job = partial(job, songs=lake.read(SONGS))
+        job = partial(job, songs=refresh.stored_song_keys(lake))
     records = stream_records(spark, options.input, LOG_FILES, options.files_per_batch)
     wait_for(job(to_events(with_file_date(records)), lake, options.interval))
 

@@ -12,10 +12,10 @@ def lower_case(text: ColumnOrName) -> Column:
 
 
 def composed(text: ColumnOrName) -> Column:
-    """Unicode form NFC, through the ICU library that Spark ships for its collations."""
+    """Unicode form NFC, through the ICU library that Spark ships. ASCII text needs no call."""
     value = as_column(text)
-    normalizer = F.lit("com.ibm.icu.text.Normalizer")
-    return F.when(value.isNotNull(), F.reflect(normalizer, F.lit("compose"), value, F.lit(False)))
+    compose = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), value, F.lit(False))
+    return F.when(F.octet_length(value) > F.length(value), compose).otherwise(value)
 
 
 def normal_title(text: ColumnOrName) -> Column:

@@ -29,7 +29,7 @@ def event_time(millis: ColumnOrName) -> Column:
     Unreadable values and those outside the years 1 to 9999 give null.
     """
     seconds = epoch_seconds(millis).try_cast("bigint")
-    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
+    return F.timestamp_seconds(_null_outside(seconds, _FIRST_SECOND, _LAST_SECOND))
 
 
 def time_slot(instant: ColumnOrName, seconds: int) -> Column:
@@ -105,3 +105,14 @@ def parse_time(text: ColumnOrName) -> Column:
 def _shift(instant: ColumnOrName, zone: str) -> Column:
     """The instant whose UTC reading equals this instant's reading in the zone."""
     return as_column(instant) if zone == "UTC" else F.from_utc_timestamp(instant, zone)
+
+
+def _null_outside(number: Column, lowest: int, highest: int) -> Column:
+    """The number if it is within bounds around zero; pushed to either end, it otherwise overflows.
+
+    A comparison with each bound would name the number three times, and a filter on the result
+    would then parse the text behind it three times.
+    """
+    headroom, footroom = (2**63 - 1) - highest, 2**63 + lowest
+    below_highest = F.try_add(number, F.lit(headroom)) - headroom
+    return F.try_subtract(below_highest, F.lit(footroom)) + footroom

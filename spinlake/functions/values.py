@@ -37,10 +37,13 @@ def sum_or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
-def digest(*values: ColumnOrName) -> Column:
-    """A SHA-256 of the values, in hex, that tells nulls, empty text and positions apart.
+def fingerprint(*values: ColumnOrName) -> Column:
+    """128 bits, as 32 hex digits, that identify a combination of values.
 
-    Pass timestamps as epoch seconds: their text form depends on the session time zone.
+    Among a million million rows, the chance that two different ones share them is about 1e-15.
+    Numbers of different types give different fingerprints, so cast them alike first.
     """
-    fields = [as_column(value).alias(str(position)) for position, value in enumerate(values)]
-    return F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}), 256)
+    # Spark's hashes skip nulls, so they are told where the nulls are.
+    parts = [part for value in map(as_column, values) for part in (value.isNull(), value)]
+    halves = (F.xxhash64(F.lit(seed), *parts) for seed in (1, 2))
+    return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))

@@ -1,40 +1,61 @@
 """Edges that stay in place while an algorithm sends values along them again and again."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.operators.frames import cached
+from spinlake.operators.sizes import fits_broadcast, in_large_groups
 from spinlake.session import shuffle_partitions
+from spinlake.storage.scratch import materialize
 
 HUB_DEGREE = 20_000
-MAX_HUBS = 1000
 HUB_SHARDS = 256
 
+_MIN_EDGES_PER_TASK = 100_000
+
+Send = Callable[[DataFrame], DataFrame]
+
 
-@contextmanager
 def adjacency(
-    edges: DataFrame, hub_degree: int = HUB_DEGREE
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins rows with a `node` to the edges whose `source` it is.
+    edges: DataFrame, nodes: DataFrame, hub_degree: int = HUB_DEGREE
+) -> AbstractContextManager[Send]:
+    """Yield a function that joins rows like `nodes` to the edges whose `source` is their `node`.
 
-    The edges are partitioned once and cached, so each call shuffles only the nodes. The edges of
-    the greatest hubs are dealt into shards, each of which gets a copy of the hub's row.
+    The edges are stored, partitioned once and cached, so no call shuffles them again, and blocks
+    that are lost with an executor come back from storage.
     """
-    source_hash = F.xxhash64("source")
-    degrees = edges.groupBy(source_hash).count().where(F.col("count") > hub_degree)
-    hubs = [hub for hub, _ in degrees.orderBy(F.desc("count")).limit(MAX_HUBS).collect()]
-    shards = F.when(source_hash.isin(hubs), HUB_SHARDS).otherwise(1)
+    edges = materialize(edges)
+    tasks = min(shuffle_partitions(edges.sparkSession), 1 + edges.count() // _MIN_EDGES_PER_TASK)
+    if fits_broadcast(nodes):
+        return _by_target(edges, tasks)
+    return _by_source(edges, tasks, hub_degree)
+
+
+@contextmanager
+def _by_target(edges: DataFrame, tasks: int) -> Iterator[Send]:
+    """Broadcast the nodes, and sum up by target with no shuffle. Their number bounds each group."""
+    with cached(edges.repartition(tasks, "target")) as placed:
+        yield lambda nodes: placed.join(F.broadcast(_as_sources(nodes)), "source")
+
+
+@contextmanager
+def _by_source(edges: DataFrame, tasks: int, hub_degree: int) -> Iterator[Send]:
+    """Shuffle the nodes. A hub's edges are dealt into shards, which each get a copy of its row."""
+    is_hub = in_large_groups(edges, ["source"], above=hub_degree)
+    shards = F.lit(1) if is_hub is None else F.when(is_hub, HUB_SHARDS).otherwise(1)
     sharded = edges.withColumn("shard", F.pmod(F.hash("target"), shards))
     every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-
-    tasks = shuffle_partitions(edges.sparkSession)
     with cached(sharded.repartition(tasks, "source", "shard")) as placed:
 
         def send(nodes: DataFrame) -> DataFrame:
-            copies = nodes.withColumnRenamed("node", "source").withColumn("shard", every_shard)
+            copies = _as_sources(nodes).withColumn("shard", every_shard)
             return placed.join(copies.hint("shuffle_hash"), ["source", "shard"])
 
         yield send
+
+
+def _as_sources(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumnRenamed("node", "source")

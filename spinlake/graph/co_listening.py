@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spinlake.operators.frames import both_ways
 from spinlake.operators.joins import skew_join
+from spinlake.operators.numbering import Numbering
 from spinlake.operators.ranking import top_overall, top_per_group
 from spinlake.sources.events import SESSION, in_sessions, plays
 from spinlake.storage.scratch import materialize
@@ -24,8 +25,9 @@ def artist_co_listening(
     events: DataFrame, size: int = 10, marathon_artists: int = MARATHON_ARTISTS
 ) -> DataFrame:
     """The `size` artists with the greatest Jaccard similarity of sessions, for each artist."""
-    members = in_sessions(plays(events)).select(*SESSION, "artist").dropna().distinct()
-    members = _mark_marathons(materialize(members), marathon_artists)
+    numbers = Numbering(plays(events), "artist")
+    heard = numbers.encode(in_sessions(plays(events)).select(*SESSION, "artist"), "artist")
+    members = _mark_marathons(materialize(heard.distinct()), marathon_artists)
     artists = materialize(
         members.groupBy("artist")
         .agg(F.count("*").alias("sessions"), F.bit_or("marathon").alias("mask"))
@@ -50,9 +52,10 @@ def artist_co_listening(
         .withColumns({"shared_sessions": shared, "similarity": shared / either})
         .where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS)
     )
-    return top_per_group(scored, ["artist"], [F.desc("similarity"), "other_artist"], size).select(
+    lists = top_per_group(scored, ["artist"], [F.desc("similarity"), "other_artist"], size).select(
         "artist", "rank", "other_artist", "shared_sessions", "similarity"
     )
+    return numbers.decode(materialize(lists), "artist", "other_artist")
 
 
 def _mark_marathons(members: DataFrame, marathon_artists: int) -> DataFrame:
@@ -60,7 +63,7 @@ def _mark_marathons(members: DataFrame, marathon_artists: int) -> DataFrame:
     long_sessions = members.groupBy(*SESSION).count().where(F.col("count") > marathon_artists)
     longest = top_overall(long_sessions, [F.desc("count"), *SESSION], _MASK_BITS)
     bits = longest.select(*SESSION, F.expr("shiftleft(1L, rank - 1)").alias("marathon"))
-    return members.join(F.broadcast(bits), list(SESSION), "left").fillna(0, ["marathon"])
+    return skew_join(members, materialize(bits), SESSION, "left").fillna(0, ["marathon"])
 
 
 def _count_pairs(members: DataFrame) -> DataFrame:

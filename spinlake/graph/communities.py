@@ -3,27 +3,28 @@
 Every artist starts alone and keeps moving to the neighbouring community that raises modularity
 most: the one it is linked to more strongly than chance would have it. Comparing with chance is
 what keeps the stars, whom everyone plays, from pulling all artists into one community, and the
-number of communities follows from the data.
+number of communities follows from the data. The communities then become the nodes of a smaller
+graph, in which fragments of one genre find each other in the same way (the Louvain method).
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.analytics.sessions import played_together
-from spinlake.graph.adjacency import adjacency
+from spinlake.graph.adjacency import Send, adjacency
 from spinlake.operators.joins import skew_join
+from spinlake.operators.numbering import Numbering
 from spinlake.sources.events import plays
 from spinlake.storage.scratch import materialize
 
-MAX_SWEEPS = 20
+MAX_LEVELS = 6
+MAX_SWEEPS = 8
 
 # If all artists moved at once, two neighbours could trade places for ever.
 _MOVING_PERCENT = 75
 
-# The search ends when the artists who still want to move hold less than this share of the links.
-_SETTLED = 0.001
+# A level ends when the nodes that still want to move hold less than this share of the links.
+_SETTLED = 0.01
 
 
 def artist_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -32,14 +33,12 @@ def artist_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame:
     A community is named after its most played artist. An artist who is never played near another
     is a community of one. A higher `resolution` gives smaller communities.
     """
-    labels = communities(materialize(played_together(events, "artist")), resolution)
+    numbers = Numbering(plays(events), "artist")
+    labels = communities(played_together(events, "artist", numbers), resolution)
     artists = materialize(
-        plays(events)
-        .where(F.col("artist").isNotNull())
-        .groupBy("artist")
-        .agg(F.count("*").alias("plays"))
-        .join(labels.toDF("artist", "label"), "artist", "left")
-        .withColumn("label", F.coalesce("label", "artist"))
+        numbers.entries.join(labels.toDF("id", "label"), "id", "left")
+        .select("value", "count", F.coalesce("label", "id"))
+        .toDF("artist", "plays", "label")
     )
     names = artists.groupBy("label").agg(
         F.min(F.struct(-F.col("plays"), "artist"))["artist"].alias("community"),
@@ -50,27 +49,44 @@ def artist_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame:
     )
 
 
-def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 1.0, levels: int = MAX_LEVELS) -> DataFrame:
     """The `community` of each `node`, given weighted edges in both directions."""
-    degrees = edges.groupBy("target").agg(F.sum("weight").alias("degree"))
-    # A weightless edge to itself tells each node which community it is in now.
-    loops = degrees.withColumns({"source": F.col("target"), "weight": F.lit(0)})
+    labels, has_changed = _move_nodes(edges, resolution)
+    if levels == 1 or not has_changed:
+        return labels
+    merged = communities(_contract(edges, labels), resolution, levels - 1)
+    relabelled = skew_join(labels, merged.toDF("community", "merged"), ["community"])
+    return materialize(relabelled.select("node", F.col("merged").alias("community")))
+
+
+def _move_nodes(edges: DataFrame, resolution: float) -> tuple[DataFrame, bool]:
+    """Each node's `community` after some sweeps, and whether the graph was unsettled at first."""
+    degrees = materialize(edges.groupBy("target").agg(F.sum("weight").alias("degree")))
     nodes = degrees.select("target", "degree", "target").toDF("node", "degree", "community")
-    total = edges.agg(F.sum("weight")).first()[0]
+    total = degrees.agg(F.sum("degree")).first()[0]
     if not total:
-        return nodes.select("node", "community")
+        return nodes.drop("degree"), False
+    links = skew_join(edges.where(F.col("source") != F.col("target")), degrees, ["target"])
+    # A weightless edge to itself tells each node which community it is in now.
+    loops = degrees.withColumns({"source": F.col("target"), "weight": F.lit(0)})
     restless = F.sum(F.col("degree") * F.col("wants_to_move").cast("int"))
-    with adjacency(skew_join(edges, degrees, ["target"]).unionByName(loops)) as send:
+    with adjacency(links.unionByName(loops), nodes) as send:
         for sweep in range(MAX_SWEEPS):
             nodes = materialize(_sweep(nodes, send, resolution / total, sweep))
             if nodes.agg(restless).first()[0] < _SETTLED * total:
                 break
-    return nodes.select("node", "community")
+    return nodes.select("node", "community"), sweep > 0
+
+
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The graph of the communities. The links within one become an edge to itself."""
+    for end in ("source", "target"):
+        labelled = skew_join(edges, labels.toDF(end, "community"), [end])
+        edges = labelled.withColumn(end, F.col("community")).drop("community")
+    return materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def _sweep(
-    nodes: DataFrame, send: Callable[[DataFrame], DataFrame], chance: float, sweep: int
-) -> DataFrame:
+def _sweep(nodes: DataFrame, send: Send, chance: float, sweep: int) -> DataFrame:
     """Move most nodes to their best community; ties keep a node where it is."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     offers = (

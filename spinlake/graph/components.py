@@ -14,7 +14,8 @@ def artist_identity_groups(catalog: DataFrame) -> DataFrame:
     """Group the artist ids that chains of shared names connect, ignoring case and padding."""
     credited = catalog.where(is_filled("artist_id"))
     name = lower_case(F.trim("artist_name")).alias("name")
-    names = credited.select("artist_id", name).where(is_filled("name")).distinct()
+    spellings = credited.select("artist_id", "artist_name").distinct()
+    names = materialize(spellings.select("artist_id", name)).where(is_filled("name"))
     # Linking each id to the smallest id of its name connects as much as linking every pair.
     firsts = names.groupBy("name").agg(F.min("artist_id").alias("first_id"))
     members = connected_components(skew_join(names, firsts, ["name"]).drop("name"))

@@ -11,7 +11,6 @@ extrapolation), which takes less than half as many passes over the edges.
 """
 
 import itertools
-from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -19,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.analytics.sessions import transition_counts
-from spinlake.graph.adjacency import adjacency
+from spinlake.graph.adjacency import Send, adjacency
 from spinlake.operators.joins import skew_join
+from spinlake.operators.numbering import Numbering
 from spinlake.storage.scratch import enable_checkpoints, materialize
 
-_STEPS_PER_CYCLE = 8
+_STEPS_PER_CYCLE = 10
 _MAX_CYCLES = 50
 _TERMS = [f"term_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
 
@@ -31,18 +31,20 @@ _TERMS = [f"term_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
 def song_pagerank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Each title's `score`, within a relative `tolerance`. The scores add up to 1."""
     counts = materialize(transition_counts(events)).toDF("source", "target", "weight")
-    nodes = counts.select(F.col("source").alias("node")).distinct()
-    return pagerank(nodes, counts.dropna(), damping, tolerance).toDF("song", "score")
+    titles = Numbering(counts, "source")
+    nodes = titles.entries.select(F.col("id").alias("node"))
+    edges = titles.encode(counts, "source", "target")
+    return titles.decode(pagerank(nodes, edges, damping, tolerance), "node").toDF("song", "score")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """The `score` of each `node`, given edges from `source` to `target` with a `weight`."""
     enable_checkpoints(nodes.sparkSession)
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    totals = materialize(edges.groupBy("source").agg(F.sum("weight").alias("total")))
     share = (F.col("weight") / F.col("total") * damping).alias("share")
     shares = skew_join(edges, totals, ["source"]).select("source", "target", share)
     state = nodes.withColumns({"visits": F.lit(0.0), "residual": F.lit(1.0)})
-    with adjacency(shares) as send:
+    with adjacency(shares, state) as send:
         for _ in range(_MAX_CYCLES):
             state = _extrapolate(_take_steps(state, send))
             worst, total = state.agg(F.max(F.abs("residual")), F.sum("visits")).first()
@@ -51,7 +53,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: floa
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
-def _take_steps(state: DataFrame, send: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _take_steps(state: DataFrame, send: Send) -> DataFrame:
     """Each node's visits, and its residual before and after each of a cycle's plain steps."""
     terms = [state]
     inflow = F.sum(F.col("residual") * F.col("share")).alias("residual")
@@ -60,11 +62,8 @@ def _take_steps(state: DataFrame, send: Callable[[DataFrame], DataFrame]) -> Dat
         terms.append(sent.groupBy(F.col("target").alias("node")).agg(inflow).checkpoint())
     values = [term.select("node", F.lit(name), "residual") for name, term in zip(_TERMS, terms)]
     visits = state.select("node", F.lit("visits").alias("name"), F.col("visits").alias("value"))
-    columns = (
-        F.sum(F.when(F.col("name") == name, F.col("value")).otherwise(0.0)).alias(name)
-        for name in ["visits", *_TERMS]
-    )
-    return materialize(reduce(DataFrame.union, values, visits).groupBy("node").agg(*columns))
+    stacked = reduce(DataFrame.union, values, visits).groupBy("node")
+    return materialize(stacked.pivot("name", ["visits", *_TERMS]).sum("value").fillna(0.0))
 
 
 def _extrapolate(steps: DataFrame) -> DataFrame:
@@ -89,4 +88,4 @@ def _least_residual_mix(gram: np.ndarray) -> np.ndarray:
 
 
 def _mix(weights: np.ndarray) -> Column:
-    return sum(F.col(term) * float(weight) for term, weight in zip(_TERMS, weights))
+    return F.expr(" + ".join(f"{term} * {weight:.17e}" for term, weight in zip(_TERMS, weights)))

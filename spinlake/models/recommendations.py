@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spinlake.analytics.sessions import played_together
 from spinlake.functions.times import midnight
 from spinlake.operators.joins import skew_join
+from spinlake.operators.numbering import Numbering
 from spinlake.operators.ranking import top_per_group, with_position
 from spinlake.operators.sequences import repeat_rows
 from spinlake.session import run_together
@@ -33,9 +34,12 @@ def recommend_songs(events: DataFrame, cutoff: date, size: int = 10) -> DataFram
     training = listener_plays(events).where(
         F.col("song").isNotNull() & (F.col("start_time") < midnight(cutoff))
     )
-    heard = materialize(training.select("user_id", "song").distinct())
+    titles = Numbering(training, "song")
+    heard = materialize(titles.encode(training.select("user_id", "song"), "song").distinct())
     neighbours, chart_votes = run_together(
-        events.sparkSession, lambda: _neighbours(training), lambda: _chart_votes(heard, size)
+        events.sparkSession,
+        lambda: _neighbours(played_together(training, "song", titles)),
+        lambda: _chart_votes(heard, size),
     )
     taste_votes = skew_join(heard, neighbours, ["song"]).select("user_id", "candidate", "vote")
     vetoes = heard.select("user_id", "song", F.lit(None))
@@ -46,14 +50,14 @@ def recommend_songs(events: DataFrame, cutoff: date, size: int = 10) -> DataFram
         .agg(F.sum("vote").alias("votes"), F.max(F.col("vote").isNull()).alias("is_heard"))
         .where(~F.col("is_heard"))
     )
-    return top_per_group(candidates, ["user_id"], [F.desc("votes"), "song"], size).select(
+    lists = top_per_group(candidates, ["user_id"], [F.desc("votes"), "song"], size).select(
         "user_id", "rank", "song", (F.col("votes") / _FULL_VOTE).alias("score")
     )
+    return titles.decode(materialize(lists), "song")
 
 
-def _neighbours(training: DataFrame) -> DataFrame:
+def _neighbours(links: DataFrame) -> DataFrame:
     """The model: each `song`'s closest titles as `candidate`, with the `vote` it gives them."""
-    links = materialize(played_together(training, "song"))
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     vote = F.col("weight") / (F.col("total") + _SHRINKAGE) * _FULL_VOTE
     return materialize(

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.session import fits_broadcast
+from spinlake.operators.sizes import MAX_HOT_KEYS, fits_broadcast
 
 PAIRS_PER_SALT = 20_000
 MAX_SALTS = 8192
-MAX_HOT_KEYS = 10_000
+MAX_SHARDS = 256
 
 
 def skew_join(
@@ -21,49 +21,69 @@ def skew_join(
 ) -> DataFrame:
     """`rows.join(lookup, on, how)`, without sending all rows of a hot key to one task.
 
-    A lookup within the session's broadcast threshold is broadcast. Otherwise the keys that yield
-    most pairs are salted: their rows are scattered and their lookup rows copied to each salt.
-    The result equals the plain join's either way. Select the needed columns of `rows` first,
-    because the salt reads all of them.
+    A lookup that is found small enough is broadcast. Otherwise the keys that yield most pairs are
+    split: their rows are dealt into salts and, in an inner join, their lookup rows into shards,
+    and every salt meets every shard. The result equals the plain join's either way.
+
+    Measuring a side computes it once more, so `materialize` one that is costly. Select the needed
+    columns first, because dealing reads all of them.
     """
+    keys = list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how!r}")
-    keys = list(on)
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise ValueError(f"{keys} must have the same types on both sides, to hash alike")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
     hot = F.broadcast(_hot_keys(rows, lookup, keys, pairs_per_salt))
     is_hot = F.xxhash64(*keys) == F.col("_key")
     salts = F.coalesce("_salts", F.lit(1))
-    # The partition number scatters identical rows too. Unlike a random number, it gives a row
-    # the same salt when a lost task is run again.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    scattered = rows.join(hot, is_hot, "left").select(*rows.columns, salt.alias("_salt"))
-    copied = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt.alias("_salt"))
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+    shards = F.coalesce("_shards", F.lit(1)) if how == "inner" else F.lit(1)
+    salted = rows.join(hot, is_hot, "left").select(
+        *rows.columns, _one_of(salts, rows).alias("_salt"), _each_of(shards).alias("_shard")
+    )
+    sharded = lookup.join(hot, is_hot, "left").select(
+        *lookup.columns, _each_of(salts).alias("_salt"), _one_of(shards, lookup).alias("_shard")
+    )
+    return salted.join(sharded, [*keys, "_salt", "_shard"], how).drop("_salt", "_shard")
+
+
+def _one_of(parts: Column, rows: DataFrame) -> Column:
+    """The part that a row is dealt into.
+
+    The partition number scatters identical rows too. Unlike a random number, it gives a row the
+    same part when a lost task is run again.
+    """
+    return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), parts)
+
+
+def _each_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
 def _hot_keys(
     rows: DataFrame, lookup: DataFrame, keys: list[str], pairs_per_salt: int
 ) -> DataFrame:
-    """Hashes of the heaviest keys, with the number of salts that each needs.
+    """Hashes of the heaviest keys, with the numbers of salts and shards that each needs.
 
-    The list is at most MAX_HOT_KEYS pairs of numbers, so it can be broadcast. A key that misses
-    it holds less than 1/MAX_HOT_KEYS of the work and is joined unsalted.
+    The list is at most MAX_HOT_KEYS rows of three numbers, so it can be broadcast. A key that
+    misses it holds less than 1/MAX_HOT_KEYS of the work and is joined unsalted.
     """
     key = F.xxhash64(*keys).alias("_key")
     sides = rows.select(key, F.lit(True).alias("is_row")).union(lookup.select(key, F.lit(False)))
-    row_count = F.count_if("is_row")
-    partners = F.greatest(F.count("*") - row_count, F.lit(1)).cast("double")
-    salts = F.least(F.ceil(F.col("pairs") / pairs_per_salt), "row_count", F.lit(MAX_SALTS))
+    counts = sides.groupBy("_key").agg(
+        F.count_if("is_row").alias("row_count"),
+        F.greatest(F.count_if(~F.col("is_row")), F.lit(1)).cast("double").alias("partners"),
+    )
+    pairs = F.col("row_count") * F.col("partners")
+    salts = F.least(F.ceil(pairs / pairs_per_salt), "row_count", F.lit(MAX_SALTS))
+    shards = F.least(F.ceil(F.col("partners") / pairs_per_salt), F.lit(MAX_SHARDS))
     return (
-        sides.groupBy("_key")
-        .agg(row_count.alias("row_count"), (row_count * partners).alias("pairs"))
-        .where(F.col("pairs") > pairs_per_salt)
-        .orderBy(F.desc("pairs"), "_key")
+        counts.where(pairs > pairs_per_salt)
+        .orderBy(pairs.desc(), "_key")
         .limit(MAX_HOT_KEYS)
-        .select("_key", salts.cast("int").alias("_salts"))
+        .select("_key", salts.cast("int").alias("_salts"), shards.cast("int").alias("_shards"))
     )
 
 

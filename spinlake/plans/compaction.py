@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.operators.frames import cached, ddl
+from spinlake.operators.frames import ddl
 from spinlake.operators.joins import skew_join
 from spinlake.session import shuffle_partitions
 from spinlake.star.tables import SONGS
 from spinlake.storage.lake import Lake, Table
-from spinlake.storage.scratch import materialize
+from spinlake.storage.scratch import materialize, staged
 
 SONGS_BY_YEAR = Table("songs_by_year", SONGS.columns, folders=("year",))
 
@@ -22,7 +22,7 @@ def compact_songs(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     The new table is marked finished only after its row counts are found to agree with the old
     one's. The old table is left as it is.
     """
-    with cached(_with_file_ids(lake, SONGS)) as songs:
+    with staged(_with_file_ids(lake, SONGS).hint("rebalance")) as songs:
         before = songs.groupBy("year").agg(
             F.count("*").alias("row_count"),
             F.count_distinct(F.coalesce("artist_id", F.lit(""))).alias("artist_folders"),

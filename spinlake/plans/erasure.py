@@ -14,6 +14,7 @@ from spinlake.star.tables import SONGPLAYS, USERS
 from spinlake.storage.appends import Appends
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.rewrites import rewrite
+from spinlake.storage.scratch import materialize
 
 _REPORT = {
     "table_name": "string",
@@ -37,18 +38,18 @@ def erase_users(
     A table that holds none of them is not touched. Any other is rewritten whole, so that no file
     or folder name keeps a trace of them; the remaining rows keep their values and ids.
     """
-    erased = user_ids.select("user_id").distinct().withColumn("erased", F.lit(True))
+    erased = materialize(user_ids.select("user_id").distinct()).withColumn("erased", F.lit(True))
     report = run_together(lake.spark, *(partial(_erase, lake, table, erased) for table in tables))
     return literal_rows(lake.spark, report, _REPORT)
 
 
 def _erase(lake: Lake, table: Table, erased: DataFrame) -> tuple[str, int, int, int]:
     Appends(lake, table).recover()
-    stored = lake.read(table)
-    flagged = skew_join(stored.select("user_id"), erased, ["user_id"], "left")
+    flagged = skew_join(lake.read(table).select("user_id"), erased, ["user_id"], "left")
     before, affected = flagged.agg(F.count("*"), F.count("erased")).first()
     if not affected:
         return table.name, before, 0, before
-    rewrite(lake, table, skew_join(stored, erased, ["user_id"], "left_anti"))
+    table = lake.as_stored(table)
+    rewrite(lake, table, skew_join(lake.read(table), erased, ["user_id"], "left_anti"))
     after = lake.read(table).count()
     return table.name, before, before - after, after

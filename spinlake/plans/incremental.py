@@ -13,6 +13,7 @@ from spinlake.star.facts import FACT_COLUMNS, match_plays, with_ids
 from spinlake.star.tables import SONGPLAYS
 from spinlake.storage.appends import Appends
 from spinlake.storage.lake import Lake, Table
+from spinlake.storage.scratch import materialize
 
 # Songplays that also tell which day's log delivered them.
 DELIVERED_SONGPLAYS = Table(SONGPLAYS.name, {**SONGPLAYS.columns, "file_date": "date"})
@@ -58,13 +59,13 @@ def backfill(lake: Lake, events: DataFrame, songs: DataFrame, updates: DataFrame
     a run with further updates adds only their share.
     """
     Appends(lake, SONGPLAYS).recover()
-    new_songs = skew_join(
-        dimensions.songs(updates), dimensions.titles(songs), ["title"], "left_anti"
+    new_songs = materialize(
+        skew_join(dimensions.songs(updates), dimensions.titles(songs), ["title"], "left_anti")
     )
     # A known song that an update retitles keeps its id, so its old facts are in the comparison.
     due = match_plays(events, new_songs.unionByName(_with_ids_of(songs, new_songs)))
     stored = _with_ids_of(lake.read(SONGPLAYS).select(*FACT_COLUMNS), new_songs)
-    balance = (
+    balance = materialize(
         due.withColumn("lacking", F.lit(1))
         .unionByName(stored.withColumn("lacking", F.lit(-1)))
         .groupBy(*FACT_COLUMNS)

@@ -6,8 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.functions.times import DAY, epoch_day, midnight
-from spinlake.operators.joins import skew_join
+from spinlake.functions.times import DAY, epoch_day, midnight, utc_date
 from spinlake.sources.events import listener
 from spinlake.star.tables import SONGPLAYS, TIME
 from spinlake.storage.lake import Lake
@@ -17,19 +16,19 @@ def daily_listening(lake: Lake, year: int, month: int) -> DataFrame:
     """Songplays, listeners and songs for each day of a month.
 
     Only that month's folder of `time` is read, and the facts are cut to the month at the scan.
+    Both are reduced to a row per day before they meet.
     """
     first_day = date(year, month, 1)
     end_day = epoch_day(first_day) + calendar.monthrange(year, month)[1]
     end = F.timestamp_seconds(F.lit(end_day * DAY))
     in_month = (F.col("start_time") >= midnight(first_day)) & (F.col("start_time") < end)
-    facts = lake.read(SONGPLAYS).where(in_month).select("start_time", listener(), "song_id")
+    play_date = utc_date("start_time").alias("play_date")
+    facts = lake.read(SONGPLAYS).where(in_month).select(play_date, listener(), "song_id")
     seconds = lake.read(TIME).where((F.col("year") == year) & (F.col("month") == month))
-    return (
-        skew_join(facts, seconds.select("start_time", "day", "week", "weekday"), ["start_time"])
-        .groupBy("day", "week", "weekday")
-        .agg(
-            F.count("*").alias("songplays"),
-            F.count_distinct("listener").alias("listeners"),
-            F.count_distinct("song_id").alias("songs"),
-        )
+    days = seconds.select(play_date, "day", "week", "weekday").distinct()
+    totals = facts.groupBy("play_date").agg(
+        F.count("*").alias("songplays"),
+        F.count_distinct("listener").alias("listeners"),
+        F.count_distinct("song_id").alias("songs"),
     )
+    return days.join(totals, "play_date").drop("play_date")

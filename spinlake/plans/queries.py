@@ -16,8 +16,9 @@ from spinlake.session import run_together
 from spinlake.sources.datasets import DATASETS, SONG_FILES
 from spinlake.sources.inputs import read_catalog, read_catalog_updates, read_events, restore_json
 from spinlake.star import dimensions, facts
-from spinlake.star.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
-from spinlake.storage.lake import Lake, Table
+from spinlake.star.tables import ARTISTS, COMPACT_LAYOUTS, SONGPLAYS, SONGS, TIME, USERS
+from spinlake.storage.lake import Lake, Layouts, Table
+from spinlake.storage.scratch import materialize
 
 
 def lake_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +49,8 @@ def activity_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit a lake that has every table but `time`."""
-    return audit(_lake_with(spark, folder, SONGS, ARTISTS, USERS, SONGPLAYS))
+    tables = (SONGS, ARTISTS, USERS, SONGPLAYS)
+    return audit(_lake_with(spark, folder, *tables, layouts=COMPACT_LAYOUTS))
 
 
 def lake_overwrite_refresh(
@@ -70,7 +72,7 @@ def lake_overwrite_refresh(
 
 def songplays_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load songplays month by month, retry the last month, and count the stored rows by date."""
-    lake, songs = Lake.scratch(spark), dimensions.songs(read_catalog(spark, folder))
+    lake, songs = Lake.scratch(spark), materialize(dimensions.songs(read_catalog(spark, folder)))
     deliveries = list(incremental.monthly_deliveries(read_events(spark, folder)))
     for name, events in deliveries + deliveries[-1:]:
         incremental.load_delivery(lake, name, events, songs)
@@ -126,7 +128,9 @@ def listener_erasure(spark: SparkSession, folder: str) -> DataFrame:
     return erase_users(lake, closed_accounts(read_events(spark, folder)))
 
 
-def _lake_with(spark: SparkSession, folder: str, *tables: Table) -> Lake:
+def _lake_with(
+    spark: SparkSession, folder: str, *tables: Table, layouts: Layouts | None = None
+) -> Lake:
     """A new lake that holds some tables of the star schema."""
     catalog, events = read_catalog(spark, folder), read_events(spark, folder)
     builders = {
@@ -136,6 +140,6 @@ def _lake_with(spark: SparkSession, folder: str, *tables: Table) -> Lake:
         TIME: lambda: dimensions.time(events),
         SONGPLAYS: lambda: facts.songplays(events, dimensions.songs(catalog)),
     }
-    lake = Lake.scratch(spark)
+    lake = Lake.scratch(spark, layouts)
     run_together(spark, *(partial(lake.replace, table, builders[table]()) for table in tables))
     return lake

@@ -11,7 +11,6 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from spinlake.operators.frames import cached
 from spinlake.plans.audit import audit
 from spinlake.session import run_together
 from spinlake.sources.datasets import LOG_FILES, SONG_FILES
@@ -21,6 +20,7 @@ from spinlake.star import dimensions, facts
 from spinlake.star.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from spinlake.storage.appends import Appends
 from spinlake.storage.lake import Lake, Table
+from spinlake.storage.scratch import materialize, staged
 
 Builder = Callable[[DataFrame], DataFrame]
 
@@ -38,7 +38,7 @@ def load_catalog(
     input_root: str, lake: Lake, recursive: bool = False, run_id: str | None = None
 ) -> None:
     """Store `songs` and `artists` from the catalogue's JSON files."""
-    catalog = read_records(lake.spark, input_root, SONG_FILES, recursive)
+    catalog = read_records(lake.spark, input_root, SONG_FILES, recursive).hint("rebalance")
     _rebuild(lake, catalog, _catalog_builders(), run_id, parse_once=True)
 
 
@@ -59,18 +59,20 @@ def refresh_from_tables(
     return audit(lake)
 
 
+def stored_song_keys(lake: Lake) -> DataFrame:
+    """The lake's songs to match plays against, gathered once from the table's many small files."""
+    if not lake.is_finished(SONGS):
+        raise FileNotFoundError(f"{lake.path(SONGS)} is missing or unfinished; load the catalogue")
+    return materialize(facts.song_keys(lake.read(SONGS)).hint("rebalance"))
+
+
 def _catalog_builders() -> dict[Table, Builder]:
     return {SONGS: dimensions.songs, ARTISTS: dimensions.artists}
 
 
 def _activity_builders(lake: Lake) -> dict[Table, Builder]:
-    if not lake.is_finished(SONGS):
-        raise FileNotFoundError(f"{lake.path(SONGS)} is missing or unfinished; load the catalogue")
-    return {
-        USERS: dimensions.users,
-        TIME: dimensions.time,
-        SONGPLAYS: lambda events: facts.songplays(events, lake.read(SONGS)),
-    }
+    songplays = partial(facts.songplays, songs=stored_song_keys(lake))
+    return {USERS: dimensions.users, TIME: dimensions.time, SONGPLAYS: songplays}
 
 
 def _rebuild(
@@ -82,21 +84,18 @@ def _rebuild(
 ) -> None:
     """Replace several tables from one source, at the same time.
 
-    JSON is parsed once into Spark's cache. Parquet is cheaper to scan again, column by column.
+    JSON is parsed once into a staged Parquet table, of which each build scans only its columns.
     """
 
     def receipt(table: Table) -> str:
         return f"{lake.path(table)}/_RUN_{quote(run_id, safe='')}"
 
-    def store(table: Table) -> None:
+    def store(table: Table, records: DataFrame) -> None:
         Appends(lake, table).recover()
-        lake.replace(table, builders[table](source))
+        lake.replace(table, builders[table](records))
         if run_id:
             lake.files.touch(receipt(table))
 
     due = [table for table in builders if not (run_id and lake.files.exists(receipt(table)))]
-    keep_parsed = parse_once and len(due) > 1
-    with cached(source) if keep_parsed else nullcontext():
-        if keep_parsed:
-            source.count()
-        run_together(lake.spark, *(partial(store, table) for table in due))
+    with staged(source) if parse_once and due else nullcontext(source) as records:
+        run_together(lake.spark, *(partial(store, table, records) for table in due))

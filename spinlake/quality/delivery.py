@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from spinlake.functions.times import utc_date
 from spinlake.operators.sequences import with_following
 from spinlake.sources.events import SESSION, in_sessions, is_play, plays
+from spinlake.storage.scratch import materialize
 
 BASELINE_DAYS = 7
 
-_ITEMS_PER_SLICE = 16_384
-
 
 def late_arrivals(events: DataFrame) -> DataFrame:
     """Events by the days between their time and their log, with the share that is in by then."""
@@ -25,19 +24,35 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 
 
 def session_item_gaps(events: DataFrame) -> DataFrame:
-    """The runs of item numbers that are missing inside a session: events that never arrived."""
+    """The runs of item numbers that are missing inside a session: events that never arrived.
+
+    Items are gathered into blocks of 64 `bits` before the shuffle, so a typical session is one
+    row. A gap follows a set bit, and ends at the next one or at the next block's lowest item.
+    """
     item = F.col("item_in_session")
-    items = in_sessions(events).where(item.isNotNull()).select(*SESSION, item).distinct()
-    neighbours = with_following(
-        items, SESSION, ["item_in_session"], F.floor(item / _ITEMS_PER_SLICE), "item_in_session"
+    blocks = materialize(
+        in_sessions(events)
+        .where(item.isNotNull())
+        .groupBy(*SESSION, (F.floor(item / 64) * 64).alias("base"))
+        .agg(
+            F.min(item).alias("lowest"),
+            F.expr("bit_or(shiftleft(1L, pmod(item_in_session, 64)))").alias("bits"),
+        )
     )
-    next_item = F.col("following")[0]
-    missing = next_item.cast("bigint") - item - 1
-    return neighbours.where(missing > 0).select(
-        *SESSION,
-        (item + 1).alias("first_missing"),
-        (next_item - 1).alias("last_missing"),
-        missing.alias("missing"),
+    above = F.expr("shiftrightunsigned(shiftrightunsigned(bits, place), 1)")
+    unset_above = F.bit_count(above.bitwiseAND(-above) - 1)
+    first_missing = F.col("base") + F.col("place") + 1
+    missing = F.when(above != 0, unset_above).otherwise(F.col("following")[0] - first_missing)
+    return (
+        with_following(blocks, SESSION, "lowest")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where((F.bit_get("bits", "place") == 1) & (missing > 0))
+        .select(
+            *SESSION,
+            first_missing.cast("int").alias("first_missing"),
+            (first_missing + missing - 1).cast("int").alias("last_missing"),
+            missing.alias("missing"),
+        )
     )
 
 

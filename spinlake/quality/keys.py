@@ -13,6 +13,7 @@ from spinlake.star.facts import titled_plays
 from spinlake.star.tables import ARTISTS, SONGPLAYS, SONGS, USERS
 from spinlake.star.totals import songs_per_title, with_songplay_counts
 from spinlake.storage.lake import Lake, Table
+from spinlake.storage.scratch import materialize
 
 _KEYS = {SONGS: "song_id", ARTISTS: "artist_id", USERS: "user_id"}
 _TALLY = {"dimension": "string", "key": "string", "listed": "bigint", "facts": "bigint"}
@@ -20,13 +21,13 @@ _TALLY = {"dimension": "string", "key": "string", "listed": "bigint", "facts": "
 
 def check_input_keys(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Check the keys of the star schema that these inputs would give, without building it."""
-    songs = with_songplay_counts(dimensions.songs(catalog), events)
+    songs = materialize(with_songplay_counts(dimensions.songs(catalog), events))
     played = titled_plays(events).select("title", "user_id")
     matched = skew_join(played, songs_per_title(catalog), ["title"])
     return _report(
-        _tally(dimensions.songs(catalog), SONGS, listed=1),
         _tally(dimensions.artists(catalog), ARTISTS, listed=1),
         _tally(dimensions.users(events), USERS, listed=1),
+        _tally(songs, SONGS, listed=1),
         _tally(songs, SONGS, ARTISTS, facts=F.col("songplays")),
         _tally(matched, USERS, facts=F.col("song_rows")),
     )

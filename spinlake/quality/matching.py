@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinlake.functions.values import sum_or_zero
 from spinlake.operators.joins import skew_join
-from spinlake.sources.events import EVENT_FIELDS, listener, plays
+from spinlake.sources.events import event_key, is_play, listener, plays
 from spinlake.star import dimensions
 from spinlake.star.totals import plays_per_title, songs_per_title
 
@@ -46,26 +47,33 @@ def title_fanout(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def daily_reconciliation(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """For each day's log, how its events become plays and its plays become songplays."""
-    titles = (
-        plays(events)
-        .groupBy("file_date", *EVENT_FIELDS)
-        .agg(F.count("*").alias("copies"))
-        .groupBy("file_date", F.col("song").alias("title"))
-        .agg(F.sum("copies").alias("plays"), F.count("*").alias("distinct_plays"))
-    )
-    played, song_rows = F.col("plays"), F.col("song_rows")
+    """For each day's log, how its events become plays and its plays become songplays.
+
+    Repeats are found by the events' keys, so the wide rows themselves are never shuffled.
+    """
+    delivered = events.select("file_date", is_play().alias("is_play"), F.col("song").alias("title"))
+    matches = F.when(F.col("is_play"), F.zeroifnull("song_rows"))
     outcomes = (
-        skew_join(titles, songs_per_title(catalog), ["title"], "left")
+        skew_join(delivered, songs_per_title(catalog), ["title"], "left")
         .groupBy("file_date")
         .agg(
-            F.sum(played).alias("plays"),
-            F.sum(played - F.col("distinct_plays")).alias("repeated_plays"),
-            F.sum(F.when(song_rows.isNull(), played)).alias("unmatched"),
-            F.sum(F.when(song_rows == 1, played)).alias("matched_once"),
-            F.sum(F.when(song_rows > 1, played)).alias("matched_many"),
-            F.sum(played * song_rows).alias("songplays"),
+            F.count("*").alias("events"),
+            F.count(matches).alias("plays"),
+            F.count_if(matches == 0).alias("unmatched"),
+            F.count_if(matches == 1).alias("matched_once"),
+            F.count_if(matches > 1).alias("matched_many"),
+            sum_or_zero(matches).alias("songplays"),
         )
     )
-    delivered = events.groupBy("file_date").agg(F.count("*").alias("events"))
-    return delivered.join(outcomes, "file_date", "left").fillna(0)
+    keys = plays(events).select("file_date", event_key()).distinct()
+    repeated = F.col("plays") - F.zeroifnull("count")
+    return outcomes.join(keys.groupBy("file_date").count(), "file_date", "left").select(
+        "file_date",
+        "events",
+        "plays",
+        repeated.alias("repeated_plays"),
+        "unmatched",
+        "matched_once",
+        "matched_many",
+        "songplays",
+    )

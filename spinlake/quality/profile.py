@@ -1,45 +1,57 @@
-"""An exact profile of every column of a table, from one scan."""
+"""An exact profile of every column of a table."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.functions.values import sum_or_zero
 from spinlake.operators.frames import literal_rows
 
+_VALUE_COUNTS = {"position": "int", "is_null": "boolean", "length": "int", "count": "bigint"}
+
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Each column's nulls, distinct values and most frequent value's count.
 
-    Text columns also get their number of empty values and their greatest length. The table is
-    turned into (column, value) pairs that each task counts before the shuffle, so a value that
-    fills most of a column costs one row per task.
+    Text columns also get their number of empty values and their greatest length. Every column is
+    read once. Those of one type are turned into (column, value) pairs that each task counts before
+    the shuffle, so a value that fills most of a column costs one row per task.
     """
-    kinds = dict(rows.dtypes)
-    counts = (
-        rows.select(*(_as_text(name, kind) for name, kind in kinds.items()))
-        .unpivot([], list(kinds), "column_name", "value")
-        .groupBy("column_name", "value")
-        .count()
-    )
+    kinds = [kind for _, kind in rows.dtypes]
     # These keep the columns of an empty table in the profile.
-    zeros = literal_rows(rows.sparkSession, [(name, None, 0) for name in kinds], dict(counts.dtypes))
-    value, count = F.col("value"), F.col("count")
-    is_text = F.col("column_name").isin([name for name in kinds if kinds[name] == "string"])
+    zeros = [(position, True, None, 0) for position in range(len(kinds))]
+    counts = reduce(
+        DataFrame.union,
+        (_value_counts(rows, kind) for kind in dict.fromkeys(kinds)),
+        literal_rows(rows.sparkSession, zeros, _VALUE_COUNTS),
+    )
+    position, is_null, length, count = map(F.col, _VALUE_COUNTS)
+    is_text = F.get(F.lit(kinds), position) == "string"
     return (
-        counts.union(zeros)
-        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
+        counts.groupBy(position)
         .agg(
+            F.lit(table_name).alias("table_name"),
+            F.get(F.lit(rows.columns), position).alias("column_name"),
             F.sum(count).alias("row_count"),
-            F.sum(F.when(value.isNull(), count)).alias("nulls"),
-            F.count(value).alias("distinct_values"),
-            F.max(F.nvl2(value, count, F.lit(0))).alias("top_count"),
-            F.when(is_text, sum_or_zero(F.when(value == "", count))).alias("empties"),
-            F.when(is_text, F.max(F.length(value))).alias("max_length"),
+            F.sum(F.when(is_null, count)).alias("nulls"),
+            F.count_if(~is_null).alias("distinct_values"),
+            F.max(F.when(is_null, 0).otherwise(count)).alias("top_count"),
+            F.when(is_text, sum_or_zero(F.when(length == 0, count))).alias("empties"),
+            F.max(length).alias("max_length"),
         )
+        .drop("position")
     )
 
 
-def _as_text(name: str, kind: str) -> Column:
-    """Text that is equal exactly where the values are. Adding zero turns -0.0 into 0.0."""
-    value = F.col(name) + 0 if kind in ("float", "double") else F.col(name)
-    return value.cast("string").alias(name)
+def _value_counts(rows: DataFrame, kind: str) -> DataFrame:
+    """One row for each distinct value of each column of a type."""
+    columns = {place: name for place, (name, found) in enumerate(rows.dtypes) if found == kind}
+    cells = (part for place, name in columns.items() for part in (F.lit(place), F.col(name)))
+    length = F.length("value") if kind == "string" else F.lit(None)
+    return (
+        rows.select(F.stack(F.lit(len(columns)), *cells).alias("position", "value"))
+        .groupBy("position", "value")
+        .count()
+        .select("position", F.isnull("value"), length, "count")
+    )

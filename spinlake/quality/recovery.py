@@ -9,12 +9,13 @@ from spinlake.operators.edit_distance import edit_distance_join
 from spinlake.operators.joins import skew_join
 from spinlake.quality.matching import not_in_catalog
 from spinlake.sources.events import plays
+from spinlake.storage.scratch import materialize
 
 
 def normalized_matches(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair unmatched titles with the songs that differ only in case, spacing or Unicode form."""
     spellings = _unmatched(events, catalog, "song").withColumn("form", normal_title("song"))
-    listed = (
+    listed = materialize(
         catalog.select("title", "song_id")
         .dropna()
         .distinct()

@@ -25,7 +25,7 @@ def artist_listeners(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     titles = titled_plays(events).groupBy("title").agg(*_summary())
     return (
-        skew_join(songs_per_title_and_artist(catalog), titles, ["title"])
+        skew_join(titles, songs_per_title_and_artist(catalog), ["title"])
         .groupBy("artist_id")
         .agg(F.sum(F.col("plays") * F.col("song_rows")).alias("songplays"), _listeners())
     )

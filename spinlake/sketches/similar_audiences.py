@@ -24,10 +24,10 @@ def similar_audiences(events: DataFrame) -> DataFrame:
 
     Every returned pair qualifies and its figures are exact.
     """
-    fans = of_listeners(plays(events)).select("artist", "user_id").dropna().distinct()
+    fans = materialize(of_listeners(plays(events)).select("artist", "user_id").dropna().distinct())
     sizes = fans.groupBy("artist").agg(F.count("*").alias("audience"))
-    fans = materialize(skew_join(fans, sizes.where(F.col("audience") >= MIN_AUDIENCE), ["artist"]))
-    return _verify(_candidates(_buckets(fans)), fans.drop("audience"))
+    eligible = skew_join(fans, sizes.where(F.col("audience") >= MIN_AUDIENCE), ["artist"])
+    return _verify(_candidates(_buckets(eligible)), fans)
 
 
 def _buckets(fans: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.functions.times import event_time
-from spinlake.functions.values import filled, is_filled
+from spinlake.functions.values import filled, fingerprint, is_filled
 from spinlake.sources.datasets import LOG_FIELDS
 
 # Pages of the app that the jobs give a meaning to.
@@ -42,7 +42,9 @@ EVENT_FIELDS = {event_name(field): kind for field, kind in LOG_FIELDS.items()} |
 
 def to_events(log: DataFrame) -> DataFrame:
     """Rename the log's fields and add `start_time`, which is null where `ts` is unusable."""
-    return log.toDF(*map(event_name, log.columns)).withColumn("start_time", event_time("ts"))
+    # A column renamed to itself would keep the branches of a union from sharing their shuffles.
+    renamed = {field: event_name(field) for field in log.columns if event_name(field) != field}
+    return log.withColumnsRenamed(renamed).withColumn("start_time", event_time("ts"))
 
 
 def is_play() -> Column:
@@ -55,6 +57,12 @@ def listener() -> Column:
     return filled("user_id").alias("listener")
 
 
+def event_key() -> Column:
+    """An `event_key` that is equal where all logged fields are, as in a repeated delivery."""
+    fields = (F.col(name).cast(kind) for name, kind in EVENT_FIELDS.items())
+    return fingerprint(*fields).alias("event_key")
+
+
 def plays(events: DataFrame) -> DataFrame:
     """The events that start a song. Repeated deliveries stay."""
     return events.where(is_play())

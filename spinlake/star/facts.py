@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.functions.times import utc_hour, utc_weekday
-from spinlake.functions.values import digest
+from spinlake.functions.values import fingerprint
 from spinlake.operators.joins import skew_join
 from spinlake.operators.sequences import repeat_rows
 from spinlake.sources.events import plays
@@ -18,6 +18,7 @@ from spinlake.star.tables import SONGPLAYS, USERS
 from spinlake.storage.lake import Table
 
 PLAY_COLUMNS = ("start_time", "user_id", "level", "session_id", "location", "user_agent")
+STAR_COLUMNS = tuple(dict.fromkeys(["page", "song", *USERS.columns, *PLAY_COLUMNS]))
 FACT_COLUMNS = tuple(name for name in SONGPLAYS.columns if name != "songplay_id")
 
 WIDE_SONGPLAYS = Table(
@@ -42,7 +43,7 @@ WIDE_SONGPLAYS = Table(
 
 def star_plays(events: DataFrame) -> DataFrame:
     """The plays, with only the columns that songplays, users and time are built from."""
-    return plays(events).select(*dict.fromkeys(["page", "song", *USERS.columns, *PLAY_COLUMNS]))
+    return plays(events).select(*STAR_COLUMNS)
 
 
 def titled_plays(events: DataFrame) -> DataFrame:
@@ -50,14 +51,18 @@ def titled_plays(events: DataFrame) -> DataFrame:
     return plays(events).where(F.col("song").isNotNull()).withColumnRenamed("song", "title")
 
 
+def song_keys(songs: DataFrame) -> DataFrame:
+    """The songs, with only the columns that plays are matched on and take from them."""
+    return songs.select("title", "song_id", "artist_id")
+
+
 def match_plays(events: DataFrame, songs: DataFrame, *carried: str) -> DataFrame:
     """One fact, without an id, for each pair of a play and a song with its title.
 
     `carried` names further columns of the events to keep.
     """
     played = titled_plays(events).select("title", *PLAY_COLUMNS, *carried)
-    keys = songs.select("title", "song_id", "artist_id")
-    return skew_join(played, keys, ["title"]).select(*FACT_COLUMNS, *carried)
+    return skew_join(played, song_keys(songs), ["title"]).select(*FACT_COLUMNS, *carried)
 
 
 def with_ids(facts: DataFrame, after: int = 0) -> DataFrame:
@@ -77,8 +82,8 @@ def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
 def with_stable_keys(facts: DataFrame) -> DataFrame:
     """Add a `songplay_key` that depends only on the fact and its `occurrence` among equal ones."""
     counted = facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
-    others = [name for name in FACT_COLUMNS if name != "start_time"]
-    key = digest(F.unix_seconds("start_time"), *others, "occurrence")
+    values = (F.col(name).cast(SONGPLAYS.columns[name]) for name in FACT_COLUMNS)
+    key = fingerprint(*values, "occurrence")
     return repeat_rows(counted, "copies", "occurrence").select(key.alias("songplay_key"), "*")
 
 

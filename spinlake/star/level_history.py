@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlake.functions.times import DAY, time_slot
+from spinlake.operators.joins import skew_join
 from spinlake.sources.events import of_listeners, timed
+from spinlake.storage.scratch import materialize
 
 _USER_DAY = ["user_id", "day"]
 
@@ -16,7 +18,7 @@ def level_history(events: DataFrame) -> DataFrame:
     paid wins. Runs are found day by day, and only one summary per day goes through the window
     over a whole listener, so the busiest account costs no task more than a day of seconds.
     """
-    marks = _daily_marks(events)
+    marks = materialize(_daily_marks(_telling_seconds(events)))
     run = F.col("mark") - F.col("continued")
     return (
         marks.join(_link_days(marks), _USER_DAY)
@@ -31,17 +33,38 @@ def level_history(events: DataFrame) -> DataFrame:
     )
 
 
-def _daily_marks(events: DataFrame) -> DataFrame:
+def _telling_seconds(events: DataFrame) -> DataFrame:
+    """Whether a listener is `paid`, in the seconds that can start a run.
+
+    Nearly every day of a listener has a single level, and its first second tells all. Only the
+    events of the days with both levels are shuffled one by one.
+    """
+    seen = (
+        timed(of_listeners(events))
+        .where(F.col("level").isin("free", "paid"))
+        .withColumns({"day": time_slot("start_time", DAY), "paid": F.col("level") == "paid"})
+        .select(*_USER_DAY, "start_time", "paid")
+    )
+    paid = F.max("paid").alias("paid")
+    is_mixed = (F.min("paid") != F.max("paid")).alias("is_mixed")
+    days = materialize(
+        seen.groupBy(*_USER_DAY).agg(F.min("start_time").alias("start_time"), paid, is_mixed)
+    )
+    return (
+        skew_join(seen, days.where("is_mixed").select(*_USER_DAY), _USER_DAY, "left_semi")
+        .groupBy(*_USER_DAY, "start_time")
+        .agg(paid)
+        .unionByName(days.where(~F.col("is_mixed")).drop("is_mixed"))
+    )
+
+
+def _daily_marks(seconds: DataFrame) -> DataFrame:
     """A listener's first second of each day and every change within it, numbered by `mark`."""
     in_day = Window.partitionBy(*_USER_DAY).orderBy("start_time")
     return (
-        timed(of_listeners(events))
-        .where(F.col("level").isin("free", "paid"))
-        .groupBy("user_id", "start_time")
-        .agg(F.max(F.col("level") == "paid").alias("paid"))
-        .withColumn("day", time_slot("start_time", DAY))
-        .withColumn("same", F.lag("paid").over(in_day).eqNullSafe(F.col("paid")))
+        seconds.withColumn("same", F.lag("paid").over(in_day).eqNullSafe(F.col("paid")))
         .where(~F.col("same"))
+        .drop("same")
         .withColumns(
             {"mark": F.row_number().over(in_day), "next_mark": F.lead("start_time").over(in_day)}
         )

@@ -7,8 +7,10 @@ from spinlake.functions.values import is_finite
 from spinlake.operators.joins import skew_join
 from spinlake.sources.events import plays
 from spinlake.star.facts import FACT_COLUMNS, PLAY_COLUMNS
+from spinlake.storage.scratch import materialize
 
 _RECORDING = ["song", "artist", "length"]
+_BAND_MARGINS = 16
 
 
 def strict_songplays(events: DataFrame, catalog: DataFrame, tolerance: float = 2.0) -> DataFrame:
@@ -19,7 +21,7 @@ def strict_songplays(events: DataFrame, catalog: DataFrame, tolerance: float = 2
     """
     played = plays(events).select(*_RECORDING, *PLAY_COLUMNS)
     heard = _complete(played.select(*_RECORDING)).distinct()
-    matches = _nearest(heard, _listed_recordings(catalog), tolerance)
+    matches = materialize(_nearest(heard, _listed_recordings(catalog), tolerance))
     return skew_join(played, matches, _RECORDING, "left").select(*FACT_COLUMNS)
 
 
@@ -39,14 +41,17 @@ def _listed_recordings(catalog: DataFrame) -> DataFrame:
 def _nearest(heard: DataFrame, listed: DataFrame, tolerance: float) -> DataFrame:
     """Sort heard and listed lengths together; the nearest listed one is just before or after.
 
-    No pairs are formed. The sort runs within bands of length, and a listed song also appears in
-    the bands on either side, so even a title with countless lengths is spread over tasks.
+    No pairs are formed. The sort runs within bands of length, and a listed song near the edge of
+    its band also appears in the next, so even a title with countless lengths is spread over tasks.
     """
-    length = F.col("length").cast("double")
-    band = F.rint(length / (2 * tolerance + 1))
-    both = heard.withColumn("band", band).unionByName(
-        listed.withColumn("band", F.explode(F.array(band - 1, band, band + 1))),
-        allowMissingColumns=True,
+    length, margin = F.col("length").cast("double"), tolerance + 1
+
+    def band(shift: float) -> Column:
+        return F.rint((length + shift) / (_BAND_MARGINS * margin))
+
+    bands = F.explode(F.array_distinct(F.array(band(-margin), band(margin))))
+    both = heard.withColumn("band", band(0)).unionByName(
+        listed.withColumn("band", bands), allowMissingColumns=True
     )
     offer = F.when(F.col("ids").isNotNull(), F.struct(length.alias("duration"), "ids"))
 

@@ -70,3 +70,6 @@ SONGPLAYS = Table(
 )
 
 STAR_TABLES = (SONGS, ARTISTS, USERS, TIME, SONGPLAYS)
+
+# For a lake whose readers need no folder per artist, which holds only a handful of songs each.
+COMPACT_LAYOUTS = {SONGS.name: ("year",)}

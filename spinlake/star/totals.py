@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from spinlake.functions.values import is_filled
 from spinlake.operators.joins import skew_join
-from spinlake.sources.events import listener
 from spinlake.star import dimensions
 from spinlake.star.facts import titled_plays
+from spinlake.storage.scratch import materialize
 
 
 def plays_per_title(events: DataFrame) -> DataFrame:
@@ -19,11 +19,6 @@ def plays_per_title(events: DataFrame) -> DataFrame:
     return titled_plays(events).groupBy("title").agg(F.count("*").alias("plays"))
 
 
-def plays_per_title_and_listener(events: DataFrame) -> DataFrame:
-    """The `plays` of each `title` by each `listener`, who is null for anonymous plays."""
-    return titled_plays(events).groupBy("title", listener()).agg(F.count("*").alias("plays"))
-
-
 def songs_per_title(catalog: DataFrame) -> DataFrame:
     """The `song_rows` of each `title`: the number of facts that one play of it gives."""
     return dimensions.songs(catalog).groupBy("title").agg(F.count("*").alias("song_rows"))
@@ -37,5 +32,5 @@ def songs_per_title_and_artist(catalog: DataFrame) -> DataFrame:
 
 def with_songplay_counts(songs: DataFrame, events: DataFrame) -> DataFrame:
     """Add to each song its number of `songplays`, 0 if it was never played."""
-    counted = skew_join(songs, plays_per_title(events), ["title"], "left")
+    counted = skew_join(songs, materialize(plays_per_title(events)), ["title"], "left")
     return counted.withColumn("songplays", F.coalesce("plays", F.lit(0))).drop("plays")

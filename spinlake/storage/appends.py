@@ -48,10 +48,8 @@ class Appends:
                 self._publish(name)
 
     def _publish(self, name: str) -> None:
-        files, target = self._lake.files, self._lake.path(self._table)
-        staged = f"{self._pending}/{name}"
-        for file in files.data_files(staged):
-            files.move(f"{staged}/{file}", f"{target}/{file}")
+        files, staged = self._lake.files, f"{self._pending}/{name}"
+        files.move_into(staged, self._lake.path(self._table))
         self._lake.mark_finished(self._table)
         # The emptied folder stays as the load's receipt.
         files.move(staged, f"{self._done}/{name}")

@@ -5,6 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# On a mounted disk, Hadoop would write a checksum file beside every data file, doubling their
+# number. Parquet pages carry checksums of their own. Other file systems are not affected.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers skip a file or folder of this name."""
@@ -41,21 +48,22 @@ class FileSystem:
             else:
                 yield name
 
-    def make_folder(self, path: str) -> None:
-        """Create a folder and its parents."""
-        self._system.mkdirs(self._path(path))
-
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed when the application ends."""
         self._make_new_folder(path)
         self._system.deleteOnExit(self._path(path))
 
     @contextmanager
-    def folder_kept_on_failure(self, path: str) -> Iterator[str]:
-        """Create a new folder that is removed after the block, unless the block fails."""
+    def working_folder(self, path: str, keep_on_failure: bool = False) -> Iterator[str]:
+        """Create a new folder, and remove it again after the block."""
         self._make_new_folder(path)
-        yield path
-        self._system.delete(self._path(path), True)
+        keep = keep_on_failure
+        try:
+            yield path
+            keep = False
+        finally:
+            if not keep:
+                self._system.delete(self._path(path), True)
 
     def touch(self, path: str) -> None:
         """Create an empty marker file."""
@@ -68,11 +76,23 @@ class FileSystem:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
+    def move_into(self, source: str, target: str) -> None:
+        """Move a folder's visible content into another. A subfolder new to it moves in one step."""
+        for entry in self._entries(source):
+            name = entry.getPath().getName()
+            if is_hidden(name):
+                continue
+            if entry.isDirectory() and self.exists(f"{target}/{name}"):
+                self.move_into(f"{source}/{name}", f"{target}/{name}")
+            else:
+                self.move(f"{source}/{name}", f"{target}/{name}")
+
     def _make_new_folder(self, path: str) -> None:
         if self.exists(path):
             raise FileExistsError(path)
-        self.make_folder(path)
+        self._system.mkdirs(self._path(path))
 
-    def _entries(self, folder: str):
+    def _entries(self, folder: str) -> list:
         location = self._path(folder)
-        return self._system.listStatus(location) if self._system.exists(location) else ()
+        listed = self._system.listStatus(location) if self._system.exists(location) else ()
+        return [listed[number] for number in range(len(listed))]

@@ -1,7 +1,7 @@
 """A lake: one Parquet folder per table below a root, with no metastore."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from spinlake.operators.frames import ddl, literal_rows
 from spinlake.session import shuffle_partitions
-from spinlake.storage.files import FileSystem
+from spinlake.storage.files import NO_CHECKSUM_FILES, FileSystem
 from spinlake.storage.scratch import scratch_folder
 
+Layouts = Mapping[str, tuple[str, ...]]
+
 _FINISHED = "_SUCCESS"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -36,17 +38,15 @@ class Lake:
     A table has one writer at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, layouts: Mapping[str, tuple[str, ...]] | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str, layouts: Layouts | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._layouts = dict(layouts or {})
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, layouts: Layouts | None = None) -> "Lake":
         """An empty lake in the shared working space."""
-        return cls(spark, scratch_folder(spark, "lake"))
+        return cls(spark, scratch_folder(spark, "lake"), layouts)
 
     @cached_property
     def files(self) -> FileSystem:
@@ -69,6 +69,12 @@ class Lake:
         """Leave that marker on a table whose files were put in place or checked separately."""
         self.files.touch(f"{self.path(table)}/{_FINISHED}")
 
+    def as_stored(self, table: Table) -> Table:
+        """A non-empty table with any further columns that some loads have given its files."""
+        found = self.spark.read.option("mergeSchema", True).parquet(self.path(table)).dtypes
+        further = {name: kind for name, kind in found if name not in table.columns}
+        return replace(table, columns={**table.columns, **further})
+
     def read(self, table: Table) -> DataFrame:
         """The stored table, with its declared types and column order, even when it is empty.
 
@@ -128,4 +134,4 @@ class Lake:
             rows = rows.repartitionByRange(tasks, *folders, F.xxhash64(*table.columns))
         elif folders:
             rows = rows.hint("rebalance", *folders)
-        return rows.write.partitionBy(*folders)
+        return rows.write.options(**NO_CHECKSUM_FILES).partitionBy(*folders)

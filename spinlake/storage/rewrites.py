@@ -20,7 +20,7 @@ def rewrite(lake: Lake, table: Table, rows: DataFrame) -> None:
     If the job stops in between, the copy stays, and `finish_rewrite` completes the work.
     """
     copy = _copy_table(table, uuid.uuid4().hex)
-    with lake.files.folder_kept_on_failure(lake.path(copy)) as folder:
+    with lake.files.working_folder(lake.path(copy), keep_on_failure=True) as folder:
         lake.replace(copy, rows)
         lake.files.touch(f"{folder}/{_PENDING}")
         _apply(lake, table, copy)

@@ -4,11 +4,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlake.storage.files import FileSystem
+from spinlake.storage.files import NO_CHECKSUM_FILES, FileSystem
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared space. It lasts until the application ends."""
-    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = _new_path(spark, label)
     FileSystem(spark, path).make_temporary_folder(path)
     return path
 
@@ -35,10 +37,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts their lineage in a way that survives the loss of executors, and lets later joins be
     planned by their real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_folder(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, so that a long-running job leaves no litter."""
+    path = _new_path(rows.sparkSession, "stage")
+    with FileSystem(rows.sparkSession, path).working_folder(path):
+        yield _through_folder(rows, path)
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
@@ -47,6 +54,15 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
 
 
+def _new_path(spark: SparkSession, label: str) -> str:
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def _through_folder(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.options(**NO_CHECKSUM_FILES).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 @cache
 def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="spinlake-")

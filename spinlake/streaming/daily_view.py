@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinlake.functions.times import DAY, time_slot
-from spinlake.operators.frames import cached
 from spinlake.storage.appends import append_once
 from spinlake.storage.lake import Lake, Table
+from spinlake.storage.scratch import staged
 from spinlake.streaming.runner import start_batches
 
 EPOCH_DAY = "epoch_day"
@@ -47,7 +47,7 @@ class DailyView:
 
     def load_batch(self, lake: Lake, load: str, events: DataFrame) -> None:
         """Record a batch once, and rebuild the days that it affects."""
-        with cached(self.summarise(events)) as summary:
+        with staged(self.summarise(events)) as summary:
             touched = [day for (day,) in summary.select(EPOCH_DAY).distinct().collect()]
             if not touched:
                 return

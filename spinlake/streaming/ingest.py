@@ -1,16 +1,14 @@
 """Storing the event stream: every record, or every distinct event."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spinlake.functions.times import utc_date
-from spinlake.functions.values import digest
-from spinlake.operators.frames import cached
-from spinlake.operators.joins import missing_from
-from spinlake.sources.events import EVENT_FIELDS
+from spinlake.operators.joins import skew_join
+from spinlake.sources.events import EVENT_FIELDS, event_key
 from spinlake.storage.appends import Appends, append_once
 from spinlake.storage.lake import Lake, Table
+from spinlake.storage.scratch import staged
 from spinlake.streaming.runner import start, start_batches
 
 _STORED = EVENT_FIELDS | {"start_time": "timestamp", "event_date": "date"}
@@ -44,15 +42,11 @@ def store_distinct(lake: Lake, load: str, events: DataFrame) -> None:
     """Add a batch's new events. Copies share their date, so only those dates' keys are read."""
     if Appends(lake, DISTINCT_EVENTS).is_done(load):
         return
-    distinct = events.select(*EVENT_FIELDS, "start_time").distinct()
-    keyed = distinct.withColumns({"event_date": utc_date("start_time"), "event_key": _event_key()})
-    with cached(keyed) as arrivals:
-        dates = [day for (day,) in arrivals.select("event_date").distinct().collect()]
-        stored = lake.read_days(DISTINCT_EVENTS, dates)
-        append_once(lake, DISTINCT_EVENTS, load, missing_from(arrivals, stored, "event_key"))
-
-
-def _event_key() -> Column:
-    """A digest of the logged fields. Adding zero makes -0.0 and 0.0 the same event."""
-    fields = EVENT_FIELDS.items()
-    return digest(*(F.col(name) + 0.0 if kind == "float" else name for name, kind in fields))
+    dated = events.withColumn("event_date", utc_date("start_time")).select(*_STORED)
+    with staged(dated.select("event_date", event_key()).distinct()) as arrived:
+        dates = [day for (day,) in arrived.select("event_date").distinct().collect()]
+        stored = lake.read_days(DISTINCT_EVENTS, dates).select("event_key")
+        with staged(stored.join(arrived, "event_key", "left_semi")) as known:
+            keyed = dated.distinct().select("*", event_key())
+            new = skew_join(keyed, known, ["event_key"], "left_anti")
+            append_once(lake, DISTINCT_EVENTS, load, new)

@@ -1,5 +1,6 @@
 """Ready-made runs of the streaming jobs: a folder's log is replayed with a restart halfway."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,11 @@ from pyspark.sql import functions as F
 
 from spinlake.sources.archive import restore_files
 from spinlake.sources.datasets import LOG_FILES
-from spinlake.sources.events import is_play, listener, to_events
+from spinlake.sources.events import EVENT_FIELDS, event_name, is_play, listener, to_events
 from spinlake.sources.inputs import read_archive, read_catalog, read_log
 from spinlake.sources.json_files import stream_records
 from spinlake.star import dimensions
+from spinlake.star.facts import STAR_COLUMNS
 from spinlake.star.tables import SONGPLAYS
 from spinlake.storage.lake import Lake
 from spinlake.storage.scratch import scratch_folder
@@ -41,7 +43,7 @@ def stream_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """The songplays of a star schema that is filled from the event stream."""
     job = partial(start_star_load, songs=dimensions.songs(read_catalog(spark, folder)))
-    return _replayed(spark, folder, job).read_or_empty(SONGPLAYS)
+    return _replayed(spark, folder, job, STAR_COLUMNS).read_or_empty(SONGPLAYS)
 
 
 def stream_event_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,20 +64,24 @@ def stream_hourly_plays(spark: SparkSession, folder: str, allowed_days: int = 3)
 
 def stream_trending_songs(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most played tracks of each sliding 24-hour window."""
-    return trending_songs(_replayed(spark, folder, start_trending))
+    return trending_songs(_replayed(spark, folder, start_trending, ["artist", "song"]))
 
 
 def stream_listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each listener's plays, grouped into sessions by half an hour of silence."""
-    return listening_sessions(_replayed(spark, folder, start_sessions))
+    return listening_sessions(_replayed(spark, folder, start_sessions, ["user_id", "level"]))
 
 
 def stream_plays_before_upgrade(spark: SparkSession, folder: str) -> DataFrame:
     """Each upgrade with what was played in the half hour before it."""
-    return plays_before_upgrade(_replayed(spark, folder, start_upgrade_links))
+    return plays_before_upgrade(_replayed(spark, folder, start_upgrade_links, ["user_id", "song"]))
 
 
-def _replayed(spark: SparkSession, folder: str, job: StreamJob) -> Lake:
-    lake = Lake.scratch(spark)
-    replay(read_log(spark, folder), lake, job)
+def _replayed(
+    spark: SparkSession, folder: str, job: StreamJob, columns: Iterable[str] = EVENT_FIELDS
+) -> Lake:
+    """A new lake, filled by a job that needs only some columns besides the page and the time."""
+    lake, log = Lake.scratch(spark), read_log(spark, folder)
+    needed = {"file_date", "page", "ts", *columns}
+    replay(log.select(*(name for name in log.columns if event_name(name) in needed)), lake, job)
     return lake

@@ -5,20 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spinlake.functions.values import digest
-from spinlake.operators.frames import cached
+from spinlake.functions.values import fingerprint
 from spinlake.operators.joins import missing_from
 from spinlake.plans.incremental import append_facts
 from spinlake.session import run_together
 from spinlake.star import dimensions
-from spinlake.star.facts import match_plays, star_plays
+from spinlake.star.facts import match_plays, song_keys, star_plays
 from spinlake.star.tables import TIME, USERS
 from spinlake.storage.appends import Appends, append_once
 from spinlake.storage.lake import Lake, Table
+from spinlake.storage.scratch import materialize, staged
 from spinlake.streaming.runner import start_batches
 
-# Digests of the stored users. They spare each batch a listing of all surname folders, and they
-# tell an empty surname from a missing one, which the folders cannot. They lie inside the users
+# Fingerprints of the stored users. They spare each batch a listing of all surname folders, and
+# they tell an empty surname from a missing one, which the folders cannot. They lie inside the users
 # table, so that whatever replaces the table drops them too.
 _USER_KEYS = Table(f"{USERS.name}/_index/keys", {"user_key": "string"})
 
@@ -26,20 +26,19 @@ _USER_KEYS = Table(f"{USERS.name}/_index/keys", {"user_key": "string"})
 def start_star_load(
     events: DataFrame, lake: Lake, interval: str | None = None, *, songs: DataFrame
 ) -> list[StreamingQuery]:
-    """Add the stream's plays to the three tables, matching them against `songs`."""
-    return start_batches(
-        star_plays(events), lake, "star_load", partial(load_batch, songs=songs), interval
-    )
+    """Add the stream's plays to the three tables, matching them against `songs` as they are now."""
+    load = partial(load_batch, songs=materialize(song_keys(songs)))
+    return start_batches(star_plays(events), lake, "star_load", load, interval)
 
 
 def load_batch(lake: Lake, load: str, events: DataFrame, songs: DataFrame) -> None:
     """Append a batch's facts, and the rows that `users` and `time` lack."""
-    with cached(events):
+    with staged(star_plays(events)) as played:
         run_together(
             lake.spark,
-            partial(append_facts, lake, load, match_plays(events, songs)),
-            partial(_add_users, lake, load, events),
-            partial(_add_seconds, lake, load, events),
+            partial(append_facts, lake, load, match_plays(played, songs)),
+            partial(_add_users, lake, load, played),
+            partial(_add_seconds, lake, load, played),
         )
 
 
@@ -56,10 +55,10 @@ def _add_users(lake: Lake, load: str, events: DataFrame) -> None:
     if lake.has(USERS) and not lake.is_finished(_USER_KEYS):
         lake.replace(_USER_KEYS, _with_key(lake.read(USERS)))
     seen = _with_key(dimensions.users(events))
-    with cached(missing_from(seen, lake.read_or_empty(_USER_KEYS), "user_key")) as new:
+    with staged(missing_from(seen, lake.read_or_empty(_USER_KEYS), "user_key")) as new:
         append_once(lake, USERS, load, new)
         append_once(lake, _USER_KEYS, load, new)
 
 
 def _with_key(users: DataFrame) -> DataFrame:
-    return users.withColumn("user_key", digest(*USERS.columns))
+    return users.withColumn("user_key", fingerprint(*USERS.columns))

@@ -9,7 +9,7 @@ import pytest
 from spinlake.graph import queries
 from spinlake.graph.adjacency import adjacency
 from spinlake.graph.co_listening import artist_co_listening
-from spinlake.graph.communities import artist_communities
+from spinlake.graph.communities import artist_communities, communities
 from spinlake.graph.components import artist_identity_groups, connected_components
 from spinlake.graph.pagerank import pagerank
 from spinlake.plain_sql import plain_sql
@@ -44,17 +44,18 @@ def test_song_pagerank_solves_the_walk(spark, request, tables):
     [[], [(0, 0, 1), (1, 2, 3), (2, 1, 1), (3, 1, 1), *((n, n + 1, 1) for n in range(3, 14))]],
     ids=["no edges", "traps and a chain"],
 )
-def test_pagerank_of_awkward_graphs(spark, edges):
+def test_pagerank_of_awkward_graphs(spark, no_broadcasts, edges):
     links = frame(spark, edges, source="bigint", target="bigint", weight="bigint")
     scores = pagerank(spark.range(16).toDF("node"), links, damping=0.85, tolerance=1e-6)
     assert dict(as_tuples(scores)) == pytest.approx(exact_pagerank(range(16), edges), rel=1e-6)
 
 
-def test_a_hub_is_sharded_and_every_edge_is_still_reached_once(spark):
+def test_a_hub_is_sharded_and_every_edge_is_still_reached_once(spark, no_broadcasts):
     pairs = [(0, n) for n in range(300)] + [(1, 2)]
     edges = frame(spark, pairs, source="bigint", target="bigint")
-    with adjacency(edges, hub_degree=10) as send:
-        sent = send(spark.range(3).toDF("node"))
+    nodes = spark.range(3).toDF("node")
+    with adjacency(edges, nodes, hub_degree=10) as send:
+        sent = send(nodes)
         assert_rows(sent.select("source", "target"), pairs)
         assert sent.where("source = 0").select("shard").distinct().count() > 100
 
@@ -67,7 +68,8 @@ def test_components_follow_long_chains_in_any_order(spark):
 
 
 def test_blank_names_link_no_artists(spark):
-    names = [("c", "ÉA"), ("b", " éa "), ("b", "Bo"), ("a", "bo"), ("x", " "), ("y", ""), ("", "Bo")]
+    names = [("c", "ÉA"), ("b", " éa "), ("b", "Bo"), ("a", "bo")]
+    names += [("x", " "), ("y", ""), ("", "Bo")]
     catalog = catalog_of(spark, [song(artist_id=key, artist_name=name) for key, name in names])
     assert_rows(
         artist_identity_groups(catalog),
@@ -100,7 +102,7 @@ def test_co_listening_is_exact_with_any_number_of_marathons(spark, marathons):
 
 
 def test_communities_recover_planted_genres(spark):
-    loners = [play(artist="Loner", userid="alone"), play(artist=None), play(userid="", artist="Shy")]
+    loners = [play(artist="Loner", userid="9"), play(artist=None), play(userid="", artist="Shy")]
     rows = as_tuples(artist_communities(events_of(spark, genre_sessions() + loners)))
     found = defaultdict(set)
     for artist, community, *_ in rows:
@@ -108,3 +110,13 @@ def test_communities_recover_planted_genres(spark):
     assert all(size == len(found[name]) and name in found[name] for _, name, size, _ in rows)
     genres = [{artist.split()[0] for artist in group} - {"Star"} for group in found.values()]
     assert sorted(map(sorted, genres)) == [["Folk"], ["Jazz"], ["Loner"], ["Punk"], ["Shy"]]
+
+
+def test_fragments_of_a_sparse_community_are_merged(spark, no_broadcasts):
+    chance = random.Random(5)
+    links = {(n, chance.randrange(n % 2, 200, 2)) for n in range(200) for _ in range(4)} | {(0, 1)}
+    weighted = [(*ends, 1) for a, b in links if a != b for ends in ((a, b), (b, a))]
+    edges = frame(spark, weighted, source="bigint", target="bigint", weight="bigint")
+    labels = as_tuples(communities(edges, resolution=0.2))
+    assert len(labels) == 200 and len({label for _, label in labels}) == 2
+    assert len({(node % 2, label) for node, label in labels}) == 2

@@ -7,7 +7,7 @@ import pytest
 
 from spinlake.plans import compaction, upserts
 from spinlake.plans.erasure import closed_accounts, erase_users
-from spinlake.plans.incremental import backfill, load_delivery
+from spinlake.plans.incremental import DELIVERED_SONGPLAYS, backfill, load_delivery
 from spinlake.plans.month_report import daily_listening
 from spinlake.plans.refresh import refresh_from_tables
 from spinlake.quality.keys import check_lake_keys
@@ -117,13 +117,24 @@ def test_erasure_leaves_no_trace_and_keeps_the_other_rows(spark, lake):
     assert_rows(lake.read(SONGPLAYS), kept)
     files = sorted(map(str, Path(lake.root).rglob("*.parquet")))
     assert not list(Path(lake.root).rglob("*Gone*"))
-    assert not any("2" in pq.ParquetFile(file).read().to_pydict().get("user_id", ()) for file in files)
+    for file in files:
+        assert "2" not in pq.ParquetFile(file).read().to_pydict().get("user_id", ())
 
     again = erase_users(lake, closed_accounts(events))
     assert_rows(again, [("users", 3, 0, 3), ("songplays", 3, 0, 3)])
     assert sorted(map(str, Path(lake.root).rglob("*.parquet"))) == files
 
 
+def test_erasure_keeps_the_columns_that_deliveries_added(spark, lake, songs):
+    events = events_of(spark, [play(), play(userid="2"), play(userid="2", page="Close Account")])
+    lake.replace(SONGPLAYS, facts.songplays(events, songs))
+    load_delivery(lake, "january", events, songs)
+    erase_users(lake, closed_accounts(events), [SONGPLAYS])
+    load_delivery(lake, "january", events, songs)
+    stored = lake.read(DELIVERED_SONGPLAYS).select("user_id", "file_date")
+    assert_rows(stored, [("1", None), ("1", at(0).date())])
+
+
 def test_a_month_report_opens_no_other_month(spark, lake, songs):
     events = events_of(spark, [play(-1), play(0), play(31 * 86400 - 1), play(31 * 86400)])
     lake.replace(SONGPLAYS, facts.songplays(events, songs))

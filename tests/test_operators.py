@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from spinlake.operators.edit_distance import edit_distance_join
 from spinlake.operators.joins import missing_from, skew_join
+from spinlake.operators.numbering import Numbering
 from spinlake.operators.ranking import top_per_group, with_position
 from spinlake.operators.sequences import repeat_rows, with_following
+from spinlake.operators.sizes import bytes_in_memory, fits_broadcast
 from tests.builders import frame
 from tests.comparison import as_tuples, assert_rows, edit_distance, plan_of
 
@@ -24,23 +26,45 @@ def largest_share(rows):
 def test_salted_join_equals_the_plain_join(spark, no_broadcasts, how):
     keys = ["hot"] * 200 + [None] * 100 + ["lost"] * 50 + ["a", "b"]
     rows = frame(spark, [(key, n % 40) for n, key in enumerate(keys)], key="string", n="int")
-    entries = [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)]
+    entries = [*(("hot", n % 20) for n in range(25)), ("a", 3), (None, 4), ("unused", 5)]
     lookup = frame(spark, entries, key="string", value="int")
     joined = skew_join(rows, lookup, ["key"], how, pairs_per_salt=10)
     assert_rows(joined, rows.join(lookup, ["key"], how))
 
 
-def test_salted_join_spreads_a_hot_key(spark, no_broadcasts, settings):
+def test_salted_join_spreads_a_hot_key_of_either_side(spark, no_broadcasts, settings):
     settings("spark.sql.adaptive.enabled", "false")
-    rows = spark.range(4000).withColumn("key", F.least("id", F.lit(10)))
-    lookup = spark.range(11).toDF("key")
-    assert largest_share(rows.join(lookup, "key")) > 0.9
-    assert largest_share(skew_join(rows, lookup, ["key"], pairs_per_salt=20)) < 0.4
+    skewed = spark.range(4000).withColumn("key", F.least("id", F.lit(10)))
+    even = spark.range(11).toDF("key")
+    assert largest_share(skewed.join(even, "key")) > 0.9
+    assert largest_share(skew_join(skewed, even, ["key"], pairs_per_salt=20)) < 0.4
+    assert largest_share(skew_join(even, skewed, ["key"], pairs_per_salt=20)) < 0.4
 
 
-def test_salted_join_refuses_outer_joins(spark):
+def test_salted_join_refuses_what_it_would_get_wrong(spark):
     with pytest.raises(ValueError, match="full"):
         skew_join(spark.range(1), spark.range(1), ["id"], "full")
+    with pytest.raises(ValueError, match="same types"):
+        skew_join(spark.range(1), frame(spark, [(0,)], id="int"), ["id"])
+
+
+def test_a_lookup_is_judged_by_its_real_size(spark, settings):
+    rows = spark.range(100_000).withColumn("text", F.repeat(F.col("id").cast("string"), 100))
+    few = rows.where("id % 100000 < 10")
+    assert bytes_in_memory(few) == 10 * (24 + 100)
+    settings("spark.sql.autoBroadcastJoinThreshold", 1000)
+    assert fits_broadcast(few) and not fits_broadcast(rows)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert not fits_broadcast(few)
+
+
+def test_numbers_sort_like_their_values_and_lead_back_to_them(spark):
+    values = ["b", "", "🎵", "ｚ", "b", None]
+    rows = frame(spark, [(value, value) for value in values], text="string", copy="string")
+    numbers = Numbering(rows, "text")
+    encoded = numbers.encode(rows, "copy")
+    assert_rows(encoded, [("", 1), ("b", 2), ("b", 2), ("ｚ", 3), ("🎵", 4)])
+    assert_rows(numbers.decode(encoded, "copy"), rows.dropna())
 
 
 def test_missing_from_treats_null_as_a_key(spark):
@@ -49,21 +73,27 @@ def test_missing_from_treats_null_as_a_key(spark):
     assert_rows(missing_from(arrivals, stored, "key"), [("b",)])
 
 
-@pytest.mark.parametrize("reach", [1, 3])
-def test_sliced_successors_equal_a_whole_window(spark, reach):
+@pytest.mark.parametrize(("reach", "rows_per_slice"), [(1, 30), (3, 30), (3, 2), (2, 1000)])
+def test_sliced_successors_equal_a_whole_window(spark, reach, rows_per_slice):
     chance = random.Random(reach)
     steps = [
         (group, step, chance.choice(["x", "y", "z", None]))
-        for group, size in (("long", 150), ("sparse", 12), ("single", 1))
-        for step in chance.sample(range(-100, 100), size)
+        for group, size in (("long", 150), (None, 40), ("sparse", 12), ("single", 1))
+        for step in chance.sample([None, *range(-100, 100)], size)
     ]
     rows = frame(spark, steps, group="string", step="int", value="string")
     whole = Window.partitionBy("group").orderBy("step")
     expected = F.array(*(F.lead("value", n + 1).over(whole) for n in range(reach)))
-    sliced = with_following(rows, ["group"], ["step"], F.floor(rows.step / 10), "value", reach)
+    sliced = with_following(rows.union(rows), ["group"], "value", reach, rows_per_slice)
     assert_rows(sliced, rows.withColumn("following", expected))
 
 
+def test_a_huge_group_finds_its_successors_in_many_tasks(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(4000).withColumn("group", F.least("id", F.lit(10)))
+    assert largest_share(with_following(rows, ["group"], "id", rows_per_slice=50)) < 0.4
+
+
 def test_repeat_rows_numbers_copies_across_chunks(spark):
     counts = {"none": 0, "negative": -2, "one": 1, "chunk": 10, "over": 11, "many": 995}
     rows = frame(spark, list(counts.items()), name="string", copies="bigint")

@@ -5,7 +5,7 @@ import os
 from datetime import date
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PythonException
 
 from spinlake.sources.archive import restore_files
 from spinlake.sources.datasets import LOG_FILES, SONG_FILES
@@ -96,7 +96,7 @@ def test_a_restore_neither_replaces_files_nor_leaves_its_root(spark, tmp_path):
     root = write_files(tmp_path / "root", {"a.json": ["kept"]})
     restore_files(frame(spark, [("a.json", 1, "other")], **LINE_COLUMNS), root)
     assert (tmp_path / "root/a.json").read_text() == "kept\n"
-    with pytest.raises(Py4JJavaError, match="no plain path"):
+    with pytest.raises(PythonException, match="no plain path"):
         restore_files(frame(spark, [("../b.json", 1, "{}")], **LINE_COLUMNS), root)
     assert not (tmp_path / "b.json").exists()
 

@@ -10,7 +10,7 @@ from spinlake.storage.appends import Appends, append_once
 from spinlake.storage.files import FileSystem
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.rewrites import rewrite
-from spinlake.storage.scratch import materialize, shared_folder
+from spinlake.storage.scratch import materialize, shared_folder, staged
 from spinlake.storage.snapshots import merge_snapshot, read_snapshot
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -98,6 +98,14 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_staged_rows_are_gone_after_their_block_even_if_it_fails(spark):
+    with pytest.raises(Stopped), staged(spark.range(3, numPartitions=1)) as rows:
+        file = Path(rows.inputFiles()[0].removeprefix("file://"))
+        assert file.exists() and rows.count() == 3
+        raise Stopped
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -107,6 +115,6 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_an_existing_folder_is_never_taken_as_temporary(lake, tmp_path):
     with pytest.raises(FileExistsError):
         lake.files.make_temporary_folder(str(tmp_path))
-    with pytest.raises(FileExistsError), lake.files.folder_kept_on_failure(str(tmp_path)):
+    with pytest.raises(FileExistsError), lake.files.working_folder(str(tmp_path)):
         pass
     assert tmp_path.exists()
