@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinlake.plans import refresh
 from spinlake.plans.audit import audit
 from spinlake.plans.compaction import compact_songs
+from spinlake.plans.comparison import compare_lakes
 from spinlake.plans.erasure import closed_accounts, erase_users
 from spinlake.quality.keys import check_lake_keys
 from spinlake.session import application_session
@@ -116,6 +117,11 @@ def _check_keys(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return check_lake_keys(Lake(spark, options.lake))
 
 
+def _diff(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the rows that a newer lake has kept, removed and added."""
+    return compare_lakes(Lake(spark, options.lake), Lake(spark, options.newer))
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the good JSON records and put the bad lines in quarantine."""
     lake = Lake(spark, options.lake)
@@ -173,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "input": {"help": "root that holds song_data/ and log_data/"},
         "lake": {"help": "root of the lake"},
+        "newer": {"help": "root of the lake to compare it with"},
         "tables": {"help": "folder of input tables"},
         "delivery": {"help": "name of the delivery; a name that is loaded already adds nothing"},
         "job": {"choices": _STREAM_JOBS},
@@ -199,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
         "erase": (_erase, *load),
         "audit": (_audit, "lake"),
         "check-keys": (_check_keys, "lake"),
+        "diff": (_diff, "lake", "newer"),
         "compact": (_compact, "lake"),
         "validate": (_validate, "input", "lake", "--recursive"),
         "stream": (_stream, "job", "input", "lake", "--layout", "--interval", "--files-per-batch"),

@@ -1,5 +1,7 @@
 """Expressions that tell usable values from placeholders, and that identify rows."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def sum_or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
+def looked_up(key: ColumnOrName, table: Mapping[str, str]) -> Column:
+    """The key's entry in a small table; null if it has none."""
+    return F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values())))[as_column(key)]
+
+
 def fingerprint(*values: ColumnOrName) -> Column:
     """128 bits, as 32 hex digits, that identify a combination of values.
 

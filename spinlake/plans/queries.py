@@ -10,6 +10,7 @@ from spinlake.functions.times import utc_date
 from spinlake.plans import incremental, refresh, upserts
 from spinlake.plans.audit import audit
 from spinlake.plans.compaction import compact_songs
+from spinlake.plans.comparison import compare_lakes
 from spinlake.plans.erasure import closed_accounts, erase_users
 from spinlake.plans.month_report import daily_listening
 from spinlake.session import run_together
@@ -53,6 +54,19 @@ def lake_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit(_lake_with(spark, folder, *tables, layouts=COMPACT_LAYOUTS))
 
 
+def lake_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """What a refresh changes in each table once it includes the later catalogue deliveries."""
+    catalog, events = read_catalog(spark, folder), read_events(spark, folder)
+    grown = catalog.unionByName(read_catalog_updates(spark, folder).drop("delivered_at"))
+    old, new = Lake.scratch(spark, COMPACT_LAYOUTS), Lake.scratch(spark, COMPACT_LAYOUTS)
+    run_together(
+        spark,
+        partial(refresh.refresh_from_tables, catalog, events, old),
+        partial(refresh.refresh_from_tables, grown, events, new),
+    )
+    return compare_lakes(old, new)
+
+
 def lake_overwrite_refresh(
     spark: SparkSession, folder: str, keep_from: date = date(2021, 1, 1)
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.sources.events import of_listeners, timed
-from spinlake.star.tables import SONGS, USERS
+from spinlake.star.tables import SONG_VALUES, SONGS, USERS
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.snapshots import merge_snapshot, read_snapshot
 
@@ -17,8 +17,6 @@ CURRENT_USERS = Table(
     {**USERS.columns, "first_seen": "timestamp", "last_seen": "timestamp", "last_item": "int"},
 )
 
-_SONG_VALUES = ("title", "artist_id", "year", "duration")
-
 # `original` is the song as the first catalogue had it, and null for a song that came later.
 CURRENT_SONGS = Table(
     "songs_current",
@@ -48,7 +46,7 @@ def merge_catalog(lake: Lake, records: DataFrame) -> None:
     """Merge catalogue records. Without `delivered_at` they are the first catalogue, the oldest."""
     if "delivered_at" not in records.columns:
         records = records.withColumn("delivered_at", F.lit(None).cast("timestamp"))
-    original = F.when(F.col("delivered_at").isNull(), F.struct(*_SONG_VALUES))
+    original = F.when(F.col("delivered_at").isNull(), F.struct(*SONG_VALUES))
     changes = records.where(F.col("song_id").isNotNull()).withColumn("original", original)
     merge_snapshot(lake, CURRENT_SONGS, changes.select(*CURRENT_SONGS.columns), _latest_songs)
 
@@ -57,7 +55,7 @@ def current_songs(lake: Lake) -> DataFrame:
     """Each song's latest record, and whether it was inserted, updated or left unchanged."""
     change = (
         F.when(F.col("original").isNull(), "inserted")
-        .when(F.col("original").eqNullSafe(F.struct(*_SONG_VALUES)), "unchanged")
+        .when(F.col("original").eqNullSafe(F.struct(*SONG_VALUES)), "unchanged")
         .otherwise("updated")
     )
     return read_snapshot(lake, CURRENT_SONGS).withColumn("change", change).drop("original")
@@ -73,7 +71,7 @@ def _latest_users(rows: DataFrame) -> DataFrame:
 
 
 def _latest_songs(rows: DataFrame) -> DataFrame:
-    record = F.struct("delivered_at", *_SONG_VALUES)
+    record = F.struct("delivered_at", *SONG_VALUES)
     return (
         rows.groupBy("song_id")
         .agg(F.max(record).alias("latest"), F.max("original").alias("original"))

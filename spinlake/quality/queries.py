@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlake.quality import delivery, matching, recovery
+from spinlake.quality import clocks, delivery, matching, recovery
 from spinlake.quality.keys import check_input_keys
 from spinlake.quality.profile import column_profile
 from spinlake.sources.inputs import read_catalog, read_events, read_log
@@ -39,6 +39,11 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.late_arrivals(read_events(spark, folder))
 
 
+def clock_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Which platforms send times in the wrong unit, or unusable ones."""
+    return clocks.clock_faults(read_events(spark, folder))
+
+
 def session_item_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The events that never arrived, by session."""
     return delivery.session_item_gaps(read_events(spark, folder))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlake.sources.events import plays
-from spinlake.sources.inputs import read_catalog, read_events, read_log
+from spinlake.sources.inputs import read_catalog, read_catalog_updates, read_events, read_log
 from spinlake.star import dimensions, facts
 from spinlake.star.artists import canonical_artists
 from spinlake.star.level_history import level_history
+from spinlake.star.song_history import song_history
 from spinlake.star.strict_match import strict_songplays
 from spinlake.star.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from spinlake.storage.lake import Lake
@@ -139,6 +140,11 @@ def user_level_history(spark: SparkSession, folder: str) -> DataFrame:
     return level_history(read_events(spark, folder))
 
 
+def song_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each song's versions across the catalogue deliveries, as periods of validity."""
+    return song_history(read_catalog(spark, folder), read_catalog_updates(spark, folder))
+
+
 def songplay_id_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the facts' ids are unique and positive."""
     return fact_songplays(spark, folder).agg(

@@ -15,6 +15,8 @@ SONGS = Table(
     many_folders=True,
 )
 
+SONG_VALUES = tuple(name for name in SONGS.columns if name != "song_id")
+
 ARTISTS = Table(
     "artists",
     {

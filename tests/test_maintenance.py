@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spinlake.plans import compaction, upserts
+from spinlake.plans.comparison import compare_lakes
 from spinlake.plans.erasure import closed_accounts, erase_users
 from spinlake.plans.incremental import DELIVERED_SONGPLAYS, backfill, load_delivery
 from spinlake.plans.month_report import daily_listening
@@ -14,6 +15,7 @@ from spinlake.quality.keys import check_lake_keys
 from spinlake.star import dimensions, facts
 from spinlake.star.tables import SONGPLAYS, SONGS, TIME, USERS
 from spinlake.storage.appends import Appends
+from spinlake.storage.lake import Lake
 from tests.builders import at, catalog_of, events_of, play, song, updates_of
 from tests.comparison import as_tuples, assert_rows
 from tests.failures import stopping_at
@@ -151,3 +153,16 @@ def test_stored_keys_show_facts_whose_user_was_never_loaded(spark, lake, songs):
     load_delivery(lake, "more", events_of(spark, [play(userid="new")] * 2), songs)
     orphans = check_lake_keys(lake).select("dimension", "orphan_facts")
     assert_rows(orphans, [("songs", 0), ("artists", 0), ("users", 2)])
+
+
+def test_a_comparison_counts_repeats_and_ignores_ids(spark, lake, songs):
+    newer = Lake.scratch(spark)
+    logs = {
+        lake: [play(0), play(0), play(0), play(1, userid=None)],
+        newer: [play(2), play(1, userid=""), play(0)],
+    }
+    for side, log in logs.items():
+        side.replace(SONGPLAYS, facts.songplays(events_of(spark, log), songs))
+        side.replace(USERS, side.empty(USERS))
+    report = compare_lakes(lake, newer, [SONGPLAYS, USERS])
+    assert_rows(report, [("songplays", 1, 3, 2), ("users", 0, 0, 0)])

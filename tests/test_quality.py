@@ -1,12 +1,16 @@
-"""Title recovery against a search through all pairs."""
+"""Title recovery, lost events and wrong clocks, against brute force and worked examples."""
 
+import itertools
+import random
 from collections import Counter
 
 import pytest
 
+from spinlake.quality.clocks import repair_clocks
+from spinlake.quality.delivery import session_item_gaps
 from spinlake.quality.queries import fuzzy_title_match
 from spinlake.quality.recovery import fuzzy_matches
-from tests.builders import catalog_of, events_of, play, song
+from tests.builders import at, catalog_of, events_of, play, song
 from tests.comparison import assert_rows, edit_distance, sql_rows
 
 
@@ -34,3 +38,34 @@ def test_fuzzy_matches_compare_whole_texts(spark):
     catalog = catalog_of(spark, [song("S1", stem + "one"), song("S2", stem + "three")])
     events = events_of(spark, [play(song=stem + "thre"), play(song=stem + "seventy")])
     assert_rows(fuzzy_matches(events, catalog).select("song_id", "distance"), [("S2", 1)])
+
+
+def test_gaps_are_found_within_and_across_blocks(spark):
+    chance = random.Random(2)
+    sessions = [sorted(chance.sample(range(-200, 200), size)) for size in (1, 3, 30, 200, 390, 400)]
+    sessions += [[62, 63, 64], [0, 63], [63, 65], [-(2**31), 2**31 - 1]]
+    log = [play(sessionid=n, iteminsession=i) for n, items in enumerate(sessions) for i in items]
+    expected = [
+        ("1", number, item + 1, following - 1, following - item - 1)
+        for number, items in enumerate(sessions)
+        for item, following in itertools.pairwise(items)
+        if following > item + 1
+    ]
+    assert_rows(session_item_gaps(events_of(spark, log * 2)), expected)
+
+
+def test_a_time_is_read_in_the_unit_that_fits_its_log(spark):
+    outcomes = [
+        ("1609459205999", "milliseconds", at(5)),
+        ("1.609459205E12", "milliseconds", at(5)),
+        ("1609459205", "seconds", at(5)),
+        ("1609459205999999", "microseconds", at(5)),
+        ("1709459205000", "implausible", None),
+        ("-1", "implausible", None),
+        ("NaN", "implausible", None),
+        ("soon", "unreadable", None),
+        ("", "missing", None),
+        (None, "missing", None),
+    ]
+    repaired = repair_clocks(events_of(spark, [play(ts=ts) for ts, *_ in outcomes]))
+    assert_rows(repaired.select("ts", "clock", "start_time"), outcomes)
