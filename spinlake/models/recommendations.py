@@ -1,7 +1,7 @@
 """Item-to-item recommendations: titles that are often played near the ones a listener knows.
 
 No listener is scored against the whole catalogue. Each title they know votes for its closest
-titles, and the popularity chart fills the list where those votes run out.
+titles. The popularity chart adds a prior, which decides where those votes are weak or run out.
 """
 
 from datetime import date
@@ -21,12 +21,14 @@ from spinlake.storage.scratch import materialize
 
 NEIGHBOURS = 25
 
-# Added to a title's links, so that a title seen once or twice gives weak votes.
-_SHRINKAGE = 10
+# Added to a title's links, so that a title seen only a few times gives weak votes.
+_SHRINKAGE = 100
+
+# For each title that a listener knows, the chart shares out this much of a full vote.
+_CHART_WEIGHT = 0.1
 
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
 _FULL_VOTE = 10**9
-_TOP_OF_CHART_VOTE = 10**6
 
 
 def recommend_songs(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
@@ -69,10 +71,12 @@ def _neighbours(links: DataFrame) -> DataFrame:
 
 
 def _chart_votes(heard: DataFrame, size: int) -> DataFrame:
-    """Small votes for the top of the chart, far enough down to hold `size` unheard titles."""
-    audiences = heard.groupBy("song").count()
-    chart = with_position(audiences, [F.desc("count"), "song"], "place").drop("count")
-    depths = heard.groupBy("user_id").agg((F.count("*") + size).alias("depth"))
-    vote = (_TOP_OF_CHART_VOTE / F.col("place")).cast("bigint").alias("vote")
-    places = repeat_rows(depths, "depth", "place")
+    """Votes by audience for the top of the chart, far enough down to hold `size` unheard titles."""
+    chart = with_position(heard.groupBy("song").count(), [F.desc("count"), "song"], "place")
+    depth = F.count("*") + size
+    listeners = heard.groupBy("user_id").agg(
+        depth.alias("depth"), (depth * _CHART_WEIGHT * _FULL_VOTE).alias("stake")
+    )
+    vote = (F.col("stake") * F.col("count") / heard.count()).cast("bigint").alias("vote")
+    places = repeat_rows(listeners, "depth", "place")
     return skew_join(places, chart, ["place"]).select("user_id", "song", vote)

@@ -12,14 +12,19 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def row_type(columns: Mapping[str, str]) -> str:
+    """Column names and types as the type of a struct."""
+    fields = ", ".join(f"`{name}`: {kind}" for name, kind in columns.items())
+    return f"struct<{fields}>"
+
+
 def literal_rows(
     spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]
 ) -> DataFrame:
     """A handful of rows, or none, as a DataFrame that needs no Python worker to read."""
-    row_type = ", ".join(f"`{name}`: {kind}" for name, kind in columns.items())
-    values = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{row_type}>") for row in rows))
+    values = F.array(*(F.struct(*map(F.lit, row)).cast(row_type(columns)) for row in rows))
     single = spark.range(1 if rows else 0, numPartitions=1)
-    return single.select(F.inline(values.cast(f"array<struct<{row_type}>>")))
+    return single.select(F.inline(values.cast(f"array<{row_type(columns)}>")))
 
 
 def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:

@@ -42,11 +42,15 @@ LOG_FIELDS = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """JSON Lines files that normally lie `depth` folders below `<input root>/<name>`."""
+    """JSON Lines files that normally lie `depth` folders below `<input root>/<name>`.
+
+    `many_files` marks a dataset where opening files, not parsing them, takes most of the time.
+    """
 
     name: str
     fields: Mapping[str, str]
     depth: int
+    many_files: bool = False
 
     @property
     def layout(self) -> str:
@@ -59,6 +63,6 @@ class Dataset:
         return rf"{self.name}/(?:[^/]+/){folders}[^/]*\.json"
 
 
-SONG_FILES = Dataset("song_data", SONG_FIELDS, depth=3)
+SONG_FILES = Dataset("song_data", SONG_FIELDS, depth=3, many_files=True)
 LOG_FILES = Dataset("log_data", LOG_FIELDS, depth=0)
 DATASETS = (SONG_FILES, LOG_FILES)

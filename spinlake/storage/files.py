@@ -77,15 +77,19 @@ class FileSystem:
             raise OSError(f"could not move {source} to {target}")
 
     def move_into(self, source: str, target: str) -> None:
-        """Move a folder's visible content into another. A subfolder new to it moves in one step."""
+        """Move a folder's visible content into another. A subfolder new to it moves in one step.
+
+        A file that is there already stays behind: an object store moves by copying, and may have
+        been stopped just after a copy.
+        """
         for entry in self._entries(source):
             name = entry.getPath().getName()
             if is_hidden(name):
                 continue
-            if entry.isDirectory() and self.exists(f"{target}/{name}"):
-                self.move_into(f"{source}/{name}", f"{target}/{name}")
-            else:
+            if not self.exists(f"{target}/{name}"):
                 self.move(f"{source}/{name}", f"{target}/{name}")
+            elif entry.isDirectory():
+                self.move_into(f"{source}/{name}", f"{target}/{name}")
 
     def _make_new_folder(self, path: str) -> None:
         if self.exists(path):

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from spinlake.operators.frames import ddl, literal_rows
-from spinlake.session import shuffle_partitions
 from spinlake.storage.files import NO_CHECKSUM_FILES, FileSystem
 from spinlake.storage.scratch import scratch_folder
 
@@ -130,8 +129,8 @@ class Lake:
         folders = self._layouts.get(table.name, table.folders)
         rows = rows.select(*table.columns)
         if folders and table.many_folders:
-            tasks = shuffle_partitions(self.spark)
-            rows = rows.repartitionByRange(tasks, *folders, F.xxhash64(*table.columns))
+            cores = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartitionByRange(cores, *folders, F.xxhash64(*table.columns))
         elif folders:
             rows = rows.hint("rebalance", *folders)
         return rows.write.options(**NO_CHECKSUM_FILES).partitionBy(*folders)

@@ -18,7 +18,7 @@ EPOCH_DAY = "epoch_day"
 
 def daily_table(name: str, columns: dict[str, str]) -> Table:
     """A table in folders by the number of the day."""
-    return Table(name, columns | {EPOCH_DAY: "int"}, folders=(EPOCH_DAY,), many_folders=True)
+    return Table(name, columns | {EPOCH_DAY: "int"}, folders=(EPOCH_DAY,))
 
 
 def on_day_of(rows: DataFrame, instant: str) -> DataFrame:

@@ -15,7 +15,7 @@ _STORED = EVENT_FIELDS | {"start_time": "timestamp", "event_date": "date"}
 
 EVENTS = Table("events", _STORED, folders=("event_date",))
 DISTINCT_EVENTS = Table(
-    "distinct_events", _STORED | {"event_key": "string"}, folders=("event_date",), many_folders=True
+    "distinct_events", _STORED | {"event_key": "string"}, folders=("event_date",)
 )
 
 

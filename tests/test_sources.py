@@ -7,11 +7,12 @@ from datetime import date
 import pytest
 from pyspark.errors import PythonException
 
+from spinlake.operators.frames import ddl
 from spinlake.sources.archive import restore_files
 from spinlake.sources.datasets import LOG_FILES, SONG_FILES
 from spinlake.sources.inputs import LINE_COLUMNS, parse_inputs, read_catalog, read_log
 from spinlake.sources.inventory import file_inventory
-from spinlake.sources.json_files import read_records
+from spinlake.sources.json_files import WHOLE_FILE_BYTES, read_records
 from spinlake.sources.quarantine import QUARANTINE, accepted_table, validate_inputs
 from tests.builders import frame, log_line, play, song, write_files
 from tests.comparison import assert_rows
@@ -36,6 +37,16 @@ def test_bad_fields_become_null_and_the_others_stay(spark, tmp_path):
     assert_rows(records.select("title", "year", "duration"), lines.values())
 
 
+def test_small_and_large_song_files_read_as_the_json_source_reads_them(spark, tmp_path):
+    lines = [f"\N{BYTE ORDER MARK}{SONG_LINE}", f"[{SONG_LINE},{SONG_LINE}]", f"{SONG_LINE}\r"]
+    lines += ['{"title":"mistyped","year":"1"}', SONG_LINE[:-1], "null", "{}", " "]
+    files = {"small.json": lines, "large.json": [*lines, " " * WHOLE_FILE_BYTES], "empty.json": []}
+    folder = write_files(tmp_path / "song_data/A/B/C", files)
+    records = read_records(spark, str(tmp_path), SONG_FILES)
+    assert_rows(records, spark.read.schema(ddl(SONG_FILES.fields)).json(folder))
+    assert records.where("title = 'Echo'").count() == 8
+
+
 def test_default_layouts_have_a_fixed_depth(spark, tmp_path):
     paths = ["A/B/C/a.json", "a.json", "A/B/a.json", "A/B/C/D/a.json", "A/B/C/a.json.tmp"]
     files = {f"song_data/{path}": [SONG_LINE] for path in paths}
