@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -65,6 +66,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and print its report. The status is 1 if an input or table is unreadable."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s spinlake: %(message)s")
+    logging.getLogger("spinlake").setLevel(logging.INFO)
     if options.run is None:
         for name, query in named_queries().items():
             print(f"{name:30}{inspect.getdoc(query)}")

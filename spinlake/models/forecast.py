@@ -1,8 +1,9 @@
 """A forecast of the plays in each hour of the coming week.
 
 The forecast is a weekly shape times a current level. The shape is each hour's trimmed mean over
-the past weeks, smoothed with the hours beside it. The level is the median, over its days, of
-how last week compared with that shape. An outage or a double delivery thus moves neither.
+the past weeks, smoothed with the hours beside it as far as noise explains their differences. The
+level is the median, over its days, of how last week compared with that shape. An outage or a
+double delivery thus moves neither. All windows here see one row per hour.
 """
 
 from datetime import date
@@ -16,7 +17,9 @@ from spinlake.sources.events import plays
 HISTORY_WEEKS = 8
 
 _WEEK_HOURS = 168
-_NEIGHBOUR_WEIGHT = 0.15
+
+# For a history too short to tell how noisy it is.
+_DEFAULT_SMOOTHING = 0.5
 
 
 def forecast_hourly_plays(events: DataFrame, cutoff: date) -> DataFrame:
@@ -39,16 +42,15 @@ def forecast_hourly_plays(events: DataFrame, cutoff: date) -> DataFrame:
             plays_in(0).alias("actual"),
             plays_in(-1).alias("last_week"),
             F.coalesce(trimmed, F.avg("history"), F.lit(0)).alias("typical"),
+            F.try_divide(F.var_samp("history"), weeks).alias("noise"),
         )
     )
 
-    beside = F.avg("typical").over(Window.orderBy("hour").rowsBetween(-1, 1))
-    shape = F.col("typical") + 3 * _NEIGHBOUR_WEIGHT * (beside - F.col("typical"))
     day = Window.partitionBy(F.floor(F.col("hour") / 24))
     day_level = F.try_divide(F.sum("last_week").over(day), F.sum("shape").over(day))
     level = F.coalesce(F.nullifzero(F.median("day_level").over(Window.partitionBy())), F.lit(1))
     return (
-        hours.withColumn("shape", shape)
+        _with_shape(hours)
         .withColumn("day_level", day_level)
         .select(
             F.timestamp_seconds((F.col("hour") + first_hour) * HOUR).alias("hour_start"),
@@ -59,6 +61,20 @@ def forecast_hourly_plays(events: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _with_shape(hours: DataFrame) -> DataFrame:
+    """Move each `typical` hour toward the mean of the three around it, giving its `shape`.
+
+    Noise alone would give that step a variance of two thirds of the hour's own. The more the real
+    steps exceed this, the less they are taken, so a busy service keeps its sharp peaks.
+    """
+    week, step = Window.partitionBy(), F.col("step")
+    around = F.avg("typical").over(Window.orderBy("hour").rowsBetween(-1, 1))
+    explained = F.try_divide(F.median("noise").over(week) * 2 / 3, F.avg(step * step).over(week))
+    smoothing = F.least(F.coalesce(explained, F.lit(_DEFAULT_SMOOTHING)), F.lit(1))
+    stepped = hours.withColumn("step", around - F.col("typical"))
+    return stepped.withColumn("shape", F.col("typical") + smoothing * step)
+
+
 def _hourly_plays(events: DataFrame, first_hour: int) -> DataFrame:
     """The `plays` of every `hour` of every `week`: the past ones below 0, the coming one at 0."""
     earliest = -HISTORY_WEEKS * _WEEK_HOURS

@@ -7,7 +7,7 @@ from spinlake.operators.frames import ddl
 from spinlake.operators.joins import skew_join
 from spinlake.session import shuffle_partitions
 from spinlake.star.tables import SONGS
-from spinlake.storage.lake import Lake, Table
+from spinlake.storage.lake import LEAVE_MARKER, Lake, Table
 from spinlake.storage.scratch import materialize, staged
 
 SONGS_BY_YEAR = Table("songs_by_year", SONGS.columns, folders=("year",))
@@ -60,6 +60,6 @@ def _write_by_year(lake: Lake, songs: DataFrame, rows_per_file: int) -> None:
         .sortWithinPartitions("year", "artist_id")
         .write.partitionBy("year")
         .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        .option(LEAVE_MARKER, False)
         .parquet(lake.path(SONGS_BY_YEAR), mode="overwrite")
     )

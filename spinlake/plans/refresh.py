@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 
 from spinlake.plans.audit import audit
 from spinlake.session import run_together
-from spinlake.sources.datasets import LOG_FILES, SONG_FILES
+from spinlake.sources.datasets import DATASETS, LOG_FILES, SONG_FILES
 from spinlake.sources.events import to_events
-from spinlake.sources.json_files import read_records
+from spinlake.sources.json_files import read_records, require_files
 from spinlake.star import dimensions, facts
 from spinlake.star.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from spinlake.storage.appends import Appends
@@ -28,7 +28,12 @@ Builder = Callable[[DataFrame], DataFrame]
 def full_refresh(
     input_root: str, lake: Lake, recursive: bool = False, run_id: str | None = None
 ) -> DataFrame:
-    """Rebuild all five tables from the JSON files below an input root, and audit them."""
+    """Rebuild all five tables from the JSON files below an input root, and audit them.
+
+    If either input has no files, the lake is left as it is.
+    """
+    for dataset in DATASETS:
+        require_files(lake.spark, input_root, dataset, recursive)
     load_catalog(input_root, lake, recursive, run_id)
     load_activity(input_root, lake, recursive, run_id)
     return audit(lake)

@@ -15,6 +15,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default, INT96, this lets filters on a time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _LOCAL_SETTINGS = _SETTINGS | {
@@ -27,9 +28,12 @@ _LOCAL_SETTINGS = _SETTINGS | {
 
 def application_session() -> SparkSession:
     """The session that `spark-submit` has set up; without `spark-submit`, a local one."""
-    if "PYSPARK_GATEWAY_PORT" not in os.environ:
-        return local_session(os.cpu_count() or 1)
-    return SparkSession.builder.appName("spinlake").config(map=_SETTINGS).getOrCreate()
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.appName("spinlake").config(map=_SETTINGS).getOrCreate()
+    spark = local_session(os.cpu_count() or 1)
+    # Spark warns, with a stack trace, about every path that is a glob.
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
 
 
 def local_session(cores: int, memory: str = "8g", **settings: str) -> SparkSession:

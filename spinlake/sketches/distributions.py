@@ -54,6 +54,8 @@ def heavy_titles(events: DataFrame, share: float = 0.002) -> DataFrame:
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total_plays"))
+        # Without a key, an empty partition would yield an empty merge, which Spark cannot store.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total_plays").alias("total_plays"))
         .select(F.inline(heaviest).alias("song", "plays"), "total_plays")
         .where(F.col("plays") >= F.col("total_plays") * share * 0.75)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.operators.joins import skew_join
+from spinlake.operators.numbering import Numbering
 from spinlake.sources.events import of_listeners, plays
 from spinlake.storage.scratch import materialize
 
@@ -15,6 +16,10 @@ MIN_SIMILARITY = 0.3
 _BANDS = 96
 _MIN_AGREEMENTS = 2
 
+# From this size the chance is near 9%. One more agreement is then still met by 99% of such pairs,
+# and spares most of the unlikely ones, which are costly to verify.
+_LARGE_AUDIENCE = 200
+
 _LISTENERS_PER_SHARD = 50_000
 _TAG = 0xFFFF
 
@@ -24,10 +29,13 @@ def similar_audiences(events: DataFrame) -> DataFrame:
 
     Every returned pair qualifies and its figures are exact.
     """
-    fans = materialize(of_listeners(plays(events)).select("artist", "user_id").dropna().distinct())
-    sizes = fans.groupBy("artist").agg(F.count("*").alias("audience"))
+    artists = Numbering(plays(events), "artist")
+    heard = artists.encode(of_listeners(plays(events)).select("artist", "user_id"), "artist")
+    fans = materialize(heard.distinct())
+    sizes = materialize(fans.groupBy("artist").agg(F.count("*").alias("audience")))
     eligible = skew_join(fans, sizes.where(F.col("audience") >= MIN_AUDIENCE), ["artist"])
-    return _verify(_candidates(_buckets(eligible)), fans)
+    pairs = materialize(_verify(_candidates(_buckets(eligible)), fans))
+    return artists.decode(pairs, "artist", "other_artist")
 
 
 def _buckets(fans: DataFrame) -> DataFrame:
@@ -66,10 +74,10 @@ def _candidates(buckets: DataFrame) -> DataFrame:
     return materialize(
         skew_join(buckets, others, ["bucket"])
         .where(comes_first & (size / other_size >= MIN_SIMILARITY))
-        .groupBy("artist", "other_artist", (size + other_size).alias("both_audiences"))
+        .groupBy("artist", "other_artist", size, other_size)
         .count()
-        .where(F.col("count") >= _MIN_AGREEMENTS)
-        .drop("count")
+        .where(F.col("count") >= _MIN_AGREEMENTS + (size >= _LARGE_AUDIENCE).cast("int"))
+        .select("artist", "other_artist", (size + other_size).alias("both_audiences"))
     )
 
 
@@ -78,7 +86,7 @@ def _verify(candidates: DataFrame, fans: DataFrame) -> DataFrame:
     shared = F.col("shared_listeners")
     return (
         skew_join(fans, candidates, ["artist"])
-        .join(fans.toDF("other_artist", "user_id"), ["other_artist", "user_id"], "left_semi")
+        .join(fans.toDF("other_artist", "user_id"), ["user_id", "other_artist"], "left_semi")
         .groupBy("artist", "other_artist", "both_audiences")
         .agg(F.count("*").alias("shared_listeners"))
         .select(

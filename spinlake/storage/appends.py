@@ -5,6 +5,7 @@ again. Here each append has a name. It is written beside the table, sealed with
 only then moved in, so a later attempt can tell whether to redo it, finish it or skip it.
 """
 
+import logging
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.rewrites import finish_rewrite
 
+_log = logging.getLogger(__name__)
+
 _SEAL = "_SEALED"
 
 
@@ -53,6 +56,7 @@ class Appends:
         self._lake.mark_finished(self._table)
         # The emptied folder stays as the load's receipt.
         files.move(staged, f"{self._done}/{name}")
+        _log.info("added %s to %s", name, self._lake.path(self._table))
 
 
 def append_once(lake: Lake, table: Table, load: str, rows: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """Folder listings and marker files, on any file system that Spark can open."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -96,7 +96,6 @@ class FileSystem:
             raise FileExistsError(path)
         self._system.mkdirs(self._path(path))
 
-    def _entries(self, folder: str) -> list:
+    def _entries(self, folder: str) -> Iterable:
         location = self._path(folder)
-        listed = self._system.listStatus(location) if self._system.exists(location) else ()
-        return [listed[number] for number in range(len(listed))]
+        return self._system.listStatus(location) if self._system.exists(location) else ()

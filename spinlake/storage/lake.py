@@ -1,5 +1,7 @@
 """A lake: one Parquet folder per table below a root, with no metastore."""
 
+import logging
+import time
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
@@ -12,8 +14,13 @@ from spinlake.operators.frames import ddl, literal_rows
 from spinlake.storage.files import NO_CHECKSUM_FILES, FileSystem
 from spinlake.storage.scratch import scratch_folder
 
+_log = logging.getLogger(__name__)
+
 Layouts = Mapping[str, tuple[str, ...]]
 
+# The writer option that decides whether a complete write leaves its marker file.
+LEAVE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _FINISHED = "_SUCCESS"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -107,7 +114,9 @@ class Lake:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the whole table; no folder of its earlier version stays."""
+        started = time.monotonic()
         self.write_to(table, self.path(table), rows)
+        _log.info("stored %s in %.1f s", self.path(table), time.monotonic() - started)
 
     def replace_folders(self, table: Table, rows: DataFrame) -> None:
         """Replace the subfolders that the rows fall into and leave the others alone."""
@@ -122,7 +131,7 @@ class Lake:
     def write_to(self, table: Table, path: str, rows: DataFrame) -> None:
         """Make the rows, in the table's layout, the whole content of any folder."""
         writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite")
+        writer.option(LEAVE_MARKER, True).parquet(path, mode="overwrite")
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         """A writer that gives each folder few files, yet shares a large folder between tasks."""

@@ -3,7 +3,8 @@
 Events arrive up to weeks late and none may be dropped, so no job uses a watermark. What a job
 must remember without limit lies in Parquet folders by day rather than in the state store, and a
 batch reads back only the days it touches. Every job resumes from its checkpoint in the lake, and
-a batch that is delivered again after a stop changes nothing.
+a batch that is delivered again after a stop changes nothing. Where late events touch weeks of
+days, trending songs, sessions and upgrade links suit intervals of hours rather than seconds.
 
 Each job's `start_*` function takes a stream of events, a lake and an optional trigger interval.
 Without the interval it works off what has arrived and then stops.

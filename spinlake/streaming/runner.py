@@ -49,8 +49,8 @@ def replay(log: DataFrame, lake: Lake, job: StreamJob) -> None:
     """Stream a parsed log through a job: its older days, then a restart, then its newer days."""
     spark = log.sparkSession
     inbox = scratch_folder(spark, "inbox")
-    day = F.unix_date("file_date")
-    middle = log.agg(F.avg(day)).first()[0] or 0
+    day = F.col("file_date")
+    middle = log.agg(F.date_from_unix_date(F.avg(F.unix_date(day)).cast("int"))).first()[0]
     for delivery in (log.where(day <= middle), log.where(day > middle)):
         delivery.write.parquet(inbox, mode="append")
         wait_for(job(to_events(spark.readStream.schema(log.schema).parquet(inbox)), lake))

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinlake.functions.values import fingerprint
@@ -43,9 +44,13 @@ def load_batch(lake: Lake, load: str, events: DataFrame, songs: DataFrame) -> No
 
 
 def _add_seconds(lake: Lake, load: str, events: DataFrame) -> None:
-    if not Appends(lake, TIME).is_done(load):
-        new = missing_from(dimensions.time(events), lake.read_or_empty(TIME), "start_time")
-        append_once(lake, TIME, load, new)
+    """Of the stored seconds, only the folders of the batch's months are read."""
+    if Appends(lake, TIME).is_done(load):
+        return
+    month = F.zeroifnull(F.col("year") * 12 + F.col("month"))
+    touched = dimensions.with_calendar(events).select(month).distinct().collect()
+    stored = lake.read_or_empty(TIME).where(month.isin([number for (number,) in touched]))
+    append_once(lake, TIME, load, missing_from(dimensions.time(events), stored, "start_time"))
 
 
 def _add_users(lake: Lake, load: str, events: DataFrame) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinlake.functions.times import time_slot
+from spinlake.operators.joins import skew_join
 from spinlake.sources.events import SUBMIT_UPGRADE_PAGE, is_play, of_listeners, timed
 from spinlake.storage.lake import Lake
 from spinlake.streaming.daily_view import DailyView, daily_table, on_day_of
@@ -54,8 +55,7 @@ def _link(seconds: DataFrame) -> DataFrame:
     latest_song = F.min(F.when(F.col("song").isNotNull(), F.struct(age, "song")))["song"]
     # An upgrade always meets its own second, so the inner join loses none.
     links = (
-        seconds.withColumn("half_hour", half_hour)
-        .join(upgrades, ["user_id", "half_hour"])
+        skew_join(seconds.withColumn("half_hour", half_hour), upgrades, ["user_id", "half_hour"])
         .where(age.between(0, LOOK_BACK))
         .groupBy("user_id", "upgraded_at")
         .agg(F.sum("plays").alias("plays"), latest_song.alias("last_song"))

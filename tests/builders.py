@@ -156,7 +156,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
             "ts": pick([row["ts"]] * 60 + clocks),
             "file_date": row["file_date"] + timedelta(pick([0, 0, 0, 0, 3, 4, 21])),
             "page": pick(pages),
-            "userid": pick(["1", "1", "1", "1", "2", "007", "7", "qa", " 3", "2147483648", "", None]),
+            "userid": pick(["1"] * 4 + ["2", "007", "7", "qa", " 3", "2147483648", "", None]),
             "sessionid": pick([1, 1, 1, 2, 3, 2**40, None]),
             "iteminsession": pick([0, 1, 2, 3, 7, -2, 2**31 - 1, -(2**31), None]),
             "level": pick(["free", "free", "paid", "paid", "Paid", None]),

@@ -33,6 +33,15 @@ def test_refresh_append_and_erase(spark, input_root, lake):
     assert (lake.read(SONGPLAYS).count(), lake.read(USERS).count()) == (4, 1)
 
 
+def test_a_lake_loaded_in_halves_can_be_checked_and_compacted(spark, input_root, lake, capsys):
+    for command in ("load-catalog", "load-activity", "validate"):
+        assert main([command, input_root, lake.root], spark) == 0
+    for command, *others in (["check-keys"], ["compact"], ["diff", lake.root]):
+        assert main([command, lake.root, *others], spark) == 0
+    reports = capsys.readouterr().out.replace(" ", "").split()
+    assert {"|users|2|0|0|0|0|0|3|", "|2001|1|1|1|1|", "|songplays|3|0|0|"} <= set(reports)
+
+
 def test_parse_then_query(spark, input_root, tmp_path):
     tables, output = str(tmp_path / "tables"), str(tmp_path / "chart")
     assert main(["parse", input_root, tables], spark) == 0

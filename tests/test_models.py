@@ -28,7 +28,8 @@ def before(events, cutoff):
 
 def test_recommendations_beat_the_chart_on_later_plays(spark, medium_tables):
     known, later = defaultdict(set), defaultdict(set)
-    plays = "SELECT listener, song, start_time < '2021-01-25' FROM listener_plays WHERE song NOTNULL"
+    plays = """
+        SELECT listener, song, start_time < '2021-01-25' FROM listener_plays WHERE song NOTNULL"""
     for user, title, is_training in sql_rows(medium_tables, plays):
         (known if is_training else later)[user].add(title)
     audiences = Counter(title for titles in known.values() for title in titles)
@@ -73,7 +74,8 @@ def test_churn_ranks_leavers_first_without_seeing_the_future(spark, large_tables
 
 def test_churn_falls_back_to_a_base_rate_without_history(spark):
     events = events_of(spark, [play(0), play(0, userid="2"), play(DAY, userid="2"), play(ts=None)])
-    assert_rows(predict_churn(events, date(2021, 1, 2)), [("1", 1, True, 0.5), ("2", 1, False, 0.5)])
+    predictions = predict_churn(events, date(2021, 1, 2))
+    assert_rows(predictions, [("1", 1, True, 0.5), ("2", 1, False, 0.5)])
 
 
 def test_churn_copes_with_odd_rows(spark, odd_tables):
@@ -125,7 +127,8 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, large_tables)
 
 def test_forecast_ignores_an_outage_and_a_double_delivery(spark):
     copies = {-3: 0, -10: 6}
-    rows = [play(hour * HOUR) for hour in range(-35 * 24, 0) for _ in range(copies.get(hour // 24, 2))]
+    hours = range(-35 * 24, 0)
+    rows = [play(hour * HOUR) for hour in hours for _ in range(copies.get(hour // 24, 2))]
     result = forecast_hourly_plays(events_of(spark, [*rows, play(ts="soon")]), date(2021, 1, 1))
     assert_rows(result.select("forecast"), [(2.0,)] * 168)
 

@@ -42,7 +42,8 @@ def data_files(lake, table):
 
 
 def folders(lake, table):
-    return {str(file.parent).replace("__HIVE_DEFAULT_PARTITION__", "") for file in data_files(lake, table)}
+    parents = (str(file.parent) for file in data_files(lake, table))
+    return {parent.replace("__HIVE_DEFAULT_PARTITION__", "") for parent in parents}
 
 
 def test_refresh_builds_the_five_tables_in_their_layouts(input_root, lake):
@@ -53,7 +54,8 @@ def test_refresh_builds_the_five_tables_in_their_layouts(input_root, lake):
         "year=/artist_id=A1",
         "year=/artist_id=",
     }
-    assert folders(lake, USERS) == {f"last_name={name}" for name in ("Lee", "a%2Fb%3Dc", "Berg", "")}
+    surnames = ("Lee", "a%2Fb%3Dc", "Berg", "")
+    assert folders(lake, USERS) == {f"last_name={name}" for name in surnames}
     assert folders(lake, TIME) == {"year=2020/month=12", "year=2021/month=1", "year=/month="}
     assert folders(lake, ARTISTS) == folders(lake, SONGPLAYS) == {"."}
 
@@ -107,6 +109,13 @@ def test_activity_needs_stored_songs(input_root, lake):
     assert not Path(lake.root).exists()
 
 
+def test_a_refresh_without_logs_leaves_the_lake_alone(tmp_path, lake):
+    only_songs = write_files(tmp_path / "input", {"song_data/A/B/C/edge.json": SONG_LINES})
+    with pytest.raises(FileNotFoundError, match="log_data"):
+        full_refresh(only_songs, lake)
+    assert not Path(lake.root).exists()
+
+
 def test_audit_reports_each_kind_of_unreadable_table_and_changes_nothing(lake):
     lake.replace(ARTISTS, frame(lake.spark, [("A1",), ("A2",)], **ARTISTS.columns))
     lake.replace(USERS, lake.empty(USERS))

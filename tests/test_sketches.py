@@ -81,13 +81,19 @@ def test_heavy_titles_stand_out_among_more_titles_than_counters(spark):
     assert (song, total) == ("Hit", 10_000) and abs(plays - 1000) <= 250
 
 
+def test_heavy_titles_merge_across_empty_partitions(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    assert_rows(heavy_titles(events_of(spark, [play()])), [("Echo", 1, 1)])
+
+
 def test_similar_audiences(spark, folder):
     exact = """
         WITH fans AS (
             SELECT *, count(*) OVER (PARTITION BY artist) AS size
             FROM (SELECT DISTINCT artist, listener FROM plays WHERE listener IS NOT NULL)
             QUALIFY size >= 5)
-        SELECT a.artist, b.artist AS other, count(*), count(*) / (a.size + b.size - count(*)) AS ratio
+        SELECT a.artist, b.artist AS other, count(*),
+               count(*) / (a.size + b.size - count(*)) AS ratio
         FROM fans a JOIN fans b USING (listener) WHERE a.artist < b.artist
         GROUP BY a.artist, b.artist, a.size, b.size HAVING ratio >= 0.3"""
     qualifying = set(sql_rows(folder, exact))
@@ -109,7 +115,8 @@ def test_similar_audiences_finds_the_smallest_pairs_at_the_threshold(spark):
 def test_samples_hold_whole_listeners_and_nest(spark):
     users = [*map(str, range(2000)), "", None]
     log = log_of(spark, [play(userid=user, page=page) for user in users for page in ("Home", None)])
-    tenth, half = (dict(sample_listeners(log, r).groupBy("userid").count().collect()) for r in (0.1, 0.5))
+    samples = (sample_listeners(log, rate) for rate in (0.1, 0.5))
+    tenth, half = (dict(sample.groupBy("userid").count().collect()) for sample in samples)
     assert abs(len(tenth) - 200) <= 1 + 1.5 * math.sqrt(2000)
     assert tenth.keys() < half.keys() and set(half.values()) == {2}
     assert sample_listeners(log, 1.0).count() == 4000

@@ -37,7 +37,8 @@ def deliver(spark, lake, tmp_path):
 
     def run(job, *rows):
         if rows:
-            pq.write_table(arrow_table(rows, PARSED_LOG.columns), inbox / f"{next(numbers)}.parquet")
+            file = inbox / f"{next(numbers)}.parquet"
+            pq.write_table(arrow_table(rows, PARSED_LOG.columns), file)
         stream = spark.readStream.schema(ddl(PARSED_LOG.columns)).parquet(str(inbox))
         wait_for(job(to_events(stream), lake))
 
