@@ -51,8 +51,8 @@ def artist_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame:
 
 def communities(edges: DataFrame, resolution: float = 1.0, levels: int = MAX_LEVELS) -> DataFrame:
     """The `community` of each `node`, given weighted edges in both directions."""
-    labels, has_changed = _move_nodes(edges, resolution)
-    if levels == 1 or not has_changed:
+    labels, was_unsettled = _move_nodes(edges, resolution)
+    if levels == 1 or not was_unsettled:
         return labels
     merged = communities(_contract(edges, labels), resolution, levels - 1)
     relabelled = skew_join(labels, merged.toDF("community", "merged"), ["community"])

@@ -5,6 +5,7 @@ titles. The popularity chart adds a prior, which decides where those votes are w
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,16 @@ from spinlake.operators.joins import skew_join
 from spinlake.operators.numbering import Numbering
 from spinlake.operators.ranking import top_per_group, with_position
 from spinlake.operators.sequences import repeat_rows
-from spinlake.session import run_together
+from spinlake.operators.sizes import in_large_groups
+from spinlake.session import run_together, shuffle_partitions
 from spinlake.sources.events import listener_plays
 from spinlake.storage.scratch import materialize
 
 NEIGHBOURS = 25
 
+# Two titles that met in a single session may well have met by chance.
+_MIN_SESSIONS = 2
+
 # Added to a title's links, so that a title seen only a few times gives weak votes.
 _SHRINKAGE = 100
 
@@ -30,53 +35,75 @@ _CHART_WEIGHT = 0.1
 # Votes are whole numbers, so that their sums do not depend on the order of adding.
 _FULL_VOTE = 10**9
 
+_BALLOTS_PER_TASK = 20_000
+_MAX_TASKS_PER_PARTITION = 16
+
 
 def recommend_songs(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     """For each listener, the best `size` titles that they had not played before the cutoff."""
-    training = listener_plays(events).where(
-        F.col("song").isNotNull() & (F.col("start_time") < midnight(cutoff))
-    )
+    training = listener_plays(events).where(F.col("start_time") < midnight(cutoff))
     titles = Numbering(training, "song")
     heard = materialize(titles.encode(training.select("user_id", "song"), "song").distinct())
-    neighbours, chart_votes = run_together(
+    model, chart_ballots = run_together(
         events.sparkSession,
-        lambda: _neighbours(played_together(training, "song", titles)),
-        lambda: _chart_votes(heard, size),
-    )
-    taste_votes = skew_join(heard, neighbours, ["song"]).select("user_id", "candidate", "vote")
-    vetoes = heard.select("user_id", "song", F.lit(None))
-    candidates = (
-        chart_votes.union(taste_votes)
-        .union(vetoes)
-        .groupBy("user_id", "song")
-        .agg(F.sum("vote").alias("votes"), F.max(F.col("vote").isNull()).alias("is_heard"))
-        .where(~F.col("is_heard"))
-    )
-    lists = top_per_group(candidates, ["user_id"], [F.desc("votes"), "song"], size).select(
-        "user_id", "rank", "song", (F.col("votes") / _FULL_VOTE).alias("score")
+        lambda: _title_ballots(played_together(training, "song", titles), titles),
+        lambda: _chart_ballots(heard, size),
     )
-    return titles.decode(materialize(lists), "song")
+    ballots = skew_join(heard, model, ["song"]).drop("song").unionByName(chart_ballots)
+    lists = (_count_votes(part, size) for part in _by_listener(ballots, heard))
+    return titles.decode(materialize(reduce(DataFrame.union, lists)), "song")
+
 
+def _title_ballots(links: DataFrame, titles: Numbering) -> DataFrame:
+    """The model: each `song`'s `ballot`, a map from its closest titles to their votes.
 
-def _neighbours(links: DataFrame) -> DataFrame:
-    """The model: each `song`'s closest titles as `candidate`, with the `vote` it gives them."""
+    A ballot also holds the song itself, with a null vote that strikes it from the list.
+    """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    repeated = links.where(F.col("weight") >= _MIN_SESSIONS)
     vote = F.col("weight") / (F.col("total") + _SHRINKAGE) * _FULL_VOTE
     return materialize(
-        top_per_group(links, ["source"], [F.desc("weight"), "target"], NEIGHBOURS)
+        top_per_group(repeated, ["source"], [F.desc("weight"), "target"], NEIGHBOURS)
         .join(totals, "source")
-        .select("source", "target", vote.cast("bigint"))
-        .toDF("song", "candidate", "vote")
+        .select(F.col("source").alias("song"), "target", vote.cast("bigint").alias("vote"))
+        .union(titles.entries.select("id", "id", F.lit(None)))
+        .groupBy("song")
+        .agg(F.map_from_entries(F.collect_list(F.struct("target", "vote"))).alias("ballot"))
     )
 
 
-def _chart_votes(heard: DataFrame, size: int) -> DataFrame:
+def _chart_ballots(heard: DataFrame, size: int) -> DataFrame:
     """Votes by audience for the top of the chart, far enough down to hold `size` unheard titles."""
     chart = with_position(heard.groupBy("song").count(), [F.desc("count"), "song"], "place")
     depth = F.count("*") + size
     listeners = heard.groupBy("user_id").agg(
         depth.alias("depth"), (depth * _CHART_WEIGHT * _FULL_VOTE).alias("stake")
     )
-    vote = (F.col("stake") * F.col("count") / heard.count()).cast("bigint").alias("vote")
-    places = repeat_rows(listeners, "depth", "place")
-    return skew_join(places, chart, ["place"]).select("user_id", "song", vote)
+    vote = (F.col("stake") * F.col("count") / heard.count()).cast("bigint")
+    places = skew_join(repeat_rows(listeners, "depth", "place"), chart, ["place"])
+    return places.select("user_id", F.create_map("song", vote).alias("ballot"))
+
+
+def _by_listener(ballots: DataFrame, heard: DataFrame) -> list[DataFrame]:
+    """Bring each listener's ballots together, so that the far more numerous votes never move.
+
+    Listeners with too many ballots for one task form a second part, whose votes are shuffled.
+    """
+    partitions = shuffle_partitions(ballots.sparkSession)
+    tasks = min(1 + heard.count() // _BALLOTS_PER_TASK, partitions * _MAX_TASKS_PER_PARTITION)
+    is_heavy = in_large_groups(heard, ["user_id"], above=_BALLOTS_PER_TASK)
+    if is_heavy is None:
+        return [ballots.repartition(tasks, "user_id")]
+    return [ballots.where(~is_heavy).repartition(tasks, "user_id"), ballots.where(is_heavy)]
+
+
+def _count_votes(ballots: DataFrame, size: int) -> DataFrame:
+    candidates = (
+        ballots.select("user_id", F.explode("ballot").alias("song", "vote"))
+        .groupBy("user_id", "song")
+        .agg(F.sum("vote").alias("votes"), F.max(F.col("vote").isNull()).alias("is_heard"))
+        .where(~F.col("is_heard"))
+    )
+    return top_per_group(candidates, ["user_id"], [F.desc("votes"), "song"], size).select(
+        "user_id", "rank", "song", (F.col("votes") / _FULL_VOTE).alias("score")
+    )

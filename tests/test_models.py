@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinlake.functions.times import midnight
-from spinlake.models import queries
+from spinlake.models import queries, recommendations
 from spinlake.models.churn import predict_churn
 from spinlake.models.embeddings import radio_stations, song_vectors
 from spinlake.models.forecast import forecast_hourly_plays
@@ -57,6 +57,16 @@ def test_someone_who_knows_nearly_everything_gets_the_rest(spark):
     assert_rows(lists.drop("score"), [("most", 1, "T38"), ("most", 2, "T39")])
 
 
+def test_lists_depend_neither_on_later_plays_nor_on_who_counts_as_heavy(
+    spark, small_tables, monkeypatch
+):
+    events, cutoff = read_events(spark, small_tables), date(2021, 1, 25)
+    lists = as_tuples(recommend_songs(events, cutoff))
+    monkeypatch.setattr(recommendations, "_BALLOTS_PER_TASK", 25)
+    assert lists
+    assert_rows(recommend_songs(before(events, cutoff), cutoff), lists)
+
+
 def test_churn_ranks_leavers_first_without_seeing_the_future(spark, large_tables):
     events, cutoff = read_events(spark, large_tables), date(2021, 1, 25)
     rows = as_tuples(predict_churn(events, cutoff))
