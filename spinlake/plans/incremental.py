@@ -37,6 +37,9 @@ def append_facts(lake: Lake, load: str, facts: DataFrame, table: Table = SONGPLA
     appends = Appends(lake, table)
     if appends.is_done(load):
         return
+    # Files that disagree on a type would break readers that take the schema from one of them.
+    if width := lake.stored_types(table).get("session_id"):
+        facts = facts.withColumn("session_id", F.col("session_id").cast(width))
     last_id = last_songplay_id(lake)
     staged = appends.stage(load, with_ids(facts, after=last_id))
     _record_last_id(lake, max(last_id, _greatest_id(lake.read_from(table, staged))))

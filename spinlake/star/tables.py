@@ -55,7 +55,7 @@ TIME = Table(
     folders=("year", "month"),
 )
 
-# Session numbers are stored as wide as the input has them, and always read as 64 bits.
+# Session numbers are stored as wide as the first load has them, and always read as 64 bits.
 SONGPLAYS = Table(
     "songplays",
     {

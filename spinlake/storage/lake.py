@@ -75,11 +75,16 @@ class Lake:
         """Leave that marker on a table whose files were put in place or checked separately."""
         self.files.touch(f"{self.path(table)}/{_FINISHED}")
 
+    def stored_types(self, table: Table) -> dict[str, str]:
+        """The columns of one of the table's files, whose numbers may be narrower than declared."""
+        file = next(self.files.data_files(self.path(table)), None)
+        return dict(self.spark.read.parquet(f"{self.path(table)}/{file}").dtypes) if file else {}
+
     def as_stored(self, table: Table) -> Table:
-        """A non-empty table with any further columns that some loads have given its files."""
+        """A non-empty table with its stored types, and any columns that some loads have added."""
         found = self.spark.read.option("mergeSchema", True).parquet(self.path(table)).dtypes
         further = {name: kind for name, kind in found if name not in table.columns}
-        return replace(table, columns={**table.columns, **further})
+        return replace(table, columns={**table.columns, **further, **self.stored_types(table)})
 
     def read(self, table: Table) -> DataFrame:
         """The stored table, with its declared types and column order, even when it is empty.

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spinlake.storage.files import NO_CHECKSUM_FILES, FileSystem
 
+# A row group is read by one task. Small ones let a table that few tasks wrote be read by many.
+SCRATCH_OPTIONS = NO_CHECKSUM_FILES | {"parquet.block.size": str(8 << 20)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -59,7 +62,7 @@ def _new_path(spark: SparkSession, label: str) -> str:
 
 
 def _through_folder(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.options(**NO_CHECKSUM_FILES).parquet(f"{folder}/rows")
+    rows.write.options(**SCRATCH_OPTIONS).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -1,14 +1,17 @@
 """Starting streaming jobs, and replaying a stored log through them."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spinlake.session import run_together
 from spinlake.sources.events import to_events
+from spinlake.storage.files import FileSystem
 from spinlake.storage.lake import Lake
-from spinlake.storage.scratch import scratch_folder
+from spinlake.storage.scratch import SCRATCH_OPTIONS, scratch_folder
 
 StreamJob = Callable[[DataFrame, Lake], Sequence[StreamingQuery]]
 
@@ -47,10 +50,17 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
 
 def replay(log: DataFrame, lake: Lake, job: StreamJob) -> None:
     """Stream a parsed log through a job: its older days, then a restart, then its newer days."""
-    spark = log.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    day = F.col("file_date")
+    spark, day = log.sparkSession, F.col("file_date")
     middle = log.agg(F.date_from_unix_date(F.avg(F.unix_date(day)).cast("int"))).first()[0]
-    for delivery in (log.where(day <= middle), log.where(day > middle)):
-        delivery.write.parquet(inbox, mode="append")
-        wait_for(job(to_events(spark.readStream.schema(log.schema).parquet(inbox)), lake))
+
+    def delivery(rows: DataFrame) -> str:
+        folder = scratch_folder(spark, "delivery")
+        rows.write.options(**SCRATCH_OPTIONS).parquet(folder, mode="append")
+        return folder
+
+    halves = (log.where(day <= middle), log.where(day > middle))
+    inbox, later = run_together(spark, *(partial(delivery, half) for half in halves))
+    events = to_events(spark.readStream.schema(log.schema).parquet(inbox))
+    wait_for(job(events, lake))
+    FileSystem(spark, inbox).move_into(later, inbox)
+    wait_for(job(events, lake))

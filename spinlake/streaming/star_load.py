@@ -58,7 +58,9 @@ def _add_users(lake: Lake, load: str, events: DataFrame) -> None:
         return
     Appends(lake, USERS).recover()
     if lake.has(USERS) and not lake.is_finished(_USER_KEYS):
-        lake.replace(_USER_KEYS, _with_key(lake.read(USERS)))
+        stored = lake.read(USERS)
+        maybe_empty = stored.where(F.col("last_name").isNull()).fillna("", ["last_name"])
+        lake.replace(_USER_KEYS, _with_key(stored.union(maybe_empty)))
     seen = _with_key(dimensions.users(events))
     with staged(missing_from(seen, lake.read_or_empty(_USER_KEYS), "user_key")) as new:
         append_once(lake, USERS, load, new)

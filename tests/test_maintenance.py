@@ -137,6 +137,22 @@ def test_erasure_keeps_the_columns_that_deliveries_added(spark, lake, songs):
     assert_rows(stored, [("1", None), ("1", at(0).date())])
 
 
+@pytest.mark.parametrize("width", ["int", "bigint"])
+def test_session_numbers_keep_their_stored_width(spark, lake, songs, width):
+    events = events_of(spark, [play(), play(userid="2"), play(userid="2", page="Close Account")])
+
+    def delivered(kind):
+        return events.withColumn("session_id", events.session_id.cast(kind))
+
+    lake.replace(SONGPLAYS, facts.songplays(delivered(width), songs))
+    for kind in ("int", "bigint"):
+        load_delivery(lake, kind, delivered(kind), songs)
+        erase_users(lake, closed_accounts(events), [SONGPLAYS])
+    stored = spark.read.parquet(lake.path(SONGPLAYS)).select("session_id")
+    assert stored.dtypes == [("session_id", width)]
+    assert_rows(stored, [(1,)] * 3)
+
+
 def test_a_month_report_opens_no_other_month(spark, lake, songs):
     events = events_of(spark, [play(-1), play(0), play(31 * 86400 - 1), play(31 * 86400)])
     lake.replace(SONGPLAYS, facts.songplays(events, songs))

@@ -86,8 +86,9 @@ def test_a_streamed_star_schema_equals_a_refreshed_one(spark, lake, deliver, mov
     assert lake.read(SONGPLAYS).select("songplay_id").distinct().count() == 14
 
 
-def test_a_stream_continues_a_refreshed_lake(spark, lake, deliver):
-    catalog, known = catalog_of(spark, [song()]), play(0, lastname="Lee")
+@pytest.mark.parametrize("surname", ["Lee", "", None])
+def test_a_stream_continues_a_refreshed_lake(spark, lake, deliver, surname):
+    catalog, known = catalog_of(spark, [song()]), play(0, lastname=surname)
     refresh_from_tables(catalog, events_of(spark, [known]), lake)
     deliver(partial(start_star_load, songs=dimensions.songs(catalog)), known, play(1, userid="2"))
     assert lake.read(USERS).count() == lake.read(TIME).count() == 2
