@@ -5,26 +5,31 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 from importlib import import_module
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlake.plans import refresh
+from spinlake.functions.times import midnight
+from spinlake.plans import refresh, upserts
 from spinlake.plans.audit import audit
 from spinlake.plans.compaction import compact_songs
 from spinlake.plans.comparison import compare_lakes
 from spinlake.plans.erasure import closed_accounts, erase_users
+from spinlake.plans.incremental import backfill
+from spinlake.plans.month_report import daily_listening
 from spinlake.quality.keys import check_lake_keys
 from spinlake.session import application_session
-from spinlake.sources.datasets import LOG_FILES
+from spinlake.sources.datasets import LOG_FILES, SONG_FILES
 from spinlake.sources.events import to_events
 from spinlake.sources.inputs import parse_inputs
 from spinlake.sources.json_files import read_records, stream_records, with_file_date
 from spinlake.sources.quarantine import QUARANTINE, validate_inputs
 from spinlake.star.tables import ARTISTS, SONGS, STAR_TABLES
 from spinlake.storage.lake import Lake
+from spinlake.storage.scratch import materialize
 from spinlake.streaming import hourly, ingest, listening_sessions, star_load, trending, upgrades
 from spinlake.streaming.runner import wait_for
 
@@ -110,6 +115,36 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return audit(lake)
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Add the loaded plays whose titles the stored songs lack and a later catalogue brings."""
+    lake = _lake(spark, options)
+    updates = read_records(spark, options.updates, SONG_FILES, options.recursive)
+    added = backfill(lake, _events(spark, options), materialize(lake.read(SONGS)), updates)
+    return added.selectExpr("count(*) AS added_songplays")
+
+
+def _merge_users(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge JSON logs into the table of each listener's current row."""
+    lake = Lake(spark, options.lake)
+    upserts.merge_users(lake, _events(spark, options))
+    return upserts.current_users(lake).groupBy("level").count()
+
+
+def _merge_catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge JSON song files into the table of each song's current row."""
+    lake = Lake(spark, options.lake)
+    records = read_records(spark, options.input, SONG_FILES, options.recursive)
+    if options.delivered:
+        records = records.withColumn("delivered_at", midnight(options.delivered))
+    upserts.merge_catalog(lake, records)
+    return upserts.current_songs(lake).groupBy("change").count()
+
+
+def _month(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Report one month's daily listening from the stored tables."""
+    return daily_listening(Lake(spark, options.lake), options.year, options.month).orderBy("day")
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the rows of the stored tables."""
     return audit(Lake(spark, options.lake))
@@ -185,6 +220,9 @@ def _parser() -> argparse.ArgumentParser:
         "newer": {"help": "root of the lake to compare it with"},
         "tables": {"help": "folder of input tables"},
         "delivery": {"help": "name of the delivery; a name that is loaded already adds nothing"},
+        "updates": {"help": "root that holds the later catalogue's song_data/"},
+        "year": {"type": int},
+        "month": {"type": int, "choices": range(1, 13), "metavar": "month"},
         "job": {"choices": _STREAM_JOBS},
         "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
         "--recursive": {"action": "store_true", "help": "read JSON files at any depth"},
@@ -196,6 +234,11 @@ def _parser() -> argparse.ArgumentParser:
             "metavar": "TABLE=COLUMN,...",
             "help": "other folder columns for a table, or none",
         },
+        "--delivered": {
+            "type": date.fromisoformat,
+            "metavar": "YYYY-MM-DD",
+            "help": "date of a later delivery; without it the files are the first catalogue",
+        },
         "--interval": {"help": "keep running, with a batch every interval, such as '1 minute'"},
         "--files-per-batch": {"type": int, "help": "most files to take in one batch"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -206,10 +249,14 @@ def _parser() -> argparse.ArgumentParser:
         "load-catalog": (_load_catalog, *load, "--run-id"),
         "load-activity": (_load_activity, *load, "--run-id"),
         "append": (_append, *load, "delivery"),
+        "backfill": (_backfill, *load, "updates"),
+        "merge-users": (_merge_users, "input", "lake", "--recursive"),
+        "merge-catalog": (_merge_catalog, "input", "lake", "--recursive", "--delivered"),
         "erase": (_erase, *load),
         "audit": (_audit, "lake"),
         "check-keys": (_check_keys, "lake"),
         "diff": (_diff, "lake", "newer"),
+        "month": (_month, "lake", "year", "month"),
         "compact": (_compact, "lake"),
         "validate": (_validate, "input", "lake", "--recursive"),
         "stream": (_stream, "job", "input", "lake", "--layout", "--interval", "--files-per-batch"),

@@ -42,6 +42,23 @@ def test_a_lake_loaded_in_halves_can_be_checked_and_compacted(spark, input_root,
     assert {"|users|2|0|0|0|0|0|3|", "|2001|1|1|1|1|", "|songplays|3|0|0|"} <= set(reports)
 
 
+def test_a_later_catalogue_is_merged_and_backfilled(spark, input_root, lake, tmp_path, capsys):
+    write_files(Path(input_root), {"log_data/more.json": [log_line(play(9, song="Tide"))]})
+    new_song = {"song_data/A/B/C/b.json": [json.dumps(song("S2", "Tide"))]}
+    updates = write_files(tmp_path / "updates", new_song)
+    reports = {
+        ("refresh", input_root, lake.root): "|songplays|true|3|",
+        ("backfill", input_root, lake.root, updates): "|1|",
+        ("month", lake.root, "2021", "1"): "|1|53|6|4|2|2|",
+        ("merge-users", input_root, lake.root): "|free|2|",
+        ("merge-catalog", input_root, lake.root): "|unchanged|1|",
+        ("merge-catalog", updates, lake.root, "--delivered", "2021-01-08"): "|inserted|1|",
+    }
+    for command, row in reports.items():
+        assert main(command, spark) == 0
+        assert row in capsys.readouterr().out.replace(" ", "")
+
+
 def test_parse_then_query(spark, input_root, tmp_path):
     tables, output = str(tmp_path / "tables"), str(tmp_path / "chart")
     assert main(["parse", input_root, tables], spark) == 0
