@@ -28,15 +28,43 @@ def skew_join(
     Measuring a side computes it once more, so `materialize` one that is costly. Select the needed
     columns first, because dealing reads all of them.
     """
-    keys = list(on)
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how!r}")
-    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
-        raise ValueError(f"{keys} must have the same types on both sides, to hash alike")
+    keys = _checked_keys(rows, lookup, on, how)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how, _key_counts(rows, lookup, keys), pairs_per_salt)
+
+
+def join_back(
+    rows: DataFrame, groups: DataFrame, on: Sequence[str], size: str, how: str = "inner"
+) -> DataFrame:
+    """Join stored aggregates of the rows back to them, splitting hot keys as `skew_join` does.
+
+    The groups' column `size` already tells how many rows each key has, so nothing is counted
+    again. It is left out of the result.
+    """
+    keys = _checked_keys(rows, groups, on, how)
+    counts = groups.select(F.xxhash64(*keys), size, F.lit(1.0))
+    counts = counts.toDF("_key", "row_count", "partners")
+    return _salted_join(rows, groups.drop(size), keys, how, counts, PAIRS_PER_SALT)
 
-    hot = F.broadcast(_hot_keys(rows, lookup, keys, pairs_per_salt))
+
+def _checked_keys(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> list[str]:
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a salted join cannot keep unmatched lookup rows: {how!r}")
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in on):
+        raise ValueError(f"{on} must have the same types on both sides, to hash alike")
+    return list(on)
+
+
+def _salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    counts: DataFrame,
+    pairs_per_salt: int,
+) -> DataFrame:
+    hot = F.broadcast(_hot_keys(counts, pairs_per_salt))
     is_hot = F.xxhash64(*keys) == F.col("_key")
     salts = F.coalesce("_salts", F.lit(1))
     shards = F.coalesce("_shards", F.lit(1)) if how == "inner" else F.lit(1)
@@ -62,20 +90,22 @@ def _each_of(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
-def _hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], pairs_per_salt: int
-) -> DataFrame:
-    """Hashes of the heaviest keys, with the numbers of salts and shards that each needs.
-
-    The list is at most MAX_HOT_KEYS rows of three numbers, so it can be broadcast. A key that
-    misses it holds less than 1/MAX_HOT_KEYS of the work and is joined unsalted.
-    """
+def _key_counts(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """For each `_key` hash, its `row_count` and its `partners` in the lookup."""
     key = F.xxhash64(*keys).alias("_key")
     sides = rows.select(key, F.lit(True).alias("is_row")).union(lookup.select(key, F.lit(False)))
-    counts = sides.groupBy("_key").agg(
+    return sides.groupBy("_key").agg(
         F.count_if("is_row").alias("row_count"),
         F.greatest(F.count_if(~F.col("is_row")), F.lit(1)).cast("double").alias("partners"),
     )
+
+
+def _hot_keys(counts: DataFrame, pairs_per_salt: int) -> DataFrame:
+    """Hashes of the heaviest keys, with the numbers of salts and shards that each needs.
+
+    The list is at most MAX_HOT_KEYS rows of three numbers, so it can be broadcast. A key that
+    misses it holds less than 1/MAX_HOT_KEYS of the work and is joined unsalted.
+    """
     pairs = F.col("row_count") * F.col("partners")
     salts = F.least(F.ceil(pairs / pairs_per_salt), "row_count", F.lit(MAX_SALTS))
     shards = F.least(F.ceil(F.col("partners") / pairs_per_salt), F.lit(MAX_SHARDS))
