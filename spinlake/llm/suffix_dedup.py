@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from spinlake.llm.buffers import chunks, flat_bytes, list_array, run_starts
-from spinlake.llm.corpus import broadcast_if_small, computed_once, document_texts, store
+from spinlake.llm.corpus import computed_once, document_texts, store
 from spinlake.llm.hashing import span_hashes
-from spinlake.operators.joins import skew_join
+from spinlake.operators.joins import join_back
 from spinlake.operators.ranking import with_position
 
 _STRETCH = "anchor bigint, content bigint, doc_id bigint, start int, windows int, phase int"
@@ -92,15 +92,18 @@ def _distinct_stretches(texts: DataFrame, lengths: _Lengths) -> DataFrame:
 
 def _sharing_an_anchor(stretches: DataFrame) -> DataFrame:
     """The stretches of the anchors that have several, unless all of those have copies anyway."""
-    is_open = (F.count("*") > 1) & (F.min("weight") == 1)
-    anchors = stretches.groupBy("anchor").agg(is_open.alias("is_open")).where("is_open")
-    return skew_join(stretches, store(anchors.select("anchor")), ["anchor"], "left_semi")
+    anchors = (
+        stretches.groupBy("anchor")
+        .agg(F.count("*").alias("size"), F.min("weight").alias("lightest"))
+        .where((F.col("size") > 1) & (F.col("lightest") == 1))
+    )
+    return join_back(stretches, store(anchors), ["anchor"], "size", "left_semi")
 
 
 def _with_bytes(texts: DataFrame, stretches: DataFrame, lengths: _Lengths) -> DataFrame:
     """Fetch the `bytes` of each stretch, and give it a number."""
     places = F.collect_list(F.struct("start", "windows", "phase", "weight")).alias("places")
-    wanted = broadcast_if_small(store(stretches.groupBy("doc_id").agg(places)))
+    wanted = stretches.groupBy("doc_id").agg(places)
 
     def filled(text: Column, place: Column) -> Column:
         size = place["windows"] + lengths.window - 1
@@ -142,9 +145,9 @@ def _rerank(suffixes: DataFrame, key: dict[str, Column]) -> DataFrame:
     """
     keyed = suffixes.withColumns(key).select("stretch", "weight", "at", *key).dropna()
     tied = keyed.groupBy(*key).agg(F.sum("weight").alias("ties")).where(F.col("ties") > 1)
-    ranks = with_position(store(tied.drop("ties")), list(key), "rank")
+    ranks = with_position(store(tied), list(key), "rank")
     return store(
-        skew_join(keyed, ranks, list(key))
+        join_back(keyed, ranks, list(key), "ties")
         .groupBy("stretch", "weight")
         .agg(F.map_from_entries(F.collect_list(F.struct("at", "rank"))).alias("ranks"))
     )
