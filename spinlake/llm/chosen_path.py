@@ -14,17 +14,21 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.llm.buffers import chunks, flat_bytes, offsets_of
+from spinlake.llm.buffers import chunks, offsets_of
 from spinlake.llm.corpus import broadcast_if_small, store
-from spinlake.llm.shingle_sets import SIGNATURE_SIZE, pairs_within, smallest_connected
+from spinlake.llm.shingle_sets import SIGNATURE_SIZE, connect, pairs_within
 from spinlake.operators.joins import skew_join
 
+SKETCH = ("low_0", "low_1", "high_0", "high_1")
+
 # The first runs are planned for this depth. If buckets need more splits, more runs follow.
 _USUAL_DEPTH = 4
-_MEMBERS_PER_CHUNK = 4096
+# The part of the allowed misses that comparing sketches, and not sets, may cause.
+_SKETCH_SHARE = 0.1
+_MEMBERS_PER_CHUNK = 8192
 
 
 @dataclass(frozen=True)
@@ -33,7 +37,7 @@ class ChosenPath:
 
     threshold: float = 0.8
     recall: float = 0.99
-    bucket_limit: int = 250
+    bucket_limit: int = 1000
 
     def __post_init__(self):
         if not (0.2 <= self.threshold <= 1 and 0 < self.recall <= 1 - 1e-9 and self.bucket_limit):
@@ -42,16 +46,14 @@ class ChosenPath:
     def candidate_links(self, sets: DataFrame) -> DataFrame:
         """Pairs of ids, few enough to store, through which all similar sets are connected.
 
-        `sets` has `doc_id`, `signature` and `sketch`, the last byte of each signature value.
+        `sets` is stored, and has `doc_id`, `signature` and the words of its SKETCH.
         """
-        links, leaves, depths = [], [], []
+        links, depths = [], []
         while planned := self.runs_needed(depths):
-            runs = range(len(depths), len(depths) + planned)
-            new_links, new_leaves = self._split_until_small(sets, runs)
-            links, leaves = links + new_links, leaves + new_leaves
-            depths += [len(new_leaves)] * planned
-        found = self._brute_force(reduce(DataFrame.union, leaves), sets)
-        return store(reduce(DataFrame.union, links, found))
+            found, depth = self._run(sets, range(len(depths), len(depths) + planned))
+            links.append(found)
+            depths += [depth] * planned
+        return reduce(DataFrame.union, links)
 
     def runs_needed(self, depths: list[int]) -> int:
         """How many more runs the target recall takes, after runs that went so deep."""
@@ -61,109 +63,117 @@ class ChosenPath:
         return planned
 
     def recall_after(self, depths: list[int]) -> float:
-        """The chance that a pair at the threshold stays in one bucket to the end of some run."""
+        """The chance that a pair at the threshold meets in some run and passes as similar."""
         shared = np.arange(SIGNATURE_SIZE + 1)
         together = [np.ones(len(shared))]
         for _ in range(max(depths, default=0)):
             together.append(1 - (1 - self._sampling_rate * together[-1]) ** shared)
-        found = 1 - math.prod((1 - together[depth] for depth in depths), start=together[0])
-        return float((self._chances_to_share * found)[self.least_agreement :].sum())
-
-    @property
-    def least_agreement(self) -> int:
-        """The signature places that candidates share. It costs a tenth of the allowed misses."""
-        return int(np.searchsorted(np.cumsum(self._chances_to_share), (1 - self.recall) / 10))
+        meets = 1 - math.prod((1 - together[depth] for depth in depths), start=together[0])
+        return float(_agreement_chances(self.threshold) @ meets) - self._sketch_misses
 
     @property
     def _sampling_rate(self) -> float:
         return 1 / (self.threshold * SIGNATURE_SIZE)
 
     @property
-    def _chances_to_share(self) -> np.ndarray:
-        n, p = SIGNATURE_SIZE, self.threshold
-        return np.array([math.comb(n, k) * p**k * (1.0 - p) ** (n - k) for k in range(n + 1)])
+    def _sketch_misses(self) -> float:
+        return (1 - self.recall) * _SKETCH_SHARE
 
-    def _split_until_small(
-        self, sets: DataFrame, runs: range
-    ) -> tuple[list[DataFrame], list[DataFrame]]:
-        """Make some runs side by side; return their links to pivots and their leaves by level.
+    @property
+    def _most_differences(self) -> int:
+        """In how many places similar sketches may differ. Unequal values agree one time in four."""
+        at_most = np.cumsum(_agreement_chances(self.threshold + (1 - self.threshold) / 4))
+        return SIGNATURE_SIZE - int(np.searchsorted(at_most, self._sketch_misses))
+
+    def _run(self, sets: DataFrame, runs: range) -> tuple[DataFrame, int]:
+        """Make some runs side by side; return their links and the number of splits they took.
 
         Splitting cannot shrink a crowd of near copies. So each large bucket has a pivot, and the
         members close to it are linked to it and `settled`: they need not meet each other again.
-        A bucket is small when few of its members are still `loose`.
+        A bucket is split until few of its members are still `loose`.
         """
-        links, leaves = [], []
-        members = sets.select(
-            "doc_id",
-            "signature",
-            F.explode(F.lit(list(runs)).cast("array<bigint>")).alias("path"),
-            F.lit(False).alias("settled"),
-        )
+        roots = (_place(F.lit(run).cast("bigint"), F.lit(False)) for run in runs)
+        members = sets.withColumn("places", F.array(*roots))
+        is_crowded = F.zeroifnull("loose") > self.bucket_limit
+        to_pivots, leaves = [], []
         while True:
             children = store(self._split(members))
-            buckets = store(_open_buckets(children))
-            placed = store(skew_join(children, buckets, ["path"]))
-            is_small = F.col("loose") <= self.bucket_limit
-            leaves.append(placed.where(is_small))
-            if buckets.where(~is_small).isEmpty():
-                return links, leaves
-            members = self._settle(placed.where(~is_small), buckets.where(~is_small), sets)
-            links.append(members.where("settled").select("doc_id", "pivot"))
+            large = store(self._large_buckets(children, sets))
+            placed = skew_join(children, large, ["path"], "left")
+            leaves.append(placed.where(~is_crowded))
+            if large.where(is_crowded).isEmpty():
+                break
+            crowded = store(self._settle(placed.where(is_crowded)))
+            to_pivots.append(crowded.where("settled").select("doc_id", "pivot"))
+            places = F.collect_list(_place(F.col("path"), F.col("settled"))).alias("places")
+            continued = store(crowded.groupBy("doc_id").agg(places))
+            members = sets.join(broadcast_if_small(continued), "doc_id")
+        found = self._brute_force(reduce(DataFrame.union, leaves))
+        return store(reduce(DataFrame.union, to_pivots, found).distinct()), len(leaves)
 
     def _split(self, members: DataFrame) -> DataFrame:
         """A bucket samples a token by the hash of both, which is also the new bucket's `path`."""
-        tokens = members.select("doc_id", "settled", "path", F.posexplode("signature"))
+        tokens = members.select("*", F.inline("places")).select("*", F.posexplode("signature"))
         path = F.xxhash64("path", "pos", "col").alias("path")
         is_sampled = F.col("path").bitwiseAND(0xFFFFFFFF) < round(self._sampling_rate * 2**32)
-        return tokens.select(path, "doc_id", "settled").where(is_sampled)
-
-    def _settle(self, members: DataFrame, buckets: DataFrame, sets: DataFrame) -> DataFrame:
-        signatures = sets.select("doc_id", "signature")
-        wanted = broadcast_if_small(buckets.select("path", F.col("pivot").alias("doc_id")))
-        pivots = signatures.join(wanted, "doc_id").select("path", F.col("signature").alias("other"))
-        placed = broadcast_if_small(members.select("doc_id", "path", "pivot"))
-        is_equal = F.zip_with("signature", "other", lambda own, other: own == other)
-        return skew_join(signatures.join(placed, "doc_id"), store(pivots), ["path"]).withColumn(
-            "settled", F.size(F.array_remove(is_equal, False)) >= self.least_agreement
+        return tokens.select(path, "doc_id", "settled", *SKETCH).where(is_sampled)
+
+    def _large_buckets(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+        buckets = members.groupBy("path").agg(
+            F.count("*").alias("size"),
+            F.count_if(~F.col("settled")).alias("loose"),
+            F.min_by("doc_id", F.xxhash64("path", "doc_id")).alias("pivot"),
+        )
+        pivots = sets.select("doc_id", F.struct(*SKETCH)).toDF("pivot", "pivot_sketch")
+        return buckets.where(F.col("size") > self.bucket_limit).join(pivots, "pivot")
+
+    def _settle(self, members: DataFrame) -> DataFrame:
+        low_0, low_1, high_0, high_1 = (
+            F.col(word).bitwiseXOR(F.col("pivot_sketch")[word]) for word in SKETCH
         )
+        differences = F.bit_count(low_0.bitwiseOR(high_0)) + F.bit_count(low_1.bitwiseOR(high_1))
+        settled = (differences <= self._most_differences).alias("settled")
+        return members.select("path", "doc_id", "pivot", settled)
 
-    def _brute_force(self, leaves: DataFrame, sets: DataFrame) -> DataFrame:
-        """Compare sketches in blocks: a leaf's loose members with each share of the settled."""
+    def _brute_force(self, leaves: DataFrame) -> DataFrame:
+        """Compare sketches. In a large leaf, the loose members meet each share of the settled."""
         blocks = F.greatest(F.ceil((F.col("size") - F.col("loose")) / self.bucket_limit), F.lit(1))
         own_block = F.array(F.pmod(F.xxhash64("doc_id"), blocks))
         block = F.when(F.col("settled"), own_block).otherwise(F.sequence(F.lit(0), blocks - 1))
         return (
-            leaves.select("path", F.explode(block).alias("block"), "doc_id")
-            .join(sets.select("doc_id", "sketch"), "doc_id")
+            leaves.withColumn("block", F.explode(block))
             .groupBy("path", "block")
-            .agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
+            .agg(
+                F.collect_list(F.struct("doc_id", *SKETCH)).alias("members"),
+                F.bool_and("settled").alias("settled"),
+            )
+            .where((F.size("members") > 1) & ~F.col("settled"))
             .select("members")
-            .mapInArrow(partial(_link_similar, self.least_agreement), "doc_id bigint, root bigint")
+            .mapInArrow(partial(_link, self._most_differences), "doc_id bigint, root bigint")
         )
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The buckets in which some pair has yet to meet."""
-    buckets = members.groupBy("path").agg(
-        F.count("*").alias("size"),
-        F.count_if(~F.col("settled")).alias("loose"),
-        F.min_by("doc_id", F.xxhash64("path", "doc_id")).alias("pivot"),
-    )
-    return buckets.where((F.col("size") > 1) & (F.col("loose") > 0))
+def _place(path: Column, settled: Column) -> Column:
+    return F.struct(path.alias("path"), settled.alias("settled"))
+
+
+def _agreement_chances(p: float) -> np.ndarray:
+    """The chance of each number of agreeing places, where each agrees with probability p."""
+    n = SIGNATURE_SIZE
+    return np.array([math.comb(n, k) * p**k * (1.0 - p) ** (n - k) for k in range(n + 1)])
 
 
-def _link_similar(
-    least_agreement: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _link(most_differences: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Emit one link for each member that similar sketches connect to a smaller one."""
     for chunk in chunks(batches, "members", _MEMBERS_PER_CHUNK):
-        sizes, members = chunk["members"].value_lengths().to_numpy(), chunk["members"].flatten()
-        ids, nodes = np.unique(members.field("doc_id").to_numpy(), return_inverse=True)
-        sketches = flat_bytes(members.field("sketch"))[0].reshape(-1, SIGNATURE_SIZE)
-        similar = [np.empty((2, 0), np.int64)]
+        sizes = chunk["members"].value_lengths().to_numpy()
+        doc_ids, *words = (field.to_numpy() for field in chunk["members"].flatten().flatten())
+        ids, nodes = np.unique(doc_ids, return_inverse=True)
+        roots = np.arange(len(ids))
         for first, second in pairs_within(offsets_of(sizes)[:-1], sizes):
-            equal = sketches.take(first, axis=0) == sketches.take(second, axis=0)
-            close = np.bitwise_count(equal.view(np.uint64)).sum(axis=1) >= least_agreement
-            similar.append(nodes[np.stack([first[close], second[close]])])
-        roots = ids[smallest_connected(len(ids), *np.concatenate(similar, axis=1))]
-        yield pa.record_batch({"doc_id": ids[roots < ids], "root": roots[roots < ids]})
+            low_0, low_1, high_0, high_1 = (word[first] ^ word[second] for word in words)
+            differences = np.bitwise_count((low_0 | high_0).view(np.uint64))
+            differences += np.bitwise_count((low_1 | high_1).view(np.uint64))
+            close = differences <= most_differences
+            connect(roots, nodes[first[close]], nodes[second[close]])
+        yield pa.record_batch({"doc_id": ids, "root": ids[roots]}).filter(ids[roots] < ids)

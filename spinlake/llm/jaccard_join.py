@@ -17,16 +17,20 @@ from xxhash import xxh3_128_digest
 
 from spinlake.graph.components import connected_components
 from spinlake.llm.buffers import chunks, list_array
-from spinlake.llm.chosen_path import ChosenPath
+from spinlake.llm.chosen_path import SKETCH, ChosenPath
 from spinlake.llm.corpus import broadcast_if_small, document_texts, store
-from spinlake.llm.shingle_sets import min_hashes, overlaps, shingle_sets, smallest_connected
+from spinlake.llm.shingle_sets import connect, min_hashes, overlaps, shingle_sets, sketch_of
+from spinlake.operators.frames import ddl
 from spinlake.operators.joins import skew_join
 from spinlake.operators.ranking import top_per_group
 
 # A task compares two blocks. A member counts as one more for each so many shingles.
 _SHINGLES_PER_MEMBER = 1000
 _CENTRE_SAMPLE = 15
-_SUMMARY = "doc_id bigint, set_key binary, size bigint, signature array<int>, sketch binary"
+_SUMMARY = ddl(
+    {"doc_id": "bigint", "set_key": "binary", "size": "bigint", "signature": "array<int>"}
+    | dict.fromkeys(SKETCH, "bigint")
+)
 _LINKS = "doc_id bigint, links bigint, root bigint"
 
 
@@ -61,7 +65,8 @@ def similarity_classes(
         ["set_key"],
     )
     repeats = store(repeats.where(F.col("doc_id") != F.col("original")).drop("set_key"))
-    sets = summaries.join(broadcast_if_small(repeats), "doc_id", "left_anti")
+    signed = summaries.drop("set_key", "size")
+    sets = store(signed.join(broadcast_if_small(repeats), "doc_id", "left_anti"))
 
     members = _neighbourhoods(search.candidate_links(sets), copies, block_members)
     check = _ExactCheck(Fraction(search.threshold).limit_denominator(10**6), shingle_words)
@@ -81,7 +86,7 @@ def _summarize(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 "set_key": [xxh3_128_digest(shingles) for shingles in sets],
                 "size": [len(shingles) for shingles in sets],
                 "signature": list_array(signatures),
-                "sketch": [signature.astype(np.uint8).tobytes() for signature in signatures],
+                **dict(zip(SKETCH, np.stack([sketch_of(own) for own in signatures], axis=1))),
             }
         )
 
@@ -193,8 +198,9 @@ class _ExactCheck:
         links = np.zeros(len(ids), np.int64)
         np.add.at(links, firsts, copies[seconds])
         np.add.at(links, seconds, copies[firsts])
-        roots = ids[smallest_connected(len(ids), firsts, seconds)]
-        return pa.table({"doc_id": ids, "links": links, "root": roots}).filter(links > 0)
+        roots = np.arange(len(ids))
+        connect(roots, firsts, seconds)
+        return pa.table({"doc_id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
 
     def _sets(self, rows: pa.Table) -> list[np.ndarray]:
         parts = chunks(rows.select(["text"]).to_batches())

@@ -39,6 +39,11 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return np.min([(_PERMUTATIONS * part).min(axis=1) for part in parts], axis=0).astype(np.int32)
 
 
+def sketch_of(signature: np.ndarray) -> np.ndarray:
+    """Two bits of each signature value: two 64-bit words of lowest bits, then two of the next."""
+    return np.packbits(np.concatenate([signature & 1, signature & 2])).view(np.int64)
+
+
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """The number of shingles that sets i and j share, for i < j; zero elsewhere."""
     count, shingles = len(sets), np.concatenate(sets)
@@ -71,12 +76,10 @@ def pairs_within(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.nda
         gap += 1
 
 
-def smallest_connected(count: int, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-    """For each of `count` nodes, the smallest node that the given links connect it to."""
-    roots = np.arange(count)
+def connect(roots: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> None:
+    """Add links to a graph in which `roots` names the smallest node that each is connected to."""
     while (differ := roots[firsts] != roots[seconds]).any():
         firsts, seconds = roots[firsts[differ]], roots[seconds[differ]]
         np.minimum.at(roots, np.maximum(firsts, seconds), np.minimum(firsts, seconds))
         while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
+            roots[:] = roots[roots]

@@ -9,7 +9,7 @@ import pytest
 from spinlake.llm import queries
 from spinlake.llm.chosen_path import ChosenPath
 from spinlake.llm.jaccard_join import similarity_classes
-from spinlake.llm.shingle_sets import overlaps, smallest_connected
+from spinlake.llm.shingle_sets import connect, overlaps
 from tests.comparison import assert_rows
 from tests.llm.corpora import edited, odd_corpus, prose, stored_texts, table, word_shingles, words
 
@@ -75,7 +75,9 @@ def test_overlaps_of_rare_and_common_shingles():
 
 def test_a_shuffled_chain_is_one_component():
     order = np.random.default_rng(0).permutation(np.arange(1, 500))
-    assert smallest_connected(501, order[:-1], order[1:]).tolist() == [0, *[1] * 499, 500]
+    roots = np.arange(501)
+    connect(roots, order[:-1], order[1:])
+    assert roots.tolist() == [0, *[1] * 499, 500]
 
 
 def test_no_documents(no_documents):
