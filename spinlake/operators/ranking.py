@@ -34,12 +34,19 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     Ranges of the order are numbered in parallel, then shifted by the sizes of those before them.
     The numbers are stored first, so that a lost task cannot hand them out differently.
     """
-    numbered = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    # One row per shuffle partition.
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return close_gaps(materialize(with_task_numbers(ordered)), name)
+
+
+def with_task_numbers(rows: DataFrame) -> DataFrame:
+    """Let each task number its own rows. Store the result, and hand it to `close_gaps`."""
+    numbers = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    return rows.withColumns(numbers)
+
+
+def close_gaps(numbered: DataFrame, name: str) -> DataFrame:
+    """Turn stored task numbers into one column that counts from 1 without gaps."""
+    # One row per task.
     ranges = numbered.groupBy("_range").agg(F.count("*"), F.min("_id")).collect()
     shifts, before = {}, 0
     for number, size, first_id in sorted(ranges):
@@ -47,4 +54,4 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
         before += size
     by_range = np.array([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
     position = F.col("_id") + F.get(F.lit(by_range), F.col("_range"))
-    return numbered.select(*rows.columns, position.alias(name))
+    return numbered.withColumn(name, position).drop("_range", "_id")

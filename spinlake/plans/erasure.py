@@ -11,10 +11,9 @@ from spinlake.operators.joins import skew_join
 from spinlake.session import run_together
 from spinlake.sources.events import CLOSE_ACCOUNT_PAGE, of_listeners
 from spinlake.star.tables import SONGPLAYS, USERS
-from spinlake.storage.appends import Appends
 from spinlake.storage.lake import Lake, Table
-from spinlake.storage.rewrites import rewrite
 from spinlake.storage.scratch import materialize
+from spinlake.storage.staging import Staging, rewrite
 
 _REPORT = {
     "table_name": "string",
@@ -35,8 +34,9 @@ def erase_users(
 ) -> DataFrame:
     """Remove all rows of the users from the tables, and report the row counts.
 
-    A table that holds none of them is not touched. Any other is rewritten whole, so that no file
-    or folder name keeps a trace of them; the remaining rows keep their values and ids.
+    A table that holds any of them is rewritten whole, so that no file or folder name keeps a trace
+    of them; the remaining rows keep their values and ids. So is a table with an abandoned load,
+    whose place in the staging folder the rewrite takes. Other tables are not touched.
     """
     erased = materialize(user_ids.select("user_id").distinct()).withColumn("erased", F.lit(True))
     report = run_together(lake.spark, *(partial(_erase, lake, table, erased) for table in tables))
@@ -44,10 +44,11 @@ def erase_users(
 
 
 def _erase(lake: Lake, table: Table, erased: DataFrame) -> tuple[str, int, int, int]:
-    Appends(lake, table).recover()
+    staging = Staging(lake, table)
+    staging.recover()
     flagged = skew_join(lake.read(table).select("user_id"), erased, ["user_id"], "left")
     before, affected = flagged.agg(F.count("*"), F.count("erased")).first()
-    if not affected:
+    if not affected and not staging.holds_rows():
         return table.name, before, 0, before
     table = lake.as_stored(table)
     rewrite(lake, table, skew_join(lake.read(table), erased, ["user_id"], "left_anti"))

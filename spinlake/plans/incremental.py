@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.operators.joins import skew_join
+from spinlake.operators.ranking import close_gaps, with_task_numbers
 from spinlake.operators.sequences import repeat_rows
 from spinlake.star import dimensions
-from spinlake.star.facts import FACT_COLUMNS, match_plays, with_ids
+from spinlake.star.facts import FACT_COLUMNS, match_plays
 from spinlake.star.tables import SONGPLAYS
-from spinlake.storage.appends import Appends
 from spinlake.storage.lake import Lake, Table
-from spinlake.storage.scratch import materialize
+from spinlake.storage.scratch import materialize, staged
+from spinlake.storage.staging import Staging
 
 # Songplays that also tell which day's log delivered them.
 DELIVERED_SONGPLAYS = Table(SONGPLAYS.name, {**SONGPLAYS.columns, "file_date": "date"})
@@ -33,17 +34,16 @@ def load_delivery(lake: Lake, name: str, events: DataFrame, songs: DataFrame) ->
 
 
 def append_facts(lake: Lake, load: str, facts: DataFrame, table: Table = SONGPLAYS) -> None:
-    """Give facts ids above all earlier ones, and add them exactly once under the load's name."""
-    appends = Appends(lake, table)
-    if appends.is_done(load):
+    """Number facts on from the last id, and add them exactly once under the load's name."""
+    staging = Staging(lake, table)
+    if staging.is_done(load):
         return
-    # Files that disagree on a type would break readers that take the schema from one of them.
-    if width := lake.stored_types(table).get("session_id"):
-        facts = facts.withColumn("session_id", F.col("session_id").cast(width))
     last_id = last_songplay_id(lake)
-    staged = appends.stage(load, with_ids(facts, after=last_id))
-    _record_last_id(lake, max(last_id, _greatest_id(lake.read_from(table, staged))))
-    appends.commit(load)
+    with staged(with_task_numbers(facts)) as stored:
+        numbered = close_gaps(stored, "number")
+        staging.stage(numbered.withColumn("songplay_id", F.col("number") + last_id))
+        _record_last_id(lake, last_id + stored.count())
+    staging.commit(load)
 
 
 def last_songplay_id(lake: Lake) -> int:
@@ -61,7 +61,7 @@ def backfill(lake: Lake, events: DataFrame, songs: DataFrame, updates: DataFrame
     table should hold for the new songs with what it does hold, so a second run adds nothing and
     a run with further updates adds only their share.
     """
-    Appends(lake, SONGPLAYS).recover()
+    Staging(lake, SONGPLAYS).recover()
     new_songs = materialize(
         skew_join(dimensions.songs(updates), dimensions.titles(songs), ["title"], "left_anti")
     )

@@ -18,9 +18,9 @@ from spinlake.sources.events import to_events
 from spinlake.sources.json_files import read_records, require_files
 from spinlake.star import dimensions, facts
 from spinlake.star.tables import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
-from spinlake.storage.appends import Appends
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.scratch import materialize, staged
+from spinlake.storage.staging import Staging
 
 Builder = Callable[[DataFrame], DataFrame]
 
@@ -96,7 +96,7 @@ def _rebuild(
         return f"{lake.path(table)}/_RUN_{quote(run_id, safe='')}"
 
     def store(table: Table, records: DataFrame) -> None:
-        Appends(lake, table).recover()
+        Staging(lake, table).recover()
         lake.replace(table, builders[table](records))
         if run_id:
             lake.files.touch(receipt(table))

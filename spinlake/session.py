@@ -1,6 +1,7 @@
 """The Spark session: building one, reading its settings and sharing it between threads."""
 
 import os
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,8 +14,6 @@ Result = TypeVar("Result")
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default, INT96, this lets filters on a time skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -25,6 +24,10 @@ _LOCAL_SETTINGS = _SETTINGS | {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and shared setting: the blocks that hold it, and its value before the first.
+_holders: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_holders_lock = threading.Lock()
+
 
 def application_session() -> SparkSession:
     """The session that `spark-submit` has set up; without `spark-submit`, a local one."""
@@ -63,6 +66,24 @@ def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator
         spark.conf.set(key, before)
 
 
+@contextmanager
+def shared_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Like `session_setting` for threads that all want one value; the last to leave restores it."""
+    with _holders_lock:
+        count, before = _holders.get((spark, key)) or (0, spark.conf.get(key))
+        _holders[spark, key] = count + 1, before
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _holders_lock:
+            count, _ = _holders.pop((spark, key))
+            if count > 1:
+                _holders[spark, key] = count - 1, before
+            else:
+                spark.conf.set(key, before)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark jobs at once, so that one's last tasks leave no executor idle.
 

@@ -1,6 +1,8 @@
 """Folder listings and marker files, on any file system that Spark can open."""
 
+import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -12,6 +14,8 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+_PARALLEL_MOVES = 16
+
 
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers skip a file or folder of this name."""
@@ -37,6 +41,13 @@ class FileSystem:
         """The names of a folder's entries; none if it does not exist."""
         return [entry.getPath().getName() for entry in self._entries(folder)]
 
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The paths, relative to a folder, that match a glob below it; hidden ones too."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        found = self._system.globStatus(self._path(f"{literal}/{pattern}")) or ()
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
     def data_files(self, folder: str) -> Iterator[str]:
         """The visible files at any depth, relative to the folder. Folders are listed on demand."""
         for entry in self._entries(folder):
@@ -79,17 +90,22 @@ class FileSystem:
     def move_into(self, source: str, target: str) -> None:
         """Move a folder's visible content into another. A subfolder new to it moves in one step.
 
-        A file that is there already stays behind: an object store moves by copying, and may have
-        been stopped just after a copy.
+        An object store moves by copying, so several moves run at once. It may also have been
+        stopped just after a copy, so a file that is there already stays behind.
         """
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            for moving in [pool.submit(self.move, *pair) for pair in self._moves(source, target)]:
+                moving.result()
+
+    def _moves(self, source: str, target: str) -> Iterator[tuple[str, str]]:
         for entry in self._entries(source):
             name = entry.getPath().getName()
             if is_hidden(name):
                 continue
             if not self.exists(f"{target}/{name}"):
-                self.move(f"{source}/{name}", f"{target}/{name}")
+                yield f"{source}/{name}", f"{target}/{name}"
             elif entry.isDirectory():
-                self.move_into(f"{source}/{name}", f"{target}/{name}")
+                yield from self._moves(f"{source}/{name}", f"{target}/{name}")
 
     def _make_new_folder(self, path: str) -> None:
         if self.exists(path):

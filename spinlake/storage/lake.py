@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from spinlake.operators.frames import ddl, literal_rows
+from spinlake.session import shared_setting, shuffle_partitions
 from spinlake.storage.files import NO_CHECKSUM_FILES, FileSystem
 from spinlake.storage.scratch import scratch_folder
 
@@ -21,6 +22,9 @@ Layouts = Mapping[str, tuple[str, ...]]
 # The writer option that decides whether a complete write leaves its marker file.
 LEAVE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# Unlike the default, INT96, this type has statistics that let filters on a time skip row groups.
+_TIMES_WITH_STATISTICS = "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"
+
 _FINISHED = "_SUCCESS"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -75,16 +79,13 @@ class Lake:
         """Leave that marker on a table whose files were put in place or checked separately."""
         self.files.touch(f"{self.path(table)}/{_FINISHED}")
 
-    def stored_types(self, table: Table) -> dict[str, str]:
-        """The columns of one of the table's files, whose numbers may be narrower than declared."""
-        file = next(self.files.data_files(self.path(table)), None)
-        return dict(self.spark.read.parquet(f"{self.path(table)}/{file}").dtypes) if file else {}
-
     def as_stored(self, table: Table) -> Table:
-        """A non-empty table with its stored types, and any columns that some loads have added."""
+        """The table with any columns that some loads have added."""
+        if not any(self.files.data_files(self.path(table))):
+            return table
         found = self.spark.read.option("mergeSchema", True).parquet(self.path(table)).dtypes
         further = {name: kind for name, kind in found if name not in table.columns}
-        return replace(table, columns={**table.columns, **further, **self.stored_types(table)})
+        return replace(table, columns={**table.columns, **further})
 
     def read(self, table: Table) -> DataFrame:
         """The stored table, with its declared types and column order, even when it is empty.
@@ -98,11 +99,11 @@ class Lake:
         return self.read(table) if self.has(table) else self.empty(table)
 
     def read_days(self, table: Table, days: Iterable[date | int | None]) -> DataFrame:
-        """Some days of a table in folders by date or day number. No other folder is listed."""
+        """Some days of a table in folders by date or day number. No other day is listed."""
         (column,) = table.folders
         path = self.path(table)
-        wanted = {f"{path}/{column}={_NULL_FOLDER if day is None else day}" for day in days}
-        folders = sorted(filter(self.files.exists, wanted))
+        wanted = {f"{column}={_NULL_FOLDER if day is None else day}" for day in days}
+        folders = [f"{path}/{name}" for name in sorted(wanted.intersection(self.files.names(path)))]
         if not folders:
             return self.empty(table)
         reader = self.spark.read.schema(ddl(table.columns)).option("basePath", path)
@@ -123,28 +124,24 @@ class Lake:
         self.write_to(table, self.path(table), rows)
         _log.info("stored %s in %.1f s", self.path(table), time.monotonic() - started)
 
-    def replace_folders(self, table: Table, rows: DataFrame) -> None:
-        """Replace the subfolders that the rows fall into and leave the others alone."""
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode="overwrite")
-
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table and read it back."""
         self.replace(table, rows)
         return self.read(table)
 
     def write_to(self, table: Table, path: str, rows: DataFrame) -> None:
-        """Make the rows, in the table's layout, the whole content of any folder."""
+        """Make the rows, in the table's types and layout, the whole content of any folder."""
         writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
-        writer.option(LEAVE_MARKER, True).parquet(path, mode="overwrite")
+        with shared_setting(rows.sparkSession, *_TIMES_WITH_STATISTICS):
+            writer.option(LEAVE_MARKER, True).parquet(path, mode="overwrite")
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
         """A writer that gives each folder few files, yet shares a large folder between tasks."""
         folders = self._layouts.get(table.name, table.folders)
-        rows = rows.select(*table.columns)
+        rows = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
         if folders and table.many_folders:
-            cores = self.spark.sparkContext.defaultParallelism
-            rows = rows.repartitionByRange(cores, *folders, F.xxhash64(*table.columns))
+            tasks = max(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+            rows = rows.repartitionByRange(tasks, *folders, F.xxhash64(*table.columns))
         elif folders:
             rows = rows.hint("rebalance", *folders)
         return rows.write.options(**NO_CHECKSUM_FILES).partitionBy(*folders)

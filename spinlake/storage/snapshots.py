@@ -1,42 +1,26 @@
-"""Tables whose next version is computed from their current one.
-
-Parquet cannot be changed in place, and overwriting a table while reading it loses it. Such a
-table therefore takes turns between two subfolders. A version marker, written last, makes the
-new one current, so a job that stops halfway leaves the previous version in force.
-"""
+"""Tables whose next version is computed from their current one. Any Parquet reader opens them."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from spinlake.storage.lake import Lake, Table
-
-_SIDES = ("even", "odd")
-_MARKER = "_VERSION_"
+from spinlake.storage.staging import Staging, rewrite
 
 
 def read_snapshot(lake: Lake, table: Table) -> DataFrame:
     """The table's current version; no rows if it has none yet."""
-    version = _current_version(lake, table)
-    return lake.read_from(table, _folder(lake, table, version)) if version else lake.empty(table)
+    if Staging(lake, table).is_sealed():
+        raise FileNotFoundError(f"a new version of {table.name} is not yet in place; merge again")
+    return lake.read(table) if lake.is_finished(table) else lake.empty(table)
 
 
 def merge_snapshot(
     lake: Lake, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Store `combine` of the current rows and the changes, which have the table's columns."""
-    merged = combine(read_snapshot(lake, table).unionByName(changes))
-    version = _current_version(lake, table) + 1
-    folder = _folder(lake, table, version)
-    lake.write_to(table, folder, merged)
-    lake.files.touch(f"{folder}/{_MARKER}{version}")
-
-
-def _folder(lake: Lake, table: Table, version: int) -> str:
-    return f"{lake.path(table)}/{_SIDES[version % 2]}"
-
+    """Store `combine` of the current rows and the changes, which have the table's columns.
 
-def _current_version(lake: Lake, table: Table) -> int:
-    names = [name for side in _SIDES for name in lake.files.names(f"{lake.path(table)}/{side}")]
-    versions = [int(name.removeprefix(_MARKER)) for name in names if name.startswith(_MARKER)]
-    return max(versions, default=0)
+    The previous version stays in force until the new one is completely written.
+    """
+    Staging(lake, table).recover()
+    rewrite(lake, table, combine(read_snapshot(lake, table).unionByName(changes)))

@@ -1,16 +1,17 @@
-"""Results that late events revise, recomputed only for the days that a batch affects."""
+"""Results that late events revise, recomputed only for the keys that a batch names."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinlake.functions.times import DAY, time_slot
-from spinlake.storage.appends import append_once
+from spinlake.operators.joins import skew_join
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.scratch import staged
+from spinlake.storage.staging import append_once
 from spinlake.streaming.runner import start_batches
 
 EPOCH_DAY = "epoch_day"
@@ -28,35 +29,45 @@ def on_day_of(rows: DataFrame, instant: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DailyView:
-    """A stored result that follows a stream.
+    """A stored result that follows a stream. Both of its tables are only ever appended to.
 
-    `summarise` reduces a batch of events to rows of the append-only `summaries`, and `derive`
-    turns summaries into rows of `results`. A day's results may depend on the summaries of the
-    days at the offsets in `reads`.
+    `summarise` reduces a batch of events to rows of `summaries`, and `spread` repeats a summary for
+    each `key` that it bears on; the summaries of one key lie at most `reach` days apart. `derive`
+    turns all spread summaries of some keys into a new version of those keys' `results`. The column
+    `version` must grow whenever a key's results change, and tells readers which rows count.
     """
 
     summaries: Table
     summarise: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...]
     results: Table
     derive: Callable[[DataFrame], DataFrame]
-    reads: tuple[int, ...] = (0,)
+    version: str
+    spread: Callable[[DataFrame], DataFrame] = lambda summaries: summaries
+    reach: int = 0
 
     def start(self, events: DataFrame, lake: Lake, interval: str | None) -> list[StreamingQuery]:
         """Follow a stream of events."""
         return start_batches(events, lake, self.results.name, self.load_batch, interval)
 
     def load_batch(self, lake: Lake, load: str, events: DataFrame) -> None:
-        """Record a batch once, and rebuild the days that it affects."""
+        """Record a batch once, and add a version of each key that it names.
+
+        The days around the batch are scanned for those keys; no other key is computed or written.
+        """
         with staged(self.summarise(events)) as summary:
             touched = [day for (day,) in summary.select(EPOCH_DAY).distinct().collect()]
             if not touched:
                 return
             append_once(lake, self.summaries, load, summary)
-        stale = {day - offset for day in touched for offset in self.reads}
-        needed = {day + offset for day in stale for offset in self.reads}
-        revised = self.derive(lake.read_days(self.summaries, needed))
-        lake.replace_folders(self.results, revised.where(F.col(EPOCH_DAY).isin(stale)))
-
-    def read(self, lake: Lake) -> DataFrame:
-        """The current results."""
-        return lake.read_or_empty(self.results).drop(EPOCH_DAY)
+            days = {day + step for day in touched for step in range(-self.reach, self.reach + 1)}
+            named = self.spread(summary).select(*self.key).distinct()
+            stored = self.spread(lake.read_days(self.summaries, days))
+            revised = self.derive(skew_join(stored, named, self.key, "left_semi"))
+            append_once(lake, self.results, load, revised)
+
+    def read(self, lake: Lake, *unit: str) -> DataFrame:
+        """The latest version of the results of each key, or of each other `unit`."""
+        latest_first = Window.partitionBy(*(unit or self.key)).orderBy(F.desc(self.version))
+        ranked = lake.read_or_empty(self.results).withColumn("_age", F.rank().over(latest_first))
+        return ranked.where(F.col("_age") == 1).drop("_age").distinct()

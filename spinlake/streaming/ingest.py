@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from spinlake.functions.times import utc_date
 from spinlake.operators.joins import skew_join
 from spinlake.sources.events import EVENT_FIELDS, event_key
-from spinlake.storage.appends import Appends, append_once
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.scratch import staged
+from spinlake.storage.staging import Staging, append_once
 from spinlake.streaming.runner import start, start_batches
 
 _STORED = EVENT_FIELDS | {"start_time": "timestamp", "event_date": "date"}
@@ -40,7 +40,7 @@ def start_dedup(events: DataFrame, lake: Lake, interval: str | None = None) -> l
 
 def store_distinct(lake: Lake, load: str, events: DataFrame) -> None:
     """Add a batch's new events. Copies share their date, so only those dates' keys are read."""
-    if Appends(lake, DISTINCT_EVENTS).is_done(load):
+    if Staging(lake, DISTINCT_EVENTS).is_done(load):
         return
     dated = events.withColumn("event_date", utc_date("start_time")).select(*_STORED)
     with staged(dated.select("event_date", event_key()).distinct()) as arrived:

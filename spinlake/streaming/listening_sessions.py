@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinlake.functions.times import time_slot
 from spinlake.sources.events import listener_plays
-from spinlake.storage.lake import Lake
+from spinlake.storage.lake import Lake, Table
 from spinlake.streaming.daily_view import EPOCH_DAY, DailyView, daily_table, on_day_of
 
 MAX_SILENCE = 1800
@@ -23,7 +23,7 @@ _SPAN = {
 def start_sessions(
     events: DataFrame, lake: Lake, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep each day's sessions current; a late play may join two of them into one."""
+    """Keep the sessions current; a late play revises its listener's day, and may join two."""
     return SESSIONS.start(events, lake, interval)
 
 
@@ -63,9 +63,17 @@ def _total(spans: DataFrame, *group: Column | str) -> DataFrame:
     )
 
 
+def _daily_sessions(spans: DataFrame) -> DataFrame:
+    day = "user_id", EPOCH_DAY
+    plays = F.sum("plays").over(Window.partitionBy(*day))
+    return _join_spans(spans, *day).withColumn("plays_of_day", plays)
+
+
 SESSIONS = DailyView(
     summaries=daily_table("listening_spans", _SPAN),
     summarise=_half_hour_spans,
-    results=daily_table("listening_sessions", _SPAN),
-    derive=lambda spans: _join_spans(spans, "user_id", EPOCH_DAY),
+    key=("user_id", EPOCH_DAY),
+    results=Table("listening_sessions", _SPAN | {EPOCH_DAY: "int", "plays_of_day": "bigint"}),
+    derive=_daily_sessions,
+    version="plays_of_day",
 )

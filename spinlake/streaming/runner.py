@@ -30,11 +30,16 @@ def start_batches(
     load_batch: Callable[[Lake, str, DataFrame], None],
     interval: str | None,
 ) -> list[StreamingQuery]:
-    """Hand each batch to `load_batch`, under a load name that a redelivered batch gets again."""
-    writer = events.writeStream.foreachBatch(
-        lambda batch, number: load_batch(lake, f"{name}-{number}", batch)
-    )
-    return [start(writer, lake, name, interval)]
+    """Hand each batch to `load_batch`, under a load name that a redelivered batch gets again.
+
+    A new checkpoint counts its batches from 0 again, so the name also holds the checkpoint's id.
+    """
+
+    def load(batch: DataFrame, number: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_batch(lake, f"{name}-{query}-{number}", batch)
+
+    return [start(events.writeStream.foreachBatch(load), lake, name, interval)]
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

@@ -1,5 +1,6 @@
 """Keeping songplays, users and time up to date instead of rebuilding them."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,9 +14,9 @@ from spinlake.session import run_together
 from spinlake.star import dimensions
 from spinlake.star.facts import match_plays, song_keys, star_plays
 from spinlake.star.tables import TIME, USERS
-from spinlake.storage.appends import Appends, append_once
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.scratch import materialize, staged
+from spinlake.storage.staging import Staging, append_once
 from spinlake.streaming.runner import start_batches
 
 # Fingerprints of the stored users. They spare each batch a listing of all surname folders, and
@@ -45,7 +46,7 @@ def load_batch(lake: Lake, load: str, events: DataFrame, songs: DataFrame) -> No
 
 def _add_seconds(lake: Lake, load: str, events: DataFrame) -> None:
     """Of the stored seconds, only the folders of the batch's months are read."""
-    if Appends(lake, TIME).is_done(load):
+    if Staging(lake, TIME).is_done(load):
         return
     month = F.zeroifnull(F.col("year") * 12 + F.col("month"))
     touched = dimensions.with_calendar(events).select(month).distinct().collect()
@@ -54,17 +55,19 @@ def _add_seconds(lake: Lake, load: str, events: DataFrame) -> None:
 
 
 def _add_users(lake: Lake, load: str, events: DataFrame) -> None:
-    if Appends(lake, _USER_KEYS).is_done(load):
+    """Keys follow their users. Adding only those that are missing makes a second try harmless."""
+    is_loaded = Staging(lake, USERS).is_done(load)
+    if not lake.is_finished(_USER_KEYS) and is_loaded:
         return
-    Appends(lake, USERS).recover()
-    if lake.has(USERS) and not lake.is_finished(_USER_KEYS):
+    if lake.is_finished(USERS) and not lake.is_finished(_USER_KEYS):
         stored = lake.read(USERS)
         maybe_empty = stored.where(F.col("last_name").isNull()).fillna("", ["last_name"])
         lake.replace(_USER_KEYS, _with_key(stored.union(maybe_empty)))
+    Staging(lake, _USER_KEYS).recover()
     seen = _with_key(dimensions.users(events))
     with staged(missing_from(seen, lake.read_or_empty(_USER_KEYS), "user_key")) as new:
         append_once(lake, USERS, load, new)
-        append_once(lake, _USER_KEYS, load, new)
+        append_once(lake, _USER_KEYS, uuid.uuid4().hex, new)
 
 
 def _with_key(users: DataFrame) -> DataFrame:

@@ -7,25 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 from spinlake.functions.times import DAY, HOUR, slot_start
 from spinlake.operators.ranking import top_per_group
 from spinlake.sources.events import plays
-from spinlake.storage.lake import Lake
+from spinlake.storage.lake import Lake, Table
 from spinlake.streaming.daily_view import DailyView, daily_table, on_day_of
 
 CHART_SIZE = 10
 SLIDE = 6 * HOUR
 
 _TRACK_PLAYS = {"artist": "string", "song": "string", "plays": "bigint"}
+_KEY = ("window_start", "artist", "song")
 
 
 def start_trending(
     events: DataFrame, lake: Lake, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep the charts current; late plays revise the windows that they belong to."""
+    """Keep the charts current; a late play revises its own track in its four windows."""
     return TRENDING.start(events, lake, interval)
 
 
 def trending_songs(lake: Lake) -> DataFrame:
     """The current chart of every window."""
-    return TRENDING.read(lake)
+    return _charts(TRENDING.read(lake)).select("window_start", "rank", *_TRACK_PLAYS)
 
 
 def _count_slides(events: DataFrame) -> DataFrame:
@@ -40,24 +41,28 @@ def _count_slides(events: DataFrame) -> DataFrame:
     return on_day_of(counts, "slide_start")
 
 
-def _chart_windows(slides: DataFrame) -> DataFrame:
+def _in_windows(slides: DataFrame) -> DataFrame:
     slide = F.unix_seconds("slide_start")
-    starts = F.explode(F.sequence(slide - (DAY - SLIDE), slide, F.lit(SLIDE)))
-    totals = (
-        slides.withColumn("start", starts)
-        .groupBy(F.timestamp_seconds("start").alias("window_start"), "artist", "song")
-        .agg(F.sum("plays").alias("plays"))
-    )
-    order = [F.desc("plays"), "artist", "song"]
-    return on_day_of(top_per_group(totals, ["window_start"], order, CHART_SIZE), "window_start")
+    starts = [F.timestamp_seconds(slide - back) for back in range(0, DAY, SLIDE)]
+    return slides.select(F.explode(F.array(*starts)).alias("window_start"), *_TRACK_PLAYS)
+
+
+def _contenders(windows: DataFrame) -> DataFrame:
+    """Counts only grow, so a track that trails ten other revised ones cannot be on the chart."""
+    return _charts(windows.groupBy(*_KEY).agg(F.sum("plays").alias("plays")))
+
+
+def _charts(totals: DataFrame) -> DataFrame:
+    return top_per_group(totals, ["window_start"], [F.desc("plays"), "artist", "song"], CHART_SIZE)
 
 
 TRENDING = DailyView(
     summaries=daily_table("track_slides", {"slide_start": "timestamp", **_TRACK_PLAYS}),
     summarise=_count_slides,
-    results=daily_table(
-        "trending_songs", {"window_start": "timestamp", "rank": "int", **_TRACK_PLAYS}
-    ),
-    derive=_chart_windows,
-    reads=(0, 1),
+    spread=_in_windows,
+    reach=1,
+    key=_KEY,
+    results=Table("trending_songs", {"window_start": "timestamp", **_TRACK_PLAYS}),
+    derive=_contenders,
+    version="plays",
 )

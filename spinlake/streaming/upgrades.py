@@ -1,13 +1,12 @@
 """Each upgrade, linked to what the listener played in the half hour before it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinlake.functions.times import time_slot
-from spinlake.operators.joins import skew_join
 from spinlake.sources.events import SUBMIT_UPGRADE_PAGE, is_play, of_listeners, timed
-from spinlake.storage.lake import Lake
+from spinlake.storage.lake import Lake, Table
 from spinlake.streaming.daily_view import DailyView, daily_table, on_day_of
 
 LOOK_BACK = 1800
@@ -22,7 +21,7 @@ def start_upgrade_links(
 
 def plays_before_upgrade(lake: Lake) -> DataFrame:
     """Every upgrade so far, with the number of plays before it and the last song among them."""
-    return UPGRADE_LINKS.read(lake)
+    return UPGRADE_LINKS.read(lake, "user_id", "upgraded_at")
 
 
 def _listener_seconds(events: DataFrame) -> DataFrame:
@@ -41,26 +40,26 @@ def _listener_seconds(events: DataFrame) -> DataFrame:
     return on_day_of(seconds, "start_time")
 
 
+def _in_half_hours(seconds: DataFrame) -> DataFrame:
+    """A second counts for the upgrades of its own half hour and of the next."""
+    own = time_slot("start_time", LOOK_BACK)
+    return seconds.withColumn("half_hour", F.explode(F.array(own, own + 1)))
+
+
 def _link(seconds: DataFrame) -> DataFrame:
-    """A range join, made an equi-join on the two half hours that a look back can touch."""
-    half_hour = time_slot("start_time", LOOK_BACK)
-    # Several batches may have delivered the same upgrade.
-    submitted = seconds.where("upgraded").select("user_id", "start_time").distinct()
-    upgrades = submitted.select(
-        "user_id",
-        F.col("start_time").alias("upgraded_at"),
-        F.explode(F.array(half_hour - 1, half_hour)).alias("half_hour"),
-    )
+    """Pair the upgrades of each listener's half hour with the seconds that they look back on."""
+    is_own = time_slot("start_time", LOOK_BACK) == F.col("half_hour")
+    upgrades = F.collect_set(F.when(F.col("upgraded") & is_own, F.col("start_time")))
     age = F.unix_seconds("upgraded_at") - F.unix_seconds("start_time")
     latest_song = F.min(F.when(F.col("song").isNotNull(), F.struct(age, "song")))["song"]
-    # An upgrade always meets its own second, so the inner join loses none.
-    links = (
-        skew_join(seconds.withColumn("half_hour", half_hour), upgrades, ["user_id", "half_hour"])
+    # An upgrade always meets its own second, so none is lost.
+    return (
+        seconds.withColumn("upgrades", upgrades.over(Window.partitionBy("user_id", "half_hour")))
+        .withColumn("upgraded_at", F.explode("upgrades"))
         .where(age.between(0, LOOK_BACK))
         .groupBy("user_id", "upgraded_at")
         .agg(F.sum("plays").alias("plays"), latest_song.alias("last_song"))
     )
-    return on_day_of(links, "upgraded_at")
 
 
 UPGRADE_LINKS = DailyView(
@@ -75,10 +74,13 @@ UPGRADE_LINKS = DailyView(
         },
     ),
     summarise=_listener_seconds,
-    results=daily_table(
+    spread=_in_half_hours,
+    reach=1,
+    key=("user_id", "half_hour"),
+    results=Table(
         "plays_before_upgrade",
         {"user_id": "string", "upgraded_at": "timestamp", "plays": "bigint", "last_song": "string"},
     ),
     derive=_link,
-    reads=(-1, 0),
+    version="plays",
 )

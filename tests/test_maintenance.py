@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spinlake.plans import compaction, upserts
 from spinlake.plans.comparison import compare_lakes
@@ -14,8 +15,9 @@ from spinlake.plans.refresh import refresh_from_tables
 from spinlake.quality.keys import check_lake_keys
 from spinlake.star import dimensions, facts
 from spinlake.star.tables import SONGPLAYS, SONGS, TIME, USERS
-from spinlake.storage.appends import Appends
+from spinlake.storage.files import FileSystem
 from spinlake.storage.lake import Lake
+from spinlake.storage.staging import Staging
 from tests.builders import at, catalog_of, events_of, play, song, updates_of
 from tests.comparison import as_tuples, assert_rows
 from tests.failures import stopping_at
@@ -29,7 +31,7 @@ def songs(spark):
 def test_deliveries_add_once_and_keep_earlier_ids(spark, lake, songs):
     delivery = events_of(spark, [play(0), play(0), play(1, song="Unknown")])
     first = as_tuples(lake.store(SONGPLAYS, facts.songplays(delivery, songs)))
-    with stopping_at(Appends, "commit"):
+    with stopping_at(Staging, "commit"):
         load_delivery(lake, "january", delivery, songs)
     load_delivery(lake, "nothing", events_of(spark, []), songs)
     for name in ("february", "january", "february"):
@@ -66,6 +68,7 @@ def test_user_merges_ignore_order_and_repeats(spark, lake, order):
     for number in order:
         upserts.merge_users(lake, events_of(spark, deliveries[number]))
     assert_rows(upserts.current_users(lake), [("1", None, None, None, "free", at(10), at(50))])
+    assert spark.read.parquet(f"{lake.root}/users_current").count() == 1
 
 
 def test_catalog_merges_ignore_order_and_repeats(spark, lake):
@@ -137,20 +140,42 @@ def test_erasure_keeps_the_columns_that_deliveries_added(spark, lake, songs):
     assert_rows(stored, [("1", None), ("1", at(0).date())])
 
 
-@pytest.mark.parametrize("width", ["int", "bigint"])
-def test_session_numbers_keep_their_stored_width(spark, lake, songs, width):
-    events = events_of(spark, [play(), play(userid="2"), play(userid="2", page="Close Account")])
+def test_erasure_reaches_what_stopped_jobs_left_behind(spark, lake, songs):
+    def erase(user):
+        erase_users(lake, spark.range(1).select(F.lit(user).alias("user_id")))
 
-    def delivered(kind):
-        return events.withColumn("session_id", events.session_id.cast(kind))
+    def stored_users():
+        files = map(pq.ParquetFile, Path(lake.root).rglob("*.parquet"))
+        return {user for file in files for user in file.read().to_pydict().get("user_id", ())}
 
-    lake.replace(SONGPLAYS, facts.songplays(delivered(width), songs))
-    for kind in ("int", "bigint"):
-        load_delivery(lake, kind, delivered(kind), songs)
-        erase_users(lake, closed_accounts(events), [SONGPLAYS])
+    events = events_of(spark, [play(userid=user) for user in "123"])
+    refresh_from_tables(catalog_of(spark, [song()]), events, lake)
+    with stopping_at(FileSystem, "move"):
+        erase("1")
+    erase("1")
+    for abandoned in "24":
+        with stopping_at(Staging, "commit"):
+            load_delivery(lake, "late", events_of(spark, [play(userid=abandoned)]), songs)
+        erase(abandoned)
+        assert stored_users() == {"3"}
+    assert lake.read(SONGPLAYS).count() == 1
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_wide_session_number_joins_narrow_ones_unchanged(spark, lake, songs, settings, ansi):
+    settings("spark.sql.ansi.enabled", ansi)
+    narrow = events_of(spark, [play()]).withColumn("session_id", F.col("session_id").cast("int"))
+    lake.replace(SONGPLAYS, facts.songplays(narrow, songs))
+    load_delivery(lake, "wide", events_of(spark, [play(sessionid=5_000_000_000)]), songs)
     stored = spark.read.parquet(lake.path(SONGPLAYS)).select("session_id")
-    assert stored.dtypes == [("session_id", width)]
-    assert_rows(stored, [(1,)] * 3)
+    assert_rows(stored, [(1,), (5_000_000_000,)])
+
+
+def test_appended_ids_grow_with_the_rows_and_not_with_the_tasks(spark, lake, songs):
+    events = events_of(spark, [play(n) for n in range(20)]).repartition(7)
+    for name in ("first", "second"):
+        load_delivery(lake, name, events, songs)
+    assert_rows(lake.read(SONGPLAYS).select("songplay_id"), [(n,) for n in range(1, 41)])
 
 
 def test_a_month_report_opens_no_other_month(spark, lake, songs):

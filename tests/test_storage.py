@@ -3,15 +3,15 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spinlake.storage.appends import Appends, append_once
 from spinlake.storage.files import FileSystem
 from spinlake.storage.lake import Lake, Table
-from spinlake.storage.rewrites import rewrite
 from spinlake.storage.scratch import materialize, shared_folder, staged
 from spinlake.storage.snapshots import merge_snapshot, read_snapshot
+from spinlake.storage.staging import Staging, StaleLoad, append_once, rewrite
 from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.failures import Stopped, stopping_at
@@ -75,6 +75,36 @@ def test_a_stopped_merge_leaves_the_previous_version(lake):
     assert_rows(read_snapshot(lake, NOTES), [("a", 2)])
     merge_snapshot(lake, NOTES, notes(lake, ("b", 5)), add_up)
     assert_rows(read_snapshot(lake, NOTES), [("a", 2), ("b", 5)])
+    assert_rows(lake.spark.read.parquet(lake.path(NOTES)), [(2, "a"), (5, "b")])
+
+
+@pytest.mark.parametrize("call", [1, 2, 3])
+def test_a_rewrite_keeps_the_receipts_wherever_it_stopped(lake, call):
+    append_once(lake, NOTES, "first", notes(lake, ("a", 1), ("b", 2)))
+    with stopping_at(FileSystem, "move", call):
+        rewrite(lake, NOTES, lake.read(NOTES).where("number = 2"))
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(lake, NOTES)
+    append_once(lake, NOTES, "first", notes(lake, ("a", 1), ("b", 2)))
+    assert_rows(lake.read(NOTES), [("b", 2)])
+    assert not Staging(lake, NOTES).holds_rows()
+
+
+def test_a_load_from_before_a_replacement_is_not_skipped_silently(lake):
+    append_once(lake, NOTES, "february", notes(lake, ("a", 1)))
+    lake.replace(NOTES, notes(lake, ("b", 2)))
+    append_once(lake, NOTES, "march", notes(lake, ("c", 3)))
+    with pytest.raises(StaleLoad):
+        append_once(lake, NOTES, "february", notes(lake, ("a", 1)))
+    assert_rows(lake.read(NOTES), [("b", 2), ("c", 3)])
+
+
+def test_times_get_statistics_whatever_the_session_says(spark, lake):
+    times = Table("times", {"start_time": "timestamp"})
+    lake.replace(times, spark.range(1, numPartitions=1).select(F.now().alias("start_time")))
+    (file,) = Path(lake.path(times)).glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).statistics.has_min_max
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
 
 
 def test_a_rewrite_that_stopped_after_clearing_the_table_is_completed(lake, monkeypatch):
@@ -89,7 +119,7 @@ def test_a_rewrite_that_stopped_after_clearing_the_table_is_completed(lake, monk
         patch.setattr(lake, "replace", clear_and_stop)
         rewrite(lake, NOTES, kept)
     append_once(lake, NOTES, "later", notes(lake, ("c", 3)))
-    Appends(lake, NOTES).recover()
+    Staging(lake, NOTES).recover()
     assert_rows(lake.read(NOTES), [("b", 2), ("c", 3)])
 
 

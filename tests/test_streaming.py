@@ -15,13 +15,14 @@ from spinlake.star import dimensions
 from spinlake.star.tables import SONGPLAYS, TIME, USERS
 from spinlake.storage.files import FileSystem
 from spinlake.storage.lake import Lake
+from spinlake.storage.staging import Staging
 from spinlake.streaming.hourly import LATE_PLAYS, hourly_plays, start_hourly_plays
 from spinlake.streaming.ingest import DISTINCT_EVENTS, EVENTS, start_dedup, start_ingest
-from spinlake.streaming.listening_sessions import listening_sessions, start_sessions
-from spinlake.streaming.runner import wait_for
+from spinlake.streaming.listening_sessions import SESSIONS, listening_sessions, start_sessions
+from spinlake.streaming.runner import start_batches, wait_for
 from spinlake.streaming.star_load import start_star_load
-from spinlake.streaming.trending import start_trending, trending_songs
-from spinlake.streaming.upgrades import plays_before_upgrade, start_upgrade_links
+from spinlake.streaming.trending import TRENDING, start_trending, trending_songs
+from spinlake.streaming.upgrades import UPGRADE_LINKS, plays_before_upgrade, start_upgrade_links
 from tests.builders import NAN, arrow_table, at, catalog_of, events_of, play, song
 from tests.comparison import assert_rows
 from tests.failures import stopping_at
@@ -107,7 +108,7 @@ def test_hourly_figures_survive_a_stop_and_set_late_plays_aside(lake, deliver):
 
 def test_late_plays_revise_their_windows_after_a_stop(lake, deliver):
     deliver(start_trending, play(0), play(0), play(0, song="Tide"))
-    with stopping_at(Lake, "replace_folders"):
+    with stopping_at(Staging, "commit", 2):
         deliver(start_trending, play(-1, song="Tide"), play(-1, song="Tide"))
     deliver(start_trending)
     assert_rows(
@@ -137,3 +138,27 @@ def test_plays_count_whether_they_arrive_before_or_after_their_upgrade(lake, del
     deliver(start_upgrade_links, upgrade)
     deliver(start_upgrade_links, play(-1200, song="B"), play(-1200, song="A"), play(-1201))
     assert_rows(plays_before_upgrade(lake), [("1", at(600), 3, "A"), ("2", at(600), 0, None)])
+
+
+@pytest.mark.parametrize(("view", "revised"), [(TRENDING, 4), (SESSIONS, 1), (UPGRADE_LINKS, 1)])
+def test_a_late_play_revises_only_its_own_listener_or_track(spark, lake, view, revised):
+    pages = "NextSong", "Submit Upgrade"
+    rows = [play(60, userid=user, song=user, page=page) for user in "12345" for page in pages]
+    view.load_batch(lake, "first", events_of(spark, rows))
+    before = lake.read(view.results).count()
+    view.load_batch(lake, "late", events_of(spark, [play(30, userid="3", song="3")]))
+    assert (before, lake.read(view.results).count()) == (5 * revised, 6 * revised)
+
+
+def test_a_new_checkpoint_gives_its_batches_new_load_names(spark, deliver):
+    names = []
+
+    def note(lake, load, batch):
+        names.append(load)
+
+    def job(events, _):
+        return start_batches(events, Lake.scratch(spark), "job", note, None)
+
+    deliver(job, play())
+    deliver(job)
+    assert len(set(names)) == 2
