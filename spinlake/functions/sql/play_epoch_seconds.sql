@@ -1 +1 @@
-SELECT ts, try_cast(ts AS DOUBLE) / 1000 AS epoch_seconds FROM plays
+SELECT ts, epoch_seconds FROM plays

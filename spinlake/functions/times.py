@@ -17,10 +17,14 @@ DAY = 24 * HOUR
 _FIRST_SECOND = -62_135_596_800
 _LAST_SECOND = 253_402_300_799
 
+# Decimal or exponent notation. A cast alone would also take `12f`, `0x1p40` and `NaN`.
+_NUMBER = r"^\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*$"
+
 
 def epoch_seconds(millis: ColumnOrName) -> Column:
     """Epoch milliseconds, written as text, in fractional seconds; null if they are no number."""
-    return as_column(millis).try_cast("double") / 1000
+    text = as_column(millis)
+    return F.when(text.rlike(_NUMBER), text).try_cast("double") / 1000
 
 
 def event_time(millis: ColumnOrName) -> Column:

@@ -4,12 +4,12 @@ The readers ignore unknown fields and turn missing or mistyped ones into nulls,
 rename a field or change its type without any job failing. This census shows it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlake.functions.values import looked_up
-from spinlake.sources.datasets import Dataset
-from spinlake.sources.json_files import JSON_OPTIONS
+from spinlake.sources.datasets import DATASETS, Dataset
+from spinlake.sources.json_files import JSON_OPTIONS, read_lines
 
 # The kinds of JSON value, by the type that Spark gives them. All other types are numbers.
 _KINDS = {
@@ -21,6 +21,12 @@ _KINDS = {
 }
 
 
+def schema_drift(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
+    """The census of the very lines that a load from this input root would read."""
+    songs, log = (field_census(read_lines(spark, root, own, recursive), own) for own in DATASETS)
+    return songs.unionByName(log)
+
+
 def field_census(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """How many `records` hold each `kind` of value in each top-level `field`.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spinlake.sources.datasets import DATASETS, LOG_FILES, SONG_FILES
-from spinlake.sources.drift import field_census
-from spinlake.sources.inputs import read_archive, restore_json
+from spinlake.sources.drift import schema_drift
+from spinlake.sources.inputs import restore_json
 from spinlake.sources.inventory import file_inventory
 from spinlake.sources.json_files import read_records
 from spinlake.sources.quarantine import QUARANTINE, validate_inputs
@@ -34,6 +34,5 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields and kinds of value in all archived lines, next to the declared types."""
-    songs, log = (field_census(read_archive(spark, folder, files), files) for files in DATASETS)
-    return songs.unionByName(log)
+    """The fields and kinds of value in the JSON files, next to the declared types."""
+    return schema_drift(spark, restore_json(spark, folder, *DATASETS))

@@ -5,12 +5,7 @@ WITH declared AS (
     FROM (SELECT 'song_data' AS dataset, * FROM (DESCRIBE SELECT * FROM song_records)
           UNION ALL SELECT 'log_data', * FROM (DESCRIBE SELECT * FROM log_records))
 ),
-objects AS (
-    SELECT dataset, raw_line AS doc
-    FROM (SELECT 'song_data' AS dataset, * FROM song_lines
-          UNION ALL SELECT 'log_data', * FROM log_lines)
-    WHERE json_type(try_cast(raw_line AS JSON)) = 'OBJECT'
-),
+objects AS (SELECT dataset, doc FROM json_lines WHERE in_default_layout AND doc IS NOT NULL),
 cells AS (
     SELECT dataset, doc, unnest(list_distinct(json_keys(doc) || expected)) AS field
     FROM objects JOIN (SELECT dataset, list(field) AS expected FROM declared GROUP BY ALL) USING (dataset)

@@ -4,7 +4,9 @@ WITH log_events AS (
            CASE WHEN epoch_second BETWEEN -62135596800 AND 253402300799
                 THEN make_timestamp(CAST(epoch_second AS BIGINT) * 1000000) END AS start_time,
            nullif(userid, '') AS listener
-    FROM (SELECT *, trunc(try_cast(ts AS DOUBLE) / 1000) AS epoch_second FROM log_data)
+    FROM (SELECT *, trunc(epoch_seconds) AS epoch_second
+          FROM (SELECT *, try_cast(regexp_extract(ts, '^[-+.eE\d\s]+$') AS DOUBLE) / 1000 AS epoch_seconds
+                FROM log_data))
 ),
 plays AS (SELECT * FROM log_events WHERE page = 'NextSong'),
 listener_plays AS (SELECT * FROM plays WHERE listener IS NOT NULL AND start_time IS NOT NULL),

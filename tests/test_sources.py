@@ -20,6 +20,19 @@ from tests.comparison import assert_rows
 SONG_LINE = json.dumps(song())
 
 
+@pytest.mark.parametrize("others", [[], ["A/B/C/a", "A/B/C/_b", "_/B/C/d", "A/.B/_C/e", "A/_/f"]])
+def test_songs_come_from_the_files_of_the_plain_glob(spark, tmp_path, others):
+    names = ["A/B/_/c", *others]
+    files = {f"song_data/{name}.json": [json.dumps(song(name))] for name in names}
+    root = write_files(tmp_path, files | {"log_data/a.json": [""]})
+    plain = spark.read.json(f"{root}/{SONG_FILES.layout}").select("song_id")
+    assert_rows(read_records(spark, root, SONG_FILES).select("song_id"), plain)
+    assert_rows(
+        file_inventory(spark, root).select("file_path", "records"),
+        [(path, None if path.endswith("_b.json") else 1) for path in files],
+    )
+
+
 def test_bad_fields_become_null_and_the_others_stay(spark, tmp_path):
     lines = {
         r'{"title":"Café \/","year":1,"duration":2}': ("Café /", 1, 2.0),
