@@ -22,14 +22,14 @@ def top_songs(events: DataFrame, catalog: DataFrame, size: int = 100) -> DataFra
     """
     song = ["song_id", "title", "artist_id"]
     listed = dimensions.songs(catalog).where(F.col("song_id").isNotNull()).groupBy(*song).count()
-    scored = skew_join(plays_per_title(events), listed, ["title"]).select(
+    scored = skew_join(materialize(plays_per_title(events)), listed, ["title"]).select(
         *song, (F.col("plays") * F.col("count")).alias("songplays")
     )
     order = [F.desc("songplays"), *map(F.asc_nulls_last, song)]
     chart = materialize(top_overall(scored, order, size))
     played = titled_plays(events).select("title", listener())
     audiences = (
-        skew_join(played, chart.select("title"), ["title"], "left_semi")
+        played.where(F.col("title").isin([title for (title,) in chart.select("title").collect()]))
         .groupBy("title")
         .agg(F.count_distinct("listener").alias("listeners"))
     )

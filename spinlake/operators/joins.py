@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.operators.sizes import MAX_HOT_KEYS, fits_broadcast
+from spinlake.operators.sizes import MAX_HOT_KEYS, file_sample, fits_broadcast
 
 PAIRS_PER_SALT = 20_000
 MAX_SALTS = 8192
@@ -91,11 +91,12 @@ def _each_of(parts: Column) -> Column:
 
 
 def _key_counts(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
-    """For each `_key` hash, its `row_count` and its `partners` in the lookup."""
+    """For each `_key` hash, its estimated `row_count` and its `partners` in the lookup."""
     key = F.xxhash64(*keys).alias("_key")
-    sides = rows.select(key, F.lit(True).alias("is_row")).union(lookup.select(key, F.lit(False)))
+    sample, weight = file_sample(rows)
+    sides = sample.select(key, F.lit(True).alias("is_row")).union(lookup.select(key, F.lit(False)))
     return sides.groupBy("_key").agg(
-        F.count_if("is_row").alias("row_count"),
+        (F.count_if("is_row") * weight).alias("row_count"),
         F.greatest(F.count_if(~F.col("is_row")), F.lit(1)).cast("double").alias("partners"),
     )
 

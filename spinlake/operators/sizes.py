@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 10_000
+SAMPLED_FILES = 200
 
 # Spark holds its broadcast threshold against compressed files. The same rows take about this
 # many times as much in memory, so the default of 10 MB admits 120 MB of measured rows.
@@ -34,13 +35,30 @@ def bytes_in_memory(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def file_sample(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of about SAMPLED_FILES of a scan's files, and how many rows each stands for.
+
+    Hot keys steer only a plan, never a result, so a large table is not read once more to find them.
+    Rows from few files, or from anything but a filtered scan, stand for themselves.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.collectLeaves().size() != 1 or plan.metadataOutput().size() != 1:
+        return rows, 1
+    one_in = len(rows._jdf.inputFiles()) // SAMPLED_FILES
+    if one_in < 2:
+        return rows, 1
+    is_sampled = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(one_in)) == 0
+    return rows.where(is_sampled).select(*rows.columns), one_in
+
+
 def in_large_groups(rows: DataFrame, group: Sequence[str], above: int) -> Column | None:
     """A condition that holds in the groups of more than `above` rows; None if there are none.
 
     It names the MAX_HOT_KEYS largest groups by their hashes. A group that is left out holds less
-    than one in MAX_HOT_KEYS of the rows.
+    than one in MAX_HOT_KEYS of the rows. In a table of many files, sizes are estimated.
     """
     key = F.xxhash64(*group)
-    large = rows.groupBy(key).count().where(F.col("count") > above)
+    sample, weight = file_sample(rows)
+    large = sample.groupBy(key).count().where(F.col("count") * weight > above)
     hashes = [found for found, _ in large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
     return key.isin(hashes) if hashes else None

@@ -1,6 +1,6 @@
 """What the match by title loses and multiplies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.functions.values import sum_or_zero
@@ -8,6 +8,7 @@ from spinlake.operators.joins import skew_join
 from spinlake.sources.events import event_key, is_play, listener, plays
 from spinlake.star import dimensions
 from spinlake.star.totals import plays_per_title, songs_per_title
+from spinlake.storage.scratch import materialize
 
 
 def not_in_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -53,16 +54,21 @@ def daily_reconciliation(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     delivered = events.select("file_date", is_play().alias("is_play"), F.col("song").alias("title"))
     matches = F.when(F.col("is_play"), F.zeroifnull("song_rows"))
+    counted = materialize(delivered.groupBy(*delivered.columns).count())
+
+    def events_with(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("count")))
+
     outcomes = (
-        skew_join(delivered, songs_per_title(catalog), ["title"], "left")
+        skew_join(counted, songs_per_title(catalog), ["title"], "left")
         .groupBy("file_date")
         .agg(
-            F.count("*").alias("events"),
-            F.count(matches).alias("plays"),
-            F.count_if(matches == 0).alias("unmatched"),
-            F.count_if(matches == 1).alias("matched_once"),
-            F.count_if(matches > 1).alias("matched_many"),
-            sum_or_zero(matches).alias("songplays"),
+            F.sum("count").alias("events"),
+            events_with(F.col("is_play")).alias("plays"),
+            events_with(matches == 0).alias("unmatched"),
+            events_with(matches == 1).alias("matched_once"),
+            events_with(matches > 1).alias("matched_many"),
+            sum_or_zero(matches * F.col("count")).alias("songplays"),
         )
     )
     keys = plays(events).select("file_date", event_key()).distinct()

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spinlake.operators import sizes
 from spinlake.operators.edit_distance import edit_distance_join
-from spinlake.operators.joins import missing_from, skew_join
+from spinlake.operators.joins import join_back, missing_from, skew_join
 from spinlake.operators.numbering import Numbering
 from spinlake.operators.ranking import top_per_group, with_position
 from spinlake.operators.sequences import repeat_rows, with_following
@@ -123,3 +124,25 @@ def test_edit_distance_join_misses_no_pair(spark, limit):
     found = edit_distance_join(left, left.toDF("block", "right"), ["block"], "left", "right", limit)
     pairs = ((1, a, b, edit_distance(a, b)) for a, b in itertools.product(texts, repeat=2))
     assert set(as_tuples(found)) == {pair for pair in pairs if pair[3] <= limit}
+
+
+def test_hot_keys_of_many_files_come_from_a_few(spark, tmp_path, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(sizes, "SAMPLED_FILES", 16)
+    key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
+    spark.range(9600, numPartitions=96).select("id", key).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows").where("id >= 0").toDF("number", "key")
+    sample, weight = sizes.file_sample(rows)
+    assert weight == 6 and 0 < sample.count() < 4800 and sample.columns == rows.columns
+    assert sizes.file_sample(rows.groupBy("key").count())[1] == 1
+
+    lookup = frame(spark, [(-1,), (1,)], key="bigint")
+    assert skew_join(rows, lookup, ["key"], pairs_per_salt=500).count() == 4801
+    assert rows.where(sizes.in_large_groups(rows, ["key"], above=500)).count() == 4800
+
+
+def test_aggregates_join_back_to_a_hot_key_in_several_tasks(spark, no_broadcasts, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(300_000).withColumn("key", F.greatest(F.col("id") - 299_990, F.lit(0)))
+    groups = rows.groupBy("key").agg(F.count("*").alias("size"), F.min("id").alias("first"))
+    joined = join_back(rows, groups, ["key"], "size")
+    assert joined.where("first = 0").count() == 299_991 and largest_share(joined) < 0.6
