@@ -18,16 +18,18 @@ from spinlake.storage.scratch import materialize
 
 HISTORY_DAYS = 28
 OUTCOME_DAYS = 14
-TRAINING_DATES = 3
 
 
-def predict_churn(events: DataFrame, cutoff: date) -> DataFrame:
+def predict_churn(events: DataFrame, cutoff: date, training_dates: int = 26) -> DataFrame:
     """Each listener of the weeks before the cutoff, with their `probability` of churning.
 
     `churned` tells what the log shows after the cutoff. It is there to judge the model by and
     takes no part in the prediction.
+
+    `training_dates` bounds the labelled rows: listeners as of so many earlier dates, OUTCOME_DAYS
+    apart. The default is a year, which keeps out old habits and clocks that were reset to 1970.
     """
-    examples = materialize(_examples(events, epoch_day(cutoff)))
+    examples = materialize(_examples(events, epoch_day(cutoff), training_dates))
     is_past = F.col("as_of") < epoch_day(cutoff)
     probability = _learn(examples.where(is_past)).alias("probability")
     return examples.where(~is_past).select("user_id", "recent_plays", "churned", probability)
@@ -46,13 +48,13 @@ def _learn(examples: DataFrame) -> Column:
     return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
-def _examples(events: DataFrame, cutoff_day: int) -> DataFrame:
+def _examples(events: DataFrame, cutoff_day: int, training_dates: int) -> DataFrame:
     """Listeners as of the cutoff and of each training date: their `signals` and their outcome."""
-    dates = [cutoff_day - OUTCOME_DAYS * back for back in range(TRAINING_DATES + 1)]
+    first_date = cutoff_day - OUTCOME_DAYS * training_dates
     day = time_slot("start_time", DAY)
     daily = (
         timed(of_listeners(events))
-        .where(day.between(min(dates) - HISTORY_DAYS, cutoff_day + OUTCOME_DAYS - 1))
+        .where(day.between(first_date - HISTORY_DAYS, cutoff_day + OUTCOME_DAYS - 1))
         .groupBy("user_id", day.alias("day"))
         .agg(
             F.count_if(is_play()).alias("plays"),
@@ -81,9 +83,11 @@ def _examples(events: DataFrame, cutoff_day: int) -> DataFrame:
         F.log1p(recent("errors")),
         F.least(recent("closings"), F.lit(1)),
     )
+    latest_before = F.col("day") - F.pmod(F.col("day") - cutoff_day, F.lit(OUTCOME_DAYS))
+    dates = F.sequence(latest_before, F.col("day") + HISTORY_DAYS, F.lit(OUTCOME_DAYS))
     return (
-        daily.withColumn("as_of", F.explode(F.lit(dates)))
-        .where(days_ago.between(1 - OUTCOME_DAYS, HISTORY_DAYS))
+        daily.withColumn("as_of", F.explode(dates))
+        .where(F.col("as_of").between(first_date, cutoff_day))
         .groupBy("user_id", "as_of")
         .agg(
             recent("plays").alias("recent_plays"),

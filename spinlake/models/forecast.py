@@ -1,9 +1,10 @@
 """A forecast of the plays in each hour of the coming week.
 
 The forecast is a weekly shape times a current level. The shape is each hour's trimmed mean over
-the past weeks, smoothed with the hours beside it as far as noise explains their differences. The
-level is the median, over its days, of how last week compared with that shape. An outage or a
-double delivery thus moves neither. All windows here see one row per hour.
+all past weeks, weighted by their age, and smoothed with the hours beside it as far as noise
+explains their differences. The level is the median, over its days, of how last week compared with
+that shape. An outage or a double delivery thus moves neither. All windows here see one row per
+hour or per week.
 """
 
 from datetime import date
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from spinlake.functions.times import HOUR, epoch_day, time_slot
 from spinlake.sources.events import plays
 
-HISTORY_WEEKS = 8
+HALF_LIFE_WEEKS = 6
 
 _WEEK_HOURS = 168
 
@@ -30,19 +31,19 @@ def forecast_hourly_plays(events: DataFrame, cutoff: date) -> DataFrame:
     def plays_in(number: int) -> Column:
         return F.sum(F.when(week == number, played))
 
-    # Weeks without any play lie before the log begins; they are no history.
-    history = F.when((week < 0) & (F.sum(played).over(Window.partitionBy(week)) > 0), played)
-    weeks, total = F.count("history"), F.sum("history")
-    trimmed = F.when(weeks >= 4, (total - F.min("history") - F.max("history")) / (weeks - 2))
+    weight = F.col("weight")
+    mean, mean_square = (F.sum(weight * played**power) for power in (1, 2))
+    # With equal weights, this is the variance of a mean of so many weeks.
+    concentration = F.sum(weight**2)
+    noise = F.try_divide((mean_square - mean**2) * concentration, 1 - concentration)
     hours = (
-        _hourly_plays(events, first_hour)
-        .withColumn("history", history)
+        _with_weights(_hourly_plays(events, first_hour))
         .groupBy("hour")
         .agg(
             plays_in(0).alias("actual"),
             plays_in(-1).alias("last_week"),
-            F.coalesce(trimmed, F.avg("history"), F.lit(0)).alias("typical"),
-            F.try_divide(F.var_samp("history"), weeks).alias("noise"),
+            F.zeroifnull(F.sum(F.col("kept") * played) / F.sum("kept")).alias("typical"),
+            noise.alias("noise"),
         )
     )
 
@@ -75,17 +76,47 @@ def _with_shape(hours: DataFrame) -> DataFrame:
     return stepped.withColumn("shape", F.col("typical") + smoothing * step)
 
 
+def _with_weights(hours: DataFrame) -> DataFrame:
+    """Give the past weeks a `weight` that sums to 1 for each hour, and what is `kept` of it.
+
+    With enough weeks, as much weight as the latest has is trimmed from each end of an hour's range.
+    """
+    weeks, week, weight = Window.partitionBy("hour"), F.col("history"), F.col("weight")
+    by_plays = weeks.orderBy("plays", "week")
+    heaviest, below = F.max(weight).over(weeks), F.sum(weight).over(by_plays)
+    trim = F.when(heaviest < 1 / 3, heaviest).otherwise(0)
+    kept = F.greatest(F.least(below, 1 - trim) - F.greatest(below - weight, trim), F.lit(0))
+    return (
+        hours.withColumn("weight", F.pow(2.0, (week - F.max(week).over(weeks)) / HALF_LIFE_WEEKS))
+        .withColumn("weight", weight / F.sum(weight).over(weeks))
+        .withColumn("kept", F.when(week.isNotNull(), kept))
+    )
+
+
 def _hourly_plays(events: DataFrame, first_hour: int) -> DataFrame:
-    """The `plays` of every `hour` of every `week`: the past ones below 0, the coming one at 0."""
-    earliest = -HISTORY_WEEKS * _WEEK_HOURS
-    offsets = plays(events).select((time_slot("start_time", HOUR) - first_hour).alias("id"))
-    counts = offsets.where(F.col("id").between(earliest, _WEEK_HOURS - 1)).groupBy("id").count()
+    """The `plays` of every `hour` of every `week`: the past ones below 0, the coming one at 0.
+
+    `history` repeats the number of a past week, unless it has no play and so precedes the log.
+    """
+    offset = time_slot("start_time", HOUR) - first_hour
+    week, hour = F.floor(offset / _WEEK_HOURS), F.pmod(offset, F.lit(_WEEK_HOURS)).cast("int")
+    counts = (
+        plays(events)
+        .groupBy(week.alias("week"), hour.alias("hour"))
+        .count()
+        .where(F.col("week") <= 0)
+        .groupBy("week")
+        .agg(F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"))
+    )
+    reported = events.sparkSession.range(-1, 1, numPartitions=1).toDF("week")
+    is_history = (F.col("week") < 0) & F.col("counts").isNotNull()
     return (
-        events.sparkSession.range(earliest, _WEEK_HOURS, numPartitions=1)
-        .join(counts, "id", "left")
+        counts.join(reported, "week", "full")
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
         .select(
-            F.floor(F.col("id") / _WEEK_HOURS).alias("week"),
-            F.pmod("id", F.lit(_WEEK_HOURS)).alias("hour"),
-            F.coalesce("count", F.lit(0)).alias("plays"),
+            "week",
+            F.col("hour").cast("bigint"),
+            F.zeroifnull(F.try_element_at("counts", "hour")).alias("plays"),
+            F.when(is_history, F.col("week")).alias("history"),
         )
     )

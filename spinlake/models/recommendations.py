@@ -1,109 +1,107 @@
-"""Item-to-item recommendations: titles that are often played near the ones a listener knows.
+"""Recommendations from a factor model of all that listeners have played.
 
-No listener is scored against the whole catalogue. Each title they know votes for its closest
-titles. The popularity chart adds a prior, which decides where those votes are weak or run out.
+A title's score is the product of its vector and the listener's, and cannot exceed the product of
+their lengths. So titles are tried in blocks, longest vector first, and a listener is finished once
+no later title can enter their list. The lists are exact, and since few titles have long vectors,
+few listeners get past the first blocks.
 """
 
+from collections.abc import Iterator
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.analytics.sessions import played_together
 from spinlake.functions.times import midnight
-from spinlake.operators.joins import skew_join
+from spinlake.models.factors import factorize, norm
 from spinlake.operators.numbering import Numbering
-from spinlake.operators.ranking import top_per_group, with_position
-from spinlake.operators.sequences import repeat_rows
-from spinlake.operators.sizes import in_large_groups
-from spinlake.session import run_together, shuffle_partitions
+from spinlake.operators.ranking import with_position
 from spinlake.sources.events import listener_plays
 from spinlake.storage.scratch import materialize
 
-NEIGHBOURS = 25
-
-# Two titles that met in a single session may well have met by chance.
-_MIN_SESSIONS = 2
-
-# Added to a title's links, so that a title seen only a few times gives weak votes.
-_SHRINKAGE = 100
-
-# For each title that a listener knows, the chart shares out this much of a full vote.
-_CHART_WEIGHT = 0.1
-
-# Votes are whole numbers, so that their sums do not depend on the order of adding.
-_FULL_VOTE = 10**9
-
-_BALLOTS_PER_TASK = 20_000
-_MAX_TASKS_PER_PARTITION = 16
+# Each block is four times the one before, up to a size that every task can be sent.
+FIRST_BLOCK = 4096
+_LARGEST_BLOCK = 262_144
+_SCORES_PER_STEP = 4_000_000
+# Scores are negated, so that a list sorts best first and ties go to the smaller title.
+_LIST = "array<struct<negated: double, song: bigint>>"
 
 
 def recommend_songs(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     """For each listener, the best `size` titles that they had not played before the cutoff."""
     training = listener_plays(events).where(F.col("start_time") < midnight(cutoff))
-    titles = Numbering(training, "song")
-    heard = materialize(titles.encode(training.select("user_id", "song"), "song").distinct())
-    model, chart_ballots = run_together(
-        events.sparkSession,
-        lambda: _title_ballots(played_together(training, "song", titles), titles),
-        lambda: _chart_ballots(heard, size),
-    )
-    ballots = skew_join(heard, model, ["song"]).drop("song").unionByName(chart_ballots)
-    lists = (_count_votes(part, size) for part in _by_listener(ballots, heard))
-    return titles.decode(materialize(reduce(DataFrame.union, lists)), "song")
-
-
-def _title_ballots(links: DataFrame, titles: Numbering) -> DataFrame:
-    """The model: each `song`'s `ballot`, a map from its closest titles to their votes.
-
-    A ballot also holds the song itself, with a null vote that strikes it from the list.
-    """
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    repeated = links.where(F.col("weight") >= _MIN_SESSIONS)
-    vote = F.col("weight") / (F.col("total") + _SHRINKAGE) * _FULL_VOTE
-    return materialize(
-        top_per_group(repeated, ["source"], [F.desc("weight"), "target"], NEIGHBOURS)
-        .join(totals, "source")
-        .select(F.col("source").alias("song"), "target", vote.cast("bigint").alias("vote"))
-        .union(titles.entries.select("id", "id", F.lit(None)))
-        .groupBy("song")
-        .agg(F.map_from_entries(F.collect_list(F.struct("target", "vote"))).alias("ballot"))
-    )
-
-
-def _chart_ballots(heard: DataFrame, size: int) -> DataFrame:
-    """Votes by audience for the top of the chart, far enough down to hold `size` unheard titles."""
-    chart = with_position(heard.groupBy("song").count(), [F.desc("count"), "song"], "place")
-    depth = F.count("*") + size
-    listeners = heard.groupBy("user_id").agg(
-        depth.alias("depth"), (depth * _CHART_WEIGHT * _FULL_VOTE).alias("stake")
-    )
-    vote = (F.col("stake") * F.col("count") / heard.count()).cast("bigint")
-    places = skew_join(repeat_rows(listeners, "depth", "place"), chart, ["place"])
-    return places.select("user_id", F.create_map("song", vote).alias("ballot"))
-
-
-def _by_listener(ballots: DataFrame, heard: DataFrame) -> list[DataFrame]:
-    """Bring each listener's ballots together, so that the far more numerous votes never move.
-
-    Listeners with too many ballots for one task form a second part, whose votes are shuffled.
-    """
-    partitions = shuffle_partitions(ballots.sparkSession)
-    tasks = min(1 + heard.count() // _BALLOTS_PER_TASK, partitions * _MAX_TASKS_PER_PARTITION)
-    is_heavy = in_large_groups(heard, ["user_id"], above=_BALLOTS_PER_TASK)
-    if is_heavy is None:
-        return [ballots.repartition(tasks, "user_id")]
-    return [ballots.where(~is_heavy).repartition(tasks, "user_id"), ballots.where(is_heavy)]
-
-
-def _count_votes(ballots: DataFrame, size: int) -> DataFrame:
-    candidates = (
-        ballots.select("user_id", F.explode("ballot").alias("song", "vote"))
-        .groupBy("user_id", "song")
-        .agg(F.sum("vote").alias("votes"), F.max(F.col("vote").isNull()).alias("is_heard"))
-        .where(~F.col("is_heard"))
-    )
-    return top_per_group(candidates, ["user_id"], [F.desc("votes"), "song"], size).select(
-        "user_id", "rank", "song", (F.col("votes") / _FULL_VOTE).alias("score")
+    pairs = materialize(training.groupBy("user_id", "song").count().dropna())
+    listeners, titles = Numbering(pairs, "user_id"), Numbering(pairs, "song")
+    heard = materialize(titles.encode(listeners.encode(pairs, "user_id"), "song"))
+    tastes, songs = factorize(heard, dimensions=32, shrinkage=1.0)
+    score = (-F.col("col.negated")).alias("score")
+    lists = (
+        best_unheard(tastes, songs, heard, size)
+        .select("user_id", F.posexplode("best"))
+        .select("user_id", (F.col("pos") + 1).alias("rank"), "col.song", score)
     )
+    return titles.decode(listeners.decode(lists, "user_id"), "song")
+
+
+def best_unheard(tastes: DataFrame, songs: DataFrame, heard: DataFrame, size: int) -> DataFrame:
+    """Each `user_id`'s `best` songs by score, from vectors by `id` and the pairs to leave out."""
+    ordered = with_position(songs.withColumn("norm", norm("vector")), [F.desc("norm"), "id"], "at")
+    waiting = tastes.toDF("user_id", "vector").withColumn("best", F.array().cast(_LIST))
+    finished, tried, block_size = [], 0, FIRST_BLOCK
+    while not waiting.isEmpty():
+        block = ordered.where(F.col("at").between(tried + 1, tried + block_size))
+        vectors = block.toArrow().sort_by("id")
+        if not len(vectors):
+            break
+        known = heard.join(F.broadcast(block.select(F.col("id").alias("song"))), "song")
+        known = known.groupBy("user_id").agg(F.collect_list("song").alias("known"))
+        best = F.slice(F.sort_array(F.concat("best", "found")), 1, size)
+        lists = materialize(
+            waiting.join(known, "user_id", "left")
+            .mapInArrow(
+                partial(_score_block, vectors["id"].to_numpy(), _matrix(vectors), size),
+                f"user_id bigint, vector array<float>, best {_LIST}, found {_LIST}",
+            )
+            .select("user_id", "vector", best.alias("best"))
+        )
+        ceiling = norm("vector") * float(vectors["norm"].to_numpy().min())
+        is_final = F.coalesce(F.get("best", size - 1)["negated"] < -ceiling, F.lit(False))
+        finished.append(lists.where(is_final))
+        waiting = lists.where(~is_final)
+        tried, block_size = tried + block_size, min(4 * block_size, _LARGEST_BLOCK)
+    return reduce(DataFrame.union, finished, waiting).drop("vector")
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    values = rows["vector"].combine_chunks().flatten().to_numpy()
+    return values.reshape(len(rows), -1).astype(float)
+
+
+def _score_block(
+    ids: np.ndarray, vectors: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add each listener's best songs of a block, but for those `known`, as `found`."""
+    step, kept = max(_SCORES_PER_STEP // len(ids), 1), min(size, len(ids))
+    for part in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+        scores = _matrix(pa.Table.from_batches([part])) @ vectors.T
+        owners = np.repeat(np.arange(len(part)), part["known"].value_lengths().fill_null(0))
+        scores[owners, np.searchsorted(ids, part["known"].flatten())] = -np.inf
+        places, top = _greatest(scores, kept)
+        is_new = np.isfinite(top)
+        fields = [-top[is_new], ids[places[is_new]]]
+        entries = pa.StructArray.from_arrays(fields, ["negated", "song"])
+        found = pa.ListArray.from_arrays(np.append(0, is_new.sum(axis=1).cumsum()), entries)
+        yield part.drop_columns("known").append_column("found", found)
+
+
+def _greatest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places and values of each row's greatest scores, the first of equal ones; spends them."""
+    rows, places, values = np.arange(len(scores)), [], []
+    for _ in range(count):
+        places.append(scores.argmax(axis=1))
+        values.append(scores[rows, places[-1]])
+        scores[rows, places[-1]] = -np.inf
+    return np.stack(places, axis=1), np.stack(values, axis=1)

@@ -13,7 +13,7 @@ from spinlake.models.churn import predict_churn
 from spinlake.models.embeddings import radio_stations, song_vectors
 from spinlake.models.forecast import forecast_hourly_plays
 from spinlake.models.nearest import nearest_neighbours
-from spinlake.models.recommendations import recommend_songs
+from spinlake.models.recommendations import best_unheard, recommend_songs
 from spinlake.models.segments import HABITS, listener_segments
 from spinlake.sources.inputs import read_events
 from tests.builders import events_of, frame, genre_sessions, play
@@ -26,6 +26,10 @@ def before(events, cutoff):
     return events.where(F.col("start_time") < midnight(cutoff))
 
 
+def vectors_of(spark, points):
+    return frame(spark, list(enumerate(points.tolist())), id="bigint", vector="array<float>")
+
+
 def test_recommendations_beat_the_chart_on_later_plays(spark, medium_tables):
     known, later = defaultdict(set), defaultdict(set)
     plays = """
@@ -57,16 +61,28 @@ def test_someone_who_knows_nearly_everything_gets_the_rest(spark):
     assert_rows(lists.drop("score"), [("most", 1, "T38"), ("most", 2, "T39")])
 
 
-def test_lists_depend_neither_on_later_plays_nor_on_who_counts_as_heavy(
+def test_lists_depend_neither_on_later_plays_nor_on_the_size_of_blocks(
     spark, small_tables, monkeypatch
 ):
     events, cutoff = read_events(spark, small_tables), date(2021, 1, 25)
     lists = as_tuples(recommend_songs(events, cutoff))
-    monkeypatch.setattr(recommendations, "_BALLOTS_PER_TASK", 25)
+    monkeypatch.setattr(recommendations, "FIRST_BLOCK", 25)
     assert lists
     assert_rows(recommend_songs(before(events, cutoff), cutoff), lists)
 
 
+def test_the_search_by_length_finds_the_best_of_all_titles(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "FIRST_BLOCK", 8)
+    chance = np.random.default_rng(2)
+    tastes = chance.normal(size=(30, 4)).astype("float32")
+    songs = (chance.normal(size=(400, 4)) * chance.pareto(2, (400, 1))).astype("float32")
+    is_heard = chance.random((30, 400)) < 0.3
+    heard = frame(spark, np.argwhere(is_heard).tolist(), user_id="bigint", song="bigint")
+    lists = best_unheard(vectors_of(spark, tastes), vectors_of(spark, songs), heard, size=3)
+    best = np.argsort(np.where(is_heard, np.inf, -tastes @ songs.T), axis=1)[:, :3]
+    assert_rows(lists.select("user_id", "best.song"), list(enumerate(best.tolist())))
+
+
 def test_churn_ranks_leavers_first_without_seeing_the_future(spark, large_tables):
     events, cutoff = read_events(spark, large_tables), date(2021, 1, 25)
     rows = as_tuples(predict_churn(events, cutoff))
@@ -143,14 +159,24 @@ def test_forecast_ignores_an_outage_and_a_double_delivery(spark):
     assert_rows(result.select("forecast"), [(2.0,)] * 168)
 
 
-def test_nearest_neighbours_agree_with_a_full_search(spark):
+def test_plays_ten_weeks_back_move_the_forecast(spark):
+    def first_hour(rows):
+        hours = forecast_hourly_plays(events_of(spark, rows), date(2021, 1, 1))
+        return hours.orderBy("hour_start").first().forecast
+
+    recent = [play(-7 * DAY + 12 * HOUR)]
+    assert first_hour(recent) == 0 < first_hour([*recent, play(-70 * DAY)])
+
+
+@pytest.mark.parametrize("count", [400, 4000])
+def test_nearest_neighbours_agree_with_a_full_search(spark, count):
     chance = np.random.default_rng(1)
-    points = np.repeat(chance.normal(size=(30, 16)), 20, axis=0) + chance.normal(0, 0.3, (600, 16))
+    centres = np.repeat(chance.normal(size=(count // 20, 16)), 20, axis=0)
+    points = centres + chance.normal(0, 0.3, (count, 16))
     # One more third of all vectors are the same, and crowd a single cell.
-    points = np.vstack([points, np.ones((300, 16))])
+    points = np.vstack([points, np.ones((count // 2, 16))])
     points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype("float32")
-    vectors = frame(spark, list(enumerate(points.tolist())), id="bigint", vector="array<float>")
-    rows = as_tuples(nearest_neighbours(vectors, size=5, block_size=100))
+    rows = as_tuples(nearest_neighbours(vectors_of(spark, points), size=5, block_size=100))
 
     exact = points @ points.T - 2 * np.eye(len(points))
     fifth_best = np.sort(exact, axis=1)[:, -5]
@@ -160,10 +186,12 @@ def test_nearest_neighbours_agree_with_a_full_search(spark):
 
 
 def test_radio_stations_stay_within_planted_genres(spark):
-    odd = [play(song=None), play(song="Alone", userid="alone"), play(ts=None, song="Untimed")]
+    odd = [play(song=None), play(song="Alone", artist=None, userid="alone")]
+    odd += [play(ts=None, song="Jazz untimed", artist="Jazz 1")]
     vectors = song_vectors(events_of(spark, genre_sessions() + odd), dimensions=8)
     lengths = [np.linalg.norm(vector) for *_, vector in as_tuples(vectors)]
-    assert lengths == pytest.approx([1] * 91, abs=1e-5)
+    assert lengths == pytest.approx([1] * 93, abs=1e-5)
     stations = as_tuples(radio_stations(vectors, size=5))
-    assert len(stations) == 5 * 91 and all(row[0] != row[2] for row in stations)
+    assert len(stations) == 5 * 93 and all(row[0] != row[2] for row in stations)
     assert np.mean([row[0].split()[0] == row[2].split()[0] for row in stations]) > 0.95
+    assert all(row[2].startswith("Jazz") for row in stations if row[0] == "Jazz untimed")
