@@ -1,113 +1,187 @@
 """Each artist's closest artists by the sessions that they share. The result is exact.
 
-Ordinary sessions hold a handful of artists, whose co-occurrences are counted. A marathon, such
-as a shop's or a robot's session, may hold most artists, and its pairs are never formed. Each
-marathon is instead one bit in a mask per artist, and shared marathons are counted from the masks.
+Ordinary sessions hold a handful of artists, whose co-occurrences are counted. A marathon, such as
+a shop's or a robot's session, may hold most artists. Its pairs are formed only where they could
+still enter a list: first lists give each artist a floor, and the floor bounds how many marathons a
+better partner must share and how many sessions it may have. Marathons otherwise only verify pairs.
+
+The worst case remains quadratic in comparisons, though not in rows: many artists of like size who
+are each in many marathons, all in different ones, and in few ordinary sessions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlake.operators.frames import both_ways
 from spinlake.operators.joins import skew_join
 from spinlake.operators.numbering import Numbering
-from spinlake.operators.ranking import top_overall, top_per_group
+from spinlake.operators.ranking import top_per_group, with_position
 from spinlake.sources.events import SESSION, in_sessions, plays
 from spinlake.storage.scratch import materialize
 
 MIN_SHARED_SESSIONS = 2
 MARATHON_ARTISTS = 200
 
-_MASK_BITS = 63
+_PAIR = ("artist", "other_artist")
+_ROUNDING = 1e-9
+_FOLDED_WORDS = 4
 
 
 def artist_co_listening(
     events: DataFrame, size: int = 10, marathon_artists: int = MARATHON_ARTISTS
 ) -> DataFrame:
     """The `size` artists with the greatest Jaccard similarity of sessions, for each artist."""
-    numbers = Numbering(plays(events), "artist")
-    heard = numbers.encode(in_sessions(plays(events)).select(*SESSION, "artist"), "artist")
-    members = _mark_marathons(materialize(heard.distinct()), marathon_artists)
+    heard = materialize(in_sessions(plays(events)).select(*SESSION, "artist").dropna().distinct())
+    numbers = Numbering(heard, "artist")
+    members = materialize(numbers.encode(_number_marathons(heard, marathon_artists), "artist"))
+    in_marathons = members.where(F.col("marathon").isNotNull()).select("artist", "marathon")
+    words = materialize(_as_bits(in_marathons))
     artists = materialize(
-        members.groupBy("artist")
-        .agg(F.count("*").alias("sessions"), F.bit_or("marathon").alias("mask"))
-        .where(F.col("sessions") >= MIN_SHARED_SESSIONS)
+        members.groupBy("artist").agg(
+            F.count("*").alias("sessions"), F.count("marathon").alias("marathons")
+        )
     )
-    most_marathons = artists.agg(F.max(F.bit_count("mask"))).first()[0] or 0
-    others = artists.toDF("other_artist", "other_sessions", "other_mask")
 
-    pairs = _count_pairs(members.where(F.col("marathon") == 0).drop("marathon"))
-    pairs = pairs.where(F.col("counted") >= MIN_SHARED_SESSIONS - most_marathons)
-    if most_marathons >= MIN_SHARED_SESSIONS:
-        pairs = (
-            pairs.unionByName(_marathon_candidates(artists, size))
-            .groupBy("artist", "other_artist")
-            .agg(F.max("counted").alias("counted"))
-        )
+    pairs = _count_pairs(members.where(F.col("marathon").isNull()).drop("marathon"))
+    regulars = _with_profiles(artists.where(F.col("marathons") >= MIN_SHARED_SESSIONS), words)
+    if regulars.isEmpty():
+        lists = _best(_scored(pairs, artists, words), size)
+    else:
+        pairs = pairs.unionByName(_likely_pairs(regulars, size))
+        first = _best(_scored(pairs, artists, words), size)
+        floors = first.where(F.col("rank") == size).select("artist", "similarity")
+        others = marathon_candidates(regulars, in_marathons, floors, size)
+        others = others.select(F.least(*_PAIR), F.greatest(*_PAIR), F.lit(0)).distinct()
+        scored = _scored(others.toDF(*pairs.columns), artists, words)
+        lists = _best(first.drop("rank").unionByName(scored), size)
+    return numbers.decode(lists, *_PAIR)
+
+
+def marathon_candidates(
+    regulars: DataFrame, in_marathons: DataFrame, floors: DataFrame, size: int
+) -> DataFrame:
+    """The pairs that marathons alone could lift to an artist's floor `similarity`, with repeats.
 
-    shared = F.col("counted") + _shared_marathons()
-    either = F.col("sessions") + F.col("other_sessions") - shared
-    scored = (
-        skew_join(skew_join(pairs, artists, ["artist"]), others, ["other_artist"])
-        .withColumns({"shared_sessions": shared, "similarity": shared / either})
-        .where(F.col("shared_sessions") >= MIN_SHARED_SESSIONS)
+    If the shortest marathon that two artists share leaves one of them `left` marathons, they share
+    no more than that, which rules out the long marathons and all partners above some size. Of the
+    artists with the very same marathons, those with fewest sessions beat the others. Each bit in
+    which two `fold`s differ stands for a marathon that only one of the artists is in.
+    """
+    floor, sessions, left = F.zeroifnull("similarity"), F.col("sessions"), F.col("left")
+    needed = F.greatest(F.ceil(floor * sessions - _ROUNDING), F.lit(MIN_SHARED_SESSIONS))
+    most_sessions = regulars.agg(F.max("sessions")).first()[0]
+    largest = F.least(F.try_divide(left, floor) + left - sessions + _ROUNDING, F.lit(most_sessions))
+    searchers = regulars.join(floors, "artist", "left").where(F.col("marathons") >= needed)
+    traits = "artist", "sessions", "marathons", "fold"
+    longest_first = Window.partitionBy("artist").orderBy(F.desc("marathon"))
+    probes = (
+        skew_join(in_marathons, searchers, ["artist"])
+        .withColumn("left", F.row_number().over(longest_first))
+        .where((left >= needed) & (largest >= needed))
+        .withColumn("size", F.explode(F.sequence(_size_class(needed), _size_class(largest))))
+        .select("marathon", "size", "similarity", *traits)
     )
-    lists = top_per_group(scored, ["artist"], [F.desc("similarity"), "other_artist"], size).select(
-        "artist", "rank", "other_artist", "shared_sessions", "similarity"
+    leaders = top_per_group(regulars, ["profile"], ["sessions", "artist"], size + 1)
+    offers = skew_join(in_marathons, leaders, ["artist"]).select(
+        "marathon",
+        _size_class(sessions).alias("size"),
+        *(F.col(name).alias(f"other_{name}") for name in traits),
+    )
+    unshared = sum(
+        F.bit_count(F.col("fold")[place].bitwiseXOR(F.col("other_fold")[place]))
+        for place in range(_FOLDED_WORDS)
+    )
+    most_shared = (F.col("marathons") + F.col("other_marathons") - unshared) / 2
+    at_best = most_shared / (sessions + F.col("other_sessions") - most_shared)
+    return (
+        skew_join(materialize(probes), materialize(offers), ["marathon", "size"])
+        .where((most_shared >= MIN_SHARED_SESSIONS) & (at_best >= floor))
+        .where(F.col("artist") != F.col("other_artist"))
+        .select(*_PAIR)
     )
-    return numbers.decode(materialize(lists), "artist", "other_artist")
 
 
-def _mark_marathons(members: DataFrame, marathon_artists: int) -> DataFrame:
-    """Add `marathon`: the session's bit if it is among the longest marathons, otherwise 0."""
-    long_sessions = members.groupBy(*SESSION).count().where(F.col("count") > marathon_artists)
-    longest = top_overall(long_sessions, [F.desc("count"), *SESSION], _MASK_BITS)
-    bits = longest.select(*SESSION, F.expr("shiftleft(1L, rank - 1)").alias("marathon"))
-    return skew_join(members, materialize(bits), SESSION, "left").fillna(0, ["marathon"])
+def _size_class(sessions: Column) -> Column:
+    return F.floor(2 * F.log2(sessions))
 
 
-def _count_pairs(members: DataFrame) -> DataFrame:
-    """Sessions per pair of artists. Marathons beyond the mask's width are spread over tasks."""
-    counts = (
-        skew_join(members, members.withColumnRenamed("artist", "other_artist"), SESSION)
-        .where(F.col("artist") < F.col("other_artist"))
-        .groupBy("artist", "other_artist")
-        .agg(F.count("*").alias("counted"))
-    )
-    return both_ways(counts, "artist", "other_artist")
+def _number_marathons(heard: DataFrame, marathon_artists: int) -> DataFrame:
+    """Add `marathon`: a long session's number, counted from the shortest; null for the others."""
+    long_sessions = heard.groupBy(*SESSION).count().where(F.col("count") > marathon_artists)
+    numbered = with_position(long_sessions, ["count", *SESSION], "marathon").drop("count")
+    return skew_join(heard, numbered, SESSION, "left")
+
 
+def _as_bits(in_marathons: DataFrame) -> DataFrame:
+    """Each artist's marathons as `bits`, 64 to a `word`."""
+    word = F.shiftright("marathon", 6).alias("word")
+    bit = F.expr("shiftleft(1L, CAST(marathon % 64 AS int))")
+    return in_marathons.groupBy("artist", word).agg(F.bit_or(bit).alias("bits"))
 
-def _marathon_candidates(artists: DataFrame, size: int) -> DataFrame:
-    """The only pairs that can reach a list through marathons alone.
 
-    Among the artists who share equally many marathons with someone, those with fewest sessions
-    are most similar to them, and ordinary sessions can only add to that. So the first `size` of
-    each such group, and one more in case the artist is among them, beat all the others.
+def _with_profiles(artists: DataFrame, words: DataFrame) -> DataFrame:
+    """Add a `profile` that is equal for equal marathons and sorts similar ones together.
+
+    `fold` holds the same bits in a few words, laid over each other by exclusive or.
     """
-    eligible = artists.where(F.bit_count("mask") >= MIN_SHARED_SESSIONS)
-    leaders = top_per_group(eligible, ["mask"], ["sessions", "artist"], size + 1).drop("rank")
-    offers = _by_bit(leaders).toDF("other_artist", "other_sessions", "other_mask", "bit")
-    common = F.col("mask").bitwiseAND(F.col("other_mask"))
-    met = (
-        skew_join(_by_bit(eligible.select("mask").distinct()), offers, ["bit"])
-        .where(F.col("bit") == common.bitwiseAND(-common))
-        .withColumn("shared", _shared_marathons())
-        .where(F.col("shared") >= MIN_SHARED_SESSIONS)
-    )
-    best = top_per_group(met, ["mask", "shared"], ["other_sessions", "other_artist"], size + 1)
+    layers = (F.col("word") % _FOLDED_WORDS == place for place in range(_FOLDED_WORDS))
+    fold = F.array(*(F.bit_xor(F.when(layer, F.col("bits")).otherwise(0)) for layer in layers))
+    profile = F.struct(F.min(F.struct("word", "bits")), F.bit_xor(F.xxhash64("word", "bits")))
+    profiles = words.groupBy("artist").agg(profile.alias("profile"), fold.alias("fold"))
+    return materialize(artists.join(profiles, "artist"))
+
+
+def _count_pairs(members: DataFrame) -> DataFrame:
+    """The ordinary sessions of each pair of artists, the smaller number first."""
     return (
-        skew_join(eligible, materialize(best.select("mask", "other_artist")), ["mask"])
-        .where(F.col("artist") != F.col("other_artist"))
-        .select("artist", "other_artist", F.lit(0).alias("counted"))
+        members.join(members.withColumnRenamed("artist", "other_artist"), list(SESSION))
+        .where(F.col("artist") < F.col("other_artist"))
+        .groupBy(*_PAIR)
+        .agg(F.count("*").alias("counted"))
     )
 
 
-def _by_bit(rows: DataFrame) -> DataFrame:
-    """One row for each `bit` that is set in the row's mask."""
-    bits = F.expr(f"transform(sequence(0, {_MASK_BITS - 1}), place -> shiftleft(1L, place))")
-    spread = rows.withColumn("bit", F.explode(bits))
-    return spread.where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
+def _likely_pairs(regulars: DataFrame, size: int) -> DataFrame:
+    """Each artist with the next few by profile, which gives a floor to those with no partner."""
+    placed = with_position(regulars, ["profile", "sessions", "artist"], "place")
+    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + size)).alias("place")
+    return (
+        placed.select("artist", following)
+        .join(placed.select(F.col("artist").alias("other_artist"), "place"), "place")
+        .select(F.least(*_PAIR), F.greatest(*_PAIR), F.lit(0))
+        .toDF(*_PAIR, "counted")
+    )
 
 
-def _shared_marathons() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+def _scored(pairs: DataFrame, artists: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs that share enough sessions, marathons included, in both directions."""
+    shared = F.col("shared_sessions")
+    if words.isEmpty():
+        pairs = pairs.withColumnRenamed("counted", "shared_sessions")
+    else:
+        pairs = materialize(pairs.groupBy(*_PAIR).agg(F.max("counted").alias("counted")))
+        own = skew_join(pairs, words, ["artist"], "left")
+        others = words.toDF("other_artist", "word", "other_bits")
+        common = F.sum(F.bit_count(F.col("bits").bitwiseAND(F.col("other_bits"))))
+        pairs = (
+            skew_join(own, others, ["other_artist", "word"], "left")
+            .groupBy(*_PAIR)
+            .agg((F.max("counted") + F.zeroifnull(common)).alias("shared_sessions"))
+        )
+    sizes = artists.select("artist", "sessions")
+    sized = skew_join(materialize(pairs.where(shared >= MIN_SHARED_SESSIONS)), sizes, ["artist"])
+    sized = skew_join(sized, sizes.toDF("other_artist", "other_sessions"), ["other_artist"])
+    similarity = shared / (F.col("sessions") + F.col("other_sessions") - shared)
+    return both_ways(sized.select(*_PAIR, shared, similarity.alias("similarity")), *_PAIR)
+
+
+def _best(scored: DataFrame, size: int) -> DataFrame:
+    """A pair that was scored with and without its ordinary sessions keeps the full count."""
+    order = [F.desc("similarity"), "other_artist"]
+    figures = (F.max(name).alias(name) for name in ("shared_sessions", "similarity"))
+    distinct = top_per_group(scored, ["artist"], order, 2 * size).groupBy(*_PAIR).agg(*figures)
+    return materialize(
+        top_per_group(distinct, ["artist"], order, size).select(
+            "artist", "rank", "other_artist", "shared_sessions", "similarity"
+        )
+    )

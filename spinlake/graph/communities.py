@@ -1,40 +1,44 @@
 """Genre-like communities of artists, found from the sessions that they share.
 
-Every artist starts alone and keeps moving to the neighbouring community that raises modularity
-most: the one it is linked to more strongly than chance would have it. Comparing with chance is
-what keeps the stars, whom everyone plays, from pulling all artists into one community, and the
-number of communities follows from the data. The communities then become the nodes of a smaller
-graph, in which fragments of one genre find each other in the same way (the Louvain method).
+Artists and sessions are the nodes of one graph, in which a session is linked to each artist that it
+plays, so the graph grows with the plays and not with their pairs. Every node starts alone and keeps
+moving to the neighbouring community that raises modularity most: the one it is linked to more
+strongly than chance would have it. Comparing with chance is what keeps the stars, whom everyone
+plays, from pulling all artists into one community, and the number of communities follows from the
+data. The communities then become the nodes of a smaller graph, in which fragments of one genre find
+each other in the same way (the Louvain method).
 """
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.analytics.sessions import played_together
 from spinlake.graph.adjacency import Send, adjacency
+from spinlake.operators.frames import both_ways
 from spinlake.operators.joins import skew_join
 from spinlake.operators.numbering import Numbering
-from spinlake.sources.events import plays
+from spinlake.sources.events import SESSION, in_sessions, plays
 from spinlake.storage.scratch import materialize
 
-MAX_LEVELS = 6
-MAX_SWEEPS = 8
-
-# If all artists moved at once, two neighbours could trade places for ever.
+# If all nodes moved at once, two neighbours could trade places for ever.
 _MOVING_PERCENT = 75
 
-# A level ends when the nodes that still want to move hold less than this share of the links.
-_SETTLED = 0.01
+# A smaller rise of modularity counts as none. As modularity is at most 1, every search thus ends.
+_LEAST_RISE = 0.005
+# Moves can get in each other's way, so it takes several sweeps without a rise to end a level.
+_PATIENCE = 2
 
 
 def artist_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame:
     """Every played artist with their plays, their `community` and its number of artists.
 
-    A community is named after its most played artist. An artist who is never played near another
-    is a community of one. A higher `resolution` gives smaller communities.
+    A community is named after its most played artist. An artist who shares no session is a
+    community of one. A higher `resolution` gives smaller communities.
     """
     numbers = Numbering(plays(events), "artist")
-    labels = communities(played_together(events, "artist", numbers), resolution)
+    labels = communities(_memberships(events, numbers), resolution)
     artists = materialize(
         numbers.entries.join(labels.toDF("id", "label"), "id", "left")
         .select("value", "count", F.coalesce("label", "id"))
@@ -49,18 +53,26 @@ def artist_communities(events: DataFrame, resolution: float = 1.0) -> DataFrame:
     )
 
 
-def communities(edges: DataFrame, resolution: float = 1.0, levels: int = MAX_LEVELS) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
     """The `community` of each `node`, given weighted edges in both directions."""
-    labels, was_unsettled = _move_nodes(edges, resolution)
-    if levels == 1 or not was_unsettled:
+    labels, has_risen = _move_nodes(edges, resolution)
+    if not has_risen:
         return labels
-    merged = communities(_contract(edges, labels), resolution, levels - 1)
+    merged = communities(_contract(edges, labels), resolution)
     relabelled = skew_join(labels, merged.toDF("community", "merged"), ["community"])
     return materialize(relabelled.select("node", F.col("merged").alias("community")))
 
 
+def _memberships(events: DataFrame, artists: Numbering) -> DataFrame:
+    """Edges between artists and their sessions. Sessions have negative numbers, made by a hash."""
+    session = F.xxhash64(*SESSION).bitwiseOR(-(2**63)).alias("session")
+    members = artists.encode(in_sessions(plays(events)).select(session, "artist"), "artist")
+    edges = materialize(members.distinct()).toDF("source", "target")
+    return both_ways(edges, "source", "target").withColumn("weight", F.lit(1).cast("bigint"))
+
+
 def _move_nodes(edges: DataFrame, resolution: float) -> tuple[DataFrame, bool]:
-    """Each node's `community` after some sweeps, and whether the graph was unsettled at first."""
+    """Each node's `community` once modularity no longer rises, and whether it rose at all."""
     degrees = materialize(edges.groupBy("target").agg(F.sum("weight").alias("degree")))
     nodes = degrees.select("target", "degree", "target").toDF("node", "degree", "community")
     total = degrees.agg(F.sum("degree")).first()[0]
@@ -69,13 +81,17 @@ def _move_nodes(edges: DataFrame, resolution: float) -> tuple[DataFrame, bool]:
     links = skew_join(edges.where(F.col("source") != F.col("target")), degrees, ["target"])
     # A weightless edge to itself tells each node which community it is in now.
     loops = degrees.withColumns({"source": F.col("target"), "weight": F.lit(0)})
-    restless = F.sum(F.col("degree") * F.col("wants_to_move").cast("int"))
+    best, modularity, last_rise = nodes, -math.inf, 0
     with adjacency(links.unionByName(loops), nodes) as send:
-        for sweep in range(MAX_SWEEPS):
-            nodes = materialize(_sweep(nodes, send, resolution / total, sweep))
-            if nodes.agg(restless).first()[0] < _SETTLED * total:
-                break
-    return nodes.select("node", "community"), sweep > 0
+        for sweep in itertools.count():
+            moved = materialize(_sweep(nodes, send, resolution / total, sweep))
+            reached, within_reach = moved.agg(F.sum("gain") / total, F.sum("best") / total).first()
+            if reached > modularity:
+                last_rise = sweep if reached > modularity + _LEAST_RISE else last_rise
+                best, modularity = nodes, reached
+            if within_reach - reached < _LEAST_RISE or sweep - last_rise >= _PATIENCE:
+                return best.select("node", "community"), last_rise > 0
+            nodes = moved
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -87,7 +103,11 @@ def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _sweep(nodes: DataFrame, send: Send, chance: float, sweep: int) -> DataFrame:
-    """Move most nodes to their best community; ties keep a node where it is."""
+    """Move most nodes to their best community; ties keep a node where it is.
+
+    `gain` is a node's part in the modularity before the moves, and `best` what it could have alone.
+    In the first sweep only those move that join a greater number, so that no two trade places.
+    """
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     offers = (
         send(skew_join(nodes.select("node", "community"), volumes, ["community"]))
@@ -99,8 +119,9 @@ def _sweep(nodes: DataFrame, send: Send, chance: float, sweep: int) -> DataFrame
     gain = F.col("links") - degree * chance * others
     best = F.max(F.struct(gain, own, "community"))["community"]
     current = F.max(F.when(own, F.col("community")))
-    may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
+    is_drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
     return offers.groupBy("node", "degree").agg(
-        F.when(may_move, best).otherwise(current).alias("community"),
-        (best != current).alias("wants_to_move"),
+        F.when(is_drawn if sweep else best > current, best).otherwise(current).alias("community"),
+        F.max(F.when(own, gain)).alias("gain"),
+        F.max(gain).alias("best"),
     )

@@ -14,11 +14,8 @@ MIN_SIMILARITY = 0.3
 # A pair at the threshold agrees in a band of two hashes with a chance of 6% to 9%, so it agrees
 # in two or more of these bands with a chance of 98% to 99.9%.
 _BANDS = 96
-_MIN_AGREEMENTS = 2
 
-# From this size the chance is near 9%. One more agreement is then still met by 99% of such pairs,
-# and spares most of the unlikely ones, which are costly to verify.
-_LARGE_AUDIENCE = 200
+CROWDED_BUCKET = 100
 
 _LISTENERS_PER_SHARD = 50_000
 _TAG = 0xFFFF
@@ -34,7 +31,7 @@ def similar_audiences(events: DataFrame) -> DataFrame:
     fans = materialize(heard.distinct())
     sizes = materialize(fans.groupBy("artist").agg(F.count("*").alias("audience")))
     eligible = skew_join(fans, sizes.where(F.col("audience") >= MIN_AUDIENCE), ["artist"])
-    pairs = materialize(_verify(_candidates(_buckets(eligible)), fans))
+    pairs = materialize(_verify(_candidates(split_crowds(_buckets(eligible), fans)), fans))
     return artists.decode(pairs, "artist", "other_artist")
 
 
@@ -51,7 +48,7 @@ def _buckets(fans: DataFrame) -> DataFrame:
 
     def bucket(band: Column) -> Column:
         first, second = F.get("minima", band), F.get("minima", band + _BANDS)
-        return F.when(first.bitwiseXOR(second).bitwiseAND(_TAG) != 0, F.xxhash64(first, second))
+        return F.when(first.bitwiseXOR(second).bitwiseAND(_TAG) != 0, F.array(first, second))
 
     buckets = F.array_compact(F.transform(F.sequence(F.lit(0), F.lit(_BANDS - 1)), bucket))
     signatures = materialize(
@@ -61,22 +58,41 @@ def _buckets(fans: DataFrame) -> DataFrame:
         .agg(F.expr(f"array({minima})").alias("minima"))
         .select("artist", "audience", buckets.alias("buckets"))
     )
-    return signatures.select("artist", "audience", F.explode("buckets").alias("bucket"))
+    placed = signatures.select("artist", "audience", F.explode("buckets").alias("minima"))
+    return placed.withColumn("bucket", F.xxhash64("minima"))
+
+
+def split_crowds(buckets: DataFrame, fans: DataFrame) -> DataFrame:
+    """Cut each crowded bucket into one `part` for each further listener of its artists.
+
+    Two accounts that play everything would otherwise pair all small artists. A pair that qualifies
+    shares at least three listeners, so it still meets in some part.
+    """
+    crowds = materialize(buckets.groupBy("bucket").count().where(F.col("count") > CROWDED_BUCKET))
+    marked = skew_join(buckets, crowds, ["bucket"], "left")
+    columns = "artist", "audience", "bucket"
+    whole = marked.where(F.col("count").isNull()).select(*columns, F.lit(0).alias("part"))
+    if crowds.isEmpty():
+        return whole
+    fan = F.xxhash64("user_id")
+    is_further = F.forall("minima", lambda minimum: minimum.bitwiseXOR(fan).bitwiseAND(_TAG) != 0)
+    crowded = materialize(marked.where(F.col("count").isNotNull()))
+    return whole.union(skew_join(fans, crowded, ["artist"]).where(is_further).select(*columns, fan))
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
-    """Pairs that share enough buckets and are close enough in size, smaller audience first."""
-    others = buckets.toDF("other_artist", "other_audience", "bucket")
+    """Pairs that share two buckets and are close enough in size, smaller audience first."""
+    others = buckets.toDF("other_artist", "other_audience", "bucket", "part")
     size, other_size = F.col("audience"), F.col("other_audience")
     comes_first = (size < other_size) | (
         (size == other_size) & (F.col("artist") < F.col("other_artist"))
     )
     return materialize(
-        skew_join(buckets, others, ["bucket"])
+        skew_join(buckets, others, ["bucket", "part"])
         .where(comes_first & (size / other_size >= MIN_SIMILARITY))
         .groupBy("artist", "other_artist", size, other_size)
-        .count()
-        .where(F.col("count") >= _MIN_AGREEMENTS + (size >= _LARGE_AUDIENCE).cast("int"))
+        .agg((F.min("bucket") < F.max("bucket")).alias("agree_twice"))
+        .where("agree_twice")
         .select("artist", "other_artist", (size + other_size).alias("both_audiences"))
     )
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from spinlake.graph import queries
+from spinlake.graph import co_listening, queries
 from spinlake.graph.adjacency import adjacency
 from spinlake.graph.co_listening import artist_co_listening
 from spinlake.graph.communities import artist_communities, communities
@@ -101,6 +101,41 @@ def test_co_listening_is_exact_with_any_number_of_marathons(spark, marathons):
     assert_rows(artist_co_listening(events_of(spark, rows), size=3, marathon_artists=10), expected)
 
 
+@pytest.mark.parametrize("marathons", [30, 100])
+def test_marathons_among_ordinary_sessions_add_few_candidates(spark, monkeypatch, marathons):
+    chance, count = random.Random(marathons), 1200
+    sessions = [chance.sample(range(count), 120) for _ in range(marathons)]
+    circles = [range(first, first + 12) for first in range(0, count, 12)]
+    sessions += [chance.sample(circle, 5) for circle in circles for _ in range(50)]
+    rows = [play(artist=f"{a}", sessionid=n) for n, own in enumerate(sessions) for a in own]
+    formed, form = [], co_listening.marathon_candidates
+
+    def counted(*arguments):
+        formed.append(form(*arguments))
+        return formed[-1]
+
+    monkeypatch.setattr(co_listening, "marathon_candidates", counted)
+    assert artist_co_listening(events_of(spark, rows), marathon_artists=100).count() == 10 * count
+    assert formed[0].count() < 10 * count
+
+
+def test_artists_far_apart_in_their_sessions_form_one_community(spark):
+    rows = []
+    for session in range(12):
+        first, last = ("Ana", "Bo") if session % 2 else ("Cy", "Di")
+        order = [first, *[None] * 5]
+        rows += [play(n, sessionid=session, artist=artist) for n, artist in enumerate(order)]
+        rows.append(play(ts=None, sessionid=session, artist=last))
+    found = artist_communities(events_of(spark, rows), resolution=0.5).select("artist", "community")
+    assert_rows(found, [("Ana", "Ana"), ("Bo", "Ana"), ("Cy", "Cy"), ("Di", "Cy")])
+
+
+def test_a_long_chain_is_merged_for_as_long_as_modularity_rises(spark):
+    weighted = [(*ends, 1) for n in range(149) for ends in ((n, n + 1), (n + 1, n))]
+    edges = frame(spark, weighted, source="bigint", target="bigint", weight="bigint")
+    assert communities(edges, resolution=0).select("community").distinct().count() == 1
+
+
 def test_communities_recover_planted_genres(spark):
     loners = [play(artist="Loner", userid="9"), play(artist=None), play(userid="", artist="Shy")]
     rows = as_tuples(artist_communities(events_of(spark, genre_sessions() + loners)))

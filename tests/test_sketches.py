@@ -8,7 +8,7 @@ import pytest
 from spinlake.sketches import queries
 from spinlake.sketches.distributions import heavy_titles
 from spinlake.sketches.sampling import sample_listeners
-from spinlake.sketches.similar_audiences import similar_audiences
+from spinlake.sketches.similar_audiences import CROWDED_BUCKET, similar_audiences, split_crowds
 from tests.builders import events_of, log_of, play
 from tests.comparison import as_tuples, assert_rows, sql_rows
 
@@ -112,6 +112,24 @@ def test_similar_audiences_finds_the_smallest_pairs_at_the_threshold(spark):
     assert len(found) >= 90 and {row[2:] for row in found} == {(3, 0.3)}
 
 
+def test_two_accounts_that_play_everything_pair_no_small_artists(spark, monkeypatch):
+    rows = []
+    for pair in range(600):
+        fans = ["robot", "shop", *(f"{pair}-{n}" for n in range(5))]
+        rows += [play(artist=f"{pair} left", userid=fan) for fan in fans[:5]]
+        rows += [play(artist=f"{pair} right", userid=fan) for fan in fans[:3] + fans[5:]]
+    parts = []
+
+    def recorded(*arguments):
+        parts.append(split_crowds(*arguments))
+        return parts[-1]
+
+    monkeypatch.setattr(f"{similar_audiences.__module__}.split_crowds", recorded)
+    assert similar_audiences(events_of(spark, rows)).count() >= 0.98 * 600
+    assert parts[0].groupBy("bucket", "part").count().where(f"count > {CROWDED_BUCKET}").isEmpty()
+    assert not parts[0].where("part <> 0").isEmpty()
+
+
 def test_samples_hold_whole_listeners_and_nest(spark):
     users = [*map(str, range(2000)), "", None]
     log = log_of(spark, [play(userid=user, page=page) for user in users for page in ("Home", None)])
