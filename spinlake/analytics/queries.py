@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinlake.analytics import catalog, charts, listeners, sessions, usage
+from spinlake.analytics import accounts, catalog, charts, feedback, listeners, sessions, usage
 from spinlake.sources.inputs import read_catalog, read_events
 
 
@@ -99,3 +99,13 @@ def song_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def song_skip_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each track is skipped."""
     return sessions.song_skip_rates(read_events(spark, folder))
+
+
+def song_feedback(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each track is liked."""
+    return feedback.song_feedback(read_events(spark, folder))
+
+
+def shared_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that listen in several sessions at once."""
+    return accounts.shared_accounts(read_events(spark, folder))

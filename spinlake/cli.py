@@ -19,17 +19,22 @@ from spinlake.plans.compaction import compact_songs
 from spinlake.plans.comparison import compare_lakes
 from spinlake.plans.erasure import closed_accounts, erase_users
 from spinlake.plans.incremental import backfill
+from spinlake.plans.mart import publish_listening_mart
 from spinlake.plans.month_report import daily_listening
+from spinlake.quality.attribution import attribute_events
 from spinlake.quality.keys import check_lake_keys
 from spinlake.session import application_session
 from spinlake.sources.datasets import LOG_FILES, SONG_FILES
+from spinlake.sources.drift import schema_drift
 from spinlake.sources.events import to_events
-from spinlake.sources.inputs import parse_inputs
+from spinlake.sources.inputs import PARSED_LOG, parse_inputs, read_log
+from spinlake.sources.inventory import file_inventory
 from spinlake.sources.json_files import read_records, stream_records, with_file_date
 from spinlake.sources.quarantine import QUARANTINE, validate_inputs
 from spinlake.star.tables import ARTISTS, SONGS, STAR_TABLES
 from spinlake.storage.lake import Lake
 from spinlake.storage.scratch import materialize
+from spinlake.storage.staging import StaleLoad
 from spinlake.streaming import hourly, ingest, listening_sessions, star_load, trending, upgrades
 from spinlake.streaming.runner import wait_for
 
@@ -82,7 +87,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         if report is None:
             return 0
         report.show(options.rows, truncate=False)
-    except (FileNotFoundError, AnalysisException) as error:
+    except (FileNotFoundError, AnalysisException, StaleLoad) as error:
         print(f"spinlake: {error}", file=sys.stderr)
         return 1
     return int("readable" in report.columns and not report.where("NOT readable").isEmpty())
@@ -145,6 +150,28 @@ def _month(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return daily_listening(Lake(spark, options.lake), options.year, options.month).orderBy("day")
 
 
+def _mart(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish plays and listeners by month and song, from the stored tables."""
+    mart = publish_listening_mart(Lake(spark, options.lake), options.output)
+    return mart.orderBy(mart.songplays.desc())
+
+
+def _drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the fields and kinds of value in the JSON inputs, next to the declared types."""
+    return schema_drift(spark, options.input, options.recursive).orderBy("dataset", "field", "kind")
+
+
+def _inventory(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the JSON files that a load in the default layout would miss."""
+    return file_inventory(spark, options.input).where("NOT in_default_layout OR records IS NULL")
+
+
+def _attribute(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the parsed log with the user ids that its sessions reveal."""
+    repaired = attribute_events(read_log(spark, options.tables))
+    repaired.select(*PARSED_LOG.columns).write.parquet(options.output)
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the rows of the stored tables."""
     return audit(Lake(spark, options.lake))
@@ -221,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
         "tables": {"help": "folder of input tables"},
         "delivery": {"help": "name of the delivery; a name that is loaded already adds nothing"},
         "updates": {"help": "root that holds the later catalogue's song_data/"},
+        "output": {"help": "Parquet folder to write"},
         "year": {"type": int},
         "month": {"type": int, "choices": range(1, 13), "metavar": "month"},
         "job": {"choices": _STREAM_JOBS},
@@ -257,6 +285,10 @@ def _parser() -> argparse.ArgumentParser:
         "check-keys": (_check_keys, "lake"),
         "diff": (_diff, "lake", "newer"),
         "month": (_month, "lake", "year", "month"),
+        "mart": (_mart, "lake", "output"),
+        "drift": (_drift, "input", "--recursive"),
+        "inventory": (_inventory, "input"),
+        "attribute": (_attribute, "tables", "output"),
         "compact": (_compact, "lake"),
         "validate": (_validate, "input", "lake", "--recursive"),
         "stream": (_stream, "job", "input", "lake", "--layout", "--interval", "--files-per-batch"),

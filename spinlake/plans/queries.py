@@ -12,6 +12,7 @@ from spinlake.plans.audit import audit
 from spinlake.plans.compaction import compact_songs
 from spinlake.plans.comparison import compare_lakes
 from spinlake.plans.erasure import closed_accounts, erase_users
+from spinlake.plans.mart import LISTENING_MART, publish_listening_mart
 from spinlake.plans.month_report import daily_listening
 from spinlake.session import run_together
 from spinlake.sources.datasets import DATASETS, SONG_FILES
@@ -44,7 +45,7 @@ def activity_load(spark: SparkSession, folder: str) -> DataFrame:
     lake, input_root = Lake.scratch(spark), restore_json(spark, folder, *DATASETS)
     refresh.load_catalog(input_root, lake)
     refresh.load_activity(input_root, lake)
-    # The JSON log has 32-bit session numbers, and they were stored that way.
+    # The JSON log has 32-bit session numbers.
     return lake.read(SONGPLAYS).withColumn("session_id", F.col("session_id").cast("int"))
 
 
@@ -136,6 +137,13 @@ def lake_month_read(
     return daily_listening(_lake_with(spark, folder, SONGPLAYS, TIME), year, month)
 
 
+def lake_listening_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and listeners by month and song, published from the stored star schema alone."""
+    tables = (SONGS, ARTISTS, USERS, TIME, SONGPLAYS)
+    lake = _lake_with(spark, folder, *tables, layouts=COMPACT_LAYOUTS)
+    return publish_listening_mart(lake, lake.path(LISTENING_MART))
+
+
 def listener_erasure(spark: SparkSession, folder: str) -> DataFrame:
     """Erase the closed accounts from the stored users and songplays, and count what went."""
     lake = _lake_with(spark, folder, USERS, SONGPLAYS)

@@ -1,11 +1,15 @@
 """Ready-made runs of the quality checks over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spinlake.quality import clocks, delivery, matching, recovery
+from spinlake.quality.attribution import attribute_events
 from spinlake.quality.keys import check_input_keys
 from spinlake.quality.profile import column_profile
-from spinlake.sources.inputs import read_catalog, read_events, read_log
+from spinlake.sources.events import to_events
+from spinlake.sources.inputs import PARSED_LOG, read_catalog, read_events, read_log
+from spinlake.storage.lake import Lake, Table
 
 
 def unmatched_plays(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +66,19 @@ def normalized_title_match(spark: SparkSession, folder: str) -> DataFrame:
 def fuzzy_title_match(spark: SparkSession, folder: str) -> DataFrame:
     """The likely song behind each misspelt title."""
     return recovery.fuzzy_matches(read_events(spark, folder), read_catalog(spark, folder))
+
+
+def anonymous_event_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the log with the user ids that sessions reveal, and list the events that had none."""
+    repaired = Table(PARSED_LOG.name, {**PARSED_LOG.columns, "candidates": "bigint"})
+    stored = Lake.scratch(spark).store(repaired, attribute_events(read_log(spark, folder)))
+    return to_events(stored.where(F.col("candidates").isNotNull())).select(
+        "file_date",
+        "session_id",
+        "item_in_session",
+        F.col("start_time").alias("event_time"),
+        "page",
+        "song",
+        "candidates",
+        F.when(F.col("candidates") == 1, F.col("user_id")).alias("user_id"),
+    )
