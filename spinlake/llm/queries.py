@@ -15,7 +15,7 @@ from spinlake.llm.jaccard_join import similarity_classes
 from spinlake.llm.licenses import find_licenses
 from spinlake.llm.pii import find_personal_data, listed, train_span_model
 from spinlake.llm.pii_candidates import STRICT_KINDS
-from spinlake.llm.sentence_pieces import encode_pieces
+from spinlake.llm.sentence_pieces import encode_pieces, with_digests
 from spinlake.llm.suffix_dedup import remove_repeats
 from spinlake.llm.token_files import read_tokens, write_tokens
 from spinlake.llm.warc import page_id_of, read_warc, write_warc
@@ -38,14 +38,8 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
     """Digests of each document's SentencePiece ids and of their decoding, and the bytes traced."""
     documents = read_table(spark, folder, "documents")
     pieces = encode_pieces(documents, tokenizer_file(PIECE_MODEL, tokenizers), round_trip=True)
-    traced = F.zeroifnull(F.array_max("ends") - F.array_min("starts"))
-    return pieces.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        traced.cast("bigint").alias("source_bytes"),
-    )
+    traced = F.zeroifnull(F.array_max("ends") - F.array_min("starts")).cast("bigint")
+    return with_digests(pieces).withColumn("source_bytes", traced).drop("ids", "starts", "ends")
 
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:

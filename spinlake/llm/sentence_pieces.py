@@ -39,6 +39,16 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     return rows.mapInArrow(decode, "doc_id bigint, text string")
 
 
+def with_digests(round_trips: DataFrame) -> DataFrame:
+    """Add `n_tokens` and the SHA-256 of the comma-joined ids, and reduce `decoded` to its own."""
+    digests = {
+        "n_tokens": F.size("ids").cast("bigint"),
+        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+        "decoded_sha256": F.sha2("decoded", 256),
+    }
+    return round_trips.withColumns(digests).drop("decoded")
+
+
 def _encode(
     serialized: bytes, round_trip: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
