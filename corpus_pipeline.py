@@ -15,7 +15,7 @@ from spinlake.llm.exact_dedup import exact_duplicates
 from spinlake.llm.importance import resample_by_quality
 from spinlake.llm.jaccard_join import similarity_classes
 from spinlake.llm.queries import PIECE_MODEL, tokenizer_file
-from spinlake.llm.sentence_pieces import encode_pieces
+from spinlake.llm.sentence_pieces import encode_pieces, with_digests
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's SentencePiece ids, their source spans and their number."""
-    pieces = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
-    return pieces.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Each document's SentencePiece ids, their source spans, and digests of the round trip."""
+    return with_digests(encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=True))
 
 
 STAGES = [
