@@ -49,6 +49,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
+def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose `doc_id` is among some rows. Bare ids are the likeliest to be broadcast."""
+    return texts.join(broadcast_if_small(store(wanted.select("doc_id"))), "doc_id", "left_semi")
+
+
 def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not among the dropped rows."""
     rows = identified(documents)
