@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.llm.corpus import broadcast_if_small, document_texts, store
+from spinlake.llm.corpus import document_texts, store, texts_of
 from spinlake.llm.shingles import share_of, shingle_hashes, shingles
 from spinlake.operators.joins import skew_join
 
@@ -137,7 +137,7 @@ def _exact_containment(
     texts: DataFrame, items: DataFrame, candidates: DataFrame, shingle_words: int
 ) -> DataFrame:
     """Compare the shingles themselves. A document is shingled once for all its candidates."""
-    suspects = store(
+    suspects = (
         skew_join(candidates, items.drop("hashes"), ["item"])
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
@@ -145,7 +145,8 @@ def _exact_containment(
     share = F.size(F.array_intersect("shingles", "present")) / F.size("shingles")
     present = F.array_intersect(shingles("text", shingle_words), F.flatten("items.shingles"))
     return (
-        texts.join(broadcast_if_small(suspects), "doc_id")
+        texts_of(texts, candidates.select("doc_id").distinct())
+        .join(suspects, "doc_id")
         .select("doc_id", "items", present.alias("present"))
         .select("doc_id", "present", F.inline("items"))
         .select("doc_id", "item_id", share.alias("containment"))
