@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.llm.corpus import broadcast_if_small, document_texts, store
+from spinlake.llm.corpus import document_texts, store, texts_of
 from spinlake.operators.joins import skew_join
 
 
@@ -24,16 +24,19 @@ def exact_duplicates(documents: DataFrame, hash_bytes: int = 16) -> DataFrame:
     is an aggregation: each task sends one copy of a text, however large its group is.
     """
     texts = document_texts(documents)
-    digests = store(texts.select("doc_id", F.unhex(F.sha2(squeezed("text"), 256)).alias("digest")))
-    hashed = digests.withColumn("hash", F.substring("digest", 1, hash_bytes))
-    suspects = _texts_with_hashes(texts, hashed, _repeated_hashes(hashed))
-    groups = store(_groups_of_equal_bytes(suspects).drop("text"))
+    content_hash = F.substring("digest", 1, hash_bytes)
+    hashed = store(_digested(texts).drop("text")).withColumn("hash", content_hash)
 
+    def texts_with(hashes: DataFrame) -> DataFrame:
+        members = skew_join(hashed, hashes, ["hash"], "left_semi")
+        return _digested(texts_of(texts, members)).withColumn("hash", content_hash)
+
+    groups = store(_groups_of_equal_bytes(texts_with(_repeated_hashes(hashed))).drop("text"))
     collisions = _repeated_hashes(groups)
     if collisions.isEmpty():
         grouped = skew_join(hashed, groups, ["hash"], "left")
     else:
-        collided = store(_texts_with_hashes(texts, hashed, collisions))
+        collided = store(texts_with(collisions))
         by_text = skew_join(collided, store(_groups_of_equal_bytes(collided)), ["hash", "text"])
         others = skew_join(hashed, collisions, ["hash"], "left_anti")
         grouped = skew_join(others, groups, ["hash"], "left").unionByName(by_text.drop("text"))
@@ -52,9 +55,9 @@ def _repeated_hashes(rows: DataFrame) -> DataFrame:
     return store(rows.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
 
 
-def _texts_with_hashes(texts: DataFrame, hashed: DataFrame, hashes: DataFrame) -> DataFrame:
-    members = store(skew_join(hashed, hashes, ["hash"], "left_semi"))
-    return texts.join(broadcast_if_small(members), "doc_id").withColumn("text", squeezed("text"))
+def _digested(texts: DataFrame) -> DataFrame:
+    digest = F.unhex(F.sha2("text", 256))
+    return texts.withColumn("text", squeezed("text")).withColumn("digest", digest)
 
 
 def _groups_of_equal_bytes(members: DataFrame) -> DataFrame:
