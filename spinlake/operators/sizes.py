@@ -12,6 +12,8 @@ SAMPLED_FILES = 200
 # many times as much in memory, so the default of 10 MB admits 120 MB of measured rows.
 _EXPANSION = 12
 
+_WORTH_DEALING = 1 << 20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are small enough for `spark.sql.autoBroadcastJoinThreshold`.
@@ -22,8 +24,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if threshold <= 0:
         return False
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= threshold or bytes_in_memory(rows) <= threshold * _EXPANSION
+    return _estimated_bytes(rows) <= threshold or bytes_in_memory(rows) <= threshold * _EXPANSION
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out a table whose few files would leave most cores idle during costly work on it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not 0 < 2 * len(rows._jdf.inputFiles()) <= cores:
+        return rows
+    split = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_worth_it = _WORTH_DEALING < _estimated_bytes(rows) < cores * split // 2
+    return rows.repartition(cores, key) if is_worth_it else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def bytes_in_memory(rows: DataFrame) -> int:

@@ -5,6 +5,7 @@ import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ _SETTINGS = {
 }
 
 _LOCAL_SETTINGS = _SETTINGS | {
+    # Tasks import this package, which need not be installed for a session on this machine.
+    "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
