@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlake.operators.ranking import top_per_group
-from spinlake.operators.sizes import fits_broadcast
-from spinlake.session import session_setting
+from spinlake.operators.sizes import fits_broadcast, on_all_cores
+from spinlake.session import shared_setting
 from spinlake.storage.scratch import materialize
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,15 +32,16 @@ def identified(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 
 def document_texts(documents: DataFrame) -> DataFrame:
     """Each document's `doc_id` and `text`, neither of them null."""
-    return identified(documents).select(
+    texts = identified(documents).select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
+    return on_all_cores(texts, "doc_id")
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the disk that its shuffles took."""
-    with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    with shared_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
         return materialize(rows)
 
 
