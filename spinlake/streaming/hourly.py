@@ -1,17 +1,22 @@
 """Live play counts by hour and subscription level."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinlake.functions.times import HOUR, slot_start, utc_date
 from spinlake.functions.values import positive, sum_or_zero
-from spinlake.session import session_setting
+from spinlake.session import run_together
 from spinlake.sources.events import EVENT_FIELDS, plays, timed
 from spinlake.storage.lake import Lake, Table
+from spinlake.storage.scratch import staged
 from spinlake.storage.snapshots import merge_snapshot, read_snapshot
-from spinlake.streaming.runner import start
+from spinlake.storage.staging import Staging, append_once
+from spinlake.streaming.runner import start_batches
 
+# `load` names the batch that the table was last brought up to date with.
 HOURLY_PLAYS = Table(
     "hourly_plays",
     {
@@ -20,13 +25,11 @@ HOURLY_PLAYS = Table(
         "plays": "bigint",
         "seconds": "double",
         "late_plays": "bigint",
+        "load": "string",
     },
 )
 LATE_PLAYS = Table("late_plays", EVENT_FIELDS | {"file_date": "date", "start_time": "timestamp"})
 
-# The state is a row per hour and level whatever the traffic, so a few stores hold all of it.
-_STATE_PARTITIONS = 2
-
 
 def start_hourly_plays(
     events: DataFrame, lake: Lake, interval: str | None = None, allowed_days: int = 3
@@ -37,29 +40,39 @@ def start_hourly_plays(
     play alone, unlike a watermark, so the figures do not depend on how the stream is batched.
     """
     is_late = F.datediff("file_date", utc_date("start_time")) > allowed_days
-    played = timed(plays(events))
-    totals = played.groupBy(slot_start("start_time", HOUR).alias("hour_start"), "level").agg(
-        F.count_if(~is_late).alias("plays"),
-        sum_or_zero(F.when(~is_late, positive("length"))).alias("seconds"),
-        F.count_if(is_late).alias("late_plays"),
+    played = timed(plays(events)).select(
+        slot_start("start_time", HOUR).alias("hour_start"),
+        "level",
+        (~is_late).cast("bigint").alias("plays"),
+        F.when(~is_late, positive("length")).alias("seconds"),
+        is_late.cast("bigint").alias("late_plays"),
+        F.when(is_late, F.struct(*LATE_PLAYS.columns)).alias("late"),
     )
-    figures = totals.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: merge_snapshot(lake, HOURLY_PLAYS, changed, _latest_figures)
-    )
-    late = played.where(is_late).select(*LATE_PLAYS.columns).writeStream.format("parquet")
-    with session_setting(events.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        return [
-            start(figures, lake, HOURLY_PLAYS.name, interval),
-            start(late.option("path", lake.path(LATE_PLAYS)), lake, LATE_PLAYS.name, interval),
-        ]
+    return start_batches(played, lake, HOURLY_PLAYS.name, _load_batch, interval)
 
 
 def hourly_plays(lake: Lake) -> DataFrame:
     """The current figures."""
-    return read_snapshot(lake, HOURLY_PLAYS)
+    return read_snapshot(lake, HOURLY_PLAYS).drop("load")
+
+
+def _load_batch(lake: Lake, load: str, batch: DataFrame) -> None:
+    with staged(batch) as played:
+        late = played.where(F.col("late_plays") > 0).select("late.*")
+        run_together(
+            lake.spark,
+            partial(append_once, lake, LATE_PLAYS, load, late),
+            partial(_add_figures, lake, load, played.drop("late")),
+        )
+
+
+def _add_figures(lake: Lake, load: str, played: DataFrame) -> None:
+    """Only the latest batch can be delivered again, and the table tells which that was."""
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (sum_or_zero(figure).alias(figure) for figure in ("plays", "seconds", "late_plays"))
+        return rows.groupBy("hour_start", "level").agg(*sums, F.lit(load).alias("load"))
 
-def _latest_figures(rows: DataFrame) -> DataFrame:
-    """Figures only ever grow, so the greatest is the latest, also when a batch is redelivered."""
-    latest = (F.max(figure).alias(figure) for figure in ("plays", "seconds", "late_plays"))
-    return rows.groupBy("hour_start", "level").agg(*latest)
+    Staging(lake, HOURLY_PLAYS).recover()
+    if read_snapshot(lake, HOURLY_PLAYS).where(F.col("load") == load).isEmpty():
+        merge_snapshot(lake, HOURLY_PLAYS, played.withColumn("load", F.lit(load)), add_up)
