@@ -98,7 +98,9 @@ def _piece_bands(wordings: DataFrame, containment: float, miss_probability: floa
 def _window_bands(texts: DataFrame, bands: int) -> DataFrame:
     """The `minhash` of each band of each window, with the window's `start` in its `shingles`.
 
-    The rows stay inside one generated loop, where the shingles are passed on by reference.
+    The rows must stay inside one generated loop, which passes the shingles on by reference. A
+    lambda in a generator would end that loop and copy them for every window, and an inner generator
+    over a column would make Spark compute the column twice.
     """
     members = [f"hash_{k}" for k in range(WINDOW)]
 
@@ -110,7 +112,8 @@ def _window_bands(texts: DataFrame, bands: int) -> DataFrame:
     minhash = F.least(*(_permuted(F.col(member)) for member in members))
     return (
         texts.select("doc_id", shingles("text", SHINGLE_WORDS).alias("shingles"))
-        .select("doc_id", "shingles", F.inline(F.transform(starts, window)))
+        .withColumn("windows", F.transform(starts, window))
+        .select("doc_id", "shingles", F.inline_outer("windows"))
         .withColumn("band", F.explode(F.lit(list(range(1, bands + 1)))))
         .select("doc_id", "shingles", "start", minhash.alias("minhash"))
     )

@@ -1,5 +1,7 @@
 """The licence scan finds planted wordings at every alignment, and nothing else."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,12 @@ def test_shingles_scattered_over_a_document_are_no_notice(spark):
     assert find_licenses(table(spark, [(1, " ".join(parts))])).isEmpty()
 
 
+def test_a_very_long_text_takes_linear_time(spark):
+    began, text = time.monotonic(), f"{prose(1, 1000)} " * 500 + "All rights reserved."
+    assert find_licenses(table(spark, [(1, text)])).first().near_word > 499_000
+    assert time.monotonic() - began < 60
+
+
 def test_bands_meet_the_miss_probability(spark):
     needed = licenses.bands_needed(F.col("id"), 0.8, 0.001)
     bands = dict(spark.range(1, 6).select("id", needed).collect())
