@@ -65,12 +65,12 @@ def match_plays(events: DataFrame, songs: DataFrame, *carried: str) -> DataFrame
     return skew_join(played, song_keys(songs), ["title"]).select(*FACT_COLUMNS, *carried)
 
 
-def with_ids(facts: DataFrame, after: int = 0) -> DataFrame:
-    """Add a unique `songplay_id` above `after`, without a shuffle.
+def with_ids(facts: DataFrame) -> DataFrame:
+    """Add a unique, positive `songplay_id`, without a shuffle.
 
     The ids have gaps and differ between runs; `with_stable_keys` gives lasting ones.
     """
-    songplay_id = F.monotonically_increasing_id() + (after + 1)
+    songplay_id = F.monotonically_increasing_id() + 1
     return facts.select(songplay_id.alias("songplay_id"), "*")
 
 

@@ -4,6 +4,7 @@ import io
 import math
 from collections.abc import Iterable
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,14 +12,12 @@ from pyspark.sql import DataFrame
 
 from spinlake.plain_sql import with_shared_relations
 
-INPUT_TABLES = ("log_data", "song_data", "song_updates", "log_lines", "song_lines")
-
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's input tables as views."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return pa.table(connection.sql(statement))
 
 

@@ -60,7 +60,7 @@ def test_refresh_builds_the_five_tables_in_their_layouts(input_root, lake):
     assert folders(lake, ARTISTS) == folders(lake, SONGPLAYS) == {"."}
 
     songplays = lake.spark.read.parquet(lake.path(SONGPLAYS))
-    assert dict(songplays.dtypes) == SONGPLAYS.columns | {"session_id": "int"}
+    assert dict(songplays.dtypes) == SONGPLAYS.columns
     assert songplays.where("songplay_id > 0").select("songplay_id").distinct().count() == 5
     assert_rows(
         songplays.select("start_time", "user_id", "song_id", "artist_id", "session_id"),
