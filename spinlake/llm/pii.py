@@ -48,6 +48,17 @@ class SpanModel:
         """Add the `probability` that each row's `features` are those of personal data."""
         return self.calibration.transform(_scored(self.trees, candidates)).drop("score")
 
+    def save(self, folder: str) -> None:
+        """Write the model to a new folder."""
+        self.trees.save(f"{folder}/trees")
+        self.calibration.save(f"{folder}/calibration")
+
+    @classmethod
+    def load(cls, folder: str) -> "SpanModel":
+        """The model that `save` wrote."""
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        return cls(trees, IsotonicRegressionModel.load(f"{folder}/calibration"))
+
 
 def train_span_model(
     labelled: DataFrame, max_texts: int = 100_000, trees: int = 20, depth: int = 5

@@ -1,6 +1,7 @@
 """Binary files that tasks write and read themselves, on any store that Arrow can open."""
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,7 +27,7 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
     A lost task leaves no visible file, and a task that is run again replaces its own.
     """
-    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system, folder = _locate(folder_uri)
     system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
@@ -36,6 +37,10 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 def open_file(location: str) -> pa.NativeFile:
     """Open a URI or a local path for reading at any offset."""
-    absolute = location if ":/" in location else os.path.abspath(location)
-    system, path = fs.FileSystem.from_uri(absolute)
+    system, path = _locate(location if ":/" in location else os.path.abspath(location))
     return system.open_input_file(path)
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow knows Hadoop's `s3a` and `s3n` as `s3`."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))

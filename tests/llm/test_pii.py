@@ -10,7 +10,7 @@ from hashlib import sha256
 
 import pytest
 
-from spinlake.llm.pii import find_personal_data, redact, train_span_model
+from spinlake.llm.pii import SpanModel, find_personal_data, redact, train_span_model
 from spinlake.llm.pii_candidates import lines_to_search, proposed_spans, strict_spans
 from spinlake.llm.queries import personal_data_report
 from tests.comparison import assert_rows
@@ -110,11 +110,13 @@ def test_held_out_spans_are_found_and_look_alikes_left(spark, model):
     assert {s["kind"] for row in by_id(only_phones).values() for s in row["spans"]} == {"phone"}
 
 
-def test_redaction_among_odd_rows(spark, model):
+def test_a_saved_model_redacts_among_odd_rows(spark, model, tmp_path):
+    model.save(str(tmp_path))
     text = "🎵 ann@10.0.0.1.example.org\ncall 212-555-0100 or +44 20 7946 0000\norder 212-555-0100"
     documents, texts = odd_corpus(spark, [text, text])
     texts[0] = texts[1] = "🎵 [EMAIL]\ncall [PHONE] or [PHONE]\norder 212-555-0100"
-    assert_rows(redact(documents, find_personal_data(documents, model)), texts.items())
+    found = find_personal_data(documents, SpanModel.load(str(tmp_path)))
+    assert_rows(redact(documents, found), texts.items())
 
 
 def test_without_labels_the_report_lists_the_strict_spans(spark):
