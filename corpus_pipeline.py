@@ -4,8 +4,12 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 also holds `labels` and `benchmark`. All but the last return documents with their columns unchanged.
 In every stage a null text is empty, a row without an id goes, rows that share an id become one,
 and no documents give no documents. `spinlake.llm` has the operators.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from spinlake.llm.importance import resample_by_quality
 from spinlake.llm.jaccard_join import similarity_classes
 from spinlake.llm.queries import PIECE_MODEL, tokenizer_file
 from spinlake.llm.sentence_pieces import encode_pieces, with_digests
+from spinlake.session import application_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="folder of documents, labels and benchmark in Parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    options = parser.parse_args()
+    run(application_session(), options.tables).write.parquet(options.output)
