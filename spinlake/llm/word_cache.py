@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,28 @@ from spinlake.llm.buffers import flat_bytes
 _MAX_CACHE_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 150
 
+# Latin letters, perhaps after a space: what the byte-level split pattern leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# Byte-level vocabularies spell a byte as its Latin-1 character, and the invisible ones from U+0100.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
+_ALPHABET = "".join(chr(_SPELLING.get(byte, byte)) for byte in range(256))
+
+
+class _Cache(dict):
+    """The packed ids of each word, filled on demand and emptied when it is full."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self._encode, self._bytes = encode, 0
+
+    def __missing__(self, word: str) -> bytes:
+        if self._bytes > _MAX_CACHE_BYTES:
+            self.clear()
+            self._bytes = 0
+        ids = self[word] = array("I", self._encode(word)).tobytes()
+        self._bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
+        return ids
+
 
 class CachingTokenizer:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
@@ -28,8 +52,8 @@ class CachingTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _splits_at_word_breaks(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._model = self._tokenizer.model
+        self._cache = _Cache(self._encode_word)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text's ids."""
@@ -42,31 +66,31 @@ class CachingTokenizer:
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         words = parts.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, bounds = flat_bytes(self._look_up(distinct).take(words.indices))
+        encoded = pa.array(list(map(self._cache.__getitem__, distinct)), pa.large_binary())
+        ids, bounds = flat_bytes(encoded.take(words.indices))
         return ids.view(np.uint32), bounds[np.searchsorted(cuts, offsets)] // 4
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > _MAX_CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update(zip(new, (array("I", encoding.ids).tobytes() for encoding in encodings)))
-        self._known_bytes += len(new) * _BYTES_PER_ENTRY + 3 * sum(map(len, new))
-        return pa.array([known[word] for word in words], pa.large_binary())
+    def _encode_word(self, word: str) -> list[int]:
+        """A plain word goes straight to the tokenizer's model, as splitting it would do nothing."""
+        if self._cuts_words and _PLAIN_WORD.fullmatch(word):
+            spelled = word.encode().decode("latin-1").translate(_ALPHABET)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
 
 
 def _word_breaks(data: np.ndarray) -> np.ndarray:
     """Between each two bytes, whether the byte-level split pattern surely breaks there.
 
     It does between visible ASCII and a space or line feed, before a space that leads visible ASCII,
-    and between a small letter and a full stop or comma.
+    after a lone line feed within visible ASCII, and between a small letter and a stop or comma.
     """
     visible, space = (data > 0x20) & (data < 0x7F), data == ord(" ")
     letter = (data >= ord("a")) & (data <= ord("z"))
-    breaks = visible[:-1] & (space | (data == ord("\n")))[1:]
+    line_feed = data == ord("\n")
+    breaks = visible[:-1] & (space | line_feed)[1:]
     breaks |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
     breaks[:-1] |= space[1:-1] & visible[2:]
+    breaks[1:] |= visible[:-2] & line_feed[1:-1] & visible[2:]
     return breaks
 
 
@@ -74,9 +98,10 @@ def _splits_at_word_breaks(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
 
     def is_self_contained(token: dict) -> bool:
-        content = np.frombuffer(token["content"].encode(), np.uint8)
+        text = token["content"]
+        may_be_cut = re.search(r"\s", text) or _word_breaks(np.array(list(text.encode()))).any()
         looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not (looks_around or " " in token["content"] or _word_breaks(content).any())
+        return not (looks_around or may_be_cut or _PLAIN_WORD.fullmatch(text))
 
     return (
         definition["normalizer"] is None

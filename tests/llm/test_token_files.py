@@ -79,6 +79,12 @@ def test_the_word_cache_changes_no_id(name):
             assert ids[start:end].tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_every_latin_character_is_encoded_as_the_library_does(tokenizer_path):
+    text = "".join(f" a{chr(code)}b\n{chr(code)}" for code in range(0x300))
+    ids, _ = CachingTokenizer(Path(tokenizer_path).read_text("utf-8")).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_path).encode(text).ids
+
+
 def test_odd_rows_round_trip_over_several_files(spark, tmp_path, tokenizer_path, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     documents, texts = odd_corpus(spark, [prose(seed % 20, 30) for seed in range(40)])
