@@ -28,16 +28,23 @@ def adjacency(
     that are lost with an executor come back from storage.
     """
     edges = materialize(edges)
-    tasks = min(shuffle_partitions(edges.sparkSession), 1 + edges.count() // _MIN_EDGES_PER_TASK)
+    count = edges.count()
+    tasks = min(shuffle_partitions(edges.sparkSession), 1 + count // _MIN_EDGES_PER_TASK)
     if fits_broadcast(nodes):
-        return _by_target(edges, tasks)
+        return _by_target(edges, tasks, max(hub_degree, count // tasks))
     return _by_source(edges, tasks, hub_degree)
 
 
 @contextmanager
-def _by_target(edges: DataFrame, tasks: int) -> Iterator[Send]:
-    """Broadcast the nodes, and sum up by target with no shuffle. Their number bounds each group."""
-    with cached(edges.repartition(tasks, "target")) as placed:
+def _by_target(edges: DataFrame, tasks: int, hub_degree: int) -> Iterator[Send]:
+    """Broadcast the nodes, and sum up by target with no shuffle.
+
+    If a target has more edges than a task's share, they are dealt into shards. Only partial sums
+    are shuffled then.
+    """
+    is_hub = in_large_groups(edges, ["target"], above=hub_degree) if tasks > 1 else None
+    shard = [] if is_hub is None else [F.when(is_hub, F.pmod(F.hash("source"), F.lit(8 * tasks)))]
+    with cached(edges.repartition(tasks, "target", *shard)) as placed:
         yield lambda nodes: placed.join(F.broadcast(_as_sources(nodes)), "source")
 
 

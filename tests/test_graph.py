@@ -50,6 +50,15 @@ def test_pagerank_of_awkward_graphs(spark, no_broadcasts, edges):
     assert dict(as_tuples(scores)) == pytest.approx(exact_pagerank(range(16), edges), rel=1e-6)
 
 
+def test_the_edges_into_a_hub_are_spread_over_all_tasks(spark):
+    edges = spark.range(330_000).selectExpr("id % 5000 AS source", "id % 2 * id AS target")
+    nodes = spark.range(5000).toDF("node")
+    with adjacency(edges, nodes) as send:
+        sent = send(nodes).selectExpr("spark_partition_id() AS task")
+        sizes = [size for _, size in sent.groupBy("task").count().collect()]
+    assert sum(sizes) == 330_000 and max(sizes) < 330_000 * 0.4
+
+
 def test_a_hub_is_sharded_and_every_edge_is_still_reached_once(spark, no_broadcasts):
     pairs = [(0, n) for n in range(300)] + [(1, 2)]
     edges = frame(spark, pairs, source="bigint", target="bigint")
