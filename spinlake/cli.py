@@ -60,6 +60,11 @@ _STREAM_JOBS = {
     "sessions": listening_sessions.start_sessions,
     "upgrades": upgrades.start_upgrade_links,
 }
+_STREAM_VIEWS = {
+    "trending": trending.TRENDING,
+    "sessions": listening_sessions.SESSIONS,
+    "upgrades": upgrades.UPGRADE_LINKS,
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -213,6 +218,15 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     wait_for(job(to_events(with_file_date(records)), lake, options.interval))
 
 
+def _compact_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Drop the superseded results of a stopped streaming job, and merge its small files."""
+    lake, view = Lake(spark, options.lake), _STREAM_VIEWS[options.view]
+    if not lake.has(view.summaries):
+        raise FileNotFoundError(f"{options.view} has stored nothing in {lake.root}")
+    view.compact(lake)
+    return audit(lake, (view.summaries, view.results))
+
+
 def _parse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Parse the JSON inputs into the folder of tables that the queries read."""
     parse_inputs(spark, options.input, options.tables, options.recursive)
@@ -252,6 +266,7 @@ def _parser() -> argparse.ArgumentParser:
         "year": {"type": int},
         "month": {"type": int, "choices": range(1, 13), "metavar": "month"},
         "job": {"choices": _STREAM_JOBS},
+        "view": {"choices": _STREAM_VIEWS},
         "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
         "--recursive": {"action": "store_true", "help": "read JSON files at any depth"},
         "--run-id": {"help": "skip the tables that a run with this id has finished"},
@@ -292,6 +307,7 @@ def _parser() -> argparse.ArgumentParser:
         "compact": (_compact, "lake"),
         "validate": (_validate, "input", "lake", "--recursive"),
         "stream": (_stream, "job", "input", "lake", "--layout", "--interval", "--files-per-batch"),
+        "compact-stream": (_compact_stream, "view", "lake"),
         "parse": (_parse, "input", "tables", "--recursive"),
         "query": (_query, "name", "tables", "--output"),
     }

@@ -48,6 +48,10 @@ class Staging:
         names = self._files.names(self.folder)
         return any(name.startswith((_LOAD, _REWRITE, _GENERATION)) for name in names)
 
+    def is_rewriting(self) -> bool:
+        """Whether the table is giving way to a new version, and so may lack rows."""
+        return any(self._marker(self.folder, prefix) for prefix in (_REWRITE, _GENERATION))
+
     def holds_rows(self) -> bool:
         """Whether a stopped change has left rows here, even half-written ones."""
         unfinished = self._files.exists(f"{self.folder}/_temporary")

@@ -11,7 +11,7 @@ from spinlake.functions.times import DAY, time_slot
 from spinlake.operators.joins import skew_join
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.scratch import staged
-from spinlake.storage.staging import append_once
+from spinlake.storage.staging import Staging, append_once, rewrite
 from spinlake.streaming.runner import start_batches
 
 EPOCH_DAY = "epoch_day"
@@ -29,12 +29,13 @@ def on_day_of(rows: DataFrame, instant: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class DailyView:
-    """A stored result that follows a stream. Both of its tables are only ever appended to.
+    """A stored result that follows a stream. A batch only appends to its two tables.
 
     `summarise` reduces a batch of events to rows of `summaries`, and `spread` repeats a summary for
     each `key` that it bears on; the summaries of one key lie at most `reach` days apart. `derive`
     turns all spread summaries of some keys into a new version of those keys' `results`. The column
     `version` must grow whenever a key's results change, and tells readers which rows count.
+    If parts of a key's results have versions of their own, `unit` names their columns.
     """
 
     summaries: Table
@@ -45,6 +46,7 @@ class DailyView:
     version: str
     spread: Callable[[DataFrame], DataFrame] = lambda summaries: summaries
     reach: int = 0
+    unit: tuple[str, ...] = ()
 
     def start(self, events: DataFrame, lake: Lake, interval: str | None) -> list[StreamingQuery]:
         """Follow a stream of events."""
@@ -66,8 +68,20 @@ class DailyView:
             revised = self.derive(skew_join(stored, named, self.key, "left_semi"))
             append_once(lake, self.results, load, revised)
 
-    def read(self, lake: Lake, *unit: str) -> DataFrame:
-        """The latest version of the results of each key, or of each other `unit`."""
-        latest_first = Window.partitionBy(*(unit or self.key)).orderBy(F.desc(self.version))
+    def read(self, lake: Lake) -> DataFrame:
+        """The latest version of each result."""
+        if Staging(lake, self.results).is_rewriting():
+            raise FileNotFoundError(f"{self.results.name} is half compacted; compact it again")
+        latest_first = Window.partitionBy(*(self.unit or self.key)).orderBy(F.desc(self.version))
         ranked = lake.read_or_empty(self.results).withColumn("_age", F.rank().over(latest_first))
         return ranked.where(F.col("_age") == 1).drop("_age").distinct()
+
+    def compact(self, lake: Lake) -> None:
+        """Drop superseded results and merge the batches' small files, while the stream is stopped.
+
+        What is read stays the same, and a batch that is delivered again is still known as loaded.
+        """
+        for table in (self.summaries, self.results):
+            Staging(lake, table).recover()
+        rewrite(lake, self.summaries, lake.read_or_empty(self.summaries))
+        rewrite(lake, self.results, self.read(lake))

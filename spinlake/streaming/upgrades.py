@@ -21,7 +21,7 @@ def start_upgrade_links(
 
 def plays_before_upgrade(lake: Lake) -> DataFrame:
     """Every upgrade so far, with the number of plays before it and the last song among them."""
-    return UPGRADE_LINKS.read(lake, "user_id", "upgraded_at")
+    return UPGRADE_LINKS.read(lake)
 
 
 def _listener_seconds(events: DataFrame) -> DataFrame:
@@ -83,4 +83,5 @@ UPGRADE_LINKS = DailyView(
     ),
     derive=_link,
     version="plays",
+    unit=("user_id", "upgraded_at"),
 )

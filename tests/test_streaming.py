@@ -7,6 +7,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
+from spinlake.cli import main
 from spinlake.operators.frames import ddl
 from spinlake.plans.refresh import refresh_from_tables
 from spinlake.sources.events import to_events
@@ -24,7 +25,7 @@ from spinlake.streaming.star_load import start_star_load
 from spinlake.streaming.trending import TRENDING, start_trending, trending_songs
 from spinlake.streaming.upgrades import UPGRADE_LINKS, plays_before_upgrade, start_upgrade_links
 from tests.builders import NAN, arrow_table, at, catalog_of, events_of, play, song
-from tests.comparison import assert_rows
+from tests.comparison import as_tuples, assert_rows
 from tests.failures import stopping_at
 
 HOUR = 3600
@@ -150,6 +151,34 @@ def test_a_late_play_revises_only_its_own_listener_or_track(spark, lake, view, r
     assert (before, lake.read(view.results).count()) == (5 * revised, 6 * revised)
 
 
+@pytest.mark.parametrize(("view", "moves"), [(TRENDING, 1), (SESSIONS, 2), (UPGRADE_LINKS, 5)])
+def test_a_stopped_compaction_is_finished_and_changes_no_result(spark, lake, view, moves):
+    batches = {"first": [play(60), play(90, page="Submit Upgrade")], "late": [play(30)]}
+    for load, rows in batches.items():
+        view.load_batch(lake, load, events_of(spark, rows))
+    current = as_tuples(view.read(lake))
+    assert lake.read(view.results).count() == 2 * len(current)
+    with stopping_at(FileSystem, "move", moves):
+        view.compact(lake)
+    view.compact(lake)
+    assert_rows(lake.read(view.results), current)
+
+    for load in ("late", "later"):
+        view.load_batch(lake, load, events_of(spark, batches["late"]))
+    assert_rows(view.read(lake).select("plays"), [(3,)] * len(current))
+
+
+def test_half_compacted_results_are_not_read(spark, lake):
+    SESSIONS.load_batch(lake, "first", events_of(spark, [play(60)]))
+    with stopping_at(FileSystem, "move_into", 2):
+        SESSIONS.compact(lake)
+    with pytest.raises(FileNotFoundError):
+        listening_sessions(lake)
+    assert main(["compact-stream", "sessions", lake.root], spark) == 0
+    assert main(["compact-stream", "trending", lake.root], spark) == 1
+    assert listening_sessions(lake).count() == 1
+
+
 def test_a_new_checkpoint_gives_its_batches_new_load_names(spark, deliver):
     names = []
 
