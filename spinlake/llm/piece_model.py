@@ -1,25 +1,29 @@
 """A SentencePiece model whose pieces can be traced back to the bytes that they came from.
 
 Normalisation happens here, where it can record the source of every byte. The sentencepiece library
-then segments the normalised text, with its own normaliser switched off.
+then segments the normalised text, with its own normaliser switched off. Where the model allows it,
+the library sees each distinct word only once.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
 from spinlake.llm.buffers import offsets_of
 from spinlake.llm.character_map import CharacterMap, Rewrite
+from spinlake.llm.word_cache import WordCache
 
 _SPACE_MARK = "▁"
 _SPACE = ord(" ")
 
 # Field numbers and values of SentencePiece's model format.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
-_PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
-_SPACE_AS_SUFFIX = 24
+_PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED, _UNUSED = 1, 3, 4, 5
+_MODEL_TYPE, _BPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 2, 24, 35
 _CHARACTER_MAP, _ADD_DUMMY_SPACE, _SQUEEZE_SPACES = 2, 3, 4
 # A normaliser message with those three fields cleared. Put after a model, it overrides them.
 _NO_NORMALIZER = bytes.fromhex("1a06 1200 1800 2000")
@@ -47,18 +51,31 @@ class PieceModel:
         self._segmenter = SentencePieceProcessor(model_proto=serialized + _NO_NORMALIZER)
         self._widths = np.array([_width(piece[_PIECE_TEXT].decode()) for piece in pieces])
         self._widths[[self._decoder.is_byte(number) for number in range(len(pieces))]] = 1
+        merges_locally = (
+            trainer.get(_MODEL_TYPE) == _BPE
+            and trainer.get(_BYTE_FALLBACK)
+            and all(piece.get(_PIECE_TYPE) != _UNUSED for piece in pieces)
+        )
+        breaks = _breaks_of(piece[_PIECE_TEXT] for piece in pieces) if merges_locally else None
+        self._cache = WordCache(self._segmenter.encode, breaks)
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a UTF-8 text, and bounds: piece i stands for `text[bounds[i]:bounds[i + 1]]`.
 
         Where one character gives several pieces, the last has its span and the others are empty.
         """
-        normalized, sources = self.normalize(text)
-        ids = np.array(self._segmenter.encode(normalized), np.int32)
-        widths = self._widths[ids]
-        if self._segmenter.unk_id() in ids:
-            widths = [_width(piece) for piece in self._segmenter.encode_as_pieces(normalized)]
-        return ids, sources[offsets_of(widths)]
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What `encode` gives for each of one or more texts; faster the more words they share."""
+        normalized, sources = zip(*map(self.normalize, texts))
+        stream, bounds = self._cache.encode(pa.array(normalized, pa.large_string()))
+        for text, origins, (first, last) in zip(normalized, sources, pairwise(bounds.tolist())):
+            ids = stream[first:last].view(np.int32)
+            widths = self._widths[ids]
+            if self._segmenter.unk_id() in ids:
+                widths = [_width(piece) for piece in self._segmenter.encode_as_pieces(text)]
+            yield ids, origins[offsets_of(widths)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that some ids stand for."""
@@ -88,6 +105,16 @@ class PieceModel:
         return sorted(rules.values())
 
 
+def _breaks_of(pieces: Iterable[bytes]) -> Callable[[np.ndarray], np.ndarray]:
+    """A merge yields a piece, so none joins two characters whose bytes touch in no piece."""
+    is_break = np.ones((256, 256), bool)
+    is_break[:, 0x80:0xC0] = False
+    for piece in pieces:
+        for pair in pairwise(piece.replace(_SPACE_MARK.encode(), b" ")):
+            is_break[pair] = False
+    return lambda data: is_break[data[:-1], data[1:]]
+
+
 def _character_starts(text: bytes) -> np.ndarray:
     """For each byte the offset at which its character starts, and then the text's length."""
     offsets = np.arange(len(text) + 1, dtype=np.int32)

@@ -13,6 +13,8 @@ from spinlake.llm.corpus import document_texts
 from spinlake.llm.piece_model import PieceModel
 
 _ENCODED = "doc_id bigint, ids array<int>, starts array<int>, ends array<int>"
+# Most words repeat within so much text, and its ids and spans take only a few megabytes.
+_TEXT_PER_CHUNK = 1 << 20
 
 _load = lru_cache(maxsize=1)(PieceModel)
 
@@ -53,8 +55,8 @@ def _encode(
     serialized: bytes, round_trip: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     model = _load(serialized)
-    for chunk in chunks(batches):
-        ids, bounds = zip(*map(model.encode, chunk["text"].cast(pa.large_binary()).to_pylist()))
+    for chunk in chunks(batches, budget=_TEXT_PER_CHUNK):
+        ids, bounds = zip(*model.encode_all(chunk["text"].cast(pa.large_binary()).to_pylist()))
         columns = {
             "doc_id": chunk["doc_id"],
             "ids": list_array(ids),

@@ -17,10 +17,10 @@ from tokenizers import Tokenizer
 
 from spinlake.llm.bit_packing import bits_for
 from spinlake.llm.buffers import chunks, run_starts
+from spinlake.llm.caching_tokenizer import CachingTokenizer
 from spinlake.llm.corpus import document_texts, store
 from spinlake.llm.task_files import new_file, open_file, unused_folder
 from spinlake.llm.token_format import TokenFile, write_token_file
-from spinlake.llm.word_cache import CachingTokenizer
 from spinlake.storage.files import FileSystem
 
 MANIFEST = "manifest.parquet"

@@ -1,33 +1,28 @@
-"""Encoding with the tokenizers library, asking it only once for each distinct word."""
+"""Encoding many texts while asking the tokenizer only once for each distinct word."""
 
-import json
-import os
-import re
 from array import array
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
 from spinlake.llm.buffers import flat_bytes
 
 _MAX_CACHE_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 150
 
-# Latin letters, perhaps after a space: what the byte-level split pattern leaves in one piece.
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
-# Byte-level vocabularies spell a byte as its Latin-1 character, and the invisible ones from U+0100.
-_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SPELLING = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE_BYTES)}
-_ALPHABET = "".join(chr(_SPELLING.get(byte, byte)) for byte in range(256))
 
+class WordCache(dict):
+    """The packed ids of each word, filled on demand and emptied when it is full.
 
-class _Cache(dict):
-    """The packed ids of each word, filled on demand and emptied when it is full."""
+    `breaks` tells between which bytes a text can be cut without changing its ids. Without it, a
+    whole text counts as one word.
+    """
 
-    def __init__(self, encode: Callable[[str], list[int]]):
-        self._encode, self._bytes = encode, 0
+    def __init__(
+        self, encode: Callable[[str], list[int]], breaks: Callable[[np.ndarray], np.ndarray] | None
+    ):
+        self._encode, self._breaks, self._bytes = encode, breaks, 0
 
     def __missing__(self, word: str) -> bytes:
         if self._bytes > _MAX_CACHE_BYTES:
@@ -37,77 +32,17 @@ class _Cache(dict):
         self._bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
         return ids
 
-
-class CachingTokenizer:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
-
-    A byte-level tokenizer never merges across its own word breaks, so texts can be cut at some of
-    those and each part looked up. Any other kind of tokenizer is given whole texts.
-    """
-
-    def __init__(self, definition: str):
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cuts_words = _splits_at_word_breaks(json.loads(definition))
-        self._model = self._tokenizer.model
-        self._cache = _Cache(self._encode_word)
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text's ids."""
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_words:
-            is_cut[1:-1] = _word_breaks(data)
+        if self._breaks:
+            is_cut[1:-1] = self._breaks(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
         words = parts.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(list(map(self._cache.__getitem__, distinct)), pa.large_binary())
+        encoded = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
         ids, bounds = flat_bytes(encoded.take(words.indices))
         return ids.view(np.uint32), bounds[np.searchsorted(cuts, offsets)] // 4
-
-    def _encode_word(self, word: str) -> list[int]:
-        """A plain word goes straight to the tokenizer's model, as splitting it would do nothing."""
-        if self._cuts_words and _PLAIN_WORD.fullmatch(word):
-            spelled = word.encode().decode("latin-1").translate(_ALPHABET)
-            return [token.id for token in self._model.tokenize(spelled)]
-        return self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
-
-
-def _word_breaks(data: np.ndarray) -> np.ndarray:
-    """Between each two bytes, whether the byte-level split pattern surely breaks there.
-
-    It does between visible ASCII and a space or line feed, before a space that leads visible ASCII,
-    after a lone line feed within visible ASCII, and between a small letter and a stop or comma.
-    """
-    visible, space = (data > 0x20) & (data < 0x7F), data == ord(" ")
-    letter = (data >= ord("a")) & (data <= ord("z"))
-    line_feed = data == ord("\n")
-    breaks = visible[:-1] & (space | line_feed)[1:]
-    breaks |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
-    breaks[:-1] |= space[1:-1] & visible[2:]
-    breaks[1:] |= visible[:-2] & line_feed[1:-1] & visible[2:]
-    return breaks
-
-
-def _splits_at_word_breaks(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-
-    def is_self_contained(token: dict) -> bool:
-        text = token["content"]
-        may_be_cut = re.search(r"\s", text) or _word_breaks(np.array(list(text.encode()))).any()
-        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not (looks_around or may_be_cut or _PLAIN_WORD.fullmatch(text))
-
-    return (
-        definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
-        and all(map(is_self_contained, definition["added_tokens"]))
-    )

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from spinlake.llm import queries
+from spinlake.llm import queries, word_cache
 from spinlake.llm.piece_model import PieceModel
 from spinlake.llm.sentence_pieces import decode_pieces, encode_pieces
 from tests.llm.corpora import ODD_TEXTS, by_id, odd_corpus, stored_texts
@@ -30,6 +30,11 @@ def normalizer(rule: str, dummy: bool, squeeze: bool) -> bytes:
     return message(3, rules + bytes([0x18, dummy, 0x20, squeeze, 0x28, 1]))
 
 
+def added_piece(text: str, kind: int) -> bytes:
+    """A piece of the best score. Kind 1 is normal, 4 user-defined and 5 unused."""
+    return message(1, message(1, text.encode()) + struct.pack("<BfBB", 0x15, 0, 0x18, kind))
+
+
 @pytest.fixture(scope="module")
 def model_path():
     return queries.tokenizer_file(queries.PIECE_MODEL)
@@ -41,8 +46,10 @@ VARIANTS = {
     "nfkc": lambda: normalizer("nmt_nfkc", True, True),
     "case folding": lambda: normalizer("nmt_nfkc_cf", False, False),
     "space as suffix": lambda: normalizer("nfkc", True, False) + message(2, b"\xc0\x01\x01"),
-    "user symbol": lambda: normalizer("nmt_nfkc", True, True)
-    + message(1, message(1, "Ｗ①".encode()) + b"\x15" + struct.pack("<f", 0) + b"\x18\x04"),
+    "user symbol": lambda: normalizer("nmt_nfkc", True, True) + added_piece("Ｗ①", 4),
+    "pieces across words": lambda: added_piece("a▁", 1) + added_piece("b▁\n", 4),
+    "unused piece": lambda: added_piece("a▁", 5),
+    "unigram": lambda: message(2, b"\x18\x01"),
 }
 
 
@@ -60,6 +67,19 @@ def test_ids_equal_the_librarys_and_spans_are_ordered(model_path, variant):
         assert all(text.encode()[:bound].decode() in text for bound in bounds[:50])
 
 
+def test_texts_encoded_together_through_a_full_cache_keep_their_ids(model_path, monkeypatch):
+    monkeypatch.setattr(word_cache, "_MAX_CACHE_BYTES", 20_000)
+    model = PieceModel(Path(model_path).read_bytes())
+    library, dice = SentencePieceProcessor(model_file=model_path), random.Random(2)
+    vocabulary = range(library.vocab_size())
+    texts = [library.decode(dice.choices(vocabulary, k=1 + size % 40)) for size in range(3000)]
+    texts = ["", *texts, "", " ", ""]
+    encoded = model.encode_all([text.encode() for text in texts])
+    for text, (ids, bounds) in zip(texts, encoded, strict=True):
+        assert ids.tolist() == library.encode(text), repr(text)
+        assert (bounds[0], bounds[-1]) == (0, len(text.encode()))
+
+
 def test_spans_point_at_the_text_before_normalisation(model_path):
     serialized = Path(model_path).read_bytes() + VARIANTS["nfkc"]()
     text = "  Ｔｈｅ   ﬁrst café 🎵 ".encode()

@@ -11,10 +11,10 @@ from tokenizers import Tokenizer
 
 from spinlake.llm import queries
 from spinlake.llm.bit_packing import bits_for, pack, unpack
+from spinlake.llm.caching_tokenizer import CachingTokenizer
 from spinlake.llm.task_files import open_file
 from spinlake.llm.token_files import read_tokens, write_tokens
 from spinlake.llm.token_format import BLOCK_IDS, TokenFile, write_token_file
-from spinlake.llm.word_cache import CachingTokenizer
 from tests.comparison import assert_rows
 from tests.llm.corpora import odd_corpus, prose, stored_texts
 
