@@ -5,13 +5,16 @@ MinHash values it takes to find the item. So documents are partitioned by size,
 others, "LSH Ensemble" (2016). Each partition gets a signature long enough for its upper bound, and
 every item is sketched once for each partition. Signatures come from one-permutation hashing (Li
 and others, 2012), whose cost does not grow with their length.
+
+Items often share a phrase, such as "which of the following is true". Such stock shingles are left
+out of the items' sketches, or every document with the phrase would be a candidate for all of them.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlake.llm.corpus import document_texts, store, texts_of
@@ -20,28 +23,37 @@ from spinlake.operators.joins import skew_join
 
 # Partition p holds the documents of up to 2**p shingles, and no array is longer than this allows.
 _LAST_PARTITION = 31
+_ITEMS_PER_CHECK = 500
 
 
 @dataclass(frozen=True)
 class SearchPlan:
-    """Partition p has 2**(p + extra_bits) MinHash bins, of which an item probes `bands`."""
+    """Partition p has 2**(p + extra_bits) MinHash bins."""
 
     extra_bits: int
-    bands: int
+    containment: float
+    miss_probability: float
 
     @classmethod
-    def for_items(cls, shortest: int, containment: float, miss_probability: float) -> "SearchPlan":
-        """The shortest signatures that find an item of `shortest` shingles in any partition."""
-        shared = math.ceil(shortest * containment - 1e-9)
+    def for_items(cls, shared: int, containment: float, miss_probability: float) -> "SearchPlan":
+        """The shortest signatures that find an item by `shared` shingles in any partition."""
         for extra_bits in range(-_LAST_PARTITION, 64 - _LAST_PARTITION):
-            # A document and an item in it have at most 2**p / containment shingles together.
-            per_bin = 2.0**-extra_bits / containment
-            is_minimum = -math.expm1(-per_bin) / per_bin
-            if (1 - is_minimum) ** shared <= miss_probability:
-                bands = math.log(miss_probability) / math.log1p(-containment * is_minimum)
-                return cls(extra_bits, math.ceil(bands))
+            plan = cls(extra_bits, containment, miss_probability)
+            if (1 - plan._is_minimum) ** shared <= miss_probability:
+                return plan
         raise ValueError(f"no signature misses as rarely as {miss_probability}")
 
+    def bands(self, present: Column) -> Column:
+        """How many bins an item probes, if a match holds this share of its sketched shingles."""
+        collides = F.least(present, F.lit(self.containment)) * self._is_minimum
+        return F.ceil(math.log(self.miss_probability) / F.log1p(-collides)).cast("int")
+
+    @property
+    def _is_minimum(self) -> float:
+        """A document and an item in it have at most 2**p / containment shingles together."""
+        per_bin = 2.0**-self.extra_bits / self.containment
+        return -math.expm1(-per_bin) / per_bin
+
 
 def find_leaks(
     documents: DataFrame,
@@ -50,6 +62,7 @@ def find_leaks(
     shingle_words: int = 5,
     miss_probability: float = 1e-4,
     index_rows_per_scan: int = 4_000_000,
+    stock_items: int = 16,
 ) -> DataFrame:
     """One row for each document and benchmark item of whose shingles it holds `containment`.
 
@@ -62,13 +75,16 @@ def find_leaks(
 
     The index of the items is broadcast in blocks of about `index_rows_per_scan` rows, a dozen or so
     to an item, and the corpus is scanned once for each block. Its shingles are never shuffled.
+    A shingle of more than `stock_items` items counts as stock: it is verified, but not searched for
+    unless a match could consist of stock alone.
     """
     texts = document_texts(documents)
     items = store(_distinct_items(benchmark, shingle_words))
-    shortest = items.agg(F.min(F.size("shingles"))).first()[0] or 1
-    plan = SearchPlan.for_items(shortest, containment, miss_probability)
+    sketched = store(_without_stock_shingles(items, containment, stock_items))
+    fewest = sketched.agg(F.min("shared")).first()[0] or 1
+    plan = SearchPlan.for_items(fewest, containment, miss_probability)
 
-    index = store(_item_index(items, plan, containment))
+    index = store(_item_index(sketched, plan))
     scans = max(math.ceil(index.count() / index_rows_per_scan), 1)
     blocks = (index.where(F.pmod("item", F.lit(scans)) == block) for block in range(scans))
     signatures = _document_signatures(texts, plan, shingle_words)
@@ -83,11 +99,30 @@ def _distinct_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
         F.xxhash64("item_id", "text").alias("item"),
         "item_id",
         F.array_distinct(shingles("text", shingle_words)).alias("shingles"),
-        F.sort_array(shingle_hashes("text", shingle_words)).alias("hashes"),
+        F.array_distinct(shingle_hashes("text", shingle_words)).alias("hashes"),
     )
     return shingled.where(F.size("shingles") > 0)
 
 
+def _without_stock_shingles(items: DataFrame, containment: float, stock_items: int) -> DataFrame:
+    """Each item's sorted `hashes` to sketch. A match has `needed` shingles, `shared` among these.
+
+    The commonest go first, and fewer go than are needed, so at least one is always shared.
+    """
+    held = items.select("item", F.explode("hashes").alias("hash"))
+    stock = store(held.groupBy("hash").count().where(F.col("count") > stock_items))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "hash")), asc=False)["hash"]
+    stock_of = skew_join(held, stock, ["hash"]).groupBy("item").agg(commonest_first.alias("stock"))
+    needed = F.greatest(share_of(F.size("hashes"), containment), F.lit(1))
+    left_out = F.slice(F.coalesce("stock", F.array()), 1, needed - 1)
+    return items.join(stock_of, "item", "left").select(
+        "item",
+        F.sort_array(F.array_except("hashes", left_out)).alias("hashes"),
+        needed.alias("needed"),
+        (needed - F.size(left_out)).alias("shared"),
+    )
+
+
 def _partition_of(size: Column) -> Column:
     return F.ceil(F.log2(F.greatest(size, F.lit(1)))).cast("int")
 
@@ -103,13 +138,13 @@ def _signature(plan: SearchPlan) -> Column:
     return F.filter("hashes", opens_bin)
 
 
-def _item_index(items: DataFrame, plan: SearchPlan, containment: float) -> DataFrame:
+def _item_index(items: DataFrame, plan: SearchPlan) -> DataFrame:
     """Each item's MinHash values, with a bit for each of the `partitions` that they probe.
 
     An item skips the partitions whose documents are too short to contain it.
     """
-    first = _partition_of(share_of(F.size("shingles"), containment))
-    probes = F.explode(F.slice(_signature(plan), 1, plan.bands))
+    first = _partition_of(F.col("needed"))
+    probes = F.explode(F.slice(_signature(plan), 1, plan.bands(F.col("shared") / F.size("hashes"))))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("partition"))
     return (
         items.withColumn("partition", F.explode(F.sequence(first, F.lit(_LAST_PARTITION))))
@@ -136,10 +171,12 @@ def _collisions(signatures: DataFrame, index: DataFrame) -> DataFrame:
 def _exact_containment(
     texts: DataFrame, items: DataFrame, candidates: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """Compare the shingles themselves. A document is shingled once for all its candidates."""
+    """Compare the shingles themselves. A document is shingled once for a block of candidates."""
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("item")) - 1
     suspects = (
         skew_join(candidates, items.drop("hashes"), ["item"])
-        .groupBy("doc_id")
+        .withColumn("block", F.floor(place / _ITEMS_PER_CHECK))
+        .groupBy("doc_id", "block")
         .agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
     )
     share = F.size(F.array_intersect("shingles", "present")) / F.size("shingles")

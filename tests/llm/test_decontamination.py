@@ -4,7 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 
-from spinlake.llm import queries
+from spinlake.llm import decontamination, queries
 from spinlake.llm.decontamination import SearchPlan, find_leaks
 from tests.comparison import as_tuples, assert_rows
 from tests.llm.corpora import edited, odd_corpus, prose, stored_texts, table, word_shingles
@@ -58,6 +58,31 @@ def test_long_items_allow_short_signatures_at_the_same_recall(spark):
     assert found.count() >= 294
 
 
+def test_a_phrase_of_all_items_and_documents_makes_no_candidates(spark, monkeypatch):
+    phrase, checked, check = prose(7, 20), [], decontamination._exact_containment
+    items = [(seed, f"{phrase} {prose(100 + seed, 14)}") for seed in range(200)]
+    texts = [(seed, f"{prose(500 + seed, 50)} {phrase}") for seed in range(200)]
+    texts += [(200 + seed, item.rsplit(" ", seed % 8)[0]) for seed, item in items[:80]]
+
+    def counting(texts, items, candidates, shingle_words):
+        checked.append(candidates.count())
+        return check(texts, items, candidates, shingle_words)
+
+    monkeypatch.setattr(decontamination, "_exact_containment", counting)
+    expected = list(brute_force(dict(texts), items))
+    assert_rows(find_leaks(table(spark, texts), table(spark, items, "item_id")), expected)
+    assert len(expected) == 70 and checked == [80]
+
+
+def test_a_match_of_stock_shingles_alone_is_found_for_every_item(spark, no_broadcasts):
+    phrase = prose(7, 20)
+    items = [(seed, f"{phrase} {prose(100 + seed, seed % 6)}") for seed in range(1500)]
+    texts = {1: f"{prose(1, 3000)} {phrase}", 2: prose(7, 10)}
+    expected = list(brute_force(texts, items))
+    assert len(expected) == 1250
+    assert_rows(find_leaks(table(spark, texts.items()), table(spark, items, "item_id")), expected)
+
+
 def test_empty_tables(spark, no_documents):
     rows = [(1, prose(1, 20))]
     assert find_leaks(no_documents, table(spark, rows, "item_id")).isEmpty()
