@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -19,19 +19,17 @@ from spinlake.graph.components import connected_components
 from spinlake.llm.buffers import chunks, list_array
 from spinlake.llm.chosen_path import SKETCH, ChosenPath
 from spinlake.llm.corpus import broadcast_if_small, document_texts, store
-from spinlake.llm.shingle_sets import connect, min_hashes, overlaps, shingle_sets, sketch_of
+from spinlake.llm.link_counts import LinkCounter
+from spinlake.llm.shingle_sets import min_hashes, shingle_sets, sketch_of
 from spinlake.operators.frames import ddl
 from spinlake.operators.joins import skew_join
-from spinlake.operators.ranking import top_per_group
 
 # A task compares two blocks. A member counts as one more for each so many shingles.
 _SHINGLES_PER_MEMBER = 1000
-_CENTRE_SAMPLE = 15
 _SUMMARY = ddl(
     {"doc_id": "bigint", "set_key": "binary", "size": "bigint", "signature": "array<int>"}
     | dict.fromkeys(SKETCH, "bigint")
 )
-_LINKS = "doc_id bigint, links bigint, root bigint"
 
 
 def similarity_classes(
@@ -69,7 +67,7 @@ def similarity_classes(
     sets = store(signed.join(broadcast_if_small(repeats), "doc_id", "left_anti"))
 
     members = _neighbourhoods(search.candidate_links(sets), copies, block_members)
-    check = _ExactCheck(Fraction(search.threshold).limit_denominator(10**6), shingle_words)
+    check = LinkCounter(Fraction(search.threshold).limit_denominator(10**6), shingle_words)
     originals = store(_classes(copies, check.links(texts.join(members, "doc_id"))))
     inherited = skew_join(repeats, originals.withColumnRenamed("doc_id", "original"), ["original"])
     classes = originals.unionByName(inherited.drop("original"))
@@ -112,108 +110,3 @@ def _classes(copies: DataFrame, links: DataFrame) -> DataFrame:
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
     )
-
-
-class _ExactCheck:
-    """Counts the links within neighbourhoods of any size.
-
-    Jaccard distance is a metric, so members within half the allowed distance of one centre are all
-    linked. Such a `core` is counted without comparing its pairs, which makes a crowd of near copies
-    linear work. The other members are compared with everyone, block by block.
-    """
-
-    def __init__(self, threshold: Fraction, width: int):
-        self._threshold, self._width = threshold, width
-
-    def links(self, members: DataFrame) -> DataFrame:
-        """Rows of `doc_id`, a number of its `links`, and a `root` that links connect it to."""
-        members = store(members)
-        cores = broadcast_if_small(store(self._cores(members)))
-        members = members.join(cores, "doc_id", "left").fillna({"core": False})
-        core, load = F.col("core"), F.col("load")
-        layout = members.groupBy("neighbourhood").agg(
-            _blocks(F.when(core, load)).alias("core_blocks"),
-            _blocks(F.when(~core, load)).alias("rim_blocks"),
-            F.sum(F.when(core, F.col("copies"))).alias("core_size"),
-            F.min(F.when(core, F.col("doc_id"))).alias("core_root"),
-        )
-        placed = skew_join(members, store(layout), ["neighbourhood"])
-        within_cores = placed.where(core).select(
-            "doc_id", F.col("core_size") - F.col("copies"), "core_root"
-        )
-        return store(self._compare_blocks(placed).union(within_cores))
-
-    def _cores(self, members: DataFrame) -> DataFrame:
-        """The core members of the neighbourhoods that fill several blocks.
-
-        Every block is sent the same few sampled members and derives the same centre from them.
-        """
-        sizes = members.groupBy("neighbourhood").agg(_blocks(F.col("load")).alias("blocks"))
-        crowded = skew_join(members, store(sizes.where(F.col("blocks") > 1)), ["neighbourhood"])
-        order = [F.xxhash64("doc_id")]
-        sample = top_per_group(crowded, ["neighbourhood"], order, _CENTRE_SAMPLE)
-        columns = "neighbourhood", "doc_id", "text"
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-        return (
-            sample.select(*columns, every_block.alias("block"), F.lit(True).alias("sampled"))
-            .union(crowded.select(*columns, _one_of("blocks"), F.lit(False)))
-            .groupBy("neighbourhood", "block")
-            .applyInArrow(lambda block: self._near_centre(block), "doc_id bigint, core boolean")
-        )
-
-    def _compare_blocks(self, placed: DataFrame) -> DataFrame:
-        """Core blocks are numbered first. Every two blocks meet, unless both are core blocks."""
-        core, first_rim = F.col("core"), F.col("core_blocks")
-        block = F.when(core, _one_of("core_blocks")).otherwise(first_rim + _one_of("rim_blocks"))
-        last = first_rim + F.col("rim_blocks") - 1
-        others = F.sequence(F.when(core, first_rim).otherwise(0), last)
-        columns = "neighbourhood", "doc_id", "copies", "text"
-        return (
-            placed.where(F.col("rim_blocks") > 0)
-            .select(*columns, block.alias("block"), F.explode(others).alias("other"))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .groupBy("neighbourhood", "low", "high")
-            .applyInArrow(lambda rows: self._compare(rows), _LINKS)
-        )
-
-    def _near_centre(self, rows: pa.Table) -> pa.Table:
-        sets, sampled = self._sets(rows), rows["sampled"].to_numpy()
-        voters = [sets[at] for at in np.flatnonzero(sampled)]
-        shingles, votes = np.unique(np.concatenate(voters), return_counts=True)
-        centre = shingles[2 * votes > len(voters)]
-        shared = np.array([len(np.intersect1d(own, centre, assume_unique=True)) for own in sets])
-        united = np.array([len(own) for own in sets]) + len(centre) - shared
-        is_core = _reaches(shared, united, (1 + self._threshold) / 2) & ~sampled
-        return pa.table({"doc_id": rows["doc_id"], "core": is_core}).filter(is_core)
-
-    def _compare(self, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("doc_id")
-        ids, copies, block, other = (
-            rows[name].to_numpy() for name in ("doc_id", "copies", "block", "other")
-        )
-        sets = self._sets(rows)
-        sizes, shared = np.array([len(own) for own in sets]), overlaps(sets)
-        linked = _reaches(shared, sizes[:, None] + sizes - shared, self._threshold)
-        firsts, seconds = np.nonzero(linked & (other[:, None] == block))
-        links = np.zeros(len(ids), np.int64)
-        np.add.at(links, firsts, copies[seconds])
-        np.add.at(links, seconds, copies[firsts])
-        roots = np.arange(len(ids))
-        connect(roots, firsts, seconds)
-        return pa.table({"doc_id": ids, "links": links, "root": ids[roots]}).filter(links > 0)
-
-    def _sets(self, rows: pa.Table) -> list[np.ndarray]:
-        parts = chunks(rows.select(["text"]).to_batches())
-        return [own for part in parts for own in shingle_sets(part["text"], self._width)]
-
-
-def _reaches(shared: np.ndarray, united: np.ndarray, similarity: Fraction) -> np.ndarray:
-    return shared * similarity.denominator >= united * similarity.numerator
-
-
-def _blocks(load: Column) -> Column:
-    return F.ceil(F.zeroifnull(F.sum(load)))
-
-
-def _one_of(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))

@@ -1,14 +1,17 @@
 """The chosen-path join finds the links and classes that comparing all pairs finds."""
 
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spinlake.llm import queries
 from spinlake.llm.chosen_path import ChosenPath
 from spinlake.llm.jaccard_join import similarity_classes
+from spinlake.llm.link_counts import LinkCounter, block_pairs, in_layout
 from spinlake.llm.shingle_sets import connect, overlaps
 from tests.comparison import assert_rows
 from tests.llm.corpora import edited, odd_corpus, prose, stored_texts, table, word_shingles, words
@@ -49,6 +52,28 @@ def test_crowds_that_outgrow_buckets_and_blocks(spark, no_broadcasts):
     assert_rows(found, brute_force(texts))
 
 
+def test_letters_from_one_form_with_fillings_of_many_lengths(spark):
+    form = prose(1, 84)
+    # Two fillings of 20 words in all are just at the threshold.
+    letters = [f"{form} {prose(100 + seed, seed % 24)}" for seed in range(144)]
+    revised = [edited(letter, seed, 1) for seed, letter in enumerate(letters[::7])]
+    texts = dict(enumerate(letters + letters[::5] + revised))
+    search = ChosenPath(recall=0.9999)
+    found = similarity_classes(table(spark, texts.items()), search, block_members=12)
+    assert_rows(found, brute_force(texts))
+
+
+def test_twins_and_aloof_members_meet_few_blocks(spark):
+    form = prose(1, 84)
+    twins = [f"{form} name{seed} {prose(100 + seed, 9)}" for seed in range(300)]
+    aloof = [edited(form, seed, 4) + f" {prose(900 + seed, 5)}" for seed in range(300)]
+    constants = {"neighbourhood": F.lit(0).cast("bigint"), "copies": F.lit(1).cast("bigint")}
+    members = table(spark, enumerate(twins + aloof)).withColumns(constants | {"load": F.lit(0.1)})
+    roles = LinkCounter(Fraction(4, 5), 5).roles(members)
+    # All against all, each of the 600 members would be sent to 60 pairs of blocks.
+    assert block_pairs(in_layout(members, roles)).count() < 350
+
+
 def test_pairs_at_the_threshold_are_found_at_the_target_recall(spark):
     texts = [prose(seed, size) for seed in range(600) for size in (54, 44)]
     found = similarity_classes(table(spark, enumerate(texts)), ChosenPath(recall=0.95))
