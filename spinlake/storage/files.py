@@ -14,7 +14,7 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
-_PARALLEL_MOVES = 16
+PARALLEL_MOVES = 16
 
 
 def is_hidden(name: str) -> bool:
@@ -93,7 +93,7 @@ class FileSystem:
         An object store moves by copying, so several moves run at once. It may also have been
         stopped just after a copy, so a file that is there already stays behind.
         """
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
             for moving in [pool.submit(self.move, *pair) for pair in self._moves(source, target)]:
                 moving.result()
 

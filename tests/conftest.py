@@ -1,6 +1,7 @@
 """The Spark session and the folders of input tables that the tests share."""
 
 import os
+import uuid
 from contextlib import ExitStack
 
 import pytest
@@ -36,6 +37,15 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """A URI of the test's folder that only Hadoop can resolve."""
+    name = f"store{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{name}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

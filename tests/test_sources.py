@@ -139,3 +139,20 @@ def test_parsed_inputs_carry_the_day_of_their_file(spark, tmp_path):
         [(5, date(2021, 1, 5)), (6, date(1970, 1, 11))],
     )
     assert_rows(read_catalog(spark, tables).select("title"), [("Echo",)])
+
+
+def test_restoring_to_a_store_that_only_spark_opens(spark, tmp_path, mounted):
+    paths = "a b/_/%41=é.json", "top.json"
+    rows = [(path, n, f"é{n}" * (n % 3)) for path in paths for n in range(len(path), 0, -1)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no bigint, raw_line string")
+
+    def restored(name):
+        files = (path for path in (tmp_path / name).rglob("[!.]*") if path.is_file())
+        return {path.relative_to(tmp_path / name): path.read_bytes() for path in files}
+
+    restore_files(lines, str(tmp_path / "direct"), lines_per_part=10)
+    restore_files(lines.where("file_path = 'top.json'"), f"{mounted}/moved", lines_per_part=10)
+    restore_files(lines, f"{mounted}/moved", lines_per_part=10)
+    assert len(restored("direct")) == 3 and restored("moved") == restored("direct")
+    with pytest.raises(ValueError, match="plain path"):
+        restore_files(lines.replace("top.json", "../top.json"), f"{mounted}/moved")
