@@ -1,15 +1,16 @@
-"""Binary files that tasks write and read themselves, on any store that Arrow can open."""
+"""Binary files that tasks write on any store that Arrow opens, and read on any that Spark does."""
 
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spinlake.storage.arrow_stores import is_reachable, locate
 from spinlake.storage.files import FileSystem
 
 
@@ -18,6 +19,8 @@ def unused_folder(spark: SparkSession, folder: str) -> str:
     system = FileSystem(spark, folder)
     if system.names(folder):
         raise FileExistsError(f"{folder} is not empty")
+    if not is_reachable(system.uri(folder)):
+        raise OSError(f"tasks write through Arrow's file systems, which cannot open {folder}")
     return system.uri(folder)
 
 
@@ -27,7 +30,7 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
     A lost task leaves no visible file, and a task that is run again replaces its own.
     """
-    system, folder = _locate(folder_uri)
+    system, folder = locate(folder_uri)
     system.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
@@ -37,10 +40,27 @@ def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 def open_file(location: str) -> pa.NativeFile:
     """Open a URI or a local path for reading at any offset."""
-    system, path = _locate(location if ":/" in location else os.path.abspath(location))
+    system, path = locate(location if ":/" in location else os.path.abspath(location))
     return system.open_input_file(path)
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow knows Hadoop's `s3a` and `s3n` as `s3`."""
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+def stored_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The `name`, `path` and `content` of a folder's files that match a glob, for `opened`.
+
+    Where Arrow reaches the store, `content` is null and tasks stream the files. Elsewhere Spark
+    reads each file whole, of up to 2 GB, with Hadoop's connectors and credentials.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    if is_reachable(FileSystem(spark, folder).uri(folder)):
+        files = files.withColumn("content", F.lit(None).cast("binary"))
+    return files.select(F.substring_index("path", "/", -1).alias("name"), "path", "content")
+
+
+def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, pa.NativeFile]]:
+    """Each row of `stored_files` with its file, which stays open until the next is asked for."""
+    for batch in batches:
+        for row, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
+            uri = quote(row["path"], safe=":/@")
+            file = pa.BufferReader(content.as_buffer()) if content.is_valid else open_file(uri)
+            with file:
+                yield row, file

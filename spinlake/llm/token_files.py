@@ -18,10 +18,9 @@ from tokenizers import Tokenizer
 from spinlake.llm.bit_packing import bits_for
 from spinlake.llm.buffers import chunks, run_starts
 from spinlake.llm.caching_tokenizer import CachingTokenizer
-from spinlake.llm.corpus import document_texts, store
-from spinlake.llm.task_files import new_file, open_file, unused_folder
+from spinlake.llm.corpus import broadcast_if_small, document_texts, store
+from spinlake.llm.task_files import new_file, opened, stored_files, unused_folder
 from spinlake.llm.token_format import TokenFile, write_token_file
-from spinlake.storage.files import FileSystem
 
 MANIFEST = "manifest.parquet"
 
@@ -29,13 +28,20 @@ MANIFEST = "manifest.parquet"
 _TEXT_PER_CHUNK = 4 << 20
 _IDS_PER_BATCH = 1 << 20
 
+# Document ids, their numbers of tokens, and those tokens.
+_Part = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _load = lru_cache(maxsize=1)(CachingTokenizer)
 
 
-def write_tokens(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
+def write_tokens(
+    documents: DataFrame, folder: str, tokenizer_path: str, end_id: int, file_ids: int = 1 << 27
+) -> None:
     """Encode each document, append `end_id`, and write the ids in ascending `doc_id` order.
 
     Each id takes the fewest bits that the vocabulary allows. The folder must be new or empty.
+    A file is closed soon after it reaches `file_ids` ids, always between two documents.
+
     A null or empty text is stored as the end id alone. A row without an id is left out, and rows
     that share an id count once. An empty table gives an empty manifest.
     """
@@ -47,11 +53,11 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_path: str, end_id:
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
         .mapInArrow(
-            partial(_write_range, uri, definition, end_id, bits),
+            partial(_write_range, uri, definition, end_id, bits, file_ids),
             "name string, first_doc_id bigint, n_tokens bigint",
         )
     )
-    # One row per shuffle partition.
+    # One row per file.
     in_order = Window.orderBy("first_doc_id")
     start = F.sum("n_tokens").over(in_order) - F.col("n_tokens")
     manifest = files.withColumns({"number": F.row_number().over(in_order) - 1, "start": start})
@@ -62,35 +68,48 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's `doc_id`, `start` in the stream, `n_tokens` and `ids`.
 
     The ids are the bytes of little-endian unsigned 32-bit integers, ready for `numpy.frombuffer`.
+    A file that the manifest names and the folder lacks raises FileNotFoundError.
     """
     manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
-    read = partial(_read_files, FileSystem(spark, folder).uri(folder))
-    return manifest.repartitionById(max(manifest.count(), 1), "number").mapInArrow(
-        read, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    files = stored_files(spark, folder, "tokens-*.bin")
+    if lost := manifest.select("name").subtract(files.select("name")).first():
+        raise FileNotFoundError(f"{folder}/{lost.name}")
+    return files.join(broadcast_if_small(manifest), "name").mapInArrow(
+        _read_files, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     )
 
 
 def _write_range(
-    uri: str, definition: str, end_id: int, bits: int, batches: Iterator[pa.RecordBatch]
+    uri: str,
+    definition: str,
+    end_id: int,
+    bits: int,
+    file_ids: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    def encode(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(chunk: pa.RecordBatch) -> _Part:
         ids, bounds = _load(definition).encode(chunk["text"])
         return chunk["doc_id"].to_numpy(), np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)
 
     parts = map(encode, chunks(batches, budget=_TEXT_PER_CHUNK))
-    if (first := next(parts, None)) is None:
-        return
-    first_doc_id = int(first[0][0])
-    name = f"tokens-{first_doc_id:020d}.bin"
-    with new_file(uri, name) as stream:
-        total = write_token_file(stream, bits, chain([first], parts))
-    yield pa.record_batch({"name": [name], "first_doc_id": [first_doc_id], "n_tokens": [total]})
-
-
-def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-        with open_file(f"{uri}/{entry['name']}") as file:
-            yield from _read_documents(TokenFile(file), entry["start"])
+    for first in parts:
+        first_id = int(first[0][0])
+        name = f"tokens-{first_id:020d}.bin"
+        with new_file(uri, name) as stream:
+            total = write_token_file(stream, bits, _until_full(chain([first], parts), file_ids))
+        yield pa.record_batch({"name": [name], "first_doc_id": [first_id], "n_tokens": [total]})
+
+
+def _until_full(parts: Iterator[_Part], room: int) -> Iterator[_Part]:
+    for doc_ids, sizes, ids in parts:
+        yield doc_ids, sizes, ids
+        if (room := room - len(ids)) <= 0:
+            return
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for entry, file in opened(batches):
+        yield from _read_documents(TokenFile(file), entry["start"])
 
 
 def _read_documents(tokens: TokenFile, start: int) -> Iterator[pa.RecordBatch]:

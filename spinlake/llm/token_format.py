@@ -11,6 +11,7 @@ All numbers after the blocks are little-endian and 64 bits wide.
 """
 
 import struct
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -29,7 +30,7 @@ def write_token_file(
     stream: pa.NativeFile, bits: int, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]
 ) -> int:
     """Write parts of document ids, their numbers of tokens and those tokens; return the total."""
-    block_bytes, block_ids, doc_ids, doc_sizes = [], [], [], []
+    block_bytes, block_ids, doc_ids, doc_sizes = (array("q") for _ in range(4))
     for documents, sizes, ids in parts:
         doc_ids.extend(documents.tolist())
         doc_sizes.extend(sizes.tolist())

@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spinlake.llm.buffers import chunks
 from spinlake.llm.corpus import broadcast_if_small, identified, store
-from spinlake.llm.task_files import new_file, open_file, unused_folder
+from spinlake.llm.task_files import new_file, opened, stored_files, unused_folder
 from spinlake.llm.warc_format import PAGE_URN, members, page_record, parse_capture
 from spinlake.operators.joins import skew_join
 
@@ -56,16 +55,15 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The responses and revisits in a folder's `.warc.gz` files, which are read as streams.
+    """The responses and revisits in a folder's `.warc.gz` files, on any store that Spark opens.
 
     Returns `record_id`, `record_type`, `url`, `date`, `refers_to`, `payload_digest` (SHA-1 in hex),
     `payload_bytes`, the record's `file`, `offset` and `length`, and if asked for its `payload`.
     A revisit has the digest and size of the payload that it stands for, but a null `payload`.
     """
     schema = _CAPTURE.append(pa.field("payload", pa.binary())) if payloads else _CAPTURE
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
     read = partial(_read_archives, schema)
-    return files.select("path").mapInArrow(read, from_arrow_schema(schema))
+    return stored_files(spark, folder, "*.warc.gz").mapInArrow(read, from_arrow_schema(schema))
 
 
 def page_id_of(record_id: str) -> Column:
@@ -101,14 +99,12 @@ def _read_archives(
     schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-        name = path.rpartition("/")[2]
-        with open_file(quote(path, safe=":/@")) as file:
-            for offset, length, record in members(file):
-                if capture := parse_capture(record):
-                    rows.append(capture | {"file": name, "offset": offset, "length": length})
-                    held += len(record)
-                if held >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held = [], 0
+    for archive, file in opened(batches):
+        for offset, length, record in members(file):
+            if capture := parse_capture(record):
+                rows.append(capture | {"file": archive["name"], "offset": offset, "length": length})
+                held += len(record)
+            if held >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)

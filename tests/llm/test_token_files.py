@@ -16,7 +16,7 @@ from spinlake.llm.task_files import open_file
 from spinlake.llm.token_files import read_tokens, write_tokens
 from spinlake.llm.token_format import BLOCK_IDS, TokenFile, write_token_file
 from tests.comparison import assert_rows
-from tests.llm.corpora import odd_corpus, prose, stored_texts
+from tests.llm.corpora import odd_corpus, prose, stored_texts, table
 
 FRAGMENTS = [*"ab Z9.,'\n\t\r\x00\x1c\x85  é日🎵", " ", "  ", "'s", "the", "<|endoftext|>"]
 
@@ -98,6 +98,24 @@ def test_odd_rows_round_trip_over_several_files(spark, tmp_path, tokenizer_path,
         write_tokens(documents, str(folder), tokenizer_path, end_id=2)
 
 
+def test_full_files_are_closed_and_a_lost_one_is_noticed(spark, tmp_path, tokenizer_path, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    texts = {seed - 5: prose(seed, 30) for seed in range(40)}
+    write_tokens(table(spark, texts.items()), str(tmp_path), tokenizer_path, 2, file_ids=300)
+    assert_rows(read_tokens(spark, str(tmp_path)), list(stream_of(texts, tokenizer_path, 2)))
+    files = sorted(tmp_path.glob("*.bin"))
+    assert len(files) >= 8
+    files[3].unlink()
+    with pytest.raises(FileNotFoundError, match=files[3].name):
+        read_tokens(spark, str(tmp_path))
+
+
+def test_reading_from_a_store_that_only_spark_opens(spark, tmp_path, mounted, tokenizer_path):
+    texts = {seed: prose(seed, 30) for seed in range(10)}
+    write_tokens(table(spark, texts.items()), str(tmp_path / "ids"), tokenizer_path, 2)
+    assert_rows(read_tokens(spark, f"{mounted}/ids"), list(stream_of(texts, tokenizer_path, 2)))
+
+
 def test_no_documents(spark, no_documents, tmp_path, tokenizer_path):
     write_tokens(no_documents, str(tmp_path), tokenizer_path, end_id=2)
     assert read_tokens(spark, str(tmp_path)).isEmpty()

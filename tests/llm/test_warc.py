@@ -51,6 +51,16 @@ def test_odd_pages_round_trip(spark, tmp_path, no_broadcasts):
         assert f"WARC-Record-ID: <{row['record_id']}>\r\n".encode() in gzip.decompress(member)
 
 
+def test_a_store_that_only_spark_opens_is_read_but_not_written(spark, tmp_path, mounted):
+    rows = [(seed, "http://example.com/", prose(seed, 30)) for seed in range(10)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    write_warc(pages, str(tmp_path / "crawl"))
+    captures = read_warc(spark, f"{mounted}/crawl")
+    assert_rows(captures.select("payload"), [(html.encode(),) for *_, html in rows])
+    with pytest.raises(OSError, match="cannot open"):
+        write_warc(pages, f"{mounted}/another")
+
+
 def test_damaged_archives_raise():
     page = {"page_id": 1, "url": "http://example.com/", "seconds": 0, "payload": b"<p>right</p>"}
     stored = page_record(page, None)
