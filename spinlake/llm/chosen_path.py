@@ -14,7 +14,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinlake.llm.buffers import chunks, offsets_of
@@ -92,71 +92,70 @@ class ChosenPath:
         members close to it are linked to it and `settled`: they need not meet each other again.
         A bucket is split until few of its members are still `loose`.
         """
-        roots = (_place(F.lit(run).cast("bigint"), F.lit(False)) for run in runs)
-        members = sets.withColumn("places", F.array(*roots))
+        roots = F.explode(F.lit(list(runs)).cast("array<bigint>"))
+        members = sets.select("*", roots.alias("path"), F.lit(False).alias("settled"))
         is_crowded = F.zeroifnull("loose") > self.bucket_limit
         to_pivots, leaves = [], []
         while True:
             children = store(self._split(members))
-            large = store(self._large_buckets(children, sets))
-            placed = skew_join(children, large, ["path"], "left")
-            leaves.append(placed.where(~is_crowded))
+            large = store(self._large_buckets(children))
+            leaves.append(skew_join(children, large, ["path"], "left").where(~is_crowded))
             if large.where(is_crowded).isEmpty():
                 break
-            crowded = store(self._settle(placed.where(is_crowded)))
+            crowded = store(self._settle(children, large.where(is_crowded)))
             to_pivots.append(crowded.where("settled").select("doc_id", "pivot"))
-            places = F.collect_list(_place(F.col("path"), F.col("settled"))).alias("places")
-            continued = store(crowded.groupBy("doc_id").agg(places))
-            members = sets.join(broadcast_if_small(continued), "doc_id")
+            members = sets.join(broadcast_if_small(crowded.drop("pivot")), "doc_id")
         found = self._brute_force(reduce(DataFrame.union, leaves))
         return store(reduce(DataFrame.union, to_pivots, found).distinct()), len(leaves)
 
     def _split(self, members: DataFrame) -> DataFrame:
         """A bucket samples a token by the hash of both, which is also the new bucket's `path`."""
-        tokens = members.select("*", F.inline("places")).select("*", F.posexplode("signature"))
+        tokens = members.select("*", F.posexplode("signature"))
         path = F.xxhash64("path", "pos", "col").alias("path")
         is_sampled = F.col("path").bitwiseAND(0xFFFFFFFF) < round(self._sampling_rate * 2**32)
         return tokens.select(path, "doc_id", "settled", *SKETCH).where(is_sampled)
 
-    def _large_buckets(self, members: DataFrame, sets: DataFrame) -> DataFrame:
+    def _large_buckets(self, members: DataFrame) -> DataFrame:
         buckets = members.groupBy("path").agg(
             F.count("*").alias("size"),
             F.count_if(~F.col("settled")).alias("loose"),
             F.min_by("doc_id", F.xxhash64("path", "doc_id")).alias("pivot"),
         )
-        pivots = sets.select("doc_id", F.struct(*SKETCH)).toDF("pivot", "pivot_sketch")
-        return buckets.where(F.col("size") > self.bucket_limit).join(pivots, "pivot")
+        return buckets.where(F.col("size") > self.bucket_limit)
 
-    def _settle(self, members: DataFrame) -> DataFrame:
+    def _settle(self, members: DataFrame, buckets: DataFrame) -> DataFrame:
+        """The members of some buckets, with their `pivot` and whether they are `settled` by it."""
+        chosen = broadcast_if_small(buckets.select("path", F.col("pivot").alias("doc_id")))
+        pivots = members.join(chosen, ["path", "doc_id"], "left_semi").select(
+            "path", F.col("doc_id").alias("pivot"), F.struct(*SKETCH).alias("pivot_sketch")
+        )
         low_0, low_1, high_0, high_1 = (
             F.col(word).bitwiseXOR(F.col("pivot_sketch")[word]) for word in SKETCH
         )
         differences = F.bit_count(low_0.bitwiseOR(high_0)) + F.bit_count(low_1.bitwiseOR(high_1))
         settled = (differences <= self._most_differences).alias("settled")
-        return members.select("path", "doc_id", "pivot", settled)
+        placed = skew_join(members, store(pivots), ["path"])
+        return placed.select("path", "doc_id", "pivot", settled)
 
     def _brute_force(self, leaves: DataFrame) -> DataFrame:
         """Compare sketches. In a large leaf, the loose members meet each share of the settled."""
         blocks = F.greatest(F.ceil((F.col("size") - F.col("loose")) / self.bucket_limit), F.lit(1))
         own_block = F.array(F.pmod(F.xxhash64("doc_id"), blocks))
         block = F.when(F.col("settled"), own_block).otherwise(F.sequence(F.lit(0), blocks - 1))
+        member = F.struct("doc_id", *SKETCH)
         return (
             leaves.withColumn("block", F.explode(block))
             .groupBy("path", "block")
             .agg(
-                F.collect_list(F.struct("doc_id", *SKETCH)).alias("members"),
-                F.bool_and("settled").alias("settled"),
+                F.collect_list(F.when(~F.col("settled"), member)).alias("loose"),
+                F.collect_list(F.when(F.col("settled"), member)).alias("settled"),
             )
-            .where((F.size("members") > 1) & ~F.col("settled"))
-            .select("members")
+            .select(F.concat("loose", "settled").alias("members"), F.size("loose").alias("loose"))
+            .where((F.size("members") > 1) & (F.col("loose") > 0))
             .mapInArrow(partial(_link, self._most_differences), "doc_id bigint, root bigint")
         )
 
 
-def _place(path: Column, settled: Column) -> Column:
-    return F.struct(path.alias("path"), settled.alias("settled"))
-
-
 def _agreement_chances(p: float) -> np.ndarray:
     """The chance of each number of agreeing places, where each agrees with probability p."""
     n = SIGNATURE_SIZE
@@ -164,13 +163,16 @@ def _agreement_chances(p: float) -> np.ndarray:
 
 
 def _link(most_differences: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Emit one link for each member that similar sketches connect to a smaller one."""
+    """Emit one link for each member that similar sketches connect to a smaller one.
+
+    A bucket lists its `loose` members first. The others are connected already and do not meet.
+    """
     for chunk in chunks(batches, "members", _MEMBERS_PER_CHUNK):
         sizes = chunk["members"].value_lengths().to_numpy()
         doc_ids, *words = (field.to_numpy() for field in chunk["members"].flatten().flatten())
         ids, nodes = np.unique(doc_ids, return_inverse=True)
         roots = np.arange(len(ids))
-        for first, second in pairs_within(offsets_of(sizes)[:-1], sizes):
+        for first, second in pairs_within(offsets_of(sizes)[:-1], sizes, chunk["loose"].to_numpy()):
             low_0, low_1, high_0, high_1 = (word[first] ^ word[second] for word in words)
             differences = np.bitwise_count((low_0 | high_0).view(np.uint64))
             differences += np.bitwise_count((low_1 | high_1).view(np.uint64))

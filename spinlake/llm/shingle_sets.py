@@ -66,10 +66,16 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return np.triu(shared, 1)
 
 
-def pairs_within(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of indexes inside each of some ranges, those one apart first, then two, and on."""
-    firsts = ranges(starts, sizes)
-    ends, gap = np.repeat(starts + sizes, sizes), 1
+def pairs_within(
+    starts: np.ndarray, sizes: np.ndarray, leading: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of indexes inside each of some ranges, those one apart first, then two, and on.
+
+    With `leading`, only the pairs that hold one of the first so many indexes of their range.
+    """
+    leading = sizes if leading is None else leading
+    firsts = ranges(starts, leading)
+    ends, gap = np.repeat(starts + sizes, leading), 1
     while (has_partner := firsts + gap < ends).any():
         firsts, ends = firsts[has_partner], ends[has_partner]
         yield firsts, firsts + gap

@@ -12,7 +12,7 @@ from spinlake.llm import queries
 from spinlake.llm.chosen_path import ChosenPath
 from spinlake.llm.jaccard_join import similarity_classes
 from spinlake.llm.link_counts import LinkCounter, block_pairs, in_layout
-from spinlake.llm.shingle_sets import connect, overlaps
+from spinlake.llm.shingle_sets import connect, overlaps, pairs_within
 from tests.comparison import assert_rows
 from tests.llm.corpora import edited, odd_corpus, prose, stored_texts, table, word_shingles, words
 
@@ -98,6 +98,12 @@ def test_overlaps_of_rare_and_common_shingles():
         assert shared[first, second] == len(np.intersect1d(sets[first], sets[second]))
 
 
+def test_pairs_with_a_leading_index():
+    starts, sizes, leading = np.array([[0, 4, 7], [4, 3, 2], [1, 0, 2]])
+    pairs = [pair for some in pairs_within(starts, sizes, leading) for pair in zip(*some)]
+    assert sorted(pairs) == [(0, 1), (0, 2), (0, 3), (7, 8)]
+
+
 def test_a_shuffled_chain_is_one_component():
     order = np.random.default_rng(0).permutation(np.arange(1, 500))
     roots = np.arange(501)
