@@ -109,11 +109,14 @@ class ChosenPath:
         return store(reduce(DataFrame.union, to_pivots, found).distinct()), len(leaves)
 
     def _split(self, members: DataFrame) -> DataFrame:
-        """A bucket samples a token by the hash of both, which is also the new bucket's `path`."""
-        tokens = members.select("*", F.posexplode("signature"))
-        path = F.xxhash64("path", "pos", "col").alias("path")
-        is_sampled = F.col("path").bitwiseAND(0xFFFFFFFF) < round(self._sampling_rate * 2**32)
-        return tokens.select(path, "doc_id", "settled", *SKETCH).where(is_sampled)
+        """A bucket samples a token by the hash of both, which is also the new bucket's `path`.
+
+        About one token in a hundred is sampled, and only those become rows.
+        """
+        limit = round(self._sampling_rate * 2**32)
+        paths = F.transform("signature", lambda token, place: F.xxhash64("path", place, token))
+        sampled = F.filter(paths, lambda path: path.bitwiseAND(0xFFFFFFFF) < limit)
+        return members.select(F.explode(sampled).alias("path"), "doc_id", "settled", *SKETCH)
 
     def _large_buckets(self, members: DataFrame) -> DataFrame:
         buckets = members.groupBy("path").agg(

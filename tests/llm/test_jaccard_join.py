@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from spinlake.llm import queries
-from spinlake.llm.chosen_path import ChosenPath
+from spinlake.llm.chosen_path import SKETCH, ChosenPath
 from spinlake.llm.jaccard_join import similarity_classes
 from spinlake.llm.link_counts import LinkCounter, block_pairs, in_layout
-from spinlake.llm.shingle_sets import connect, overlaps, pairs_within
+from spinlake.llm.shingle_sets import SIGNATURE_SIZE, connect, overlaps, pairs_within
 from tests.comparison import assert_rows
 from tests.llm.corpora import edited, odd_corpus, prose, stored_texts, table, word_shingles, words
+from tests.plans import measured
 
 
 def brute_force(texts):
@@ -80,6 +81,15 @@ def test_pairs_at_the_threshold_are_found_at_the_target_recall(spark):
     assert found.where("NOT kept").count() >= 0.95 * 600
 
 
+def test_a_split_makes_rows_only_of_sampled_tokens(spark):
+    tokens = F.transform(F.lit(list(range(SIGNATURE_SIZE))), lambda place: F.hash("doc_id", place))
+    columns = dict.fromkeys(["path", *SKETCH], F.lit(0).cast("bigint"))
+    columns |= {"signature": tokens, "settled": F.lit(False)}
+    children = ChosenPath()._split(spark.range(2000).toDF("doc_id").withColumns(columns))
+    assert measured(children, "Generate", "numOutputRows") == [children.count()]
+    assert children.count() == pytest.approx(2000 / 0.8, rel=0.1)
+
+
 def test_deeper_splits_and_higher_targets_take_more_runs():
     search = ChosenPath()
     planned = search.runs_needed([])
