@@ -15,24 +15,28 @@ HUB_DEGREE = 20_000
 HUB_SHARDS = 256
 
 _MIN_EDGES_PER_TASK = 100_000
+_MAX_EDGES_PER_TASK = 4_000_000
 
 Send = Callable[[DataFrame], DataFrame]
 
 
 def adjacency(
-    edges: DataFrame, nodes: DataFrame, hub_degree: int = HUB_DEGREE
+    edges: DataFrame, nodes: DataFrame, hub_degree: int = HUB_DEGREE, sends: int = 1
 ) -> AbstractContextManager[Send]:
     """Yield a function that joins rows like `nodes` to the edges whose `source` is their `node`.
 
     The edges are stored, partitioned once and cached, so no call shuffles them again, and blocks
-    that are lost with an executor come back from storage.
+    that are lost with an executor come back from storage. The nodes are broadcast only if the
+    driver can take them for all of the expected `sends`.
     """
     edges = materialize(edges)
     count = edges.count()
     tasks = min(shuffle_partitions(edges.sparkSession), 1 + count // _MIN_EDGES_PER_TASK)
-    if fits_broadcast(nodes):
+    if fits_broadcast(nodes, sends):
         return _by_target(edges, tasks, max(hub_degree, count // tasks))
-    return _by_source(edges, tasks, hub_degree)
+    # Each task shuffles a partial sum for each of its targets, so few large tasks move least.
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    return _by_source(edges, max(min(tasks, cores), 1 + count // _MAX_EDGES_PER_TASK), hub_degree)
 
 
 @contextmanager

@@ -21,6 +21,7 @@ from spinlake.analytics.sessions import transition_counts
 from spinlake.graph.adjacency import Send, adjacency
 from spinlake.operators.joins import skew_join
 from spinlake.operators.numbering import Numbering
+from spinlake.operators.sizes import MANY_TIMES
 from spinlake.storage.scratch import enable_checkpoints, materialize
 
 _STEPS_PER_CYCLE = 10
@@ -33,8 +34,9 @@ def song_pagerank(events: DataFrame, damping: float = 0.85, tolerance: float = 1
     counts = materialize(transition_counts(events)).toDF("source", "target", "weight")
     titles = Numbering(counts, "source")
     nodes = titles.entries.select(F.col("id").alias("node"))
-    edges = titles.encode(counts, "source", "target")
-    return titles.decode(pagerank(nodes, edges, damping, tolerance), "node").toDF("song", "score")
+    edges = materialize(titles.encode(counts, "source", "target"))
+    scores = pagerank(nodes, edges, damping, tolerance).toDF("id", "score")
+    return scores.join(titles.entries, "id").select(F.col("value").alias("song"), "score")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -44,7 +46,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: floa
     share = (F.col("weight") / F.col("total") * damping).alias("share")
     shares = skew_join(edges, totals, ["source"]).select("source", "target", share)
     state = nodes.withColumns({"visits": F.lit(0.0), "residual": F.lit(1.0)})
-    with adjacency(shares, state) as send:
+    with adjacency(shares, state, sends=MANY_TIMES) as send:
         for _ in range(_MAX_CYCLES):
             state = _extrapolate(_take_steps(state, send))
             worst, total = state.agg(F.max(F.abs("residual")), F.sum("visits")).first()

@@ -11,10 +11,10 @@ from spinlake.graph.adjacency import adjacency
 from spinlake.graph.co_listening import artist_co_listening
 from spinlake.graph.communities import artist_communities, communities
 from spinlake.graph.components import artist_identity_groups, connected_components
-from spinlake.graph.pagerank import pagerank
+from spinlake.graph.pagerank import _take_steps, pagerank
 from spinlake.plain_sql import plain_sql
 from tests.builders import catalog_of, events_of, frame, genre_sessions, play, song
-from tests.comparison import as_tuples, assert_rows, run_sql, sql_rows
+from tests.comparison import as_tuples, assert_rows, plan_of, run_sql, sql_rows
 
 
 def exact_pagerank(nodes, edges):
@@ -50,6 +50,24 @@ def test_pagerank_of_awkward_graphs(spark, no_broadcasts, edges):
     assert dict(as_tuples(scores)) == pytest.approx(exact_pagerank(range(16), edges), rel=1e-6)
 
 
+def test_scores_that_fit_one_broadcast_are_not_broadcast_at_every_step(
+    spark, settings, monkeypatch
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    plans = []
+
+    def recorded(state, send):
+        plans.append(plan_of(send(state)))
+        return _take_steps(state, send)
+
+    monkeypatch.setattr(f"{pagerank.__module__}._take_steps", recorded)
+    edges = [(n, n // 2, 1) for n in range(1, 100)]
+    links = frame(spark, edges, source="bigint", target="bigint", weight="bigint")
+    scores = pagerank(spark.range(100).toDF("node"), links, damping=0.85, tolerance=1e-6)
+    assert dict(as_tuples(scores)) == pytest.approx(exact_pagerank(range(100), edges), rel=1e-6)
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_the_edges_into_a_hub_are_spread_over_all_tasks(spark):
     edges = spark.range(330_000).selectExpr("id % 5000 AS source", "id % 2 * id AS target")
     nodes = spark.range(5000).toDF("node")
