@@ -12,12 +12,13 @@ from spinlake.models import queries, recommendations
 from spinlake.models.churn import predict_churn
 from spinlake.models.embeddings import radio_stations, song_vectors
 from spinlake.models.forecast import forecast_hourly_plays
-from spinlake.models.nearest import nearest_neighbours
+from spinlake.models.nearest import _search_tables, nearest_neighbours
 from spinlake.models.recommendations import best_unheard, recommend_songs
 from spinlake.models.segments import HABITS, listener_segments
 from spinlake.sources.inputs import read_events
 from tests.builders import events_of, frame, genre_sessions, play
 from tests.comparison import as_tuples, assert_rows, sql_rows
+from tests.plans import measured
 
 HOUR, DAY = 3600, 86400
 
@@ -185,6 +186,14 @@ def test_nearest_neighbours_agree_with_a_full_search(spark, count):
     assert np.mean([similarity > fifth_best[a] - 1e-5 for a, _, similarity, _ in rows]) > 0.95
 
 
+def test_a_vector_travels_and_is_answered_about_once_for_each_of_four_tables(spark):
+    points = np.random.default_rng(3).normal(size=(2000, 8))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    found = _search_tables(vectors_of(spark, points), size=5, block_size=20, seed=0)
+    assert max(measured(found, "Exchange", "shuffleRecordsWritten")) < 1.1 * 4 * len(points)
+    assert 4 * len(points) <= found.count() < 1.1 * 4 * len(points)
+
+
 def test_radio_stations_stay_within_planted_genres(spark):
     odd = [play(song=None), play(song="Alone", artist=None, userid="alone")]
     odd += [play(ts=None, song="Jazz untimed", artist="Jazz 1")]
