@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spinlake.functions.times import DAY, time_slot
-from spinlake.operators.joins import skew_join
+from spinlake.operators.joins import joins_in_place
+from spinlake.operators.sizes import MANY_TIMES, fits_broadcast, tasks_for
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.scratch import staged
 from spinlake.storage.staging import Staging, append_once, rewrite
@@ -36,6 +37,9 @@ class DailyView:
     turns all spread summaries of some keys into a new version of those keys' `results`. The column
     `version` must grow whenever a key's results change, and tells readers which rows count.
     If parts of a key's results have versions of their own, `unit` names their columns.
+
+    `subject` may name columns of the key that a summary has before it is spread, if few summaries
+    of a day share their values. Summaries are then shuffled first, and spread where they arrive.
     """
 
     summaries: Table
@@ -47,6 +51,7 @@ class DailyView:
     spread: Callable[[DataFrame], DataFrame] = lambda summaries: summaries
     reach: int = 0
     unit: tuple[str, ...] = ()
+    subject: tuple[str, ...] = ()
 
     def start(self, events: DataFrame, lake: Lake, interval: str | None) -> list[StreamingQuery]:
         """Follow a stream of events."""
@@ -63,10 +68,26 @@ class DailyView:
                 return
             append_once(lake, self.summaries, load, summary)
             days = {day + step for day in touched for step in range(-self.reach, self.reach + 1)}
-            named = self.spread(summary).select(*self.key).distinct()
-            stored = self.spread(lake.read_days(self.summaries, days))
-            revised = self.derive(skew_join(stored, named, self.key, "left_semi"))
-            append_once(lake, self.results, load, revised)
+            stored = lake.read_days(self.summaries, days)
+            revised = self.derive(self._of_named_keys(stored, summary))
+            with joins_in_place(revised.sparkSession):
+                append_once(lake, self.results, load, revised)
+
+    def _of_named_keys(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The stored summaries, spread over those keys that an arrived one bears on."""
+        if fits_broadcast(arrived, MANY_TIMES):
+            rows, named = self.spread(stored), F.broadcast(self.spread(arrived).select(*self.key))
+        else:
+            tasks = tasks_for(stored)
+            rows = self._dealt(stored, tasks)
+            named = self._dealt(arrived, tasks).select(*self.key).hint("shuffle_hash")
+        return rows.join(named, list(self.key), "left_semi")
+
+    def _dealt(self, summaries: DataFrame, tasks: int) -> DataFrame:
+        """The spread summaries, with those of one key in one task."""
+        if self.subject:
+            return self.spread(summaries.repartition(tasks, *self.subject))
+        return self.spread(summaries).repartition(tasks, *self.key)
 
     def read(self, lake: Lake) -> DataFrame:
         """The latest version of each result."""

@@ -65,4 +65,5 @@ TRENDING = DailyView(
     results=Table("trending_songs", {"window_start": "timestamp", **_TRACK_PLAYS}),
     derive=_contenders,
     version="plays",
+    subject=("artist", "song"),
 )

@@ -16,7 +16,8 @@ from spinlake.star import dimensions
 from spinlake.star.tables import SONGPLAYS, TIME, USERS
 from spinlake.storage.files import FileSystem
 from spinlake.storage.lake import Lake
-from spinlake.storage.staging import Staging
+from spinlake.storage.staging import Staging, append_once
+from spinlake.streaming import daily_view
 from spinlake.streaming.hourly import LATE_PLAYS, hourly_plays, start_hourly_plays
 from spinlake.streaming.ingest import DISTINCT_EVENTS, EVENTS, start_dedup, start_ingest
 from spinlake.streaming.listening_sessions import SESSIONS, listening_sessions, start_sessions
@@ -27,6 +28,7 @@ from spinlake.streaming.upgrades import UPGRADE_LINKS, plays_before_upgrade, sta
 from tests.builders import NAN, arrow_table, at, catalog_of, events_of, play, song
 from tests.comparison import as_tuples, assert_rows
 from tests.failures import stopping_at
+from tests.plans import measured
 
 HOUR = 3600
 
@@ -151,6 +153,37 @@ def test_a_late_play_revises_only_its_own_listener_or_track(spark, lake, view, r
     assert (before, lake.read(view.results).count()) == (5 * revised, 6 * revised)
 
 
+@pytest.mark.parametrize("view", [TRENDING, SESSIONS, UPGRADE_LINKS])
+def test_batches_too_large_to_broadcast_write_the_same_versions(spark, settings, view):
+    pages = "NextSong", "Submit Upgrade"
+    rows = [play(60, userid=user, song=user, page=page) for user in "12345" for page in pages]
+
+    def versions():
+        lake = Lake.scratch(spark)
+        view.load_batch(lake, "first", events_of(spark, rows))
+        view.load_batch(lake, "late", events_of(spark, [play(-30, userid="3", song="3")]))
+        return as_tuples(lake.read(view.results))
+
+    expected = versions()
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert sorted(versions()) == sorted(expected)
+
+
+def test_counts_are_shuffled_before_they_are_repeated_for_their_windows(
+    spark, lake, no_broadcasts, monkeypatch
+):
+    shuffled = []
+
+    def recorded(lake, table, load, rows):
+        shuffled.extend(measured(rows, "Exchange", "shuffleRecordsWritten"))
+        append_once(lake, table, load, rows)
+
+    monkeypatch.setattr(daily_view, "append_once", recorded)
+    TRENDING.load_batch(lake, "first", events_of(spark, [play(song=f"{n}") for n in range(1000)]))
+    assert max(shuffled) == 1000 and sum(shuffled) < 2500
+    assert trending_songs(lake).count() == 40
+
+
 @pytest.mark.parametrize(("view", "moves"), [(TRENDING, 1), (SESSIONS, 2), (UPGRADE_LINKS, 5)])
 def test_a_stopped_compaction_is_finished_and_changes_no_result(spark, lake, view, moves):
     batches = {"first": [play(60), play(90, page="Submit Upgrade")], "late": [play(30)]}
