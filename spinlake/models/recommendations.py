@@ -4,27 +4,33 @@ A title's score is the product of its vector and the listener's, and cannot exce
 their lengths. So titles are tried in blocks, longest vector first, and a listener is finished once
 no later title can enter their list. The lists are exact, and since few titles have long vectors,
 few listeners get past the first blocks.
+
+A block is cut into tiles and the listeners into teams. A task scores one tile for one team at a
+time, so its memory depends on neither the number of titles nor that of listeners.
 """
 
-from collections.abc import Iterator
+import math
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spinlake.functions.times import midnight
 from spinlake.models.factors import factorize, norm
 from spinlake.operators.numbering import Numbering
 from spinlake.operators.ranking import with_position
+from spinlake.session import shuffle_partitions
 from spinlake.sources.events import listener_plays
 from spinlake.storage.scratch import materialize
 
-# Each block is four times the one before, up to a size that every task can be sent.
+# Each block is four times the one before, up to as many ids as every task can be sent.
 FIRST_BLOCK = 4096
 _LARGEST_BLOCK = 262_144
+TILE_SIZE = 16_384
+TEAM_SIZE = 8192
 _SCORES_PER_STEP = 4_000_000
 # Scores are negated, so that a list sorts best first and ties go to the smaller title.
 _LIST = "array<struct<negated: double, song: bigint>>"
@@ -51,23 +57,17 @@ def best_unheard(tastes: DataFrame, songs: DataFrame, heard: DataFrame, size: in
     ordered = with_position(songs.withColumn("norm", norm("vector")), [F.desc("norm"), "id"], "at")
     waiting = tastes.toDF("user_id", "vector").withColumn("best", F.array().cast(_LIST))
     finished, tried, block_size = [], 0, FIRST_BLOCK
-    while not waiting.isEmpty():
+    while listeners := waiting.count():
         block = ordered.where(F.col("at").between(tried + 1, tried + block_size))
-        vectors = block.toArrow().sort_by("id")
-        if not len(vectors):
+        titles, shortest = block.agg(F.count("*"), F.min("norm")).first()
+        if not titles:
             break
-        known = heard.join(F.broadcast(block.select(F.col("id").alias("song"))), "song")
-        known = known.groupBy("user_id").agg(F.collect_list("song").alias("known"))
-        best = F.slice(F.sort_array(F.concat("best", "found")), 1, size)
-        lists = materialize(
-            waiting.join(known, "user_id", "left")
-            .mapInArrow(
-                partial(_score_block, vectors["id"].to_numpy(), _matrix(vectors), size),
-                f"user_id bigint, vector array<float>, best {_LIST}, found {_LIST}",
-            )
-            .select("user_id", "vector", best.alias("best"))
-        )
-        ceiling = norm("vector") * float(vectors["norm"].to_numpy().min())
+        teams, tiles = math.ceil(listeners / TEAM_SIZE), math.ceil(titles / TILE_SIZE)
+        found = _score_block(waiting, teams, block, tiles, heard, size)
+        best = F.slice(F.sort_array(F.concat("best", "found")), 1, size).alias("best")
+        lists = waiting.join(found.hint("merge"), "user_id").select("user_id", "vector", best)
+        lists = materialize(lists)
+        ceiling = norm("vector") * shortest
         is_final = F.coalesce(F.get("best", size - 1)["negated"] < -ceiling, F.lit(False))
         finished.append(lists.where(is_final))
         waiting = lists.where(~is_final)
@@ -81,11 +81,43 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 
 def _score_block(
-    ids: np.ndarray, vectors: np.ndarray, size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add each listener's best songs of a block, but for those `known`, as `found`."""
+    listeners: DataFrame, teams: int, block: DataFrame, tiles: int, heard: DataFrame, size: int
+) -> DataFrame:
+    """For each `user_id`, the best unheard songs of every tile of a block, as `found`."""
+
+    def each_of(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        tasks = min(shuffle_partitions(rows.sparkSession), 4 * teams * tiles)
+        return rows.repartition(tasks, "team", "tile").groupBy("team", "tile")
+
+    tile = (F.col("at") % tiles).cast("int").alias("tile")
+    songs = block.select(F.col("id").alias("song"), tile, "vector")
+    known = heard.join(F.broadcast(songs.drop("vector")), "song").groupBy("user_id", "tile")
+    known = known.agg(F.collect_list("song").alias("known"))
+    tastes = (
+        listeners.select("user_id", "vector", each_of(tiles).alias("tile"))
+        .join(known.hint("merge"), ["user_id", "tile"], "left")
+        .withColumn("team", F.pmod(F.hash("user_id"), F.lit(teams)))
+    )
+    return (
+        grouped(tastes)
+        .cogroup(grouped(songs.withColumn("team", each_of(teams))))
+        .applyInArrow(
+            lambda team, tile: _score_tile(team, tile, size), f"user_id bigint, found {_LIST}"
+        )
+        .groupBy("user_id")
+        .agg(F.flatten(F.collect_list("found")).alias("found"))
+    )
+
+
+def _score_tile(team: pa.Table, tile: pa.Table, size: int) -> pa.Table:
+    """Each listener's best songs of a tile, but for those `known`, as `found`."""
+    tile = tile.sort_by("song")
+    ids, vectors, lists = tile["song"].to_numpy(), _matrix(tile), []
     step, kept = max(_SCORES_PER_STEP // len(ids), 1), min(size, len(ids))
-    for part in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+    for part in team.to_batches(step):
         scores = _matrix(pa.Table.from_batches([part])) @ vectors.T
         owners = np.repeat(np.arange(len(part)), part["known"].value_lengths().fill_null(0))
         scores[owners, np.searchsorted(ids, part["known"].flatten())] = -np.inf
@@ -93,8 +125,8 @@ def _score_block(
         is_new = np.isfinite(top)
         fields = [-top[is_new], ids[places[is_new]]]
         entries = pa.StructArray.from_arrays(fields, ["negated", "song"])
-        found = pa.ListArray.from_arrays(np.append(0, is_new.sum(axis=1).cumsum()), entries)
-        yield part.drop_columns("known").append_column("found", found)
+        lists.append(pa.ListArray.from_arrays(np.append(0, is_new.sum(axis=1).cumsum()), entries))
+    return pa.table({"user_id": team["user_id"], "found": pa.concat_arrays(lists)})
 
 
 def _greatest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -84,6 +84,25 @@ def test_the_search_by_length_finds_the_best_of_all_titles(spark, monkeypatch):
     assert_rows(lists.select("user_id", "best.song"), list(enumerate(best.tolist())))
 
 
+def test_a_task_holds_one_tile_and_one_team_however_large_the_block(spark, monkeypatch):
+    score = recommendations._score_tile
+
+    def bounded(team, tile, size):
+        if len(tile) > 50 or len(team) > 20:
+            raise MemoryError
+        return score(team, tile, size)
+
+    for name, value in {"TILE_SIZE": 50, "TEAM_SIZE": 8, "_score_tile": bounded}.items():
+        monkeypatch.setattr(recommendations, name, value)
+    chance = np.random.default_rng(4)
+    tastes, songs = (chance.normal(size=(count, 4)).astype("float32") for count in (60, 400))
+    is_heard = chance.random((60, 400)) < 0.3
+    heard = frame(spark, np.argwhere(is_heard).tolist(), user_id="bigint", song="bigint")
+    lists = best_unheard(vectors_of(spark, tastes), vectors_of(spark, songs), heard, size=3)
+    best = np.argsort(np.where(is_heard, np.inf, -tastes @ songs.T), axis=1)[:, :3]
+    assert_rows(lists.select("user_id", "best.song"), list(enumerate(best.tolist())))
+
+
 def test_churn_ranks_leavers_first_without_seeing_the_future(spark, large_tables):
     events, cutoff = read_events(spark, large_tables), date(2021, 1, 25)
     rows = as_tuples(predict_churn(events, cutoff))
