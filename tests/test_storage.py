@@ -1,5 +1,7 @@
 """Tables in folders, and changes to them that stop halfway."""
 
+import itertools
+import string
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -47,6 +49,26 @@ def test_a_large_folder_is_written_by_several_tasks(lake):
     assert len(list(Path(lake.path(NOTES)).glob("topic=hot/*.parquet"))) > 2
 
 
+def test_arrow_writes_many_folders_on_a_disk_in_the_layout_of_spark(lake, mounted, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    columns = {"topic": "string", "year": "int", "number": "int"}
+    table = Table("notes", columns, folders=("topic", "year"), many_folders=True)
+    topics = [None, "", "a\tb\x7f", string.punctuation]
+    values = list(itertools.product(topics, [None, -1, 2021], range(90)))
+    rows = frame(lake.spark, values, **columns)
+    stored = lake.store(table, rows)
+    Lake(lake.spark, f"{mounted}/other").replace(table, rows)
+
+    own, other = Path(lake.path(table)), Path(lake.root).parent / "other" / table.name
+    own_folders, other_folders = (
+        {file.parent.relative_to(root) for file in root.rglob("*.parquet")} for root in (own, other)
+    )
+    assert own_folders == other_folders and len(own_folders) == 9
+    assert all("arrow" in pq.read_metadata(file).created_by for file in own.rglob("*.parquet"))
+    assert lake.is_finished(table)
+    assert_rows(stored, [(topic or None, year, number) for topic, year, number in values])
+
+
 def test_a_layout_can_be_overridden(lake):
     Lake(lake.spark, lake.root, {"notes": ()}).replace(NOTES, notes(lake, ("a", 1)))
     assert subfolders(lake, NOTES) == set()
