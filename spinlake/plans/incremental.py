@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spinlake.operators.joins import skew_join
 from spinlake.operators.ranking import close_gaps, with_task_numbers
 from spinlake.operators.sequences import repeat_rows
+from spinlake.operators.sizes import MANY_TIMES
 from spinlake.star import dimensions
 from spinlake.star.facts import FACT_COLUMNS, match_plays
 from spinlake.star.tables import SONGPLAYS
@@ -30,7 +31,9 @@ def monthly_deliveries(events: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 
 def load_delivery(lake: Lake, name: str, events: DataFrame, songs: DataFrame) -> None:
     """Add one delivery's plays to songplays. A name that was loaded before adds nothing."""
-    append_facts(lake, name, match_plays(events, songs, "file_date"), DELIVERED_SONGPLAYS)
+    if not Staging(lake, DELIVERED_SONGPLAYS).is_done(name):
+        facts = match_plays(events, songs, "file_date", loads=MANY_TIMES)
+        append_facts(lake, name, facts, DELIVERED_SONGPLAYS)
 
 
 def append_facts(lake: Lake, load: str, facts: DataFrame, table: Table = SONGPLAYS) -> None:

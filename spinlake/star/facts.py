@@ -56,13 +56,15 @@ def song_keys(songs: DataFrame) -> DataFrame:
     return songs.select("title", "song_id", "artist_id")
 
 
-def match_plays(events: DataFrame, songs: DataFrame, *carried: str) -> DataFrame:
+def match_plays(events: DataFrame, songs: DataFrame, *carried: str, loads: int = 1) -> DataFrame:
     """One fact, without an id, for each pair of a play and a song with its title.
 
-    `carried` names further columns of the events to keep.
+    `carried` names further columns of the events to keep, and `loads` tells how many batches of
+    events are expected to meet the same songs.
     """
     played = titled_plays(events).select("title", *PLAY_COLUMNS, *carried)
-    return skew_join(played, song_keys(songs), ["title"]).select(*FACT_COLUMNS, *carried)
+    matched = skew_join(played, song_keys(songs), ["title"], uses=loads)
+    return matched.select(*FACT_COLUMNS, *carried)
 
 
 def with_ids(facts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spinlake.functions.values import fingerprint
 from spinlake.operators.joins import missing_from
+from spinlake.operators.sizes import MANY_TIMES
 from spinlake.plans.incremental import append_facts
 from spinlake.session import run_together
 from spinlake.star import dimensions
@@ -38,7 +39,7 @@ def load_batch(lake: Lake, load: str, events: DataFrame, songs: DataFrame) -> No
     with staged(star_plays(events)) as played:
         run_together(
             lake.spark,
-            partial(append_facts, lake, load, match_plays(played, songs)),
+            partial(append_facts, lake, load, match_plays(played, songs, loads=MANY_TIMES)),
             partial(_add_users, lake, load, played),
             partial(_add_seconds, lake, load, played),
         )

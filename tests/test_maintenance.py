@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spinlake.plans import compaction, upserts
+from spinlake.plans import compaction, incremental, upserts
 from spinlake.plans.comparison import compare_lakes
 from spinlake.plans.erasure import closed_accounts, erase_users
 from spinlake.plans.incremental import DELIVERED_SONGPLAYS, backfill, load_delivery
@@ -21,6 +21,7 @@ from spinlake.storage.staging import Staging
 from tests.builders import at, catalog_of, events_of, play, song, updates_of
 from tests.comparison import as_tuples, assert_rows
 from tests.failures import stopping_at
+from tests.plans import measured
 
 
 @pytest.fixture
@@ -42,6 +43,23 @@ def test_deliveries_add_once_and_keep_earlier_ids(spark, lake, songs):
     assert len(stored) == len({row[0] for row in stored if row[0] > 0}) == 6
 
 
+def test_songs_that_fit_one_broadcast_are_not_broadcast_by_every_load(
+    spark, lake, settings, monkeypatch
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    songs = dimensions.songs(catalog_of(spark, [song(f"S{n}", f"T{n}") for n in range(1000)]))
+    append, broadcast = incremental.append_facts, []
+
+    def recorded(lake, load, facts, table):
+        broadcast.append(sum(measured(facts, "BroadcastExchange", "numOutputRows")))
+        append(lake, load, facts, table)
+
+    monkeypatch.setattr(incremental, "append_facts", recorded)
+    load_delivery(lake, "january", events_of(spark, [play(song="T7"), play(song="Lost")]), songs)
+    assert max(broadcast) < 10
+    assert_rows(lake.read(SONGPLAYS).select("song_id"), [("S7",)])
+
+
 def test_backfill_adds_each_waiting_play_once(spark, lake, songs):
     log = [play(0), play(0, song="Echo II"), play(0, song="Echo II"), play(9, song="Tide")]
     events = events_of(spark, log)
