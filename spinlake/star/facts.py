@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spinlake.functions.times import utc_hour, utc_weekday
 from spinlake.functions.values import fingerprint
 from spinlake.operators.joins import skew_join
-from spinlake.operators.sequences import repeat_rows
+from spinlake.operators.sequences import number_copies
 from spinlake.sources.events import plays
 from spinlake.star import dimensions
 from spinlake.star.artists import artist_names
@@ -83,10 +83,10 @@ def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def with_stable_keys(facts: DataFrame) -> DataFrame:
     """Add a `songplay_key` that depends only on the fact and its `occurrence` among equal ones."""
-    counted = facts.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
     values = (F.col(name).cast(SONGPLAYS.columns[name]) for name in FACT_COLUMNS)
     key = fingerprint(*values, "occurrence")
-    return repeat_rows(counted, "copies", "occurrence").select(key.alias("songplay_key"), "*")
+    numbered = number_copies(facts.select(*FACT_COLUMNS), "occurrence")
+    return numbered.select(key.alias("songplay_key"), "*")
 
 
 def wide_songplays(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from spinlake.operators.edit_distance import edit_distance_join
 from spinlake.operators.joins import join_back, missing_from, skew_join
 from spinlake.operators.numbering import Numbering
 from spinlake.operators.ranking import top_per_group, with_position
-from spinlake.operators.sequences import repeat_rows, with_following
+from spinlake.operators.sequences import number_copies, repeat_rows, with_following
 from spinlake.operators.sizes import bytes_in_memory, fits_broadcast
 from tests.builders import frame
 from tests.comparison import as_tuples, assert_rows, edit_distance, plan_of
@@ -59,6 +59,14 @@ def test_a_lookup_is_judged_by_its_real_size(spark, settings):
     assert not fits_broadcast(few)
 
 
+def test_the_many_copies_of_one_row_are_numbered_by_several_tasks(spark):
+    copies = {None: 3000, "twice": 2, "": 1}
+    rows = frame(spark, [(key,) for key in copies for _ in range(copies[key])], key="string")
+    numbered = number_copies(rows, "copy", rows_per_chunk=50)
+    assert_rows(numbered, [(key, n + 1) for key in copies for n in range(copies[key])])
+    assert largest_share(numbered) < 0.5
+
+
 def test_numbers_sort_like_their_values_and_lead_back_to_them(spark):
     values = ["b", "", "🎵", "ｚ", "b", None]
     rows = frame(spark, [(value, value) for value in values], text="string", copy="string")

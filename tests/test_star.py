@@ -1,7 +1,10 @@
 """Variants of the facts and dimensions."""
 
+from pyspark.sql import functions as F
+
+from spinlake.operators import sizes
 from spinlake.star import dimensions
-from spinlake.star.facts import match_plays, with_stable_keys
+from spinlake.star.facts import FACT_COLUMNS, match_plays, with_stable_keys
 from spinlake.star.level_history import level_history
 from spinlake.star.strict_match import strict_songplays
 from tests.builders import INFINITY, NAN, at, catalog_of, events_of, play, song
@@ -21,6 +24,14 @@ def test_stable_keys_survive_new_events_another_order_and_another_zone(spark, se
     assert len({row[0] for row in after}) == 6
 
 
+def test_more_facts_are_keyed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "ROWS_PER_TASK", 1000)
+    facts = spark.range(20_000).select(*(F.col("id").alias(name) for name in FACT_COLUMNS))
+    tasks = with_stable_keys(facts).groupBy(F.spark_partition_id()).count()
+    shares = [share for _, share in tasks.collect()]
+    assert sum(shares) == 20_000 and max(shares) < 1200
+
+
 def test_strict_match_takes_the_nearest_duration_then_the_smallest_ids(spark):
     catalog = [
         song("S2", duration=201.0),
