@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.operators.joins import skew_join
+from spinlake.operators.joins import joins_in_place, skew_join
 from spinlake.operators.numbering import Numbering
+from spinlake.operators.sizes import tasks_for
 from spinlake.sources.events import of_listeners, plays
 from spinlake.storage.scratch import materialize
 
@@ -31,7 +32,9 @@ def similar_audiences(events: DataFrame) -> DataFrame:
     fans = materialize(heard.distinct())
     sizes = materialize(fans.groupBy("artist").agg(F.count("*").alias("audience")))
     eligible = skew_join(fans, sizes.where(F.col("audience") >= MIN_AUDIENCE), ["artist"])
-    pairs = materialize(_verify(_candidates(split_crowds(_buckets(eligible), fans)), fans))
+    candidates = _candidates(split_crowds(_buckets(eligible), fans))
+    with joins_in_place(events.sparkSession):
+        pairs = materialize(_verify(candidates, fans))
     return artists.decode(pairs, "artist", "other_artist")
 
 
@@ -98,11 +101,17 @@ def _candidates(buckets: DataFrame) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, fans: DataFrame) -> DataFrame:
-    """Look up each listener of the smaller audience in the larger one."""
+    """Look up each listener of the smaller audience in the larger one.
+
+    A popular artist's listeners are looked up once for each of its many candidates. So the fans are
+    dealt by listener first, and each task makes the lookups of its own listeners where they lie.
+    """
     shared = F.col("shared_listeners")
+    dealt = fans.repartition(tasks_for(fans), "user_id")
+    others = dealt.toDF("other_artist", "user_id").hint("shuffle_hash")
     return (
-        skew_join(fans, candidates, ["artist"])
-        .join(fans.toDF("other_artist", "user_id"), ["user_id", "other_artist"], "left_semi")
+        skew_join(dealt, candidates, ["artist"])
+        .join(others, ["user_id", "other_artist"], "left_semi")
         .groupBy("artist", "other_artist", "both_audiences")
         .agg(F.count("*").alias("shared_listeners"))
         .select(

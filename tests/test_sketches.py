@@ -8,9 +8,15 @@ import pytest
 from spinlake.sketches import queries
 from spinlake.sketches.distributions import heavy_titles
 from spinlake.sketches.sampling import sample_listeners
-from spinlake.sketches.similar_audiences import CROWDED_BUCKET, similar_audiences, split_crowds
+from spinlake.sketches.similar_audiences import (
+    CROWDED_BUCKET,
+    _verify,
+    similar_audiences,
+    split_crowds,
+)
 from tests.builders import events_of, log_of, play
 from tests.comparison import as_tuples, assert_rows, sql_rows
+from tests.plans import measured
 
 
 @pytest.fixture(params=["large_tables", "odd_tables"])
@@ -130,6 +136,21 @@ def test_two_accounts_that_play_everything_pair_no_small_artists(spark, monkeypa
     assert not parts[0].where("part <> 0").isEmpty()
 
 
+def test_an_audience_is_not_shuffled_once_for_each_candidate(spark, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", 1000)
+    rows = [play(artist=f"{artist}", userid=f"{fan}") for artist in range(20) for fan in range(300)]
+    shuffled = []
+
+    def recorded(*arguments):
+        shuffled.extend(measured(_verify(*arguments), "Exchange", "shuffleRecordsWritten"))
+        return _verify(*arguments)
+
+    monkeypatch.setattr(f"{similar_audiences.__module__}._verify", recorded)
+    found = similar_audiences(events_of(spark, rows))
+    assert_rows(found.select("shared_listeners", "similarity"), [(300, 1.0)] * 190)
+    assert max(shuffled) == len(rows)
+
+
 def test_samples_hold_whole_listeners_and_nest(spark):
     users = [*map(str, range(2000)), "", None]
     log = log_of(spark, [play(userid=user, page=page) for user in users for page in ("Home", None)])
