@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spinlake.star.tables import SONGS
 from spinlake.storage.files import FileSystem
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.scratch import materialize, shared_folder, staged
+from spinlake.storage.small_files import written_by_tasks
 from spinlake.storage.snapshots import merge_snapshot, read_snapshot
 from spinlake.storage.staging import Staging, StaleLoad, append_once, rewrite
 from tests.builders import frame
@@ -69,6 +71,15 @@ def test_arrow_writes_many_folders_on_a_disk_in_the_layout_of_spark(lake, mounte
     assert_rows(stored, [(topic or None, year, number) for topic, year, number in values])
 
 
+def test_tasks_that_run_twice_store_each_song_once(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "a lake, 100%"))
+    songs = [(f"S{n}", f"T{n}", f"A{n % 7}", 2000 + n % 3, 200.5) for n in range(60)]
+    rows = materialize(frame(spark, songs, **SONGS.columns))
+    job = written_by_tasks(rows, SONGS.folders, lake.files.uri(lake.path(SONGS)))
+    assert job.collect() == job.collect() == []
+    assert_rows(lake.read(SONGS), songs)
+
+
 def test_a_layout_can_be_overridden(lake):
     Lake(lake.spark, lake.root, {"notes": ()}).replace(NOTES, notes(lake, ("a", 1)))
     assert subfolders(lake, NOTES) == set()
