@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinlake.operators.frames import ddl
 from spinlake.operators.joins import skew_join
 from spinlake.session import shuffle_partitions
 from spinlake.star.tables import SONGS
@@ -22,7 +21,7 @@ def compact_songs(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     The new table is marked finished only after its row counts are found to agree with the old
     one's. The old table is left as it is.
     """
-    with staged(_with_file_ids(lake, SONGS).hint("rebalance")) as songs:
+    with staged(lake.read_with_file_ids(SONGS).hint("rebalance")) as songs:
         before = songs.groupBy("year").agg(
             F.count("*").alias("row_count"),
             F.count_distinct(F.coalesce("artist_id", F.lit(""))).alias("artist_folders"),
@@ -30,7 +29,7 @@ def compact_songs(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
         )
         _write_by_year(lake, songs.drop("file_id"), rows_per_file)
         after = (
-            _with_file_ids(lake, SONGS_BY_YEAR)
+            lake.read_with_file_ids(SONGS_BY_YEAR)
             .groupBy(F.col("year").alias("new_year"))
             .agg(F.count("*").alias("new_rows"), F.count_distinct("file_id").alias("files_after"))
         )
@@ -42,11 +41,6 @@ def compact_songs(lake: Lake, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     return report.drop("new_year", "new_rows")
 
 
-def _with_file_ids(lake: Lake, table: Table) -> DataFrame:
-    stored = lake.spark.read.schema(ddl(table.columns)).parquet(lake.path(table))
-    return stored.select(*table.columns, F.xxhash64("_metadata.file_path").alias("file_id"))
-
-
 def _write_by_year(lake: Lake, songs: DataFrame, rows_per_file: int) -> None:
     """Give each year as many files, and as many writing tasks, as its size calls for."""
     keyed = songs.withColumn("year_key", F.xxhash64("year"))
