@@ -1,36 +1,35 @@
-"""Encoding many texts while asking the tokenizer only once for each distinct word."""
+"""Encoding many texts while asking the tokenizer about once for each distinct word."""
 
 from array import array
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from spinlake.llm.buffers import flat_bytes
+from spinlake.llm.hashing import span_hashes
 
-_MAX_CACHE_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 150
+# Room for some 800,000 words with their ids.
+_MAX_CACHE_BYTES = 32 << 20
+_SLOTS = 1 << 21
 
 
-class WordCache(dict):
+class WordCache:
     """The packed ids of each word, filled on demand and emptied when it is full.
 
     `breaks` tells between which bytes a text can be cut without changing its ids. Without it, a
     whole text counts as one word.
+
+    A Python worker keeps its cache through all later jobs, so words and ids lie in turns in one
+    buffer: as Python objects they would take four times the memory.
     """
 
     def __init__(
         self, encode: Callable[[str], list[int]], breaks: Callable[[np.ndarray], np.ndarray] | None
     ):
-        self._encode, self._breaks, self._bytes = encode, breaks, 0
-
-    def __missing__(self, word: str) -> bytes:
-        if self._bytes > _MAX_CACHE_BYTES:
-            self.clear()
-            self._bytes = 0
-        ids = self[word] = array("I", self._encode(word)).tobytes()
-        self._bytes += _BYTES_PER_ENTRY + len(word) + len(ids)
-        return ids
+        self._encode, self._breaks = encode, breaks
+        self._clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that bound each text's ids."""
@@ -41,8 +40,40 @@ class WordCache(dict):
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
-        words = parts.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
-        ids, bounds = flat_bytes(encoded.take(words.indices))
+        words = parts.cast(pa.large_binary()).dictionary_encode()
+        ids, bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(np.uint32), bounds[np.searchsorted(cuts, offsets)] // 4
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """A word's hash picks a slot. If another word is found there, it is encoded anew."""
+        data, offsets = flat_bytes(words)
+        slots = span_hashes(data, offsets[:-1], offsets[1:]) % _SLOTS
+        places = self._places[slots]
+        missing = np.flatnonzero(pc.not_equal(self._at(places), words))
+        places[missing] = self._add(words.take(missing).to_numpy(zero_copy_only=False).tolist())
+        self._places[slots[missing]] = places[missing]
+        ids = self._at(places + 1)
+        if len(self._data) + self._bounds.itemsize * len(self._bounds) > _MAX_CACHE_BYTES:
+            self._clear()
+        return ids
+
+    def _add(self, words: list[bytes]) -> np.ndarray:
+        """Append each word and then its ids, and return the places of the words."""
+        data, bounds, first = self._data, self._bounds, len(self._bounds) - 1
+        for word in words:
+            ids = array("I", self._encode(word.decode()))
+            data += word
+            bounds.append(len(data))
+            data += ids
+            bounds.append(len(data))
+        return np.arange(first, len(bounds) - 1, 2)
+
+    def _at(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self._bounds) - 1, buffers).take(places)
+
+    def _clear(self) -> None:
+        """Every slot starts out at the empty word."""
+        self._places = np.zeros(_SLOTS, np.int32)
+        self._data, self._bounds = bytearray(), array("q", [0])
+        self._add([b""])

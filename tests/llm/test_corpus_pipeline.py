@@ -1,9 +1,14 @@
 """Each stage of the pipeline drops what was planted for it, and only that."""
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 from spinlake.llm.corpus import store
 from tests.llm.corpora import by_id, edited, odd_corpus, prose, stored_texts, table
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def write_side_tables(spark, folder, qualities, items):
     labels = spark.createDataFrame(qualities, "doc_id bigint, quality int")
@@ -48,3 +53,27 @@ def test_empty_tables(spark, no_documents, tmp_path):
 def test_a_stored_corpus_keeps_most_documents_and_no_text_twice(spark, small_tables):
     texts, kept = stored_texts(small_tables), by_id(corpus_pipeline.run(spark, small_tables))
     assert 0.6 * len(texts) < len({texts[doc_id] for doc_id in kept}) == len(kept) < len(texts)
+
+
+@pytest.mark.parametrize("name", ["quality", "near_dedup", "sentencepiece"])
+def test_a_stage_has_texts_sent_to_python_in_small_batches(spark, settings, tmp_path, name):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    settings(BATCH_BYTES, "64m")
+    write_side_tables(spark, tmp_path, [], [])
+    dict(corpus_pipeline.STAGES)[name](spark, table(spark, [(1, prose(1, 30))]), str(tmp_path))
+    texts = spark.range(0, 1000, 1, 1).selectExpr("repeat('word ', 2000) AS text")
+    sent = [size for (size,) in texts.mapInArrow(sizes, "bytes bigint").collect()]
+    assert sum(sent) >= 10_000_000 and max(sent) < 2_000_000
+
+
+def test_a_run_encodes_a_text_larger_than_a_batch_and_restores_the_setting(
+    spark, settings, tmp_path
+):
+    settings(BATCH_BYTES, "64m")
+    text = prose(1, 300) + " ." * 600_000
+    table(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    write_side_tables(spark, tmp_path, [], [])
+    assert corpus_pipeline.run(spark, str(tmp_path)).first()["ends"][-1] == len(text.encode())
+    assert spark.conf.get(BATCH_BYTES) == "64m"
