stream_event_dedup: shuffle each event once

Symptom: Storing 0.05 GB of log (2M rows) wrote 799 MB of shuffle and read 767 MB.
Evidence: Whole events were shuffled for the distinct (291 MB) and again, with their keys, for the date folders (366 MB); shuffles of the keys alone made up the other 142 MB.
Fix: One shuffle by date, cut into even tasks by row count, now both drops the copies and feeds the writer. Keys are compared only on dates that are already stored, and an event with very many copies is thinned before the shuffle.
Effect: at 1 GB of input CPU 1240 -> 929 s, shuffle 8.47 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 3.06 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 436 -> 143 MB; at 6 GB of input CPU 5710 -> 4788 s, shuffle 51.22 -> 19.59 GB, spill 11.62 -> 0.00 GB, read 16.49 -> 18.49 GB, longest task 66 -> 38 s, peak JVM execution memory of a task 1477 -> 503 MB; with hot keys, at 1 GB of input CPU 1183 -> 1096 s, shuffle 8.55 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 3.06 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 436 -> 143 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinlake.session import shuffle_partitions
@@ -42,6 +42,12 @@ def tasks_for(rows: DataFrame) -> int:
     return max(shuffle_partitions(rows.sparkSession), 1 + rows.count() // ROWS_PER_TASK)
 
 
+def advised_rows(spark: SparkSession, row_bytes: int) -> int:
+    """How many rows of a shuffled size make a task as large as the session advises."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return 1 + spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(advised) // row_bytes
+
+
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal out a table whose few files would leave most cores idle during costly work on it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

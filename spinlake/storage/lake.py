@@ -35,12 +35,14 @@ class Table:
     """A table's name, its columns with their types, and the columns that name its subfolders.
 
     `many_folders` marks layouts where opening files, not writing bytes, takes most of the time.
+    `dealt_by_job` marks tables whose job brings each folder's rows together before it writes them.
     """
 
     name: str
     columns: Mapping[str, str]
     folders: tuple[str, ...] = ()
     many_folders: bool = False
+    dealt_by_job: bool = False
 
 
 class Lake:
@@ -110,6 +112,12 @@ class Lake:
         reader = self.spark.read.schema(ddl(table.columns)).option("basePath", path)
         return reader.parquet(*folders).select(*table.columns)
 
+    def stored_dates(self, table: Table, dates: Iterable[date | None]) -> list[date | None]:
+        """Those of the dates for which a table in folders by date has a folder."""
+        (column,) = table.folders
+        names = set(self.files.names(self.path(table)))
+        return [day for day in dates if f"{column}={day or NULL_FOLDER}" in names]
+
     def read_from(self, table: Table, path: str) -> DataFrame:
         """Rows in the table's shape from any folder."""
         rows, _ = self._scan(table, path)
@@ -159,6 +167,6 @@ class Lake:
             uri = FileSystem(self.spark, path).uri(path)
             if suits_arrow(rows.sparkSession, uri):
                 rows = written_by_tasks(rows, folders, uri)
-        elif folders:
+        elif folders and not table.dealt_by_job:
             rows = rows.hint("rebalance", *folders)
         return rows.write.options(**NO_CHECKSUM_FILES).partitionBy(*folders)

@@ -1,21 +1,31 @@
 """Storing the event stream: every record, or every distinct event."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spinlake.functions.times import utc_date
+from spinlake.functions.times import epoch_day, utc_date
+from spinlake.operators.frames import literal_rows
 from spinlake.operators.joins import skew_join
+from spinlake.operators.sizes import advised_rows, in_large_groups
 from spinlake.sources.events import EVENT_FIELDS, event_key
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.scratch import staged
 from spinlake.storage.staging import Staging, append_once
 from spinlake.streaming.runner import start, start_batches
 
+# Roughly what the eighteen fields of an event take in a shuffle. It only sizes tasks and files.
+_EVENT_BYTES = 200
+
 _STORED = EVENT_FIELDS | {"start_time": "timestamp", "event_date": "date"}
 
 EVENTS = Table("events", _STORED, folders=("event_date",))
 DISTINCT_EVENTS = Table(
-    "distinct_events", _STORED | {"event_key": "string"}, folders=("event_date",)
+    "distinct_events", _STORED | {"event_key": "string"}, folders=("event_date",), dealt_by_job=True
 )
 
 
@@ -39,14 +49,64 @@ def start_dedup(events: DataFrame, lake: Lake, interval: str | None = None) -> l
 
 
 def store_distinct(lake: Lake, load: str, events: DataFrame) -> None:
-    """Add a batch's new events. Copies share their date, so only those dates' keys are read."""
+    """Add a batch's new events. One shuffle serves both to drop copies and to fill the folders."""
     if Staging(lake, DISTINCT_EVENTS).is_done(load):
         return
-    dated = events.withColumn("event_date", utc_date("start_time")).select(*_STORED)
-    with staged(dated.select("event_date", event_key()).distinct()) as arrived:
-        dates = [day for (day,) in arrived.select("event_date").distinct().collect()]
-        stored = lake.read_days(DISTINCT_EVENTS, dates).select("event_key")
-        with staged(stored.join(arrived, "event_key", "left_semi")) as known:
-            keyed = dated.distinct().select("*", event_key())
-            new = skew_join(keyed, known, ["event_key"], "left_anti")
-            append_once(lake, DISTINCT_EVENTS, load, new)
+    per_task = advised_rows(lake.spark, _EVENT_BYTES)
+    keyed = events.withColumn("event_date", utc_date("start_time")).select(*_STORED, event_key())
+    with staged(keyed.select("event_date", "event_key")) as arrived:
+        sizes = dict(arrived.groupBy("event_date").count().collect())
+        # Copies meet in one task, so those that alone would overfill it are dropped beforehand.
+        crowded = _on_dates(arrived, [day for day, size in sizes.items() if size > per_task])
+        is_huge = in_large_groups(crowded, ["event_key"], above=per_task)
+        if is_huge is not None:
+            keyed = keyed.where(~is_huge).union(keyed.where(is_huge).distinct())
+        with staged(_known_keys(lake, arrived, sizes.keys())) as known:
+            # Keys hardly compress, so they are computed again after the shuffle.
+            new = skew_join(keyed, known, ["event_key"], "left_anti").drop("event_key")
+            distinct = _distinct_by_date(new, sizes, per_task).select("*", event_key())
+            append_once(lake, DISTINCT_EVENTS, load, distinct)
+
+
+def _known_keys(lake: Lake, arrived: DataFrame, dates: Iterable[date | None]) -> DataFrame:
+    """The arrived keys that are stored. Copies share their date, so only shared dates are met."""
+    shared = lake.stored_dates(DISTINCT_EVENTS, dates)
+    stored = lake.read_days(DISTINCT_EVENTS, shared).select("event_key")
+    offered = _on_dates(arrived, shared).select("event_key").distinct()
+    return stored.join(offered, "event_key", "left_semi")
+
+
+def _distinct_by_date(
+    events: DataFrame, sizes: Mapping[date | None, int], per_task: int
+) -> DataFrame:
+    """The distinct events, in even tasks that hold few dates each. `sizes` counts them by date.
+
+    The dates are laid end to end and cut into tasks, and an event's hash picks its place within its
+    date; `repartitionByRange` would parse the batch once more to find the cuts. Copies are dropped
+    in the sort that the writer needs anyway, where `distinct` would add two hash tables to it.
+    """
+    total = sum(sizes.values())
+    tasks = 1 + total // per_task
+    firsts = accumulate(sizes.values(), initial=0)
+    spans = literal_rows(
+        events.sparkSession,
+        [(day and epoch_day(day), first, sizes[day]) for day, first in zip(sizes, firsts)],
+        {"day": "int", "first": "bigint", "size": "bigint"},
+    )
+    place = F.col("first") + F.pmod(F.xxhash64(*EVENT_FIELDS), F.col("size"))
+    copies = Window.partitionBy("event_date", "task", "start_time", *EVENT_FIELDS).orderBy("task")
+    return (
+        events.join(F.broadcast(spans), F.unix_date("event_date").eqNullSafe(F.col("day")))
+        .select(*_STORED, (place * tasks / total).cast("int").alias("task"))
+        .repartitionById(tasks, "task")
+        .withColumn("copy", F.row_number().over(copies))
+        .where(F.col("copy") == 1)
+        .select(*_STORED)
+    )
+
+
+def _on_dates(events: DataFrame, dates: Sequence[date | None]) -> DataFrame:
+    """Dates go to Spark as numbers, since Java's calendar lacks ten days of 1582."""
+    number = F.unix_date("event_date")
+    is_listed = number.isin([epoch_day(day) for day in dates if day])
+    return events.where(is_listed | number.isNull() if None in dates else is_listed)

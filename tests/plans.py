@@ -1,8 +1,11 @@
 """What a plan did when it ran."""
 
+import uuid
+from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def measured(rows: DataFrame, operator: str, metric: str) -> list[int]:
@@ -13,6 +16,23 @@ def measured(rows: DataFrame, operator: str, metric: str) -> list[int]:
     return [node.metrics().apply(metric).value() for node in found]
 
 
+@contextmanager
+def stage_totals(spark: SparkSession, *metrics: str) -> Iterator[Counter]:
+    """Metrics summed over the stages of all jobs in a block. They are filled in when it ends."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = scheduler.statusStore().lastStageAttempt(number)
+        totals.update({metric: getattr(stage, metric)() for metric in metrics})
+
+
 def _nodes(node) -> Iterator:
     yield node
     if node.nodeName() == "AdaptiveSparkPlan":

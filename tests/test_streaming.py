@@ -8,16 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from spinlake.cli import main
+from spinlake.functions.times import utc_date
 from spinlake.operators.frames import ddl
 from spinlake.plans.refresh import refresh_from_tables
-from spinlake.sources.events import to_events
+from spinlake.sources.events import EVENT_FIELDS, event_key, to_events
 from spinlake.sources.inputs import PARSED_LOG
 from spinlake.star import dimensions
 from spinlake.star.tables import SONGPLAYS, TIME, USERS
 from spinlake.storage.files import FileSystem
 from spinlake.storage.lake import Lake
 from spinlake.storage.staging import Staging, append_once
-from spinlake.streaming import daily_view
+from spinlake.streaming import daily_view, ingest
 from spinlake.streaming.hourly import LATE_PLAYS, hourly_plays, start_hourly_plays
 from spinlake.streaming.ingest import DISTINCT_EVENTS, EVENTS, start_dedup, start_ingest
 from spinlake.streaming.listening_sessions import SESSIONS, listening_sessions, start_sessions
@@ -28,9 +29,10 @@ from spinlake.streaming.upgrades import UPGRADE_LINKS, plays_before_upgrade, sta
 from tests.builders import NAN, arrow_table, at, catalog_of, events_of, play, song
 from tests.comparison import as_tuples, assert_rows
 from tests.failures import stopping_at
-from tests.plans import measured
+from tests.plans import measured, stage_totals
 
 HOUR = 3600
+ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @pytest.fixture
@@ -69,6 +71,42 @@ def test_dedup_drops_copies_across_batches_and_a_stop(lake, deliver):
     assert lake.read(DISTINCT_EVENTS).count() == len(first) + len(new)
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "-1"])
+def test_dedup_stores_exactly_the_distinct_odd_events(spark, lake, settings, broadcast_threshold):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+    settings(ADVISED_SIZE, "2k")
+    # Broken clocks, made up for the test: unreadable, in year 1, on 1582-10-10 and in year 9999.
+    times = None, "", "soon", "-62135596800000", "-12219724800000", "253402300799000"
+    first = [{}, *(play(ts=ts) for ts in times), *(play(length=n) for n in (None, NAN, 0.0))]
+    second = [*first, play(length=-0.0), *(row | {"userid": ""} for row in first), play(50 * HOUR)]
+    for load, rows in enumerate([[], first * 2, second * 3, [], second]):
+        ingest.store_distinct(lake, f"{load}", events_of(spark, rows))
+    expected = events_of(spark, second).select(
+        *EVENT_FIELDS, "start_time", utc_date("start_time"), event_key()
+    )
+    assert_rows(lake.read(DISTINCT_EVENTS), expected.distinct())
+
+
+def test_dedup_shuffles_the_events_of_new_dates_once(spark, lake):
+    ingest.store_distinct(lake, "first", events_of(spark, [play(-1)]))
+    events = events_of(spark, [play(second) for second in range(-1, 1000)])
+    with stage_totals(spark, "shuffleWriteRecords") as totals:
+        ingest.store_distinct(lake, "second", events)
+    assert 1000 <= totals["shuffleWriteRecords"] < 1100
+    assert lake.read(DISTINCT_EVENTS).count() == 1001
+
+
+def test_dedup_spreads_a_busy_date_and_does_not_gather_mass_copies(spark, lake, settings):
+    settings(ADVISED_SIZE, "50k")
+    events = events_of(spark, [play(second) for second in range(1000)] + [play(-1)] * 1000)
+    with stage_totals(spark, "shuffleWriteRecords") as totals:
+        ingest.store_distinct(lake, "first", events)
+    files = lake.read_with_file_ids(DISTINCT_EVENTS).groupBy("file_id").count()
+    sizes = [size for _, size in files.collect()]
+    assert sum(sizes) == 1001 and max(sizes) < 350 and len(sizes) <= 6
+    assert totals["shuffleWriteRecords"] < 2100
+
+
 @pytest.mark.parametrize("moves", [2, 8])
 def test_a_streamed_star_schema_equals_a_refreshed_one(spark, lake, deliver, moves):
     catalog = catalog_of(spark, [song("S1"), song("S2")])
