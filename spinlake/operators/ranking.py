@@ -35,7 +35,8 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     The numbers are stored first, so that a lost task cannot hand them out differently.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return close_gaps(materialize(with_task_numbers(ordered)), name)
+    numbered, _ = close_gaps(materialize(with_task_numbers(ordered)), name)
+    return numbered
 
 
 def with_task_numbers(rows: DataFrame) -> DataFrame:
@@ -44,8 +45,11 @@ def with_task_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns(numbers)
 
 
-def close_gaps(numbered: DataFrame, name: str) -> DataFrame:
-    """Turn stored task numbers into one column that counts from 1 without gaps."""
+def close_gaps(numbered: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Turn stored task numbers into one column that counts from 1 without gaps.
+
+    Also returns the number of rows, which it has had to count for that.
+    """
     # One row per task.
     ranges = numbered.groupBy("_range").agg(F.count("*"), F.min("_id")).collect()
     shifts, before = {}, 0
@@ -54,4 +58,4 @@ def close_gaps(numbered: DataFrame, name: str) -> DataFrame:
         before += size
     by_range = np.array([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
     position = F.col("_id") + F.get(F.lit(by_range), F.col("_range"))
-    return numbered.withColumn(name, position).drop("_range", "_id")
+    return numbered.withColumn(name, position).drop("_range", "_id"), before

@@ -43,9 +43,9 @@ def append_facts(lake: Lake, load: str, facts: DataFrame, table: Table = SONGPLA
         return
     last_id = last_songplay_id(lake)
     with staged(with_task_numbers(facts)) as stored:
-        numbered = close_gaps(stored, "number")
+        numbered, total = close_gaps(stored, "number")
         staging.stage(numbered.withColumn("songplay_id", F.col("number") + last_id))
-        _record_last_id(lake, last_id + stored.count())
+        _record_last_id(lake, last_id + total)
     staging.commit(load)
 
 

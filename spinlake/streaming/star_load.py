@@ -3,7 +3,7 @@
 import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from spinlake.operators.sizes import MANY_TIMES
 from spinlake.plans.incremental import append_facts
 from spinlake.session import run_together
 from spinlake.star import dimensions
-from spinlake.star.facts import match_plays, song_keys, star_plays
+from spinlake.star.facts import STAR_COLUMNS, match_plays, song_keys, star_plays
 from spinlake.star.tables import TIME, USERS
 from spinlake.storage.lake import Lake, Table
 from spinlake.storage.scratch import materialize, staged
@@ -35,24 +35,34 @@ def start_star_load(
 
 
 def load_batch(lake: Lake, load: str, events: DataFrame, songs: DataFrame) -> None:
-    """Append a batch's facts, and the rows that `users` and `time` lack."""
-    with staged(star_plays(events)) as played:
+    """Append a batch's facts, and the rows that `users` and `time` lack.
+
+    The batch's months are noted while its plays are staged, which spares a pass over them.
+    """
+    touched = Observation()
+    dated = dimensions.with_calendar(star_plays(events))
+    observed = dated.observe(touched, F.collect_set(_month_number()).alias("months"))
+    with staged(observed.select(*STAR_COLUMNS)) as played:
         run_together(
             lake.spark,
             partial(append_facts, lake, load, match_plays(played, songs, loads=MANY_TIMES)),
             partial(_add_users, lake, load, played),
-            partial(_add_seconds, lake, load, played),
+            partial(_add_seconds, lake, load, played, touched.get["months"]),
         )
 
 
-def _add_seconds(lake: Lake, load: str, events: DataFrame) -> None:
+def _add_seconds(lake: Lake, load: str, events: DataFrame, months: list[int]) -> None:
     """Of the stored seconds, only the folders of the batch's months are read."""
     if Staging(lake, TIME).is_done(load):
         return
-    month = F.zeroifnull(F.col("year") * 12 + F.col("month"))
-    touched = dimensions.with_calendar(events).select(month).distinct().collect()
-    stored = lake.read_or_empty(TIME).where(month.isin([number for (number,) in touched]))
-    append_once(lake, TIME, load, missing_from(dimensions.time(events), stored, "start_time"))
+    stored = lake.read_or_empty(TIME).where(_month_number().isin(months))
+    # Without their calendar fields the seconds are the same for both joins, and are computed once.
+    new = missing_from(dimensions.time(events).select("start_time"), stored, "start_time")
+    append_once(lake, TIME, load, dimensions.with_calendar(new))
+
+
+def _month_number() -> Column:
+    return F.zeroifnull(F.col("year") * 12 + F.col("month"))
 
 
 def _add_users(lake: Lake, load: str, events: DataFrame) -> None:

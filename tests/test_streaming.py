@@ -18,7 +18,7 @@ from spinlake.star.tables import SONGPLAYS, TIME, USERS
 from spinlake.storage.files import FileSystem
 from spinlake.storage.lake import Lake
 from spinlake.storage.staging import Staging, append_once
-from spinlake.streaming import daily_view, ingest
+from spinlake.streaming import daily_view, ingest, star_load
 from spinlake.streaming.hourly import LATE_PLAYS, hourly_plays, start_hourly_plays
 from spinlake.streaming.ingest import DISTINCT_EVENTS, EVENTS, start_dedup, start_ingest
 from spinlake.streaming.listening_sessions import SESSIONS, listening_sessions, start_sessions
@@ -137,6 +137,47 @@ def test_a_stream_continues_a_refreshed_lake(spark, lake, deliver, surname):
     assert lake.read(SONGPLAYS).select("songplay_id").distinct().count() == 3
 
 
+def test_a_star_batch_makes_no_pass_just_for_its_months_or_its_last_id(spark, lake, deliver):
+    songs = dimensions.songs(catalog_of(spark, [song()]))
+    with stage_totals(spark, "inputRecords") as totals:
+        deliver(partial(start_star_load, songs=songs), *map(play, range(1000)))
+    # The batch once, its plays once for each table, and its facts twice to number them.
+    assert totals["inputRecords"] // 1000 == 6
+    assert lake.read(SONGPLAYS).count() == lake.read(TIME).count() == 1000
+
+
+def test_a_star_batch_computes_its_seconds_once(spark, lake, no_broadcasts, monkeypatch):
+    songs, shuffled = dimensions.songs(catalog_of(spark, [song()])), []
+    star_load.load_batch(lake, "first", events_of(spark, [play()]), songs)
+
+    def recorded(lake, table, load, rows):
+        with stage_totals(spark, "shuffleWriteRecords") as totals:
+            append_once(lake, table, load, rows)
+        shuffled.append(totals["shuffleWriteRecords"])
+
+    monkeypatch.setattr(star_load, "append_once", recorded)
+    star_load.load_batch(lake, "second", events_of(spark, [*map(play, range(1000))]), songs)
+    # To make them distinct, to meet the stored ones and to fill the folders.
+    assert max(shuffled) // 1000 == 3
+
+
+def test_empty_and_odd_star_batches_leave_no_gaps_and_no_doubles(spark, lake, deliver):
+    catalog = catalog_of(spark, [song(), song(), song(None), song("S2", None)])
+    job = partial(start_star_load, songs=dimensions.songs(catalog))
+    # Broken clocks, made up for the test: missing, unreadable and in year 1.
+    odd = [play(ts=ts) for ts in (None, "soon", "-62135596800000")]
+    odd += [{}, play(-1, userid=None), play(song=None), play(), play()]
+    batches = [[play(page="Home")], odd, [play(3, song="Unknown")], odd]
+    for number, rows in enumerate(batches):
+        deliver(job, *rows)
+        star_load.load_batch(lake, f"empty-{number}", events_of(spark, []), job.keywords["songs"])
+
+    events = events_of(spark, list(itertools.chain(*batches)))
+    assert_rows(lake.read(TIME), dimensions.time(events))
+    assert_rows(lake.read(USERS), dimensions.users(events))
+    assert_rows(lake.read(SONGPLAYS).select("songplay_id"), [(n,) for n in range(1, 25)])
+
+
 def test_hourly_figures_survive_a_stop_and_set_late_plays_aside(lake, deliver):
     deliver(start_hourly_plays, play(0), play(HOUR, length=NAN))
     with stopping_at(FileSystem, "touch"):
