@@ -4,41 +4,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinlake.functions.times import HOUR, time_slot
+from spinlake.operators.sequences import ROWS_PER_CHUNK
+from spinlake.operators.sizes import in_large_groups
 from spinlake.sources.events import PLAY_PAGE, SESSION, in_sessions, is_play, timed
 
 LIKE_PAGE, DISLIKE_PAGE = "Like", "Dislike"
 
+# What one task puts in order: a whole session, with a null hour, or one hour of a huge session.
+_SLICE = (*SESSION, "hour")
 
-def song_feedback(events: DataFrame) -> DataFrame:
+
+def song_feedback(events: DataFrame, huge_above: int = ROWS_PER_CHUNK) -> DataFrame:
     """Each track's plays, likes and dislikes, and the share of its votes that are likes.
 
-    Sessions are ordered hour by hour, so that a huge one is spread over tasks. Each hour is handed
-    the last play of the hours before it.
+    A session takes one shuffle and one sort, which also brings its repeated rows together. One of
+    more than `huge_above` rows is ordered hour by hour, so that it is spread over tasks.
     """
+    logged = in_sessions(events).where(F.col("page").isin(PLAY_PAGE, LIKE_PAGE, DISLIKE_PAGE))
+    is_huge = in_large_groups(logged, SESSION, above=huge_above)
+    if is_huge is None:
+        is_huge = F.lit(False)
     details = "start_time", "item_in_session", "page", "artist", "song"
-    hour = (*SESSION, "hour")
-    turn = F.struct("start_time", "item_in_session", ~is_play(), "artist", "song").alias("turn")
-    steps = (
-        timed(in_sessions(events))
-        .where(F.col("page").isin(PLAY_PAGE, LIKE_PAGE, DISLIKE_PAGE))
-        .select(*SESSION, time_slot("start_time", HOUR).alias("hour"), *details)
-        .repartition(*hour)
-        .distinct()
-        .select(*hour, "page", turn)
-        .withColumn("play", F.when(is_play(), F.col("turn")))
+    hour = F.when(is_huge, time_slot("start_time", HOUR)).alias("hour")
+    ordinary, huge = (
+        timed(logged.where(part)).select(*SESSION, hour, *details) for part in (~is_huge, is_huge)
     )
-    hours = Window.partitionBy(*SESSION).orderBy("hour")
-    handed_over = (
-        steps.groupBy(*hour)
-        .agg(F.max("play").alias("play"))
-        .withColumn("play", F.max("play").over(hours.rowsBetween(Window.unboundedPreceding, -1)))
-        .dropna(subset="play")
-    )
-    track = F.max("play").over(Window.partitionBy(*hour).orderBy("turn"))
+
+    order = "start_time", "item_in_session", "is_vote", "artist", "song", "page"
+    turns = Window.partitionBy(*_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    played = F.when(~F.col("is_vote"), F.struct("artist", "song"))
+    track = F.last(played, ignorenulls=True).over(turns)
+    is_repeat = F.row_number().over(turns) > F.rank().over(turns)
     likes, dislikes = (F.count_if(F.col("page") == page) for page in (LIKE_PAGE, DISLIKE_PAGE))
     return (
-        steps.unionByName(handed_over, allowMissingColumns=True)
-        .withColumn("track", track)
+        ordinary.unionByName(_with_handed_over(huge))
+        # The window's own shuffle would carry each track twice, as columns and as its argument.
+        .repartition(*_SLICE)
+        .withColumn("is_vote", F.col("page").isNotNull() & ~is_play())
+        .withColumns({"track": track, "is_repeat": is_repeat})
+        .where(~F.col("is_repeat"))
         .select("track.artist", "track.song", "page")
         .dropna()
         .groupBy("artist", "song")
@@ -49,3 +53,18 @@ def song_feedback(events: DataFrame) -> DataFrame:
             F.try_divide(likes, likes + dislikes).alias("approval"),
         )
     )
+
+
+def _with_handed_over(steps: DataFrame) -> DataFrame:
+    """The distinct steps, and in each hour the last play of the hours before it, without a page."""
+    distinct = steps.repartition(*_SLICE).distinct()
+    play = F.when(is_play(), F.struct("start_time", "item_in_session", "artist", "song"))
+    hours = Window.partitionBy(*SESSION).orderBy("hour")
+    handed_over = (
+        distinct.groupBy(*_SLICE)
+        .agg(F.max(play).alias("play"))
+        .withColumn("play", F.max("play").over(hours.rowsBetween(Window.unboundedPreceding, -1)))
+        .dropna(subset="play")
+        .select(*_SLICE, "play.*")
+    )
+    return distinct.unionByName(handed_over, allowMissingColumns=True)
